@@ -1,0 +1,105 @@
+"""The greedy packing of one pool of hosts, which runs inside a task."""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RESULT_COLUMNS = """cluster_name string, physical_device string, parcel int, to_host string,
+    cores_before double, cores_after double"""
+_RESULT = pa.schema(
+    {
+        "cluster_name": pa.string(),
+        "physical_device": pa.string(),
+        "parcel": pa.int32(),
+        "to_host": pa.string(),
+        "cores_before": pa.float64(),
+        "cores_after": pa.float64(),
+    }
+)
+_NEGLIGIBLE_CORES = 1e-9
+
+
+class _Host:
+    def __init__(self, row: dict):
+        self.name, self.weight, self.room = row["physical_device"], row["weight"], row["capacity"]
+        self.parcels: list[dict] = []
+        self.options: set[str] = set()
+
+    def take(self, parcel: dict) -> None:
+        self.parcels.append(parcel)
+        self.options.update(parcel["options"])
+        self.room -= parcel["threads"]
+
+    def release(self, parcel: dict) -> None:
+        self.parcels = [other for other in self.parcels if other is not parcel]
+        self.options = {option for other in self.parcels for option in other["options"]}
+        self.room += parcel["threads"]
+
+    def cost_of(self, parcel: dict) -> float:
+        return self.weight * sum(option not in self.options for option in parcel["options"])
+
+
+def pack_pool(pool: pa.Table) -> pa.Table:
+    """From one row per host and parcel of VMs: a row per parcel to move, and one with the totals."""
+    rows = pool.sort_by([("physical_device", "ascending"), ("parcel", "ascending")]).to_pylist()
+    by_name = {row["physical_device"]: _Host(row) for row in rows}
+    for row in rows:
+        if row["threads"] is not None:
+            by_name[row["physical_device"]].take(row)
+    hosts = sorted(by_name.values(), key=lambda host: -host.weight)
+
+    before = _licensed_cores(hosts)
+    while sum(_relieve(host, hosts) for host in hosts):
+        continue
+    totals = {"cores_before": before, "cores_after": _licensed_cores(hosts)}
+    moves = [
+        {**parcel, "to_host": host.name}
+        for host in hosts
+        for parcel in host.parcels
+        if parcel["physical_device"] != host.name
+    ]
+    cluster = {"cluster_name": rows[0]["cluster_name"]}
+    return pa.Table.from_pylist([cluster | totals, *moves], schema=_RESULT)
+
+
+def _licensed_cores(hosts: list[_Host]) -> float:
+    return sum(host.weight * len(host.options) for host in hosts)
+
+
+def _relieve(source: _Host, hosts: list[_Host]) -> bool:
+    """Free a host of all its options or, failing that, of one of them."""
+    for options in [set(source.options), *({option} for option in sorted(source.options))]:
+        users = [parcel for parcel in source.parcels if options.intersection(parcel["options"])]
+        if users and _move_if_better(users, source, hosts):
+            return True
+    return False
+
+
+def _move_if_better(parcels: list[dict], source: _Host, hosts: list[_Host]) -> bool:
+    """Move parcels to their cheapest hosts; undo it unless cores are saved and no option grows."""
+    growth: Counter[str] = Counter(dict.fromkeys(source.options, -source.weight))
+    moved = []
+    for parcel in sorted(parcels, key=lambda parcel: -parcel["threads"]):
+        fitting = [host for host in hosts if host is not source and host.room >= parcel["threads"]]
+        if not fitting:
+            break
+        target = min(fitting, key=lambda host: (host.cost_of(parcel), host.room))
+        growth.update(dict.fromkeys(set(parcel["options"]) - target.options, target.weight))
+        source.release(parcel)
+        target.take(parcel)
+        moved.append((parcel, target))
+    growth.update(dict.fromkeys(source.options, source.weight))
+
+    if growth.total() < -_NEGLIGIBLE_CORES and max(growth.values()) < _NEGLIGIBLE_CORES:
+        return True
+    for parcel, target in moved:
+        target.release(parcel)
+        source.take(parcel)
+    return False

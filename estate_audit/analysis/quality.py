@@ -18,6 +18,7 @@ from estate_audit.operators.sequences import running_max
 from estate_audit.reports.databases import database_names
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import DATABASE_KEY, FINDING_KEY, keyed, with_database_key
+from estate_audit.reports.hosts import REPAIRED_COLUMNS, exported_hosts, repair_hardware
 from estate_audit.reports.usage import LEVELS, as_symbols
 
 DATE_COLUMNS = ("first_usage_date", "last_usage_date", "last_sample_date")
@@ -108,6 +109,17 @@ def host_spec_conflicts(host_records: DataFrame, declarations: DataFrame) -> Dat
     )
 
 
+def host_repairs(host_records: DataFrame) -> DataFrame:
+    """Every exported value of a host that its blob overrules, beside the value that reports show."""
+    exported = exported_hosts(host_records).withColumn("exported", F.struct(*REPAIRED_COLUMNS))
+    pairs = ", ".join(f"'{name}', string(exported.{name}), string({name})" for name in REPAIRED_COLUMNS)
+    compared = repair_hardware(exported).selectExpr(
+        "physical_device",
+        f"stack({len(REPAIRED_COLUMNS)}, {pairs}) AS (attribute, exported_value, repaired_value)",
+    )
+    return compared.where("NOT exported_value <=> repaired_value")
+
+
 def coverage_gaps(evidence: DataFrame, installed: DataFrame) -> DataFrame:
     """The databases that only evidence knows, and those that only the inventory knows."""
     observed, listed = keyed(evidence), with_database_key(installed)
@@ -135,18 +147,18 @@ def coverage_gaps(evidence: DataFrame, installed: DataFrame) -> DataFrame:
 
 def rollup_losses(estate: Estate) -> DataFrame:
     """The findings that reach no cluster, each with the ``last_level`` that it does reach."""
-    levels = F.lit(["evidence", *LEVELS])
+    ladder = f"array('evidence', {', '.join(map(repr, LEVELS))})"
     vm_heights = estate.reach.groupBy(F.expr("virtual_device AS device_name")).agg(
-        F.max(F.array_position(levels, F.col("level"))).alias("height")
+        F.expr(f"max(array_position({ladder}, level) - 1) AS height")
     )
     database_heights = (
         lookup(database_names(estate.installed), vm_heights, ["device_name"])
         .groupBy(*DATABASE_KEY)
-        .agg(F.max(F.coalesce("height", F.array_position(levels, "database"))).alias("height"))
+        .agg(F.expr("max(coalesce(height, 1)) AS height"))
     )
-    last_level = F.coalesce(F.element_at(levels, F.col("height").cast("int")), F.lit("evidence"))
     traced = lookup(estate.findings, database_heights, DATABASE_KEY, match_nulls=True)
-    losses = traced.select(*FINDING_KEY, "priority", last_level.alias("last_level"))
+    last_level = f"{ladder}[int(coalesce(height, 0))] AS last_level"
+    losses = traced.selectExpr(*FINDING_KEY, "priority", last_level)
     return as_symbols(losses.where("last_level <> 'cluster'"))
 
 

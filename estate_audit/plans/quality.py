@@ -47,6 +47,11 @@ def host_spec_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.host_spec_conflicts(exports.read(HOSTS), exports.read(DECLARATIONS))
 
 
+def host_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host figure that was overruled by its blob, so that a customer can check the repair."""
+    return quality.host_repairs(read_from_folder(spark, data_dir, HOSTS))
+
+
 def evidence_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence that belongs to no installed database, and databases that were never scanned."""
     estate = Estate.in_folder(spark, data_dir)

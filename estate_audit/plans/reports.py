@@ -105,6 +105,20 @@ def host_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.host_specs(read_from_folder(spark, data_dir, HOSTS))
 
 
+def cluster_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per cluster with all that its blob tells, including what the report leaves out."""
+    return Estate.in_folder(spark, data_dir).clusters
+
+
+def declared_vm_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts to which declarations, or else discovery, charge each database VM.
+
+    The VM report doesn't show declared hosts, so this is the link between it and the host report.
+    """
+    estate = Estate(Exports.in_folder(spark, data_dir, without=[HOSTS]))
+    return estate.placements.select(*hosts.PLACEMENT, "placed_by")
+
+
 def host_vm_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed sizes of the database VMs on each host, noting hosts without any size."""
     return vms.host_vm_sizing(vms.vm_inventory(Estate.in_folder(spark, data_dir).vms))

@@ -31,6 +31,15 @@ CORES_PER_SOCKET_KEY = "Cores per CPU"
 VERSION_KEY = "ESX Version"
 VENDOR_KEY = "Vendor"
 
+REPAIRED_COLUMNS = (
+    "total_number_of_processors",
+    "total_number_of_cores",
+    "total_number_of_threads",
+    "cores_per_cpu",
+    "esx_version",
+    "manufacturer",
+)
+
 SPEC_COLUMNS = {
     "physical_device": "string",
     **{name: kind for name, kind in HOSTS.fields.items() if name not in ("device_name", "raw_data")},
@@ -106,7 +115,8 @@ def declared_specs(declarations: DataFrame, scope: Scope = ()) -> DataFrame:
 
 def discovered_placements(vms: DataFrame, scope: Scope = ()) -> DataFrame:
     """One row per VM and host on which it was seen, with the VM's largest core factor there."""
-    return _largest_core_factor(vms.where(named("physical_device")), [*scope, *PLACEMENT])
+    seen = _largest_core_factor(vms.where(named("physical_device")), [*scope, *PLACEMENT])
+    return seen.withColumn("placed_by", F.lit("discovery"))
 
 
 def declared_placements(vms: DataFrame, declarations: DataFrame, scope: Scope = ()) -> DataFrame:
@@ -114,8 +124,8 @@ def declared_placements(vms: DataFrame, declarations: DataFrame, scope: Scope =
     vm = [*scope, "virtual_device"]
     pairs = valid_declarations(declarations).select(*scope, *PLACEMENT).distinct()
     declared = lookup(pairs, _largest_core_factor(vms, vm), vm, "inner")
-    seen = discovered_placements(vms, scope)
-    return declared.unionByName(lookup(seen, pairs.select(*vm).distinct(), vm, "left_anti"))
+    seen = lookup(discovered_placements(vms, scope), pairs.select(*vm).distinct(), vm, "left_anti")
+    return declared.withColumn("placed_by", F.lit("declaration")).unionByName(seen)
 
 
 def discovered_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -> DataFrame:

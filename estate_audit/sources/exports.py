@@ -27,12 +27,12 @@ from estate_audit.sources.readers import (
     read_export,
     with_declared_schema,
 )
-from estate_audit.sources.records import file_name
 from estate_audit.storage import files
 
 log = logging.getLogger(__name__)
 
 NO_SOURCE = "none"
+_SUFFIXES = ("parquet", "json", "csv")
 
 
 class Exports:
@@ -141,7 +141,7 @@ def find_exports(spark: SparkSession, folder: str, without: Iterable[Export] = (
     skipped = {export.name for export in without}
     locations = {}
     for export in ALL_EXPORTS:
-        found = [name for name in (f"{export.name}.parquet", file_name(export)) if name in present]
+        found = [name for suffix in _SUFFIXES if (name := f"{export.name}.{suffix}") in present]
         if found and export.name not in skipped:
             locations[export.name] = f"{folder}/{found[0]}"
     return locations

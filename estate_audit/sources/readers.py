@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -10,14 +11,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_audit.functions.json_text import json_objects
 from estate_audit.operators.relational import conform
-from estate_audit.schemas import Export
-from estate_audit.sources.records import parse_content, text_format, typed_records
+from estate_audit.schemas import Export, ddl
+from estate_audit.sources.records import parse_csv, typed_cell, typed_records
 from estate_audit.storage.files import materialize
 
 # Spark's error conditions for files that aren't Parquet, and for folders without any file.
 _NOT_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 _URI_SCHEME = r"^[A-Za-z0-9]+:/+"
+_JSON_OPTIONS = {
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "recursiveFileLookup": "true",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "_broken",
+}
 
 
 class ExportError(Exception):
@@ -39,12 +48,13 @@ class MissingColumns(ExportError):
 def read_export(spark: SparkSession, export: Export, location: str) -> DataFrame:
     """Read a file, or a folder of files, with the export's declared schema.
 
-    A location that ends in the export's text format is parsed as such; any other is Parquet.
+    A location that ends in ``.json`` or ``.csv`` is parsed once into shared Parquet, on which
+    validation and all reports then run. Any other location is read as Parquet.
     Records that bring no ``record_no`` are numbered by file name, then by place in the file.
     """
-    if location.rstrip("/").lower().endswith(f".{text_format(export)}"):
-        return _read_text(spark, export, location)
-    return _read_parquet(spark, export, location)
+    suffix = location.rstrip("/").lower().rpartition(".")[2]
+    read = {"json": _read_json, "csv": _read_csv}.get(suffix, _read_parquet)
+    return read(spark, export, location)
 
 
 def with_declared_schema(rows: DataFrame, export: Export) -> DataFrame:
@@ -68,55 +78,67 @@ def _read_parquet(spark: SparkSession, export: Export, location: str) -> DataFra
     return with_declared_schema(rows, export)
 
 
-def _read_text(spark: SparkSession, export: Export, location: str) -> DataFrame:
-    """Parse every file once into shared Parquet, on which validation and all reports then run."""
-    listed = spark.read.format("binaryFile").load(location)
-    texts = listed.selectExpr("_metadata.file_path AS _path", "CAST(content AS string) AS content")
-
-    # A null put before its records gives each well-formed file one row, even if it has none.
-    exploded = _number_files(texts).select(
-        "_file_no",
-        _required_fields_present(export).alias("_present"),
-        F.posexplode(F.array_insert(parse_content(export), 1, F.lit(None))),
+def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
+    """Fields are read as text first, so a quoted count is kept and a bad one spoils no other."""
+    schema = ddl(dict.fromkeys([*export.fields, "_broken"], "string"))
+    texts = spark.read.schema(schema).options(**_JSON_OPTIONS).json(location)
+    typed = {name: typed_cell(texts[name], kind) for name, kind in export.fields.items() if kind != "string"}
+    # An array is never split among tasks, so a task's row counter rises through each file.
+    placed = texts.withColumns(typed | {"_broken": F.isnotnull("_broken")}).selectExpr(
+        "*", "_metadata.file_path AS _path", f"monotonically_increasing_id() % {2**33} AS _row"
     )
-    landed = materialize(typed_records(exploded, export), export.name)
+    landed = materialize(_number_files(placed), export.name)
 
-    summary = landed.where("position <= 2").selectExpr(
-        "count_if(position = 1) AS well_formed",
-        "count_if(position = 2) AS filled",
-        "flatten(collect_set(_present)) AS present",
+    present = [F.expr(f"count({name}) > 0 AS {name}") for name in export.required]
+    per_file = landed.groupBy("_file_no").agg(
+        F.expr("count(*) AS records"), F.expr("any(_broken) AS broken"), *present
     )
-    well_formed, filled, present = summary.first()
-    file_count = len(listed.inputFiles())
-    if well_formed < max(file_count, 1):
-        raise MalformedExport(
-            f"only {well_formed} of {file_count} files of {export.name} at {location} are well formed"
-        )
-    if filled:
-        _require(export, [name for name in export.required if name not in present])
-    records = landed.where("position > 1").withColumn("record_no", _record_no("position"))
-    return conform(records, export.columns)
+    read = {file["_file_no"]: file for file in per_file.collect()}
+    # Spark takes a blank file for an empty array, and a lone object for an array of one.
+    paths = sorted(texts.inputFiles())
+    doubtful = [path for at, path in enumerate(paths) if at not in read or read[at].records == 1]
+    if not paths or any(file.broken for file in read.values()) or not _are_arrays(spark, doubtful):
+        raise MalformedExport(f"{export.name} at {location} is not complete JSON arrays of records")
+    if read:
+        _require(export, [name for name in export.required if not any(f[name] for f in read.values())])
+    return conform(landed.withColumn("record_no", _record_no("_row")), export.columns)
+
+
+def _are_arrays(spark: SparkSession, uris: list[str]) -> bool:
+    if not uris:
+        return True
+    texts = _whole_files(spark, [unquote(uri) for uri in uris])
+    return texts.select(F.count(json_objects("content", "struct<>"))).first()[0] == len(uris)
+
+
+def _read_csv(spark: SparkSession, export: Export, location: str) -> DataFrame:
+    """Hand-written files differ in their headers, so each is read whole and under its own."""
+    texts = _whole_files(spark, [location])
+    parsed = _number_files(texts).select("_file_no", parse_csv(export).alias("records"))
+    landed = materialize(parsed, export.name)
+    if landed.where("records IS NOT NULL").count() < max(len(texts.inputFiles()), 1):
+        raise MalformedExport(f"{export.name} at {location} is not CSV with the required headers")
+    records = typed_records(landed.select("_file_no", F.posexplode("records")), export, typed_cell)
+    return conform(records.withColumn("record_no", _record_no("position")), export.columns)
 
 
-def _required_fields_present(export: Export) -> Column:
-    required = F.lit(list(export.required))
-    if text_format(export) == "csv":
-        return required
-    return F.filter(required, lambda name: F.contains("content", F.format_string('"%s"', name)))
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return listed.selectExpr("_metadata.file_path AS _path", "CAST(content AS string) AS content")
 
 
 def _number_files(rows: DataFrame) -> DataFrame:
-    """Add ``_file_no``, the place of each row's ``_path`` in the listing that Spark already has."""
-    paths = sorted(re.sub(_URI_SCHEME, "", path) for path in rows.inputFiles())
+    """Replace ``_path`` by ``_file_no``, its place in the sorted listing that Spark already has."""
+    paths = [re.sub(_URI_SCHEME, "", path) for path in sorted(rows.inputFiles())]
     listing = pa.table(
         {"_path": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int64())}
     )
     bare = rows.withColumn("_path", F.regexp_replace("_path", _URI_SCHEME, ""))
-    return bare.join(rows.sparkSession.createDataFrame(listing), "_path", "left")
+    return bare.join(rows.sparkSession.createDataFrame(listing), "_path", "left").drop("_path")
 
 
 def _record_no(place_in_file: str) -> Column:
-    return F.expr(f"shiftleft(_file_no, 36) + {place_in_file}")
+    return F.expr(f"shiftleft(_file_no, 33) + {place_in_file}")
 
 
 def _require(export: Export, lacking: list[str]) -> None:

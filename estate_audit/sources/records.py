@@ -22,28 +22,36 @@ def file_name(export: Export) -> str:
     return f"{export.name}.{text_format(export)}"
 
 
-def parse_content(export: Export) -> Column:
-    """The records in the ``content`` column, as an array that is null for a malformed file."""
-    if text_format(export) == "csv":
-        headers = {field: DECLARATION_HEADERS.get(field, field) for field in export.fields}
-        return csv_records("content", headers, export.required)
+def parse_json(export: Export) -> Column:
+    """The marked records of the JSON in ``content``, as an array that is null if it is malformed."""
     texts = ddl(dict.fromkeys(export.fields, "string"))
     return json_objects(mark_bare_values("content"), f"struct<{texts}>")
 
 
+def parse_csv(export: Export) -> Column:
+    """The records of the CSV in ``content``, as an array that is null if it is malformed."""
+    known = DECLARATION_HEADERS if export.name == DECLARATIONS.name else {}
+    headers = {field: known.get(field, field.lower()) for field in export.fields}
+    return csv_records("content", headers, export.required)
+
+
 def file_records(files: DataFrame, export: Export, carried: Sequence[str]) -> DataFrame:
     """One row per record of each well-formed file: ``carried`` columns, position from 1, fields."""
-    return typed_records(files.select(*carried, F.posexplode(parse_content(export))), export)
+    is_csv = text_format(export) == "csv"
+    parse, convert = (parse_csv, typed_cell) if is_csv else (parse_json, typed_value)
+    return typed_records(files.select(*carried, F.posexplode(parse(export))), export, convert)
 
 
-def typed_records(exploded: DataFrame, export: Export) -> DataFrame:
-    """Turn the ``pos`` and ``col`` of exploded file content into a position and typed fields."""
-    convert = _typed_cell if text_format(export) == "csv" else typed_value
+def typed_records(
+    exploded: DataFrame, export: Export, convert: Callable[[Column, str], Column]
+) -> DataFrame:
+    """Turn the ``pos`` and ``col`` of exploded records into a position and typed fields."""
     carried = [name for name in exploded.columns if name not in ("pos", "col")]
     fields = [convert(exploded[f"col.`{name}`"], kind) for name, kind in export.fields.items()]
     records = exploded.select(*carried, F.expr("pos + 1"), *fields)
     return records.toDF(*carried, "position", *export.fields)
 
 
-def _typed_cell(cell: Column, data_type: str) -> Column:
-    return whole_number(cell) if data_type == "bigint" else cell
+def typed_cell(text: Column, data_type: str) -> Column:
+    """Plain text as a value of a declared type, or null if it is none."""
+    return whole_number(text) if data_type == "bigint" else text.try_cast(data_type)

@@ -20,7 +20,7 @@ from estate_audit.schemas import (
     Export,
 )
 from estate_audit.sources.exports import NO_SOURCE
-from estate_audit.sources.records import file_name, file_records, parse_content, text_format
+from estate_audit.sources.records import file_name, file_records, parse_csv, text_format
 
 FILE_KEY = ("upload_id", "file_name")
 JSON_EXPORTS = tuple(export for export in AUDIT_EXPORTS if text_format(export) == "json")
@@ -42,7 +42,7 @@ def file_status(is_well_formed: Column) -> Column:
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and, if that is 'ok', its ``record_count``."""
-    declarations = parse_content(DECLARATIONS.only(DECLARATIONS.required))
+    declarations = parse_csv(DECLARATIONS.only(DECLARATIONS.required))
     count = F.when(is_file_of(DECLARATIONS), F.array_size(declarations)).when(
         is_file_of(*JSON_EXPORTS), F.array_size(json_objects("content", "struct<>"))
     )

@@ -22,6 +22,10 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The complete statement for a job or one of its building blocks."""
     return complete(_FILES[name].read_text(encoding="utf-8"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -53,7 +55,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger, it ends when it has caught up."""
         writer = self.writer(conform(stream, self.export.columns))
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _STARTING, _default_settings(self.spark, STATE_SETTINGS):
             timed = writer.trigger(**(trigger or {"availableNow": True}))
             return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
 

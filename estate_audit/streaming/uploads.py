@@ -14,23 +14,22 @@ from estate_audit.reports.usage import CELL_KEY, LEVELS, as_symbols
 from estate_audit.schemas import AUDIT_EXPORTS, DECLARATIONS, EVIDENCE, UPLOADED_FILES, Export, ddl
 from estate_audit.sources import uploads
 from estate_audit.sources.exports import read_from_folder
-from estate_audit.sources.records import parse_content
+from estate_audit.sources.records import parse_csv, parse_json
 from estate_audit.sources.uploads import FILE_KEY
-from estate_audit.storage.files import output_folder
+from estate_audit.storage.files import materialize, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
 from estate_audit.streaming.job import TableJob
 
-# The fields of all JSON exports, and of the declarations, on which option cells depend.
-_JSON_NAMES = Export(
+# The fields of all exports on which option cells depend. A declaration is kept like a VM record.
+_NAMES = Export(
     "names", dict.fromkeys([*EVIDENCE.required, "physical_host", "cluster_name"], "string"), (), {}
 )
-_DECLARED_NAMES = DECLARATIONS.only(DECLARATIONS.required)
+_DECLARED_AS = {"device_name": "virtual_device", "physical_host": "physical_device"}
 
 _CURRENT_FILE = {
     "file_id": "bigint",
     "status": "string",
-    "records": f"array<struct<{ddl(_JSON_NAMES.fields)}>>",
-    "declarations": f"array<struct<{ddl(_DECLARED_NAMES.fields)}>>",
+    "records": f"array<struct<{ddl(_NAMES.fields)}>>",
 }
 
 
@@ -78,36 +77,47 @@ class UploadAudits(TableJob):
         latest = rows.groupBy(*FILE_KEY).agg(
             F.expr("max(file_id) AS file_id"), F.expr("count(*) AS deliveries")
         )
-        parsed = spread(rows).join(latest.drop(*FILE_KEY), "file_id").withColumns(self._parsers)
-        is_well_formed = F.expr("records IS NOT NULL OR declarations IS NOT NULL")
-        update = {name: f"if(new.file_id > old.file_id, new.{name}, old.{name})" for name in _CURRENT_FILE}
-        self._files.merge(
-            batch,
-            parsed.withColumn("status", uploads.file_status(is_well_formed)),
-            update=update | {"deliveries": "old.deliveries + new.deliveries"},
+        parsed = (
+            spread(rows)
+            .join(latest.drop(*FILE_KEY), "file_id")
+            .withColumn("records", self._names_in_content)
+            .withColumn("status", uploads.file_status(F.isnotnull("records")))
         )
+        newer = "if(new.file_id > old.file_id, new.{0}, old.{0})"
+        update = {name: newer.format(name) for name in _CURRENT_FILE}
+        update["deliveries"] = "old.deliveries + new.deliveries"
+        self._files.merge(batch, parsed, update=update)
 
     @cached_property
-    def _parsers(self) -> dict[str, Column]:
-        def as_text(record: Column) -> Column:
-            fields = (typed_value(record[name], "string").alias(name) for name in _JSON_NAMES.fields)
-            return F.struct(*fields)
-
-        records = F.transform(parse_content(_JSON_NAMES), as_text)
-        return {
-            "records": F.when(uploads.is_file_of(*uploads.JSON_EXPORTS), records),
-            "declarations": F.when(uploads.is_file_of(DECLARATIONS), parse_content(_DECLARED_NAMES)),
-        }
+    def _names_in_content(self) -> Column:
+        def from_json(record: Column) -> Column:
+            return F.struct(*[typed_value(record[name], "string") for name in _NAMES.fields])
+
+        def from_csv(record: Column) -> Column:
+            cells = {name: record[field] for name, field in _DECLARED_AS.items()}
+            return F.struct(*[cells.get(name, F.lit(None)) for name in _NAMES.fields])
+
+        exported = F.transform(parse_json(_NAMES), from_json)
+        declared = F.transform(parse_csv(DECLARATIONS.only(DECLARATIONS.required)), from_csv)
+        records_type = _CURRENT_FILE["records"]
+        return F.when(uploads.is_file_of(*uploads.JSON_EXPORTS), exported.cast(records_type)).when(
+            uploads.is_file_of(DECLARATIONS), declared.cast(records_type)
+        )
 
 
 def _chosen_exports(current_files: DataFrame, selection: DataFrame) -> UploadedExports:
-    chosen = uploads.of_chosen_sources(current_files, selection)
+    names = (
+        uploads.of_chosen_sources(current_files, selection)
+        .select(*FILE_KEY, F.posexplode("records"))
+        .selectExpr(*FILE_KEY, "pos + 1 AS position", "col.*")
+    )
+    names = materialize(names, "uploaded-names")
 
     def records_of(export: Export) -> DataFrame:
-        stored = "declarations" if export is DECLARATIONS else "records"
-        records = chosen.where(uploads.is_file_of(export)).select("upload_id", F.posexplode(stored))
-        flat = records.selectExpr("upload_id", "pos + 1 AS position", "col.*")
-        return conform(flat, {"upload_id": "bigint", "position": "int", **export.fields})
+        records = names.where(uploads.is_file_of(export))
+        if export is DECLARATIONS:
+            records = records.withColumnsRenamed(_DECLARED_AS)
+        return conform(records, {"upload_id": "bigint", "position": "int", **export.fields})
 
     return UploadedExports(selection, {export.name: records_of(export) for export in AUDIT_EXPORTS})
 

@@ -15,7 +15,10 @@ _TEXT_MARK = "\ufdd2"
 _QUOTE_BEFORE_BRACKET = r"""["'](?=[{\[]|\\u00[57][bB])"""
 
 # Outside its strings, strict JSON has no single quote and no capital of True, False or None.
-_NO_LITERAL_SYNTAX = r"""\A(?:[^"'TFN]++|"(?:[^"\\]++|\\[^'])*+")*+\z"""
+_JSON_STRING = r'''"(?:[^"\\]++|\\[^'])*+"'''
+_NO_LITERAL_SYNTAX = rf"""\A(?:[^"'TFN]++|{_JSON_STRING})*+\z"""
+# Once single quotes are allowed, the parser would accept them escaped in any kind of string.
+_SOUND_ESCAPES = rf"""\A(?:[^"']++|{_JSON_STRING}|'(?:[^'\\]++|\\.)*+')*+\z"""
 
 
 def parse_blob(raw: ColumnOrName) -> Column:
@@ -25,8 +28,9 @@ def parse_blob(raw: ColumnOrName) -> Column:
     written and booleans become 'true' or 'false'. Nulls and nested values are null, and the last
     of a repeated key wins.
     """
+    is_sound = ~F.contains(raw, F.lit("\\'")) | F.regexp_like(raw, F.lit(_SOUND_ESCAPES))
     guarded = F.regexp_replace(raw, _QUOTE_BEFORE_BRACKET, f"$0{_TEXT_MARK}")
-    marked = mark_bare_values(guarded, ("True", "False", "None"))
+    marked = mark_bare_values(F.when(is_sound, guarded), ("True", "False", "None"))
     entries = F.transform(
         F.map_entries(parse_whole(marked, "map<string, string>", single_quotes=True)),
         lambda entry, at: F.named_struct(

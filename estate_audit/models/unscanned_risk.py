@@ -77,7 +77,7 @@ def _rates(cases: DataFrame, traits: list[str]) -> DataFrame:
     )
     probability, weight = F.lit(0.5), 1
     for depth in range(1, len(traits) + 1):
-        group = Window.partitionBy(*traits[:depth])
-        users, scans = (F.sum(name).over(group) - F.col(name) for name in ("users", "scans"))
+        group, own = Window.partitionBy(traits[:depth]), Window.partitionBy(*traits[:depth], "fold")
+        users, scans = (F.sum(n).over(group) - F.sum(n).over(own) for n in ("users", "scans"))
         probability, weight = (users + probability * weight) / (scans + weight), PRIOR_WEIGHT
     return rates.select(*traits, "fold", probability.alias("probability"))

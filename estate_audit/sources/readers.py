@@ -20,6 +20,7 @@ from estate_audit.storage.files import materialize
 # Spark's error conditions for files that aren't Parquet, and for folders without any file.
 _NOT_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 _URI_SCHEME = r"^[A-Za-z0-9]+:/+"
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
 _JSON_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -107,7 +108,7 @@ def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
 def _are_arrays(spark: SparkSession, uris: list[str]) -> bool:
     if not uris:
         return True
-    texts = _whole_files(spark, [unquote(uri) for uri in uris])
+    texts = _whole_files(spark, [_GLOB_SIGN.sub(r"\\\g<0>", unquote(uri)) for uri in uris])
     return texts.select(F.count(json_objects("content", "struct<>"))).first()[0] == len(uris)
 
 
@@ -123,8 +124,8 @@ def _read_csv(spark: SparkSession, export: Export, location: str) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return listed.selectExpr("_metadata.file_path AS _path", "CAST(content AS string) AS content")
+    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("_metadata.file_path AS _path", "value AS content")
 
 
 def _number_files(rows: DataFrame) -> DataFrame:

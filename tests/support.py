@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
@@ -47,6 +48,11 @@ def host(name, cluster=None, cores=None, **more) -> dict:
     return {"device_name": name, "cluster_name": cluster, "total_number_of_cores": cores, **more}
 
 
+def uploaded(upload_id: int, name: str, content: str | list[dict], **more) -> dict:
+    text = content if isinstance(content, str) else json.dumps(content)
+    return {"upload_id": upload_id, "file_name": name, "content": text, "uploaded_at": at(), **more}
+
+
 def export_table(export: Export, records: Iterable[dict]) -> pa.Table:
     """Records under an export's schema, numbered in the given order unless they bring a number."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in export.columns.items()})

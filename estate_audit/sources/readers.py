@@ -89,20 +89,31 @@ def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
         "*", "_metadata.file_path AS _path", f"monotonically_increasing_id() % {2**33} AS _row"
     )
     landed = materialize(_number_files(placed), export.name)
+    _validate_json(export, location, sorted(texts.inputFiles()), landed)
+    return conform(landed.withColumn("record_no", _record_no("_row")), export.columns)
+
 
-    present = [F.expr(f"count({name}) > 0 AS {name}") for name in export.required]
+def _validate_json(export: Export, location: str, uris: list[str], landed: DataFrame) -> None:
+    """Judge an export by its landed records, rereading the text only where they leave doubt."""
+    spark = landed.sparkSession
+    filled = [F.expr(f"count({name}) > 0 AS {name}") for name in export.required]
     per_file = landed.groupBy("_file_no").agg(
-        F.expr("count(*) AS records"), F.expr("any(_broken) AS broken"), *present
+        F.expr("count(*) AS records"), F.expr("any(_broken) AS broken"), *filled
     )
-    read = {file["_file_no"]: file for file in per_file.collect()}
+    files = {uris[file["_file_no"]]: file for file in per_file.collect()}
+
     # Spark takes a blank file for an empty array, and a lone object for an array of one.
-    paths = sorted(texts.inputFiles())
-    doubtful = [path for at, path in enumerate(paths) if at not in read or read[at].records == 1]
-    if not paths or any(file.broken for file in read.values()) or not _are_arrays(spark, doubtful):
+    doubtful = [uri for uri in uris if uri not in files or files[uri].records == 1]
+    if not uris or any(file.broken for file in files.values()) or not _are_arrays(spark, doubtful):
         raise MalformedExport(f"{export.name} at {location} is not complete JSON arrays of records")
-    if read:
-        _require(export, [name for name in export.required if not any(f[name] for f in read.values())])
-    return conform(landed.withColumn("record_no", _record_no("_row")), export.columns)
+
+    # A field without any value may be absent, or present and null throughout.
+    unseen = [name for name in export.required if not any(file[name] for file in files.values())]
+    if files and unseen:
+        objects = F.explode(json_objects("content", "map<string, string>")).alias("record")
+        named = [F.expr(f"any(map_contains_key(record, '{name}')) AS {name}") for name in unseen]
+        found = _whole_files(spark, [location]).select(objects).agg(*named).first()
+        _require(export, [name for name in unseen if not found[name]])
 
 
 def _are_arrays(spark: SparkSession, uris: list[str]) -> bool:

@@ -15,18 +15,21 @@ from estate_audit.storage.files import materialize
 
 def clone_origins(evidence: DataFrame) -> DataFrame:
     """For each database and id with cloned usage, the other databases that own that id."""
-    identified = _identified(evidence)
     claim = [*DATABASE_KEY, "dbid"]
-    clones = (
-        identified.where(has_strength(CLONED))
+    cloned_option = F.when(has_strength(CLONED), F.ifnull("option_key", F.lit("")))
+    claims = (
+        _identified(evidence)
+        .where(has_strength(USED, HISTORICAL, CLONED))
+        .groupBy(*claim, cloned_option.alias("cloned"))
+        .agg(F.expr("min(record_no) AS record_no"))
         .groupBy(*claim)
-        .agg(F.expr("count(DISTINCT nullif(option_key, '')) AS cloned_options"))
-    )
-    owners = (
-        identified.where(has_strength(USED, HISTORICAL))
-        .groupBy(*claim)
-        .agg(F.expr("min(record_no) AS owned_since"))
+        .agg(
+            F.expr("sum(int(cloned <> '')) AS cloned_options"),
+            F.expr("min(if(cloned IS NULL, record_no, NULL)) AS owned_since"),
+        )
     )
+    claims = materialize(claims, "id-claims")
+    clones, owners = claims.dropna(subset="cloned_options"), claims.dropna(subset="owned_since")
     # A clone may own its id as well, so its origin is one of the id's first two owners.
     earliest = (
         top_per_key(owners, ["dbid"], ["owned_since"], 2, "place")
@@ -35,7 +38,7 @@ def clone_origins(evidence: DataFrame) -> DataFrame:
     )
     per_id = owners.groupBy("dbid").agg(F.expr("count(owned_since) AS owners")).join(earliest, "dbid")
     origin = "get(filter(earliest, owner -> NOT owner.owned_since <=> owned_since), 0)"
-    return lookup(clones.join(owners, claim, "left"), per_id, ["dbid"]).selectExpr(
+    return lookup(clones, per_id, ["dbid"]).selectExpr(
         *claim,
         "cloned_options",
         "coalesce(owners, 0) - nvl2(owned_since, 1, 0) AS owners",

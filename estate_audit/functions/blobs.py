@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import ColumnOrName, greatest_per_key
+from estate_audit.functions.columns import ColumnOrName, greatest_per_key, let, reusable
 from estate_audit.functions.json_text import BARE_MARK, mark_bare_values, parse_whole
 from estate_audit.functions.numbers import whole_number
 from estate_audit.functions.text import is_white_space
@@ -21,6 +21,7 @@ _NO_LITERAL_SYNTAX = rf"""\A(?:[^"'TFN]++|{_JSON_STRING})*+\z"""
 _SOUND_ESCAPES = rf"""\A(?:[^"']++|{_JSON_STRING}|'(?:[^'\\]++|\\.)*+')*+\z"""
 
 
+@reusable
 def parse_blob(raw: ColumnOrName) -> Column:
     """The top-level entries of a blob as a map of text; null if the blob is not an object.
 
@@ -31,19 +32,11 @@ def parse_blob(raw: ColumnOrName) -> Column:
     is_sound = ~F.contains(raw, F.lit("\\'")) | F.regexp_like(raw, F.lit(_SOUND_ESCAPES))
     guarded = F.regexp_replace(raw, _QUOTE_BEFORE_BRACKET, f"$0{_TEXT_MARK}")
     marked = mark_bare_values(F.when(is_sound, guarded), ("True", "False", "None"))
-    entries = F.transform(
-        F.map_entries(parse_whole(marked, "map<string, string>", single_quotes=True)),
-        lambda entry, at: F.named_struct(
-            F.lit("key"), F.replace(entry["key"], F.lit(_TEXT_MARK)),
-            F.lit("at"), at,
-            F.lit("value"), _entry_text(entry["value"]),
-        ),
-    )
-    return F.map_from_entries(
-        F.transform(greatest_per_key(entries), lambda kept: F.struct(kept["key"], kept["value"]))
-    )
+    members = let(parse_whole(marked, "map<string, string>", single_quotes=True), _with_plain_keys)
+    return F.transform_values(members, lambda _key, value: _entry_text(value))
 
 
+@reusable
 def blob_format(raw: ColumnOrName, blob: ColumnOrName) -> Column:
     """'json', 'literal', 'blank' or 'unreadable', from a blob's text and its parsed entries."""
     parsed = F.isnotnull(blob)
@@ -55,6 +48,7 @@ def blob_format(raw: ColumnOrName, blob: ColumnOrName) -> Column:
     )
 
 
+@reusable
 def blob_value(blob: ColumnOrName, key: str, data_type: str = "string") -> Column:
     """One entry of a parsed blob as 'string' or 'bigint'; null without such an entry."""
     text = F.try_element_at(blob, F.lit(key))
@@ -67,8 +61,25 @@ def is_blank(name: str, data_type: str) -> Column:
     return F.expr(f"{name} IS NULL OR {name} = {empty}")
 
 
+def _with_plain_keys(members: Column) -> Column:
+    """Rebuild the rare map that repeats a key or has a mark in one."""
+    keys, mark = F.map_keys(members), F.lit(_TEXT_MARK)
+    is_plain = (F.size(F.array_distinct(keys)) == F.size(keys)) & ~F.contains(F.concat_ws("", keys), mark)
+    entries = F.transform(
+        F.map_entries(members),
+        lambda entry, at: F.struct(F.replace(entry["key"], mark).alias("key"), at, entry["value"]),
+    )
+    kept = F.transform(greatest_per_key(entries), lambda last: F.struct(last["key"], last["value"]))
+    return F.when(is_plain, members).otherwise(F.map_from_entries(kept))
+
+
 def _entry_text(marked: Column) -> Column:
-    is_null_or_nested = F.regexp_like(marked, F.lit(rf"\A(?:[{{\[]|{BARE_MARK}None)"))
-    is_word = marked.isin(f"{BARE_MARK}True", f"{BARE_MARK}False")
-    text = F.replace(F.replace(marked, F.lit(BARE_MARK)), F.lit(_TEXT_MARK))
-    return F.when(is_word, F.lower(text)).when(~is_null_or_nested, text)
+    bare = (
+        F.when(marked == f"{BARE_MARK}True", "true")
+        .when(marked == f"{BARE_MARK}False", "false")
+        .when(marked != f"{BARE_MARK}None", F.substr(marked, F.lit(2)))
+    )
+    is_nested = marked.startswith("{") | marked.startswith("[")
+    return F.when(marked.startswith(BARE_MARK), bare).when(
+        ~is_nested, F.replace(marked, F.lit(_TEXT_MARK))
+    )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import ColumnOrName, let
+from estate_audit.functions.columns import ColumnOrName, let, reusable
 from estate_audit.functions.numbers import whole_number
 
 BARE_MARK = "\ufdd0"
@@ -56,6 +56,7 @@ def parse_whole(text: ColumnOrName, data_type: str, single_quotes: bool = False)
     return let(parsed, value_if_intact)
 
 
+@reusable
 def json_objects(text: ColumnOrName, object_type: str) -> Column:
     """The elements of a JSON array of objects; null if the text is anything else."""
     return let(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import ColumnOrName, column
+from estate_audit.functions.columns import ColumnOrName, column, reusable
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -21,11 +21,12 @@ def strip(text: ColumnOrName) -> Column:
     """Text without outer white space, tabs and no-break spaces included."""
     text = column(text)
     # Trimming by a character set is slow, and most names start and end in visible ASCII.
-    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
-    unpadded = (F.least(first, last) > 0x20) & (F.greatest(first, last) < 0x7F)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.cast("string").between("!", "~")
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+@reusable
 def fold(name: ColumnOrName) -> Column:
     """The form in which names are compared across sources: stripped and lower-cased."""
     return F.lower(strip(name))

@@ -79,11 +79,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def pick(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Select columns by their literal names."""
-    return rows.selectExpr(*map(quoted, names))
-
-
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return conform(spark.range(0).select(), columns).limit(0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estate_audit.storage.files import materialize
+
 # A signature is a text and the place at which a character was taken out of it, counted from 1.
 _NOWHERE, _ANYWHERE = 0, -1
 
@@ -25,13 +27,11 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
         .agg(F.expr("count(*) AS candidates"), F.expr("min(name) AS name"))
     )
     totals = [F.expr("sum(candidates) AS candidates"), F.expr("min(name) AS name")]
-    index = (
-        _signatures(per_text, whole_as=[_NOWHERE], shortened_as=_ANYWHERE)
-        .groupBy("place", "rest")
-        .agg(*totals)
-    )
     wanted = texts.select("text").where("text <> ''").distinct()
     probes = _signatures(wanted, whole_as=[_NOWHERE, _ANYWHERE], shortened_as=_NOWHERE)
+    probes = materialize(probes, "name-signatures")
+    offered = _signatures(per_text, whole_as=[_NOWHERE], shortened_as=_ANYWHERE)
+    index = offered.join(probes, ["place", "rest"], "left_semi").groupBy("place", "rest").agg(*totals)
     return (
         probes.join(index, ["place", "rest"])
         .groupBy("text", F.expr(f"if(place = {_NOWHERE} AND rest = text, 0, 1) AS distance"))

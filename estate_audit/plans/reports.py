@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.reports import databases, evidence, hosts, layout, vms
+from estate_audit.reports.builder import Reports
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import DATABASE_KEY
+from estate_audit.reports.packing import Packing
 from estate_audit.reports.publishing import warn_of_undeclared_vms
-from estate_audit.reports.usage import with_usage
+from estate_audit.reports.usage import options_text
 from estate_audit.schemas import EVIDENCE, HOSTS, VMS
 from estate_audit.session import concurrently
 from estate_audit.sources.exports import Exports, read_from_folder
@@ -30,7 +32,8 @@ INVENTORY_COLUMNS = (
 
 def evidence_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every raw observation in the fixed evidence columns, with placeholders turned into nulls."""
-    return store(Estate.in_folder(spark, data_dir).report("evidence"), output_dir, "evidence")
+    report = evidence.evidence_report(read_from_folder(spark, data_dir, EVIDENCE))
+    return store(report, output_dir, "evidence")
 
 
 def database_details(
@@ -137,9 +140,11 @@ def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.expr("device_name AS virtual_device"))
         .agg(F.expr("count(*) AS database_count"))
     )
-    usage = with_usage(devices, discovered.device_cells, ["virtual_device"])
-    return layout.list_usage(unplaced.join(usage, "virtual_device")).select(
-        "placement", "virtual_device", "database_count", "options"
+    return (
+        unplaced.join(devices, "virtual_device")
+        .join(discovered.device_cells, "virtual_device", "left")
+        .groupBy("placement", "virtual_device", "database_count")
+        .agg(options_text().alias("options"))
     )
 
 
@@ -156,11 +161,11 @@ def option_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def option_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide matrix of databases by options, and return all its cells, blanks included."""
     records = read_from_folder(spark, data_dir, EVIDENCE)
-    options = layout.name_option_columns(evidence.option_keys(records), DATABASE_KEY)
-    wide = layout.widen(evidence.option_matrix(records), [*DATABASE_KEY, *sorted(options)], options)
-    stored = store(wide, output_dir, "option_matrix")
-    cells = F.explode(layout.option_symbols(stored)).alias("option_key", "symbol")
-    return stored.select(*DATABASE_KEY, cells)
+    packing = Packing(evidence.option_keys(records))
+    columns = layout.name_option_columns(packing.options, DATABASE_KEY)
+    order = [*DATABASE_KEY, *sorted(columns)]
+    wide = layout.widen(evidence.option_matrix(records, packing), order, packing, columns)
+    return layout.report_symbols(store(wide, output_dir, "option_matrix"), DATABASE_KEY)
 
 
 def database_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,12 +174,7 @@ def database_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_report(estate: Estate, name: str, output_dir: str | None) -> DataFrame:
-    options, report = concurrently(
-        estate.exports.spark,
-        lambda: evidence.option_keys(estate.evidence),
-        lambda: estate.report(name),
-    )
-    return layout.list_options(store(layout.Layout(options).apply(name, report), output_dir, name))
+    return layout.list_options(store(Reports(estate).build(name), output_dir, name))
 
 
 def _stored_hosts(exports: Exports, output_dir: str | None) -> DataFrame:

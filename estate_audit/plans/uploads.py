@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from estate_audit.plans.audits import YEAR_END_STAMP
 from estate_audit.plans.reports import INVENTORY_COLUMNS
 from estate_audit.reports import vms
+from estate_audit.reports.builder import Reports
 from estate_audit.reports.evidence import evidence_report
-from estate_audit.reports.layout import Layout
 from estate_audit.reports.publishing import published_cells, write_reports
 from estate_audit.reports.uploads import UploadedEstates, UploadedExports
 from estate_audit.reports.usage import as_symbols
@@ -92,7 +92,7 @@ def audit_run_uploads(
         run.begin({"sources": UPLOADED_FILES.name, "format": "parquet"})
         concurrently(
             spark,
-            lambda: write_reports(run, UploadedEstates(exports), Layout((), scope=scope)),
+            lambda: write_reports(run, Reports(UploadedEstates(exports))),
             lambda: run.write("skipped_uploads", exports.selection.where("NOT runnable")),
         )
         run.publish()

@@ -36,7 +36,7 @@ def cluster_specs(records: DataFrame, scope: Scope = ()) -> DataFrame:
     parsed = first.withColumn("_blob", parse_blob("raw_data"))
     recovered = {}
     for name, (key, kind) in BLOB_COLUMNS.items():
-        recovered[name] = blob_value(parsed["_blob"], key, kind)
+        recovered[name] = blob_value("_blob", key, kind)
         if name in first.columns:
             recovered[name] = F.when(is_blank(name, kind), recovered[name]).otherwise(parsed[name])
     return parsed.withColumns(recovered).drop("_blob", "raw_data", "record_no")

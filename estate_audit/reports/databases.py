@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from estate_audit.functions.text import PLACEHOLDER
 from estate_audit.operators.relational import first_per_key, lookup
-from estate_audit.reports.evidence import DATABASE_KEY, keyed, with_database_key
-from estate_audit.reports.usage import Scope, usage_map
+from estate_audit.reports.evidence import DATABASE_KEY, keyed, option_matrix, with_database_key
+from estate_audit.reports.packing import Packing
+from estate_audit.reports.usage import Scope
+from estate_audit.storage.files import materialize
 
 DATABASE_NAME = ("device_name", "database_name")
 
@@ -29,32 +31,33 @@ def database_names(installed: DataFrame, scope: Scope = ()) -> DataFrame:
     return with_database_key(installed.select(*scope, *DATABASE_NAME).distinct())
 
 
-def database_report(installed: DataFrame, evidence: DataFrame, scope: Scope = ()) -> DataFrame:
-    """Each installed database with its ``dbid`` and ``usage``, from one pass over the evidence.
+def database_report(
+    installed: DataFrame, evidence: DataFrame, packing: Packing, scope: Scope = ()
+) -> DataFrame:
+    """Each installed database with its ``dbid`` and packed usage, from one pass over the evidence.
 
-    Evidence for databases that aren't installed is left out. ``usage`` is null for a database that
-    no evidence matches.
+    Evidence for databases that aren't installed is left out, while databases without any stay.
     """
     key = [*scope, *DATABASE_KEY]
-    counts = "option_key <> '' AND priority > 0"
     scanned = (
-        keyed(evidence)
-        .selectExpr(
-            *key,
-            "dbid",
-            "record_no",
-            f"if({counts}, option_key, NULL) AS option_key",
-            f"if({counts}, priority, 0) AS priority",
-        )
-        .groupBy(*key, "dbid", "option_key")
-        .agg(F.expr("max(priority) AS priority"), F.expr("min(record_no) AS first_record_no"))
+        packing.pack(keyed(evidence))
+        .groupBy(*key, "dbid")
+        .agg(F.expr("min(record_no) AS first_record_no"), *packing.strongest())
         .groupBy(*key)
-        .agg(F.expr(f"{_PREFERRED_ID} AS dbid"), usage_map())
+        .agg(F.expr(f"{_PREFERRED_ID} AS dbid"), *packing.strongest())
     )
     inventory = database_inventory(installed, scope)
     return lookup(inventory, scanned, key, match_nulls=True).drop(*DATABASE_KEY)
 
 
+def database_usage(
+    installed: DataFrame, evidence: DataFrame, packing: Packing, scope: Scope = ()
+) -> DataFrame:
+    """Just the exact names and packed usage of the installed databases that have evidence."""
+    names, matrix = database_names(installed, scope), option_matrix(evidence, packing, scope)
+    return lookup(names, matrix, [*scope, *DATABASE_KEY], "inner", match_nulls=True)
+
+
 def database_cells(databases: DataFrame, findings: DataFrame, scope: Scope = ()) -> DataFrame:
     """The findings of keyed ``databases``. Databases that differ only in spelling share them."""
     key = [*scope, *DATABASE_KEY]
@@ -71,8 +74,9 @@ def database_ids(evidence: DataFrame) -> DataFrame:
             F.countDistinct("record_no").alias("records"),
         )
     )
+    ids = materialize(ids, "database-ids")
     verdicts = ids.groupBy(*DATABASE_KEY).agg(
-        F.count("records").alias("ids"), F.expr(f"{_PREFERRED_ID} AS kept")
+        F.expr("count(*) AS ids"), F.expr(f"{_PREFERRED_ID} AS kept")
     )
     return lookup(ids, verdicts, DATABASE_KEY, "inner", match_nulls=True).selectExpr(
         *DATABASE_KEY, "dbid", "first_record_no", "records", "ids", "dbid = kept AS chosen"

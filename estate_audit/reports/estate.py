@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from estate_audit.functions.strength import Strength, result_priority
 from estate_audit.operators.relational import empty_table
 from estate_audit.reports import clusters, databases, evidence, hosts, usage, vms
-from estate_audit.reports.layout import report_cells
 from estate_audit.schemas import CLUSTERS, DATABASES, DECLARATIONS, EVIDENCE, HOSTS
 from estate_audit.sources.exports import Exports
 
@@ -32,30 +31,6 @@ class Estate:
     def in_folder(cls, spark: SparkSession, folder: str, at_least: Strength | None = None) -> Estate:
         return cls(Exports.in_folder(spark, folder), at_least)
 
-    def above(self, database_report: DataFrame) -> Estate:
-        """The same estate resting on a stored database report, so that evidence isn't read again."""
-        resumed = type(self)(self.exports)
-        resumed.installed = database_report.select(*self.scope, *databases.DATABASE_NAME)
-        resumed.database_cells = report_cells(database_report, resumed.installed.columns)
-        return resumed
-
-    def report(self, name: str) -> DataFrame:
-        """One of the five reports, with its options still in a ``usage`` map."""
-        scope = self.scope
-        match name:
-            case "evidence":
-                return evidence.evidence_report(self.evidence, scope)
-            case "databases":
-                return databases.database_report(self.installed, self.evidence, scope)
-            case "vms":
-                return vms.vm_report(self.sightings, self.installed, self.database_cells, scope)
-            case "hosts":
-                return usage.with_usage(self.hosts, self.host_cells, [*scope, "physical_device"])
-            case "clusters":
-                shown = self.clusters.drop(*clusters.NOT_REPORTED)
-                return usage.with_usage(shown, self.cluster_cells, [*scope, "cluster_name"])
-        raise ValueError(f"unknown report: {name}")
-
     @cached_property
     def evidence(self) -> DataFrame:
         return self.exports.read(EVIDENCE)
@@ -138,11 +113,6 @@ class Estate:
     def host_clusters(self) -> DataFrame:
         return clusters.host_clusters(self.host_specs, self.cluster_records, self.scope)
 
-    @cached_property
-    def cluster_cells(self) -> DataFrame:
-        links = self.host_clusters
-        return usage.roll_up(self.host_cells, links, "physical_device", "cluster_name", self.scope)
-
     @cached_property
     def reach(self) -> DataFrame:
         """For each database VM, the VM, hosts and clusters that show its usage."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from estate_audit.functions.strength import USED, has_strength, priority_symbol, result_priority
 from estate_audit.functions.text import PLACEHOLDER, fold
 from estate_audit.operators.relational import first_per_key
-from estate_audit.reports.usage import Scope, strongest, usage_map
+from estate_audit.reports.packing import Packing
+from estate_audit.reports.usage import Scope, strongest
 from estate_audit.schemas import EVIDENCE
 
 DATABASE_KEY = ("device_key", "db_key")
@@ -104,13 +105,14 @@ def option_keys(evidence: DataFrame) -> list[str]:
     Like Spark's own pivot, this fails beyond ``spark.sql.pivotMaxValues`` of them.
     """
     most = int(evidence.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    keys = evidence.select(fold("option_name").alias("key")).where("key <> ''").distinct()
-    found = [row.key for row in keys.limit(most + 1).collect()]
+    keys = evidence.select(F.ifnull(fold("option_name"), F.lit(""))).distinct()
+    found = [key for (key,) in keys.limit(most + 2).collect() if key]
     if len(found) > most:
         raise ValueError(f"evidence names more than {most} options (spark.sql.pivotMaxValues)")
     return sorted(found)
 
 
-def option_matrix(evidence: DataFrame) -> DataFrame:
-    """The ``usage`` map of every database that evidence names with an option, installed or not."""
-    return strongest(observations(evidence), DATABASE_KEY).groupBy(*DATABASE_KEY).agg(usage_map())
+def option_matrix(evidence: DataFrame, packing: Packing, scope: Scope = ()) -> DataFrame:
+    """The packed usage of every database that evidence names with an option, installed or not."""
+    packed = packing.pack(observations(evidence))
+    return packed.groupBy(*scope, *DATABASE_KEY).agg(*packing.strongest())

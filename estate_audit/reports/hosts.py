@@ -64,9 +64,9 @@ def repair_hardware(hosts: DataFrame) -> DataFrame:
     that, any readable size in a JSON or literal blob wins, even over a plausible exported one.
     """
     trusted = F.expr(f"if(lower(virtualization_type) = '{REPAIRED_HYPERVISOR}', raw_data, NULL)")
-    parsed = hosts.withColumn("_blob", parse_blob(trusted))
+    parsed = hosts.withColumn("raw_data", trusted).withColumn("_blob", parse_blob("raw_data"))
     parsed = parsed.withColumn("_strict", blob_format("raw_data", "_blob") == "json")
-    blob, strict = parsed["_blob"], parsed["_strict"]
+    blob, strict = "_blob", parsed["_strict"]
 
     def replaced(name: str, condition: Column, value: Column) -> Column:
         return F.when(strict & condition, value).otherwise(parsed[name])
@@ -98,7 +98,7 @@ def repair_hardware(hosts: DataFrame) -> DataFrame:
         "esx_version": if_present("esx_version", VERSION_KEY, blob_value(blob, VERSION_KEY)),
         "manufacturer": replaced("manufacturer", F.isnull("manufacturer"), vendor),
     }
-    return parsed.withColumns(repairs).drop("_blob", "_strict")
+    return parsed.withColumns(repairs).drop("raw_data", "_blob", "_strict")
 
 
 def valid_declarations(declarations: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ into cells without guessing which of its columns are options.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from estate_audit.functions.strength import priority_symbol, symbol_priority
+from estate_audit.functions.columns import text_array
+from estate_audit.functions.strength import symbol_priority
 from estate_audit.operators.relational import quoted
+from estate_audit.reports.packing import Packing
 from estate_audit.reports.usage import Scope
 from estate_audit.schemas import EVIDENCE
 
@@ -116,9 +119,6 @@ class Layout:
         if unknown := set(self.leading) - set(REPORTS):
             raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
 
-    def with_options(self, options: Sequence[str]) -> Layout:
-        return replace(self, options=options)
-
     @cached_property
     def option_columns(self) -> dict[str, str]:
         """The option of each option column. These columns are the same in all reports."""
@@ -136,9 +136,10 @@ class Layout:
         return [*self.scope, *leading, *sorted(present.difference(leading))]
 
     def apply(self, report: str, rows: DataFrame) -> DataFrame:
-        """Lay out a report, spreading its ``usage`` map over the option columns."""
-        order = self.columns(report, set(rows.columns) - {"usage"})
-        return widen(rows, order, self.option_columns if report in OPTION_REPORTS else {})
+        """Lay out a report, spreading its packed usage over the option columns."""
+        packing = Packing(self.options)
+        order = self.columns(report, set(rows.columns) - set(packing.columns))
+        return widen(rows, order, packing, self.option_columns if report in OPTION_REPORTS else {})
 
 
 def name_option_columns(options: Sequence[str], fixed: Iterable[str]) -> dict[str, str]:
@@ -153,20 +154,16 @@ def name_option_columns(options: Sequence[str], fixed: Iterable[str]) -> dict[st
     return columns
 
 
-def widen(rows: DataFrame, order: Sequence[str], option_columns: Mapping[str, str]) -> DataFrame:
-    """Select columns in ``order``; option columns show their symbol in ``usage``, or ''."""
-    if not option_columns:
-        return rows.selectExpr(*map(quoted, order))
-    symbols = rows.withColumn("usage", F.transform_values("usage", _symbol_of_entry))
-    usage, blank = symbols["usage"], F.lit("")
-
-    def cell(name: str) -> Column:
-        if name not in option_columns:
-            return symbols[quoted(name)]
-        symbol = F.ifnull(F.try_element_at(usage, F.lit(option_columns[name])), blank)
-        return symbol.alias(name, metadata={_OPTION_TAG: option_columns[name]})
-
-    return symbols.select(*map(cell, order))
+def widen(
+    rows: DataFrame, order: Sequence[str], packing: Packing, option_columns: Mapping[str, str]
+) -> DataFrame:
+    """Select the columns in ``order``, of which the option columns show the packed usage."""
+    places = {option: place for place, option in enumerate(packing.options)}
+    values = {name: packing.symbol(places[option]) for name, option in option_columns.items()}
+    wide = rows.selectExpr(*[values.get(name) or quoted(name) for name in order]).toDF(*order)
+    tags = {name: {_OPTION_TAG: option} for name, option in option_columns.items()}
+    tagged = [StructField(f.name, f.dataType, metadata=tags.get(f.name)) for f in wide.schema]
+    return wide.to(StructType(tagged))
 
 
 def option_columns_of(report: DataFrame) -> dict[str, str]:
@@ -175,37 +172,45 @@ def option_columns_of(report: DataFrame) -> dict[str, str]:
     return dict(sorted(tagged.items(), key=lambda item: item[1]))
 
 
-def option_symbols(report: DataFrame) -> Column:
-    """A laid-out report's option columns as one map from option to symbol, blanks included."""
-    columns = option_columns_of(report)
-    symbols = F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS array<string>)")
-    return F.map_from_arrays(F.lit(list(columns.values())).cast("array<string>"), symbols)
+def packed_usage(report: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of a laid-out report, and its option columns packed again."""
+    rows, symbols = _with_plain_names(report)
+    packing = Packing(list(symbols.values()))
+    return rows.selectExpr(*kept, *packing.pack_symbols(list(symbols)))
 
 
-def report_cells(report: DataFrame, entity: Sequence[str]) -> DataFrame:
-    """The non-blank option cells of each row of a laid-out report."""
-    cells = report.select(*entity, F.explode(option_symbols(report)).alias("option_key", "symbol"))
-    return cells.where("symbol <> ''").withColumn("priority", symbol_priority()).drop("symbol")
+def report_symbols(report: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Every option cell of a laid-out report as ``option_key`` and ``symbol``, blanks included."""
+    rows, symbols = _with_plain_names(report)
+    cells = rows.selectExpr(*kept, f"posexplode(CAST(array({', '.join(symbols)}) AS array<string>))")
+    option = F.get(text_array(symbols.values()), "pos")
+    return cells.select(*kept, option, "col").toDF(*kept, "option_key", "symbol")
 
 
-def list_options(report: DataFrame) -> DataFrame:
-    """Gather a laid-out report's option columns into ``options``, such as ``a=+;b=~``."""
-    options = option_columns_of(report)
-    fixed = [report[quoted(name)] for name in report.columns if name not in options]
-    return report.select(*fixed, _listing(option_symbols(report)).alias("options"))
+def report_cells(report: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The non-blank option cells of each row of a laid-out report."""
+    shown = report_symbols(report, kept).where("symbol <> ''")
+    return shown.withColumn("priority", symbol_priority()).drop("symbol")
 
 
-def list_usage(rows: DataFrame) -> DataFrame:
-    """Write a ``usage`` map as ``options``, in the same way as ``list_options``."""
-    listing = _listing(F.transform_values("usage", _symbol_of_entry))
-    return rows.withColumn("options", listing).drop("usage")
+def count_symbols(report: DataFrame) -> DataFrame:
+    """For each row of a laid-out report, the number of its non-blank cells as ``symbols``."""
+    rows, symbols = _with_plain_names(report)
+    return rows.selectExpr(f"length(concat({', '.join(symbols)})) AS symbols")
 
 
-def _symbol_of_entry(_option: Column, priority: Column) -> Column:
-    return priority_symbol(priority)
+def list_options(report: DataFrame) -> DataFrame:
+    """Gather a laid-out report's option columns into ``options``, such as ``a=+;b=~``."""
+    rows, symbols = _with_plain_names(report)
+    fixed = [quoted(name) for name in rows.columns if name not in symbols]
+    pairs = [f"_options[{at}] || '=' || nullif({name}, '')" for at, name in enumerate(symbols)]
+    listing = f"concat_ws({', '.join([repr(';'), *pairs])}) AS options"
+    return rows.withColumn("_options", text_array(symbols.values())).selectExpr(*fixed, listing)
 
 
-def _listing(symbols: Column) -> Column:
-    shown = F.map_entries(F.map_filter(symbols, lambda _option, symbol: symbol != ""))
-    pairs = F.transform(shown, lambda cell: F.concat_ws("=", cell["key"], cell["value"]))
-    return F.concat_ws(";", pairs)
+def _with_plain_names(report: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Number the option columns, whose names come from the data and so stay out of SQL text."""
+    options = option_columns_of(report)
+    plain = {name: f"_symbol_{place}" for place, name in enumerate(options)}
+    renamed = report.toDF(*[plain.get(name, name) for name in report.columns])
+    return renamed, {plain[name]: option for name, option in options.items()}

@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import greatest_per_key
 from estate_audit.functions.strength import priority_symbol
-from estate_audit.functions.text import named
 from estate_audit.operators.relational import lookup
 
 Scope = Sequence[str]
@@ -32,22 +30,18 @@ def roll_up(
     cells: DataFrame, links: DataFrame, child: str, parent: str, scope: Scope = ()
 ) -> DataFrame:
     """The parents' cells, from their children's. A child counts toward each of its parents."""
-    pairs = links.where(named(parent)).select(*scope, child, parent)
+    pairs = links.select(*scope, child, parent)
     return strongest(lookup(cells, pairs, [*scope, child], "inner"), [*scope, parent])
 
 
-def usage_map() -> Column:
-    """Aggregates a group's cells to ``usage``, a map from option to its highest priority.
-
-    A group holds at most one entry per option and strength, however many rows it has.
-    """
-    entries = F.expr("collect_set(if(priority > 0, struct(option_key AS key, priority), NULL))")
-    return F.map_from_entries(greatest_per_key(entries)).alias("usage")
-
-
-def with_usage(entities: DataFrame, cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give entities, which have one row per key, the ``usage`` map of their cells."""
-    return entities.join(cells.groupBy(*key).agg(usage_map()), list(key), "left")
+def options_text() -> Column:
+    """Aggregates one entity's cells, at most one per option, to a list such as ``a=+;b=~``."""
+    cells = F.collect_list(F.when(F.col("priority") > 0, F.struct("option_key", "priority")))
+    pairs = F.transform(
+        F.sort_array(cells),
+        lambda cell: F.concat_ws("=", cell["option_key"], priority_symbol(cell["priority"])),
+    )
+    return F.concat_ws(";", pairs)
 
 
 def at_level(cells: DataFrame, level: str, entity: str, scope: Scope = ()) -> DataFrame:

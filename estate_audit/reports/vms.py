@@ -9,7 +9,7 @@ from estate_audit.functions.blobs import blob_value, is_blank, parse_blob
 from estate_audit.functions.numbers import total
 from estate_audit.functions.text import named
 from estate_audit.operators.relational import conform, lookup
-from estate_audit.reports.usage import Scope, usage_map, with_usage
+from estate_audit.reports.usage import Scope
 from estate_audit.schemas import VM_BLOB_FIELDS, VMS
 
 THREAD_COUNTS = ("number_of_virtual_threads", "cpu_threads", "lscpu_total_threads")
@@ -50,9 +50,9 @@ def vm_sightings(records: DataFrame) -> DataFrame:
 def vm_inventory(sightings: DataFrame) -> DataFrame:
     """Fill the blank hardware fields of each sighting from its blob. Other values always stay."""
     unpacked = sightings.withColumn("_blob", parse_blob("raw_data"))
-    blob, has_blob = unpacked["_blob"], named("raw_data")
+    has_blob = named("raw_data")
     recovered = {
-        name: F.when(has_blob & is_blank(name, kind), blob_value(blob, name, kind)).otherwise(
+        name: F.when(has_blob & is_blank(name, kind), blob_value("_blob", name, kind)).otherwise(
             unpacked[name]
         )
         for name, kind in VM_BLOB_FIELDS.items()
@@ -68,23 +68,22 @@ def database_vms(sightings: DataFrame, databases: DataFrame, scope: Scope = ())
 def vm_report(
     sightings: DataFrame,
     databases: DataFrame | None = None,
-    database_cells: DataFrame | None = None,
+    device_usage: DataFrame | None = None,
     scope: Scope = (),
 ) -> DataFrame:
     """One row per sighting, with recovered hardware details.
 
-    Given ``databases``, only the VMs that host one stay. Given ``database_cells``, each VM gets
-    the ``usage`` of its databases.
+    Given ``databases``, only the VMs that host one stay. Given ``device_usage``, which has a row
+    per ``virtual_device``, each VM gets its columns.
     """
     key = [*scope, "virtual_device"]
-    if database_cells is None:
+    if device_usage is None:
         rows = sightings if databases is None else database_vms(sightings, databases, scope)
+    elif databases is None:
+        rows = lookup(sightings, device_usage, key)
     else:
-        cells = database_cells.withColumnRenamed("device_name", "virtual_device")
-        if databases is None:
-            rows = lookup(sightings, cells.groupBy(*key).agg(usage_map()), key)
-        else:
-            rows = lookup(sightings, with_usage(_devices(databases, scope), cells, key), key, "inner")
+        hosting = _devices(databases, scope).join(device_usage, key, "left")
+        rows = lookup(sightings, hosting, key, "inner")
     return vm_inventory(rows).drop(*_NOT_REPORTED)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_audit.operators.relational import conform, empty_table, first_per_key, lookup
@@ -35,11 +35,8 @@ class KeyedTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the batch ``through``."""
-        base = self._numbers("snapshots", through)[-1:]
-        later = [n for n in self._numbers("changes", through) if not base or n > base[0]]
-        rows = self._scan(snapshots=base, changes=later).where("_change <> 'none'")
-        if len(base) + len(later) > 1:
-            rows = first_per_key(rows, self.key, [F.desc("_batch")])
+        versions, is_layered = self._versions(through)
+        rows = first_per_key(versions, self.key, [F.desc("_batch")]) if is_layered else versions
         return rows.where("_change <> 'delete'").drop("_batch", "_change")
 
     def changes(self, batch: int | None = None) -> DataFrame:
@@ -62,11 +59,14 @@ class KeyedTable:
         update: Mapping[str, str] | None = None,
         delete_when: str = "false",
         log_unchanged: bool = False,
+        groups: DataFrame | None = None,
     ) -> None:
         """Insert rows with a new key and reconcile the others, like SQL's MERGE.
 
         Conditions and ``update`` expressions are SQL over the stored row ``old`` and the incoming
-        row ``new``. Columns that ``update`` doesn't name take the incoming value.
+        row ``new``. Columns that ``update`` doesn't name take the incoming value. ``groups``, if
+        it is cheap to give, lists values of key columns that cover all the rows; the rest of the
+        table is then left out of the comparison.
         """
         if not self._is_new(batch):
             return
@@ -76,7 +76,8 @@ class KeyedTable:
         values = {name: f"new.{name}" for name in self.columns}
         for name, value in (update or {}).items():
             values[name] = f"if(old IS NULL, new.{name}, {value}) AS {name}"
-        changes = self._pair(rows, self.read(), "left").selectExpr(*values.values(), change)
+        changes = self._pair(rows, groups).where("new IS NOT NULL")
+        changes = changes.selectExpr(*values.values(), change)
         self._commit(batch, changes if log_unchanged else changes.where("_change <> 'none'"))
 
     def replace(self, batch: int, rows: DataFrame, groups: DataFrame) -> None:
@@ -86,20 +87,37 @@ class KeyedTable:
         """
         if not self._is_new(batch):
             return
-        stored = lookup(self.read(), groups, groups.columns, "left_semi", match_nulls=True)
-        differing = self._pair(rows, stored, "full").where("NOT new <=> old")
+        differing = self._pair(rows, groups).where("NOT new <=> old")
         changes = differing.selectExpr(
             "coalesce(new, old) AS row",
             "if(new IS NULL, 'delete', if(old IS NULL, 'insert', 'update')) AS _change",
         )
         self._commit(batch, changes.select("row.*", "_change"))
 
-    def _pair(self, incoming: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return conform(rows, self.columns).selectExpr(*self.key, f"struct(*) AS {name}")
-
-        new, old = packed(incoming, "new"), packed(stored, "old")
-        return lookup(new, old, self.key, how, match_nulls=True)
+    def _pair(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """Per key, the incoming row as ``new`` and the stored one as ``old``, in one shuffle."""
+        row = f"struct({', '.join(self.columns)})"
+        incoming = conform(rows, self.columns).selectExpr(*self.key, f"{row} AS new")
+        if not self.batches():
+            return incoming.selectExpr("new", "if(false, new, NULL) AS old")
+        stored, _ = self._versions()
+        if groups is not None:
+            stored = lookup(stored, groups, groups.columns, "left_semi", match_nulls=True)
+        stored = stored.selectExpr(*self.key, "_batch", f"if(_change = 'delete', NULL, {row}) AS old")
+        oldest_first = Window.partitionBy(*self.key).orderBy(F.asc_nulls_last("_batch"))
+        neighbours = {
+            "previous": F.lag("old").over(oldest_first),
+            "is_superseded": F.lead(F.lit(True), default=False).over(oldest_first),
+        }
+        versions = stored.unionByName(incoming, allowMissingColumns=True).withColumns(neighbours)
+        return versions.where("NOT is_superseded").selectExpr("new", "nvl2(new, previous, old) AS old")
+
+    def _versions(self, through: int | None = None) -> tuple[DataFrame, bool]:
+        """The last snapshot and the changes since, and whether a key can be in more than one."""
+        base = self._numbers("snapshots", through)[-1:]
+        later = [n for n in self._numbers("changes", through) if not base or n > base[0]]
+        rows = self._scan(snapshots=base, changes=later).where("_change <> 'none'")
+        return rows, len(base) + len(later) > 1
 
     def _is_new(self, batch: int) -> bool:
         applied = self.batches()

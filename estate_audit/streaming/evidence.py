@@ -96,7 +96,8 @@ class FirstUseAlerts(TableJob):
         first = first_per_key(used, FINDING_KEY, [F.asc_nulls_last("collected_at"), "record_no"])
         rank = "struct({0}.first_used_at IS NULL, {0}.first_used_at, {0}.record_no)"
         is_earlier = f"{rank.format('new')} < {rank.format('old')}"
-        self.alerts.merge(batch, first.withColumnRenamed("collected_at", "first_used_at"), is_earlier)
+        alerts = first.withColumnRenamed("collected_at", "first_used_at")
+        self.alerts.merge(batch, alerts, is_earlier, groups=used.select("device_key").distinct())
 
     def result(self) -> DataFrame:
         return self.alerts.read()

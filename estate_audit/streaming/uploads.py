@@ -86,7 +86,7 @@ class UploadAudits(TableJob):
         newer = "if(new.file_id > old.file_id, new.{0}, old.{0})"
         update = {name: newer.format(name) for name in _CURRENT_FILE}
         update["deliveries"] = "old.deliveries + new.deliveries"
-        self._files.merge(batch, parsed, update=update)
+        self._files.merge(batch, parsed, update=update, groups=latest.select(*FILE_KEY))
 
     @cached_property
     def _names_in_content(self) -> Column:

@@ -1,9 +1,10 @@
 import pytest
 
 from estate_audit.reports import vms
+from estate_audit.reports.builder import Reports
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import option_keys
-from estate_audit.reports.layout import Layout, list_options, list_usage, report_cells
+from estate_audit.reports.layout import Layout, list_options, report_cells
 from estate_audit.reports.usage import as_symbols
 from tests.example_estate import EXAMPLE, EXAMPLE_CELLS, example_without
 from tests.support import exports_of, frame, host, installed, observed, rows, vm
@@ -15,13 +16,13 @@ def estate(spark):
 
 
 def report_rows(estate, name, *columns):
-    return rows(list_usage(estate.report(name)), *columns, "options")
+    return rows(list_options(Reports(estate).build(name)), *columns, "options")
 
 
 def test_evidence_keeps_every_row_and_nulls_only_the_exact_placeholder(spark):
     notes = ["nan", "nan", "NaN", "nan ", ""]
     exports = exports_of(spark, usage_evidence=[observed("a", "b", "c", note=note) for note in notes])
-    report = Estate(exports).report("evidence")
+    report = Reports(Estate(exports)).build("evidence")
     assert len(report.columns) == 24
     assert rows(report, "note") == [(None,), (None,), ("",), ("NaN",), ("nan ",)]
 
@@ -59,13 +60,14 @@ def test_vms_take_the_strongest_symbol_and_fill_blanks_from_blobs(estate):
 
 
 def test_the_vm_filter_and_roll_up_can_each_be_switched_off(estate):
-    sightings, databases, cells = estate.sightings, estate.installed, estate.database_cells
-    unfiltered = list_usage(vms.vm_report(sightings, database_cells=cells))
+    sightings, databases, usage = estate.sightings, estate.installed, Reports(estate).device_usage
+    layout = Layout(option_keys(estate.evidence))
+    unfiltered = list_options(layout.apply("vms", vms.vm_report(sightings, device_usage=usage)))
     assert rows(unfiltered, "virtual_device", "options")[3:] == [("vm-d", "partitioning=#"), ("vm-e", "")]
     filtered = vms.vm_report(sightings, databases)
-    assert filtered.count() == 4 and "usage" not in filtered.columns
+    assert filtered.count() == 4 and set(filtered.columns) == set(Layout([]).columns("vms"))
     assert vms.vm_report(sightings).count() == 5
-    assert vms.vm_report(sightings, databases.limit(0), cells).count() == 0
+    assert vms.vm_report(sightings, databases.limit(0), usage).count() == 0
 
 
 def test_guest_threads_fall_back_to_cores_before_the_blob(spark):
@@ -126,7 +128,7 @@ def test_declared_hosts_count_each_vm_once(spark):
         ("d2", 1, "CPU Y", "DECLARED", "declared", "partitioning=#"),
     ]
     assert rows(estate.unplaced_vms) == [("vm-b",), ("vm-c",)]
-    assert set(rows(estate.report("vms"), "physical_device")) == {(None,)}
+    assert set(rows(Reports(estate).build("vms"), "physical_device")) == {(None,)}
 
 
 def test_discovery_fills_the_gaps_between_declarations(spark):
@@ -169,12 +171,22 @@ def test_leading_columns_can_be_replaced():
 
 
 def test_a_laid_out_report_turns_back_into_its_cells(estate):
-    wide = Layout(option_keys(estate.evidence)).apply("hosts", estate.report("hosts"))
+    wide = Reports(estate).build("hosts")
     assert rows(wide, "physical_device", "r.a.c.", "tuning pack") == [("h1", "", "~"), ("h2", "", "")]
     assert rows(report_cells(wide, ["physical_device"])) == rows(estate.host_cells)
     assert rows(list_options(wide), "options") == [("",), ("partitioning=+;tuning pack=~",)]
 
 
+@pytest.mark.parametrize("option_count", [0, 16, 70])
+def test_any_number_of_options_keeps_its_symbols_through_a_stored_report(spark, option_count):
+    results = ["used", "verify", "cloned", None, "historical"]
+    evidence = [observed("vm-a", "hr", f"${{env:HOME}} '{n}", results[n % 5]) for n in range(option_count)]
+    estate = Estate(exports_of(spark, **EXAMPLE | {"usage_evidence": evidence}))
+    wide = Reports(estate, stored_databases=Reports(estate).build("databases")).build("hosts")
+    assert len(wide.columns) == 13 + option_count
+    assert rows(report_cells(wide, ["physical_device"])) == rows(estate.host_cells)
+
+
 def test_too_many_options_fail_rather_than_get_cut(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.pivotMaxValues", 2)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import sys
-from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,47 +28,56 @@ _RESULT = pa.schema(
 _NEGLIGIBLE_CORES = 1e-9
 
 
+@dataclass(frozen=True, eq=False)
+class _Parcel:
+    origin: str
+    number: int | None
+    threads: int
+    options: frozenset[str]
+
+
+@dataclass(eq=False)
 class _Host:
-    def __init__(self, row: dict):
-        self.name, self.weight, self.room = row["physical_device"], row["weight"], row["capacity"]
-        self.parcels: list[dict] = []
-        self.options: set[str] = set()
+    name: str
+    weight: float
+    room: float
+    parcels: list[_Parcel] = field(default_factory=list)
+    options: frozenset[str] = frozenset()
 
-    def take(self, parcel: dict) -> None:
+    def take(self, parcel: _Parcel) -> None:
         self.parcels.append(parcel)
-        self.options.update(parcel["options"])
-        self.room -= parcel["threads"]
-
-    def release(self, parcel: dict) -> None:
-        self.parcels = [other for other in self.parcels if other is not parcel]
-        self.options = {option for other in self.parcels for option in other["options"]}
-        self.room += parcel["threads"]
+        self.options |= parcel.options
+        self.room -= parcel.threads
 
-    def cost_of(self, parcel: dict) -> float:
-        return self.weight * sum(option not in self.options for option in parcel["options"])
+    def release(self, parcel: _Parcel) -> None:
+        self.parcels.remove(parcel)
+        self.options = frozenset().union(*(other.options for other in self.parcels))
+        self.room += parcel.threads
 
 
 def pack_pool(pool: pa.Table) -> pa.Table:
-    """From one row per host and parcel of VMs: a row per parcel to move, and one with the totals."""
+    """From a row per host and parcel of VMs, make a row per parcel to move and one of totals."""
     rows = pool.sort_by([("physical_device", "ascending"), ("parcel", "ascending")]).to_pylist()
-    by_name = {row["physical_device"]: _Host(row) for row in rows}
+    by_name: dict[str, _Host] = {}
     for row in rows:
+        name = row["physical_device"]
+        host = by_name.setdefault(name, _Host(name, row["weight"], row["capacity"]))
         if row["threads"] is not None:
-            by_name[row["physical_device"]].take(row)
+            host.take(_Parcel(name, row["parcel"], row["threads"], frozenset(row["options"])))
     hosts = sorted(by_name.values(), key=lambda host: -host.weight)
 
     before = _licensed_cores(hosts)
     while sum(_relieve(host, hosts) for host in hosts):
         continue
-    totals = {"cores_before": before, "cores_after": _licensed_cores(hosts)}
-    moves = [
-        {**parcel, "to_host": host.name}
-        for host in hosts
-        for parcel in host.parcels
-        if parcel["physical_device"] != host.name
-    ]
+    results = [{"cores_before": before, "cores_after": _licensed_cores(hosts)}]
+    for host in hosts:
+        results += (
+            {"physical_device": parcel.origin, "parcel": parcel.number, "to_host": host.name}
+            for parcel in host.parcels
+            if parcel.origin != host.name
+        )
     cluster = {"cluster_name": rows[0]["cluster_name"]}
-    return pa.Table.from_pylist([cluster | totals, *moves], schema=_RESULT)
+    return pa.Table.from_pylist([cluster | result for result in results], schema=_RESULT)
 
 
 def _licensed_cores(hosts: list[_Host]) -> float:
@@ -75,31 +86,47 @@ def _licensed_cores(hosts: list[_Host]) -> float:
 
 def _relieve(source: _Host, hosts: list[_Host]) -> bool:
     """Free a host of all its options or, failing that, of one of them."""
-    for options in [set(source.options), *({option} for option in sorted(source.options))]:
-        users = [parcel for parcel in source.parcels if options.intersection(parcel["options"])]
-        if users and _move_if_better(users, source, hosts):
-            return True
-    return False
+    aims = [source.options, *({option} for option in sorted(source.options))]
+    users = (tuple(parcel for parcel in source.parcels if parcel.options & aim) for aim in aims)
+    return any(_move_if_cheaper(parcels, source, hosts) for parcels in dict.fromkeys(users))
 
 
-def _move_if_better(parcels: list[dict], source: _Host, hosts: list[_Host]) -> bool:
-    """Move parcels to their cheapest hosts; undo it unless cores are saved and no option grows."""
-    growth: Counter[str] = Counter(dict.fromkeys(source.options, -source.weight))
-    moved = []
-    for parcel in sorted(parcels, key=lambda parcel: -parcel["threads"]):
-        fitting = [host for host in hosts if host is not source and host.room >= parcel["threads"]]
-        if not fitting:
-            break
-        target = min(fitting, key=lambda host: (host.cost_of(parcel), host.room))
-        growth.update(dict.fromkeys(set(parcel["options"]) - target.options, target.weight))
+def _move_if_cheaper(parcels: tuple[_Parcel, ...], source: _Host, hosts: list[_Host]) -> bool:
+    """Move parcels to the hosts where they cost least, and undo it unless that saves cores.
+
+    Only the cores that an option gives up on the source may be spent on it elsewhere.
+    """
+    licensed = source.options
+    for parcel in parcels:
         source.release(parcel)
+    saved = dict.fromkeys(licensed - source.options, source.weight)
+
+    placed = []
+    for parcel in sorted(parcels, key=lambda parcel: -parcel.threads):
+        target = _cheapest_host(parcel, (host for host in hosts if host is not source), saved)
+        if target is None:
+            break
+        for option in parcel.options - target.options:
+            saved[option] -= target.weight
         target.take(parcel)
-        moved.append((parcel, target))
-    growth.update(dict.fromkeys(source.options, source.weight))
+        placed.append((parcel, target))
 
-    if growth.total() < -_NEGLIGIBLE_CORES and max(growth.values()) < _NEGLIGIBLE_CORES:
+    if len(placed) == len(parcels) and sum(saved.values()) > _NEGLIGIBLE_CORES:
         return True
-    for parcel, target in moved:
+    for parcel, target in placed:
         target.release(parcel)
+    for parcel in parcels:
         source.take(parcel)
     return False
+
+
+def _cheapest_host(parcel: _Parcel, hosts: Iterable[_Host], budget: dict[str, float]) -> _Host | None:
+    """The host with room that needs the fewest new licenses; among equals, the tightest fit."""
+    best, lowest = None, (math.inf, math.inf)
+    for host in hosts:
+        if host.room >= parcel.threads:
+            lacking = parcel.options - host.options
+            price = (host.weight * len(lacking), host.room)
+            if price < lowest and all(budget.get(option, -math.inf) >= host.weight for option in lacking):
+                best, lowest = host, price
+    return best

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_audit.functions.text import fold
+from estate_audit.functions.text import fold, named
 from estate_audit.incremental.findings import IS_STRONGER, findings_table
 from estate_audit.operators.relational import lookup
 from estate_audit.reports.databases import DATABASE_NAME, database_cells, database_names
@@ -64,5 +64,5 @@ class IncrementalRollup:
             lookup(t.read(batch), changed.distinct(), ["device_key"], "left_semi", match_nulls=True)
             for t in inputs
         )
-        reach = vm_reach(placements, self._host_clusters)
+        reach = vm_reach(placements, placements.where(named("physical_device")), self._host_clusters)
         return cells_of_all_levels(database_cells(databases, found), reach)

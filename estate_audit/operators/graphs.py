@@ -16,11 +16,12 @@ from estate_audit.operators import graph_tasks
 from estate_audit.operators.relational import lookup
 from estate_audit.storage.files import materialize
 
-# The most links that a task holds in memory at once.
-TASK_LINKS = 500_000
+# The most edges that a task contracts at once, and the most links of a component that it searches.
+TASK_EDGES = 500_000
+TASK_LINKS = 10_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The ``component`` of each ``member``, named after its first member in code point order.
 
     Members that name their own component have no row. The method alternates the large-star and
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     edges = lookup(links, firsts, ["group"], "inner").select("member", "component")
     while True:
         together = edges.where("member <> component").hint("rebalance", "component")
-        contracted = together.mapInArrow(graph_tasks.contract(task_links), together.schema)
+        contracted = together.mapInArrow(graph_tasks.contract(task_edges), together.schema)
         edges = materialize(contracted, "components")
         if _are_stars(edges):
             return edges
@@ -53,7 +54,7 @@ def hops_from(origins: DataFrame, links: DataFrame, task_links: int = TASK_LINKS
     """
     shared_groups = links.groupBy("group").count().where("count > 1").select("group")
     links = materialize(lookup(links, shared_groups, ["group"], "left_semi"), "links")
-    links = with_component(links, connected_components(links, task_links))
+    links = with_component(links, connected_components(links))
     sizes = links.groupBy("component").agg(F.expr(f"count(*) <= {task_links} AS small"))
     links = materialize(lookup(links, sizes, ["component"]), "links")
     members = links.select("member", "component", "small").distinct()

@@ -124,14 +124,16 @@ def declared_vm_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_vm_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed sizes of the database VMs on each host, noting hosts without any size."""
-    return vms.host_vm_sizing(vms.vm_inventory(Estate.in_folder(spark, data_dir).vms))
+    estate = Estate.in_folder(spark, data_dir)
+    return vms.host_vm_sizing(vms.vm_inventory(vms.database_vms(estate.sightings, estate.installed)))
 
 
 def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Database VMs that discovery or declarations put on no host, with the usage that is lost."""
     discovered = Estate.in_folder(spark, data_dir)
     declared = Estate(Exports.in_folder(spark, data_dir, without=[VMS, HOSTS]))
-    undiscovered = hosts.unplaced_vms(discovered.vms, hosts.discovered_placements(discovered.vms))
+    seen = discovered.locations
+    undiscovered = hosts.unplaced_vms(seen, hosts.discovered_placements(seen))
     unplaced = undiscovered.withColumn("placement", F.lit("discovered")).unionByName(
         declared.unplaced_vms.withColumn("placement", F.lit("declared"))
     )

@@ -57,9 +57,10 @@ class Estate:
         return vms.vm_sightings(self.exports.read(self.exports.vm_source))
 
     @cached_property
-    def vms(self) -> DataFrame:
-        """The sightings of VMs that host a database."""
-        return vms.database_vms(self.sightings, self.installed, self.scope)
+    def locations(self) -> DataFrame:
+        """Each VM that hosts a database, once for every host or blank that its sightings name."""
+        locations = hosts.vm_locations(self.sightings, self.scope)
+        return vms.database_vms(locations, self.installed, self.scope)
 
     @cached_property
     def device_cells(self) -> DataFrame:
@@ -71,13 +72,13 @@ class Estate:
     def placements(self) -> DataFrame:
         """Which database VM runs on which host. There are none without a host source."""
         if self.exports.host_source is DECLARATIONS:
-            return hosts.declared_placements(self.vms, self.exports.read(DECLARATIONS))
-        discovered = hosts.discovered_placements(self.vms)
+            return hosts.declared_placements(self.locations, self.exports.read(DECLARATIONS))
+        discovered = hosts.discovered_placements(self.locations)
         return discovered if self.exports.host_source else discovered.limit(0)
 
     @cached_property
     def unplaced_vms(self) -> DataFrame:
-        return hosts.unplaced_vms(self.vms, self.placements, self.scope)
+        return hosts.unplaced_vms(self.locations, self.placements, self.scope)
 
     @cached_property
     def host_specs(self) -> DataFrame:
@@ -116,9 +117,7 @@ class Estate:
     @cached_property
     def reach(self) -> DataFrame:
         """For each database VM, the VM, hosts and clusters that show its usage."""
-        every_vm = self.vms.select(*self.scope, "virtual_device")
-        placed = self.placements.select(*self.scope, *hosts.PLACEMENT)
-        return usage.vm_reach(placed.unionByName(every_vm, True), self.host_clusters, self.scope)
+        return usage.vm_reach(self.locations, self.placements, self.host_clusters, self.scope)
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -113,19 +113,25 @@ def declared_specs(declarations: DataFrame, scope: Scope = ()) -> DataFrame:
     return conform(filled, SPEC_COLUMNS, keep_others=True).select(*scope, *SPEC_COLUMNS)
 
 
-def discovered_placements(vms: DataFrame, scope: Scope = ()) -> DataFrame:
-    """One row per VM and host on which it was seen, with the VM's largest core factor there."""
-    seen = _largest_core_factor(vms.where(named("physical_device")), [*scope, *PLACEMENT])
-    return seen.withColumn("placed_by", F.lit("discovery"))
+def vm_locations(sightings: DataFrame, scope: Scope = ()) -> DataFrame:
+    """Sightings reduced to one per VM and host, named or not, with the largest core factor."""
+    factor = F.expr("max(oracle_core_factor) AS vm_core_factor")
+    return sightings.groupBy(*scope, *PLACEMENT).agg(factor)
 
 
-def declared_placements(vms: DataFrame, declarations: DataFrame, scope: Scope = ()) -> DataFrame:
+def discovered_placements(locations: DataFrame) -> DataFrame:
+    """Place each VM on all hosts on which it was seen."""
+    return locations.where(named("physical_device")).withColumn("placed_by", F.lit("discovery"))
+
+
+def declared_placements(locations: DataFrame, declarations: DataFrame, scope: Scope = ()) -> DataFrame:
     """Place each VM on all hosts declared for it; without any, on those where it was seen."""
     vm = [*scope, "virtual_device"]
     pairs = valid_declarations(declarations).select(*scope, *PLACEMENT).distinct()
-    declared = lookup(pairs, _largest_core_factor(vms, vm), vm, "inner")
-    seen = lookup(discovered_placements(vms, scope), pairs.select(*vm).distinct(), vm, "left_anti")
-    return declared.withColumn("placed_by", F.lit("declaration")).unionByName(seen)
+    factors = locations.groupBy(*vm).agg(F.expr("max(vm_core_factor) AS vm_core_factor"))
+    declared = lookup(pairs, factors, vm, "inner").withColumn("placed_by", F.lit("declaration"))
+    seen = lookup(discovered_placements(locations), pairs.select(*vm).distinct(), vm, "left_anti")
+    return declared.unionByName(seen)
 
 
 def discovered_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -> DataFrame:
@@ -160,7 +166,3 @@ def occupied_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -
     }
     hosts = occupied.join(specs, host, "left").withColumns(resolved)
     return hosts.drop("vm_core_factor", "virtualization_type", "total_number_of_threads")
-
-
-def _largest_core_factor(vms: DataFrame, key: list[str]) -> DataFrame:
-    return vms.groupBy(*key).agg(F.expr("max(oracle_core_factor) AS vm_core_factor"))

@@ -63,7 +63,7 @@ class UploadedEstates(Estate):
     @cached_property
     def placements(self) -> DataFrame:
         with_hosts = self.exports.selection.where(f"host_source <> '{NO_SOURCE}'")
-        placeable = lookup(self.vms, with_hosts, self.scope, "left_semi")
+        placeable = lookup(self.locations, with_hosts, self.scope, "left_semi")
         return hosts.declared_placements(placeable, self.exports.read(DECLARATIONS), self.scope)
 
     @cached_property

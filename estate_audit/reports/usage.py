@@ -56,16 +56,15 @@ def at_level(cells: DataFrame, level: str, entity: str, scope: Scope = ()) -> Da
     )
 
 
-def vm_reach(vms: DataFrame, host_clusters: DataFrame, scope: Scope = ()) -> DataFrame:
-    """For each VM, every ``level`` and ``entity`` that shows its usage: itself, hosts, clusters.
-
-    ``vms`` pairs VMs with their hosts, if any, and ``host_clusters`` hosts with their cluster.
-    """
-    paths = lookup(vms, host_clusters, [*scope, "physical_device"])
-    steps = """stack(3, 'vm', virtual_device, 'host', nullif(physical_device, ''),
-        'cluster', cluster_name) AS (level, entity)"""
-    reached = paths.selectExpr(*scope, "virtual_device", steps)
-    return reached.where("virtual_device IS NOT NULL AND entity IS NOT NULL").distinct()
+def vm_reach(
+    vms: DataFrame, placements: DataFrame, host_clusters: DataFrame, scope: Scope = ()
+) -> DataFrame:
+    """For each VM, every ``level`` and ``entity`` that shows its usage: itself, hosts, clusters."""
+    vm = [*scope, "virtual_device"]
+    paths = lookup(placements, host_clusters, [*scope, "physical_device"])
+    above = "stack(2, 'host', physical_device, 'cluster', cluster_name) AS (level, entity)"
+    reached = paths.selectExpr(*vm, above).union(vms.selectExpr(*vm, "'vm'", "virtual_device"))
+    return reached.where("entity IS NOT NULL").distinct()
 
 
 def cells_above(database_cells: DataFrame, reach: DataFrame, scope: Scope = ()) -> DataFrame:

@@ -60,9 +60,10 @@ def vm_inventory(sightings: DataFrame) -> DataFrame:
     return unpacked.withColumns(recovered).drop("_blob", "raw_data")
 
 
-def database_vms(sightings: DataFrame, databases: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The sightings of VMs whose exact name is that of a device with a database."""
-    return lookup(sightings, _devices(databases, scope), [*scope, "virtual_device"], "left_semi")
+def database_vms(rows: DataFrame, databases: DataFrame, scope: Scope = ()) -> DataFrame:
+    """The rows of VMs whose exact name is that of a device with a database."""
+    # Spark would push a semi-join below any aggregation that has already thinned out the rows.
+    return lookup(rows, _devices(databases, scope), [*scope, "virtual_device"], "inner")
 
 
 def vm_report(

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from estate_audit.operators.graphs import TASK_LINKS, connected_components, hops_from
+from estate_audit.operators.graphs import TASK_EDGES, TASK_LINKS, connected_components, hops_from
 from estate_audit.operators.relational import conform, latest_per_key, lookup, range_number
 from estate_audit.operators.sequences import as_of_join, periods, running_max
 from estate_audit.operators.similarity import nearest_within_one_edit
@@ -135,11 +135,11 @@ def hops_by_search(links, origins):
     return hops
 
 
-@pytest.mark.parametrize("task_links", [1, TASK_LINKS])
-def test_components_follow_chains_of_any_length(spark, task_links):
+@pytest.mark.parametrize("task_edges", [1, TASK_EDGES])
+def test_components_follow_chains_of_any_length(spark, task_edges):
     links = tangled_links(chain_length=120)
     firsts = {member: min(hops_by_search(links, [member])) for member in dict(links)}
-    found = connected_components(frame(spark, "member string, group string", links), task_links)
+    found = connected_components(frame(spark, "member string, group string", links), task_edges)
     assert rows(found) == sorted(pair for pair in firsts.items() if pair[0] != pair[1])
 
 

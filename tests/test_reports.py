@@ -143,9 +143,10 @@ def test_discovery_fills_the_gaps_between_declarations(spark):
 
 def test_vm_sizes_are_summed_per_host_or_noted_as_missing(estate):
     note = vms.NO_SIZING_NOTE
-    sizing = vms.host_vm_sizing(vms.vm_inventory(estate.vms))
+    sightings = vms.database_vms(estate.sightings, estate.installed)
+    sizing = vms.host_vm_sizing(vms.vm_inventory(sightings))
     assert rows(sizing) == [("h1", 2, 0, 0, 12, None), ("h2", 1, 0, 0, 0, note)]
-    unsized = vms.host_vm_sizing(estate.vms.select("physical_device"))
+    unsized = vms.host_vm_sizing(sightings.select("physical_device"))
     assert rows(unsized, "sizing_note") == [(note,), (note,)]
 
 

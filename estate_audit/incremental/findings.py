@@ -18,8 +18,8 @@ def findings_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_delivery(table: KeyedTable, batch: int, findings: DataFrame) -> None:
     """Insert new findings and strengthen known ones, logging the outcome for every key."""
-    devices = findings.select("device_key").distinct()
-    table.merge(batch, findings, update_when=IS_STRONGER, log_unchanged=True, groups=devices)
+    keys = findings.select(*FINDING_KEY)
+    table.merge(batch, findings, update_when=IS_STRONGER, log_unchanged=True, groups=keys)
 
 
 def delivery_log(table: KeyedTable) -> DataFrame:

@@ -18,6 +18,9 @@ from estate_audit.reports.vms import vm_sightings
 from estate_audit.session import concurrently
 from estate_audit.storage.keyed_table import KeyedTable
 
+# The only fields of evidence, databases and VMs on which cells depend.
+ROLLUP_FIELDS = ("device_name", "database_name", "option_name", "result", "physical_host")
+
 
 class IncrementalRollup:
     """A stored roll-up onto standing hosts and clusters.

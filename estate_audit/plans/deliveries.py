@@ -5,21 +5,24 @@ Run again on the same ``output_dir``, they skip the deliveries that are already
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.functions.dates import month_name, utc_midnight, utc_month
 from estate_audit.incremental.findings import delivery_log, findings_table, merge_delivery
 from estate_audit.incremental.inventory import inventory_table, merge_scans
-from estate_audit.incremental.rollup import IncrementalRollup
+from estate_audit.incremental.rollup import ROLLUP_FIELDS, IncrementalRollup
 from estate_audit.operators.relational import range_number
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import DATABASE_KEY, observations
 from estate_audit.reports.usage import strongest
-from estate_audit.schemas import DATABASES, EVIDENCE, VMS
+from estate_audit.schemas import DATABASES, EVIDENCE, VMS, Export
+from estate_audit.session import concurrently
 from estate_audit.sources.exports import read_from_folder
 from estate_audit.storage.files import materialize, materialize_parts, output_folder
 
@@ -34,13 +37,30 @@ def audit_incremental_refresh(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = QUARTER_STARTS,
 ) -> DataFrame:
-    """Build the roll-up period by period, and tell since which batch each cell has its symbol."""
+    """Build the roll-up period by period, and tell since which batch each cell has its symbol.
+
+    Each cutoff ends a batch. The last batch has the rest, including rows without a time.
+    """
     estate = Estate.in_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "incremental-rollup")
-    rollup = IncrementalRollup(folder, materialize(estate.host_clusters, "host-clusters"))
-    inputs = [estate.exports.read(export) for export in (EVIDENCE, DATABASES, VMS)]
-    for batch, in_period in enumerate(_periods(cutoffs), start=1):
-        rollup.apply(batch, *(records.where(in_period) for records in inputs))
+    period = F.coalesce(
+        *[F.when(F.col("collected_at") < utc_midnight(day), n) for n, day in enumerate(cutoffs, 1)],
+        F.lit(len(cutoffs) + 1),
+    )
+
+    def deliveries_of(export: Export) -> dict[int, DataFrame]:
+        needed = export.only(ROLLUP_FIELDS).fields
+        records = estate.exports.read(export).select(*needed, period.alias("period"))
+        return defaultdict(lambda: records.limit(0), materialize_parts(records, "period"))
+
+    host_clusters, *inputs = concurrently(
+        spark,
+        lambda: materialize(estate.host_clusters, "host-clusters"),
+        *[partial(deliveries_of, export) for export in (EVIDENCE, DATABASES, VMS)],
+    )
+    rollup = IncrementalRollup(folder, host_clusters)
+    for batch in range(1, len(cutoffs) + 2):
+        rollup.apply(batch, *(deliveries[batch] for deliveries in inputs))
     return rollup.cells()
 
 
@@ -69,10 +89,3 @@ def database_inventory_upsert(
     for batch, scans in materialize_parts(numbered, "batch", f"{folder}/deliveries"):
         merge_scans(table, batch, scans)
     return table.read()
-
-
-def _periods(cutoffs: Sequence[date]) -> list[Column]:
-    """Conditions for the time before each cutoff and for the rest, which includes undated rows."""
-    before = [F.col("collected_at") < utc_midnight(day) for day in cutoffs]
-    between = [~earlier & later for earlier, later in zip(before, before[1:])]
-    return [before[0], *between, ~before[-1] | F.isnull("collected_at")]

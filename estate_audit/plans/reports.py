@@ -6,6 +6,8 @@ into ``options``, so that its schema doesn't depend on the data.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +82,12 @@ def cluster_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _stored_report(Estate.in_folder(spark, data_dir), "clusters", output_dir)
 
 
-def report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of each published report, in order."""
-    columns = layout.Layout(evidence.option_keys(read_from_folder(spark, data_dir, EVIDENCE)))
+def report_layout(
+    spark: SparkSession, data_dir: str, leading: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """The columns of each published report, in order; ``leading`` replaces a report's first ones."""
+    options = evidence.option_keys(read_from_folder(spark, data_dir, EVIDENCE))
+    columns = layout.Layout(options, leading or {})
     rows = [
         {
             "report": report,
@@ -105,7 +110,7 @@ def vm_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hardware record per physical host, with bogus counts repaired from its blob."""
-    return hosts.host_specs(read_from_folder(spark, data_dir, HOSTS))
+    return hosts.repair_hardware(hosts.exported_hosts(read_from_folder(spark, data_dir, HOSTS)))
 
 
 def cluster_specs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,13 +81,17 @@ class Estate:
         return hosts.unplaced_vms(self.locations, self.placements, self.scope)
 
     @cached_property
-    def host_specs(self) -> DataFrame:
-        """The hardware of every host of the chosen source, with or without databases."""
+    def host_records(self) -> DataFrame:
+        """The first record of every host of the chosen source, with or without databases."""
         if self.exports.host_source is HOSTS:
-            return hosts.host_specs(self.exports.read(HOSTS))
+            return hosts.exported_hosts(self.exports.read(HOSTS))
         if self.exports.host_source is DECLARATIONS:
-            return hosts.declared_specs(self.exports.read(DECLARATIONS))
-        return empty_table(self.exports.spark, hosts.SPEC_COLUMNS)
+            return hosts.declared_host_records(self.exports.read(DECLARATIONS))
+        return empty_table(self.exports.spark, hosts.RECORD_COLUMNS)
+
+    @cached_property
+    def host_specs(self) -> DataFrame:
+        return hosts.repair_hardware(self.host_records)
 
     @cached_property
     def hosts(self) -> DataFrame:
@@ -112,7 +116,7 @@ class Estate:
 
     @cached_property
     def host_clusters(self) -> DataFrame:
-        return clusters.host_clusters(self.host_specs, self.cluster_records, self.scope)
+        return clusters.host_clusters(self.host_records, self.cluster_records, self.scope)
 
     @cached_property
     def reach(self) -> DataFrame:

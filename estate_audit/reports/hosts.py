@@ -40,21 +40,17 @@ REPAIRED_COLUMNS = (
     "manufacturer",
 )
 
-SPEC_COLUMNS = {
+RECORD_COLUMNS = {
     "physical_device": "string",
-    **{name: kind for name, kind in HOSTS.fields.items() if name not in ("device_name", "raw_data")},
+    **{name: kind for name, kind in HOSTS.fields.items() if name != "device_name"},
 }
 
 
 def exported_hosts(records: DataFrame, scope: Scope = ()) -> DataFrame:
     """The first record of each named host, as exported."""
     hosts = records.withColumnRenamed("device_name", "physical_device")
-    return first_per_key(hosts.where(named("physical_device")), [*scope, "physical_device"])
-
-
-def host_specs(records: DataFrame, scope: Scope = ()) -> DataFrame:
-    """One hardware record per host, repaired from its blob."""
-    return repair_hardware(exported_hosts(records, scope)).select(*scope, *SPEC_COLUMNS)
+    first = first_per_key(hosts.where(named("physical_device")), [*scope, "physical_device"])
+    return first.selectExpr(*scope, *RECORD_COLUMNS)
 
 
 def repair_hardware(hosts: DataFrame) -> DataFrame:
@@ -106,11 +102,11 @@ def valid_declarations(declarations: DataFrame) -> DataFrame:
     return declarations.where(named(*PLACEMENT))
 
 
-def declared_specs(declarations: DataFrame, scope: Scope = ()) -> DataFrame:
-    """One hardware record per declared host, from its first declaration."""
+def declared_host_records(declarations: DataFrame, scope: Scope = ()) -> DataFrame:
+    """The first declaration of each host, in the shape of an exported host."""
     first = first_per_key(valid_declarations(declarations), [*scope, "physical_device"])
     filled = first.withColumns({name: F.lit(value) for name, value in DECLARED_DEFAULTS.items()})
-    return conform(filled, SPEC_COLUMNS, keep_others=True).select(*scope, *SPEC_COLUMNS)
+    return conform(filled, RECORD_COLUMNS, keep_others=True).selectExpr(*scope, *RECORD_COLUMNS)
 
 
 def vm_locations(sightings: DataFrame, scope: Scope = ()) -> DataFrame:

@@ -67,9 +67,9 @@ class UploadedEstates(Estate):
         return hosts.declared_placements(placeable, self.exports.read(DECLARATIONS), self.scope)
 
     @cached_property
-    def host_specs(self) -> DataFrame:
-        declared = hosts.declared_specs(self.exports.read(DECLARATIONS), self.scope)
-        return hosts.host_specs(self.exports.read(HOSTS), self.scope).unionByName(declared)
+    def host_records(self) -> DataFrame:
+        declared = hosts.declared_host_records(self.exports.read(DECLARATIONS), self.scope)
+        return hosts.exported_hosts(self.exports.read(HOSTS), self.scope).unionByName(declared)
 
     @cached_property
     def hosts(self) -> DataFrame:

@@ -25,6 +25,11 @@ class Export:
     def columns(self) -> Columns:
         return {**self.arrival, **self.fields}
 
+    @property
+    def order(self) -> str:
+        """The column that numbers the records as they came in."""
+        return next(iter(self.arrival))
+
     def with_text_fields(self, names: Iterable[str]) -> Export:
         """The same export with further, site-specific text fields."""
         added = {name: "string" for name in names if name not in self.columns}

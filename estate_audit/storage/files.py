@@ -77,11 +77,9 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder for intermediate tables, which lasts until this application ends."""
-    path = output_folder(spark, None, f"scratch-{purpose}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    file_system, own_folder = _new_folder(spark, purpose)
+    file_system.deleteOnExit(own_folder)
+    return own_folder.toString()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -89,10 +87,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result has no lineage, outlives any executor, and has a true size for join planning.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for one block, so that an endless stream leaves nothing."""
+    file_system, own_folder = _new_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, own_folder.toString())
+    finally:
+        file_system.delete(own_folder, True)
 
 
 def materialize_parts(
@@ -112,6 +117,17 @@ def materialize_parts(
     return [(part, reader.parquet(f"{path}/{number}={part}")) for part in numbers]
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> tuple[Any, Any]:
+    file_system, location = _locate(spark, output_folder(spark, None, f"scratch-{purpose}"))
+    file_system.mkdirs(location)
+    return file_system, location
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,6 +9,7 @@ from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from estate_audit.operators.relational import conform, range_number
@@ -68,7 +69,8 @@ class StreamJob(ABC):
         spark, waiting, inbox = self.spark, f"{self.folder}/waiting", f"{self.folder}/inbox"
         if not files.exists(spark, waiting):
             rows = conform(records, self.export.columns)
-            numbered = rows.withColumn("delivery", range_number(rows, rows.columns[0], deliveries))
+            number = range_number(rows, self.export.order, deliveries)
+            numbered = rows.withColumn("delivery", F.lpad(number, 9, "0"))
             with files.atomic_output(spark, waiting) as attempt:
                 numbered.write.partitionBy("delivery").parquet(attempt)
         elif files.exists(spark, inbox):

@@ -16,7 +16,7 @@ from estate_audit.sources import uploads
 from estate_audit.sources.exports import read_from_folder
 from estate_audit.sources.records import parse_csv, parse_json
 from estate_audit.sources.uploads import FILE_KEY
-from estate_audit.storage.files import materialize, output_folder
+from estate_audit.storage.files import materialized, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
 from estate_audit.streaming.job import TableJob
 
@@ -59,8 +59,15 @@ class UploadAudits(TableJob):
         touched = self._files.changes(batch).select("upload_id").distinct()
         files = lookup(self._files.read(batch), touched, ["upload_id"], "left_semi")
         self._selection.upsert(batch, uploads.select_sources(files))
-        estates = UploadedEstates(_chosen_exports(files, self._selection.changes(batch)))
-        self.cells.replace(batch, as_symbols(estates.cells), touched)
+        selection = self._selection.changes(batch)
+        chosen_names = (
+            uploads.of_chosen_sources(files, selection)
+            .select(*FILE_KEY, F.posexplode("records"))
+            .selectExpr(*FILE_KEY, "pos + 1 AS position", "col.*")
+        )
+        with materialized(chosen_names, "uploaded-names") as names:
+            estates = UploadedEstates(_as_exports(names, selection))
+            self.cells.replace(batch, as_symbols(estates.cells), selection.select("upload_id"))
 
     def result(self) -> DataFrame:
         """Per upload: the files received, whether it can run, and its cells on each level."""
@@ -105,14 +112,7 @@ class UploadAudits(TableJob):
         )
 
 
-def _chosen_exports(current_files: DataFrame, selection: DataFrame) -> UploadedExports:
-    names = (
-        uploads.of_chosen_sources(current_files, selection)
-        .select(*FILE_KEY, F.posexplode("records"))
-        .selectExpr(*FILE_KEY, "pos + 1 AS position", "col.*")
-    )
-    names = materialize(names, "uploaded-names")
-
+def _as_exports(names: DataFrame, selection: DataFrame) -> UploadedExports:
     def records_of(export: Export) -> DataFrame:
         records = names.where(uploads.is_file_of(export))
         if export is DECLARATIONS:

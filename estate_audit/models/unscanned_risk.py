@@ -36,7 +36,8 @@ def usage_risk(installed: DataFrame, evidence: DataFrame) -> DataFrame:
         .select(*DATABASE_NAME, "option_key", "used", "neighbourhood", "edition", "fold")
     )
     traits = ["option_key", "neighbourhood", "edition"]
-    predicted = lookup(cases, _rates(cases, traits), [*traits, "fold"], match_nulls=True)
+    rates = materialize(_rates(cases, traits), "usage-rates")
+    predicted = lookup(cases, rates, [*traits, "fold"], match_nulls=True)
     return predicted.select(*DATABASE_NAME, "option_key", "used", "probability")
 
 

@@ -56,7 +56,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger, it ends when it has caught up."""
         writer = self.writer(conform(stream, self.export.columns))
-        with _STARTING, _default_settings(self.spark, STATE_SETTINGS):
+        # State keeps the partitions of its first start for good, so they default to one per core.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _STARTING, _default_settings(self.spark, STATE_SETTINGS | cores):
             timed = writer.trigger(**(trigger or {"availableNow": True}))
             return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
 

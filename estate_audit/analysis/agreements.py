@@ -16,6 +16,7 @@ from estate_audit.operators.relational import first_per_key, latest_per_key, loo
 from estate_audit.reports.databases import database_cells, database_inventory
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.hosts import PLACEMENT
+from estate_audit.storage.files import materialize
 
 USER_METRIC = "named user"
 CONCESSIONS = ("honors_capping", "counts_sockets", "allows_standby")
@@ -52,28 +53,33 @@ def licenses_owed(
     """
     holdings = _holdings(entitlements, own_terms, on, terms)
     capacities = holdings.groupBy("option_key").agg(F.expr("sum(capacity) AS option_capacity"))
-    demand = processor_demand(estate, terms).join(capacities, "option_key", "left")
-
-    is_standard = " AND ".join(f"{name} = {getattr(terms, name)}" for name in CONCESSIONS)
-    counted = (
-        lookup(demand, holdings, ["option_key", *CONCESSIONS], "full")
-        .withColumn("option_key", F.coalesce("option_key", "held_option"))
-        .where(f"entitled IS NOT NULL OR (option_capacity IS NULL AND {is_standard})")
-        .fillna({"metric": PROCESSOR_METRIC, "entitled": 0, "units": 1, "unsized_hosts": 0})
-        .withColumn("share", F.expr("if(entitled = 0, 1, coalesce(capacity / option_capacity, 0))"))
-        .withColumn("processors_owed", F.expr("round(share * coalesce(processors, 0), 6)"))
-        .withColumn("licenses_owed", F.expr("ceil(round(processors_owed * units, 4))"))
+    demand = materialize(processor_demand(estate, terms), "processor-demand")
+
+    shares = lookup(holdings, capacities, ["option_key"]).withColumn(
+        "share", F.expr("capacity / option_capacity")
     )
-    return counted.selectExpr(
-        "option_key",
-        "contract_ref",
-        "metric",
-        "entitled",
-        "round(share, 9) AS share",
-        "processors_owed",
-        "licenses_owed",
-        "greatest(licenses_owed - entitled, 0) AS shortfall",
-        "unsized_hosts",
+    covered = lookup(shares, demand, ["option_key", *CONCESSIONS])
+    uncovered = (
+        demand.where(" AND ".join(f"{name} = {getattr(terms, name)}" for name in CONCESSIONS))
+        .join(capacities, "option_key", "left_anti")
+        .selectExpr("*", f"'{PROCESSOR_METRIC}' AS metric", "1 AS units", "1D AS share")
+    )
+    # Rounding first keeps the noise of floating point from costing a whole license.
+    return (
+        covered.unionByName(uncovered, allowMissingColumns=True)
+        .fillna(0, ["entitled", "processors", "unsized_hosts"])
+        .withColumn("licenses_owed", F.expr("ceil(round(share * processors * units, 6))"))
+        .selectExpr(
+            "option_key",
+            "contract_ref",
+            "metric",
+            "entitled",
+            "round(share, 9) AS share",
+            "round(share * processors, 6) AS processors_owed",
+            "licenses_owed",
+            "greatest(licenses_owed - entitled, 0) AS shortfall",
+            "unsized_hosts",
+        )
     )
 
 
@@ -160,7 +166,5 @@ def _holdings(entitlements: DataFrame, own_terms: DataFrame, on: date, terms: Te
     return (
         lookup(held, first_per_key(own_terms, ["contract_ref"]), ["contract_ref"])
         .fillna(standard)
-        .selectExpr(
-            "*", "option_key AS held_option", f"{units} AS units", f"entitled / {units} AS capacity"
-        )
+        .selectExpr("*", f"{units} AS units", f"entitled / {units} AS capacity")
     )

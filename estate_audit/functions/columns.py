@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cache, wraps
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +15,9 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")
-
-
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build a large expression once per set of column names, as each node is a call to the JVM."""
-    remembered = cache(build)
+    """Build a large expression once per set of names, as each node is a call to the JVM."""
+    remembered = lru_cache(build)
 
     @wraps(build)
     def expression(*arguments: ColumnOrName) -> Column:
@@ -31,6 +27,11 @@ def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     return expression
 
 
+@reusable
+def text_array(*texts: str) -> Column:
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` evaluated once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -10,19 +11,26 @@ from pyspark.sql import functions as F
 
 from estate_audit.analysis.patterns import used_option_sets
 from estate_audit.reports.evidence import DATABASE_KEY
+from estate_audit.session import concurrently
 from estate_audit.storage.files import materialize
 
+# K-means easily settles for a poor split of 0/1 vectors, so the best of several starts is kept.
+STARTS = 3
+
 
 def usage_segments(evidence: DataFrame, segments: int, seed: int) -> DataFrame:
     """Cluster databases by k-means on their used options, with each one's distance to its mean."""
     baskets = materialize(used_option_sets(evidence), "option-sets")
     if baskets.isEmpty():
         return _with_distance(baskets.withColumn("segment", F.lit(0)))
-    stages = [
-        CountVectorizer(inputCol="options", outputCol="features"),
-        KMeans(k=segments, seed=seed, initSteps=4, tol=0.01, predictionCol="segment"),
+    vectors = CountVectorizer(inputCol="options", outputCol="features").fit(baskets).transform(baskets)
+    starts = [
+        partial(KMeans(k=segments, seed=seed + start, tol=0.01, predictionCol="segment").fit, vectors)
+        for start in range(STARTS)
     ]
-    return _with_distance(Pipeline(stages=stages).fit(baskets).transform(baskets))
+    models = concurrently(baskets.sparkSession, *starts)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return _with_distance(tightest.transform(vectors))
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:

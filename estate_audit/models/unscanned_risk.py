@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estate_audit.functions.columns import text_array
 from estate_audit.functions.strength import USED
 from estate_audit.functions.text import fold
 from estate_audit.operators.relational import lookup
@@ -25,7 +26,7 @@ def usage_risk(installed: DataFrame, evidence: DataFrame) -> DataFrame:
     dealt into folds and rates come from the other folds, so a database's own evidence reaches its
     probability neither as a label nor through a neighbour's features.
     """
-    options = F.lit(option_keys(evidence)).cast("array<string>")
+    options = text_array(*option_keys(evidence))
     using_neighbours = "coalesce(device_users[option_key], 0) - if(used, 1, 0)"
     cases = (
         materialize(_databases_in_context(installed, evidence), "risk-context")

@@ -58,7 +58,7 @@ def _featured_records(evidence: DataFrame, train_before: date) -> DataFrame:
 
     first, last, sampled = map(leading_date, ("first_usage_date", "last_usage_date", "last_sample_date"))
     features = [
-        F.expr("decode(lower(currently_used), 'true', 1, 'false', 0)"),
+        F.expr("CASE lower(currently_used) WHEN 'true' THEN 1 WHEN 'false' THEN 0 END"),
         magnitude(F.col("detected_usages"), 1),
         magnitude(F.col("total_samples"), 4),
         magnitude(F.datediff(sampled, last), 1),

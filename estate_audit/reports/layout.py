@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -159,8 +159,10 @@ def widen(
 ) -> DataFrame:
     """Select the columns in ``order``, of which the option columns show the packed usage."""
     places = {option: place for place, option in enumerate(packing.options)}
-    values = {name: packing.symbol(places[option]) for name, option in option_columns.items()}
-    wide = rows.selectExpr(*[values.get(name) or quoted(name) for name in order]).toDF(*order)
+    values = {name: f"_symbols[{places[option]}]" for name, option in option_columns.items()}
+    # Unpacking column by column would generate a method too long for the JVM to compile.
+    unpacked = rows.withColumn("_symbols", packing.symbols())
+    wide = unpacked.selectExpr(*[values.get(name) or quoted(name) for name in order]).toDF(*order)
     tags = {name: {_OPTION_TAG: option} for name, option in option_columns.items()}
     tagged = [StructField(f.name, f.dataType, metadata=tags.get(f.name)) for f in wide.schema]
     return wide.to(StructType(tagged))
@@ -182,8 +184,8 @@ def packed_usage(report: DataFrame, kept: Sequence[str]) -> DataFrame:
 def report_symbols(report: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Every option cell of a laid-out report as ``option_key`` and ``symbol``, blanks included."""
     rows, symbols = _with_plain_names(report)
-    cells = rows.selectExpr(*kept, f"posexplode(CAST(array({', '.join(symbols)}) AS array<string>))")
-    option = F.get(text_array(symbols.values()), "pos")
+    cells = rows.select(*kept, F.posexplode(_array_of(symbols)))
+    option = F.get(text_array(*symbols.values()), "pos")
     return cells.select(*kept, option, "col").toDF(*kept, "option_key", "symbol")
 
 
@@ -202,10 +204,16 @@ def count_symbols(report: DataFrame) -> DataFrame:
 def list_options(report: DataFrame) -> DataFrame:
     """Gather a laid-out report's option columns into ``options``, such as ``a=+;b=~``."""
     rows, symbols = _with_plain_names(report)
-    fixed = [quoted(name) for name in rows.columns if name not in symbols]
-    pairs = [f"_options[{at}] || '=' || nullif({name}, '')" for at, name in enumerate(symbols)]
-    listing = f"concat_ws({', '.join([repr(';'), *pairs])}) AS options"
-    return rows.withColumn("_options", text_array(symbols.values())).selectExpr(*fixed, listing)
+    pairs = F.zip_with(
+        text_array(*symbols.values()),
+        _array_of(symbols),
+        lambda option, symbol: F.when(symbol != "", F.concat_ws("=", option, symbol)),
+    )
+    return rows.withColumn("options", F.concat_ws(";", pairs)).drop(*symbols)
+
+
+def _array_of(columns: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(columns)}) AS array<string>)")
 
 
 def _with_plain_names(report: DataFrame) -> tuple[DataFrame, dict[str, str]]:

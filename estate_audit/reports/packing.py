@@ -35,7 +35,7 @@ class Packing:
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Add the packed form of each row's ``option_key`` and ``priority``."""
-        place = F.array_position(text_array(self.options), rows["option_key"]).cast("int") - 1
+        place = F.array_position(text_array(*self.options), rows["option_key"]).cast("int") - 1
         bits = _bits("priority", f"_place % {_OPTIONS_PER_WORD}")
         words = {
             name: F.expr(f"if(_place >= 0 AND _place DIV {_OPTIONS_PER_WORD} = {word}, {bits}, 0)")
@@ -51,11 +51,13 @@ class Packing:
             words[word].append(_bits(f"find_in_set({name}, '{','.join(_WEAKEST_FIRST)}')", slot))
         return [f"{' | '.join(parts)} AS {name}" for name, parts in zip(self.columns, words)]
 
-    def symbol(self, place: int) -> str:
-        """SQL for the symbol of the option at a place; '' without usage, or if the row has none."""
-        word, slot = divmod(place, _OPTIONS_PER_WORD)
-        bits = f"shiftright(coalesce({self.columns[word]}, 0), {_BITS * slot}) & {2**_BITS - 1}"
-        return f"elt(bit_count({bits}) + 1, '', {', '.join(map(repr, _WEAKEST_FIRST))})"
+    def symbols(self) -> Column:
+        """An array with each option's symbol; '' where a row has no usage, packed or at all."""
+        shifts = f"sequence(0, 63, {_BITS})"
+        priority = f"bit_count(shiftright(coalesce(word, 0), shift) & {2**_BITS - 1})"
+        symbol = f"array('', {', '.join(map(repr, _WEAKEST_FIRST))})[{priority}]"
+        words = f"array({', '.join(self.columns)})"
+        return F.expr(f"flatten(transform({words}, word -> transform({shifts}, shift -> {symbol})))")
 
     def strongest(self) -> list[Column]:
         """Aggregates that give a group the strongest usage of its rows."""

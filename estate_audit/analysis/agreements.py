@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.analysis.licensing import PROCESSOR_METRIC, valid_entitlements
@@ -116,7 +116,7 @@ def processor_demand(estate: Estate, terms: Terms = Terms()) -> DataFrame:
 def _host_uses(estate: Estate, terms: Terms) -> DataFrame:
     """Per host and option in use: its size, and which concessions all of its users qualify for."""
 
-    def is_one_of(name: str, values: tuple[str, ...]):
+    def is_one_of(name: str, values: tuple[str, ...]) -> Column:
         return F.coalesce(fold(name).isin(*values), F.lit(False))
 
     used = estate.findings.where(has_strength(USED))

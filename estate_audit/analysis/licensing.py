@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_audit.analysis.reconciliation import cluster_hardware
@@ -63,8 +63,7 @@ def valid_entitlements(entitlements: DataFrame, on: date) -> DataFrame:
     """The purchase lines in force on a day, with ``option_key`` and a folded ``metric``."""
     day = F.lit(on)
     in_force = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
-    folded = {"option_key": fold("option_name"), "metric": fold("metric")}
-    return entitlements.where(in_force).withColumns(folded).where(named("option_key"))
+    return _keyed_lines(entitlements).where(in_force)
 
 
 def entitlement_position(entitlements: DataFrame, demand: DataFrame, on: date) -> DataFrame:
@@ -83,6 +82,31 @@ def entitlement_position(entitlements: DataFrame, demand: DataFrame, on: date) -
     )
 
 
+def entitlement_outlook(entitlements: DataFrame, demand: DataFrame, on: date) -> DataFrame:
+    """Per option, the balance on a day and on each later day that changes what is held.
+
+    Use is taken to stay as it is. Lines are summed per day first, so a window holds only days.
+    """
+    first_day = F.greatest("valid_from", F.lit(on))
+    lines = _keyed_lines(entitlements).where(f"metric = '{PROCESSOR_METRIC}'")
+    current_or_future = lines.where(F.coalesce("valid_to", first_day) >= first_day)
+    starts_and_ends = current_or_future.withColumn("first_day", first_day).selectExpr(
+        "option_key", "stack(2, first_day, quantity, valid_to + 1, -quantity) AS (day, quantity)"
+    )
+    in_use = demand.where(f"symbol = '{USED.symbol}'").withColumn("day", F.lit(on))
+    so_far = Window.partitionBy("option_key").orderBy("day")
+    entitled, required = F.sum("change").over(so_far), F.sum("weighted_cores").over(so_far)
+    return (
+        starts_and_ends.where(F.col("day") <= date.max)
+        .unionByName(in_use, allowMissingColumns=True)
+        .groupBy("option_key", "day")
+        .agg(total("quantity").alias("change"), total("weighted_cores").alias("weighted_cores"))
+        .where((F.col("change") != 0) | (F.col("day") == on))
+        .select("option_key", "day", entitled, required, entitled - required)
+        .toDF("option_key", "day", "entitled", "required", "balance")
+    )
+
+
 def finding_trace(estate: Estate) -> DataFrame:
     """For each cluster cell, the earliest record that proves it and the way that it rolled up.
 
@@ -134,10 +158,11 @@ def remediation_candidates(estate: Estate, per_option: int) -> DataFrame:
 
 def hardware_totals(hosts: DataFrame) -> DataFrame:
     """Hosts, sockets and cores by manufacturer and CPU model, with subtotals and a total."""
+    kind = ["manufacturer", "cpu_model"]
     # Spark's rollup gives no total for an empty table, so one row that is no host is added.
     padded = hosts.unionByName(hosts.sparkSession.range(1).select(), allowMissingColumns=True)
     return (
-        padded.rollup("manufacturer", "cpu_model")
+        padded.rollup(*kind)
         .agg(
             F.expr("decode(grouping_id(), 0, 'cpu_model', 1, 'manufacturer', 'total') AS grain"),
             F.expr("count(physical_device) AS hosts"),
@@ -146,5 +171,10 @@ def hardware_totals(hosts: DataFrame) -> DataFrame:
             F.expr("count(physical_device) - count(total_number_of_cores) AS unsized_hosts"),
         )
         .where("hosts > 0 OR grain = 'total'")
-        .select("grain", "manufacturer", "cpu_model", "hosts", "processors", "cores", "unsized_hosts")
+        .select("grain", *kind, "hosts", "processors", "cores", "unsized_hosts")
     )
+
+
+def _keyed_lines(entitlements: DataFrame) -> DataFrame:
+    folded = {"option_key": fold("option_name"), "metric": fold("metric")}
+    return entitlements.withColumns(folded).where(named("option_key"))

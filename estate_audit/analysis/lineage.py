@@ -34,9 +34,9 @@ def clone_origins(evidence: DataFrame) -> DataFrame:
     earliest = (
         top_per_key(owners, ["dbid"], ["owned_since"], 2, "place")
         .groupBy("dbid")
-        .agg(F.expr("sort_array(collect_list(struct(owned_since, device_key, db_key))) AS earliest"))
+        .agg(F.sort_array(F.collect_list(F.struct("owned_since", *DATABASE_KEY))).alias("earliest"))
     )
-    per_id = owners.groupBy("dbid").agg(F.expr("count(owned_since) AS owners")).join(earliest, "dbid")
+    per_id = owners.groupBy("dbid").agg(F.expr("count(*) AS owners")).join(earliest, "dbid")
     origin = "get(filter(earliest, owner -> NOT owner.owned_since <=> owned_since), 0)"
     return lookup(clones, per_id, ["dbid"]).selectExpr(
         *claim,

@@ -19,7 +19,8 @@ from estate_audit.reports.usage import as_symbols
 
 def placement_history(sightings: DataFrame) -> DataFrame:
     """The periods that each VM spent on one host after another."""
-    return periods(_dated_placements(sightings), "virtual_device", "collected_at", "physical_device")
+    placements = _dated_placements(sightings)
+    return periods(placements, "virtual_device", "collected_at", "physical_device")
 
 
 def usage_as_placed(evidence: DataFrame, sightings: DataFrame) -> DataFrame:

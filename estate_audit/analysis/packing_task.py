@@ -120,13 +120,14 @@ def _move_if_cheaper(parcels: tuple[_Parcel, ...], source: _Host, hosts: list[_H
     return False
 
 
-def _cheapest_host(parcel: _Parcel, hosts: Iterable[_Host], budget: dict[str, float]) -> _Host | None:
+def _cheapest_host(parcel: _Parcel, hosts: Iterable[_Host], budget: dict) -> _Host | None:
     """The host with room that needs the fewest new licenses; among equals, the tightest fit."""
     best, lowest = None, (math.inf, math.inf)
     for host in hosts:
         if host.room >= parcel.threads:
             lacking = parcel.options - host.options
             price = (host.weight * len(lacking), host.room)
-            if price < lowest and all(budget.get(option, -math.inf) >= host.weight for option in lacking):
+            affordable = (budget.get(option, -math.inf) >= host.weight for option in lacking)
+            if price < lowest and all(affordable):
                 best, lowest = host, price
     return best

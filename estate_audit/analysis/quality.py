@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_audit.functions.blobs import blob_format, parse_blob
+from estate_audit.functions.blobs import blob_format, is_blank, parse_blob
 from estate_audit.functions.dates import SECONDS_PER_DAY, leading_date, utc_day
 from estate_audit.functions.numbers import whole_number
-from estate_audit.functions.strength import USED, result_priority
-from estate_audit.functions.text import PLACEHOLDER, is_white_space, named
+from estate_audit.functions.strength import USED, priority_symbol, result_priority
+from estate_audit.functions.text import PLACEHOLDER, is_white_space, named, strip
 from estate_audit.operators.relational import lookup, spread
 from estate_audit.operators.sequences import running_max
 from estate_audit.reports.databases import database_names
@@ -20,6 +20,8 @@ from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import DATABASE_KEY, FINDING_KEY, keyed, with_database_key
 from estate_audit.reports.hosts import REPAIRED_COLUMNS, exported_hosts, repair_hardware
 from estate_audit.reports.usage import LEVELS, as_symbols
+from estate_audit.reports.vms import vm_inventory, vm_sightings
+from estate_audit.schemas import VM_BLOB_FIELDS
 
 DATE_COLUMNS = ("first_usage_date", "last_usage_date", "last_sample_date")
 HARDWARE_ATTRIBUTES = (
@@ -35,7 +37,7 @@ HARDWARE_ATTRIBUTES = (
 def with_broken_rules(evidence: DataFrame) -> DataFrame:
     """Add ``rules``: the reasons for which the roll-up would ignore or misread a record."""
 
-    def is_stated(name: str):
+    def is_stated(name: str) -> Column:
         return F.expr(f"{name} NOT IN ('', '{PLACEHOLDER}')")
 
     bad_dates = [is_stated(name) & F.isnull(leading_date(name)) for name in DATE_COLUMNS]
@@ -53,6 +55,38 @@ def with_broken_rules(evidence: DataFrame) -> DataFrame:
     return evidence.withColumn("rules", F.array_compact(F.array(*broken)))
 
 
+def result_spellings(evidence: DataFrame) -> DataFrame:
+    """Each exact ``result`` with its symbol, and the symbol that it would have without padding."""
+    counts = evidence.groupBy("result").agg(F.countDistinct("record_no").alias("records"))
+    return counts.withColumn("stripped", strip("result")).select(
+        "result",
+        priority_symbol(result_priority("result")).alias("symbol"),
+        priority_symbol(result_priority("stripped")).alias("symbol_if_stripped"),
+        "records",
+    )
+
+
+def vm_field_sources(vm_records: DataFrame) -> DataFrame:
+    """Per recoverable VM field, how many records get their value from where."""
+    exported = vm_records.withColumn("exported", F.struct(*VM_BLOB_FIELDS))
+    sized = vm_sightings(exported).withColumn("sized", F.struct(*VM_BLOB_FIELDS))
+    sources = [
+        F.when(is_blank(name, kind), "nowhere")
+        .when(~is_blank(f"exported.{name}", kind), "column")
+        .when(~is_blank(f"sized.{name}", kind), "other_size")
+        .otherwise("blob")
+        .alias(name)
+        for name, kind in VM_BLOB_FIELDS.items()
+    ]
+    return (
+        vm_inventory(sized)
+        .select(sources)
+        .unpivot([], list(VM_BLOB_FIELDS), "field", "source")
+        .groupBy("field", "source")
+        .agg(F.expr("count(*) AS records"))
+    )
+
+
 def parsed_blobs(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The ``blob`` and its ``format`` for every record of the named sources."""
     tagged = (
@@ -82,7 +116,7 @@ def blob_formats(blobs: DataFrame) -> DataFrame:
 def host_spec_conflicts(host_records: DataFrame, declarations: DataFrame) -> DataFrame:
     """The attributes on which the repeated records of a host disagree within one source."""
 
-    def claims(records: DataFrame, source: str, host: str, attributes: tuple[str, ...]) -> DataFrame:
+    def claims(records: DataFrame, source: str, host: str, attributes: Sequence[str]) -> DataFrame:
         pairs = ", ".join(f"'{name}', CAST({name} AS string)" for name in attributes)
         return records.where(named(host)).selectExpr(
             f"'{source}' AS source",
@@ -110,9 +144,9 @@ def host_spec_conflicts(host_records: DataFrame, declarations: DataFrame) -> Dat
 
 
 def host_repairs(host_records: DataFrame) -> DataFrame:
-    """Every exported value of a host that its blob overrules, beside the value that reports show."""
+    """Every exported value that a host's blob overrules, beside the value that reports show."""
     exported = exported_hosts(host_records).withColumn("exported", F.struct(*REPAIRED_COLUMNS))
-    pairs = ", ".join(f"'{name}', string(exported.{name}), string({name})" for name in REPAIRED_COLUMNS)
+    pairs = ", ".join(f"'{c}', string(exported.{c}), string({c})" for c in REPAIRED_COLUMNS)
     compared = repair_hardware(exported).selectExpr(
         "physical_device",
         f"stack({len(REPAIRED_COLUMNS)}, {pairs}) AS (attribute, exported_value, repaired_value)",

@@ -123,7 +123,8 @@ def host_overcommit(sightings: DataFrame, host_specs: DataFrame) -> DataFrame:
         "coalesce(threads, 0) AS virtual_threads",
         "total_number_of_cores AS cores",
     )
-    return hosts.withColumn("threads_per_core", F.expr("if(cores > 0, virtual_threads / cores, NULL)"))
+    threads_per_core = F.expr("if(cores > 0, virtual_threads / cores, NULL)")
+    return hosts.withColumn("threads_per_core", threads_per_core)
 
 
 def rac_member_coverage(installed: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -144,7 +145,9 @@ def rac_member_coverage(installed: DataFrame, evidence: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(
             F.expr("count(device_key) AS named_by"),
-            *[F.expr(f"any(fact = '{fact}') AS {fact}") for fact in ("installed", "scanned", "named")],
+            F.expr("any(fact = 'installed') AS installed"),
+            F.expr("any(fact = 'scanned') AS scanned"),
+            F.expr("any(fact = 'named') AS named"),
         )
         .where("named AND member_key <> ''")
         .drop("named")

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 2_000
 
 
 def monthly_reach_sketches(evidence: DataFrame) -> DataFrame:
-    """Per option and ``month`` (YYYY-MM, or null), sketches of the databases and devices using it."""
+    """Per option and ``month`` (YYYY-MM or null), sketches of its using databases and devices."""
     return (
         observations(evidence)
         .where(has_strength(USED) & named(*DATABASE_KEY))
@@ -71,4 +71,5 @@ def heavy_devices(evidence: DataFrame, one_in: int) -> DataFrame:
         .where(named("device_key"))
     )
     everything = counts.select(F.sum("estimated_rows")).scalar()
-    return counts.withColumn("total_rows", everything).where(f"estimated_rows * {one_in} > total_rows")
+    shares = counts.withColumn("total_rows", everything)
+    return shares.where(f"estimated_rows * {one_in} > total_rows")

@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--stamp", help="YYYYmmdd_HHMMSS; give it again to resume a stopped run")
     audit.add_argument("--export", metavar="NAME=PATH", help="an export kept elsewhere", **repeated)
     audit.add_argument("--keep", metavar="EXPORT=A,B", help="further columns to report", **repeated)
-    audit.add_argument("--leading", metavar="REPORT=A,B", help="a report's first columns", **repeated)
+    audit.add_argument("--leading", metavar="REPORT=A,B", help="columns to put first", **repeated)
 
     job = commands.add_parser("job", parents=[folders], help="run one job and store its result")
     job.set_defaults(command=_job)

@@ -64,7 +64,8 @@ def is_blank(name: str, data_type: str) -> Column:
 def _with_plain_keys(members: Column) -> Column:
     """Rebuild the rare map that repeats a key or has a mark in one."""
     keys, mark = F.map_keys(members), F.lit(_TEXT_MARK)
-    is_plain = (F.size(F.array_distinct(keys)) == F.size(keys)) & ~F.contains(F.concat_ws("", keys), mark)
+    are_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+    is_plain = are_distinct & ~F.contains(F.concat_ws("", keys), mark)
     entries = F.transform(
         F.map_entries(members),
         lambda entry, at: F.struct(F.replace(entry["key"], mark).alias("key"), at, entry["value"]),

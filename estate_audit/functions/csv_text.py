@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estate_audit.functions.columns import ColumnOrName, let
 from estate_audit.functions.text import fold
 
-# A quote opens a cell only at its start. Inside, it is doubled, and commas and line breaks are text.
+# Only a quote at its start opens a cell. Inside, quotes are doubled and separators are plain text.
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"|(?!")){_PLAIN}'

@@ -29,7 +29,7 @@ def delivery_log(table: KeyedTable) -> DataFrame:
         F.expr("count_if(_change = 'update') AS strengthened"),
         F.expr("count_if(_change = 'none') AS unchanged"),
     )
-    so_far = "aggregate(log, 0L, (rows, other) -> rows + if(other.batch <= batch, other.inserted, 0))"
+    so_far = "aggregate(log, 0L, (n, other) -> n + if(other.batch <= batch, other.inserted, 0))"
     return (
         outcomes.selectExpr("collect_list(struct(*)) AS log")
         .selectExpr("inline(log)", "log")

@@ -46,7 +46,8 @@ class IncrementalRollup:
         """Merge one batch of raw records. Applying it again, or after a stop, is harmless."""
         if batch in self._cells.batches():
             return
-        placements = vm_sightings(vms).select(fold("virtual_device").alias("device_key"), *PLACEMENT)
+        device_key = fold("virtual_device").alias("device_key")
+        placements = vm_sightings(vms).select(device_key, *PLACEMENT)
         concurrently(
             self._spark,
             lambda: self._findings.merge(batch, findings(evidence), update_when=IS_STRONGER),
@@ -67,5 +68,6 @@ class IncrementalRollup:
             lookup(t.read(batch), changed.distinct(), ["device_key"], "left_semi", match_nulls=True)
             for t in inputs
         )
-        reach = vm_reach(placements, placements.where(named("physical_device")), self._host_clusters)
+        on_hosts = placements.where(named("physical_device"))
+        reach = vm_reach(placements, on_hosts, self._host_clusters)
         return cells_of_all_levels(database_cells(databases, found), reach)

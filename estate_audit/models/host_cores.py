@@ -36,7 +36,8 @@ def estimate_cores(host_specs: DataFrame) -> DataFrame:
         *[f"nullif({value}, '') AS {trait}" for trait, value in _TRAITS.items()],
     )
     host = ["physical_device", "known_cores", "sockets"]
-    traits = materialize(hosts, "host-traits").unpivot([*host, "fold"], list(_TRAITS), "trait", "value")
+    hosts = materialize(hosts, "host-traits")
+    traits = hosts.unpivot([*host, "fold"], list(_TRAITS), "trait", "value")
     usual = (
         traits.where("known_cores IS NOT NULL")
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), fold))"))

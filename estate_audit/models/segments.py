@@ -23,11 +23,10 @@ def usage_segments(evidence: DataFrame, segments: int, seed: int) -> DataFrame:
     baskets = materialize(used_option_sets(evidence), "option-sets")
     if baskets.isEmpty():
         return _with_distance(baskets.withColumn("segment", F.lit(0)))
-    vectors = CountVectorizer(inputCol="options", outputCol="features").fit(baskets).transform(baskets)
-    starts = [
-        partial(KMeans(k=segments, seed=seed + start, tol=0.01, predictionCol="segment").fit, vectors)
-        for start in range(STARTS)
-    ]
+    vectorizer = CountVectorizer(inputCol="options", outputCol="features")
+    vectors = vectorizer.fit(baskets).transform(baskets)
+    k_means = KMeans(k=segments, tol=0.01, predictionCol="segment")
+    starts = [partial(k_means.fit, vectors, {k_means.seed: seed + n}) for n in range(STARTS)]
     models = concurrently(baskets.sparkSession, *starts)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return _with_distance(tightest.transform(vectors))

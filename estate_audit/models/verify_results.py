@@ -56,7 +56,8 @@ def _featured_records(evidence: DataFrame, train_before: date) -> DataFrame:
     def magnitude(value: Column, steps_per_doubling: int) -> Column:
         return F.when(value >= 0, F.floor(F.log2(value + 1.0) * steps_per_doubling))
 
-    first, last, sampled = map(leading_date, ("first_usage_date", "last_usage_date", "last_sample_date"))
+    first, last = leading_date("first_usage_date"), leading_date("last_usage_date")
+    sampled = leading_date("last_sample_date")
     features = [
         F.expr("CASE lower(currently_used) WHEN 'true' THEN 1 WHEN 'false' THEN 0 END"),
         magnitude(F.col("detected_usages"), 1),

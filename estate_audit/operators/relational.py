@@ -105,5 +105,5 @@ def range_number(rows: DataFrame, by: str, ranges: int) -> Column:
     return F.aggregate(
         F.lit(halving_steps),
         F.lit(0),
-        lambda at, step: F.when(value > F.get(upper_bounds, at + step - 1), at + step).otherwise(at),
+        lambda at, step: at + F.when(value > F.get(upper_bounds, at + step - 1), step).otherwise(0),
     )

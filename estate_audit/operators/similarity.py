@@ -31,9 +31,10 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
     probes = _signatures(wanted, whole_as=[_NOWHERE, _ANYWHERE], shortened_as=_NOWHERE)
     probes = materialize(probes, "name-signatures")
     offered = _signatures(per_text, whole_as=[_NOWHERE], shortened_as=_ANYWHERE)
-    index = offered.join(probes, ["place", "rest"], "left_semi").groupBy("place", "rest").agg(*totals)
+    signature = ["place", "rest"]
+    index = offered.join(probes, signature, "left_semi").groupBy(signature).agg(*totals)
     return (
-        probes.join(index, ["place", "rest"])
+        probes.join(index, signature)
         .groupBy("text", F.expr(f"if(place = {_NOWHERE} AND rest = text, 0, 1) AS distance"))
         .agg(*totals)
         .groupBy("text")

@@ -25,7 +25,7 @@ def host_usage_as_placed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_mobility_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of hosts between which VMs can move: the widest hardware an auditor could claim."""
+    """Groups of hosts between which VMs can move: the widest hardware an auditor could claim."""
     estate = Estate.in_folder(spark, data_dir)
     return mobility.mobility_domains(estate.host_specs, estate.sightings)
 

@@ -29,7 +29,7 @@ def verify_result_classifier(
     evidence = Estate.in_folder(spark, data_dir).evidence
     classified = verify_results.classify_results(evidence, train_before)
     evaluation = store(classified.evaluation, output_dir, "verify_result_evaluation")
-    log.info("on %d test records the accuracy is %s; the commonest label has %s", *evaluation.first())
+    log.info("%d test records: accuracy %s, commonest label's share %s", *evaluation.first())
     return classified.predictions
 
 

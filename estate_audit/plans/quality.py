@@ -31,6 +31,16 @@ def evidence_validation(
     return quarantine.select("record_no", F.explode("rules").alias("rule"))
 
 
+def result_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that collectors send as results, and which of them the roll-up ignores."""
+    return quality.result_spellings(read_from_folder(spark, data_dir, EVIDENCE))
+
+
+def vm_field_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each VM hardware field rests on its column, a fallback or the blob, or is missing."""
+    return quality.vm_field_sources(read_from_folder(spark, data_dir, VMS))
+
+
 def blob_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blobs of VMs, hosts and clusters, unpacked into searchable keys and values."""
     return quality.blob_entries(_blobs(spark, data_dir))

@@ -85,7 +85,7 @@ def cluster_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def report_layout(
     spark: SparkSession, data_dir: str, leading: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """The columns of each published report, in order; ``leading`` replaces a report's first ones."""
+    """The columns of each published report in order, with its usual or other leading ones."""
     options = evidence.option_keys(read_from_folder(spark, data_dir, EVIDENCE))
     columns = layout.Layout(options, leading or {})
     rows = [
@@ -130,15 +130,15 @@ def declared_vm_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_vm_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed sizes of the database VMs on each host, noting hosts without any size."""
     estate = Estate.in_folder(spark, data_dir)
-    return vms.host_vm_sizing(vms.vm_inventory(vms.database_vms(estate.sightings, estate.installed)))
+    sightings = vms.database_vms(estate.sightings, estate.installed)
+    return vms.host_vm_sizing(vms.vm_inventory(sightings))
 
 
 def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Database VMs that discovery or declarations put on no host, with the usage that is lost."""
     discovered = Estate.in_folder(spark, data_dir)
     declared = Estate(Exports.in_folder(spark, data_dir, without=[VMS, HOSTS]))
-    seen = discovered.locations
-    undiscovered = hosts.unplaced_vms(seen, hosts.discovered_placements(seen))
+    undiscovered = hosts.unplaced_vms(discovered.locations)
     unplaced = undiscovered.withColumn("placement", F.lit("discovered")).unionByName(
         declared.unplaced_vms.withColumn("placement", F.lit("declared"))
     )

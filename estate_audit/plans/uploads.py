@@ -13,7 +13,7 @@ from estate_audit.reports.evidence import evidence_report
 from estate_audit.reports.publishing import published_cells, write_reports
 from estate_audit.reports.uploads import UploadedEstates, UploadedExports
 from estate_audit.reports.usage import as_symbols
-from estate_audit.schemas import DECLARATIONS, DEVICES, EVIDENCE, UPLOADED_FILES, VMS
+from estate_audit.schemas import DECLARATIONS, DEVICES, EVIDENCE, UPLOADED_FILES, VMS, Export
 from estate_audit.session import concurrently
 from estate_audit.sources import uploads
 from estate_audit.sources.exports import read_from_folder
@@ -54,14 +54,14 @@ def evidence_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each upload's current evidence file into one table with the fixed evidence columns."""
-    files = read_from_folder(spark, data_dir, UPLOADED_FILES).where(uploads.is_file_of(EVIDENCE))
+    files = _files_of(spark, data_dir, EVIDENCE)
     records = evidence_report(uploads.uploaded_records(files, EVIDENCE), RECORD_KEY)
     return _load(records, files, output_dir, "uploaded_evidence")
 
 
 def vm_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each upload's VM inventory from its VM export, or else its general device export."""
-    files = read_from_folder(spark, data_dir, UPLOADED_FILES).where(uploads.is_file_of(VMS, DEVICES))
+    files = _files_of(spark, data_dir, VMS, DEVICES)
     chosen = uploads.vm_file_ids(files)
     records = uploads.uploaded_records(files, VMS, chosen).unionByName(
         uploads.uploaded_records(files, DEVICES, chosen), allowMissingColumns=True
@@ -76,7 +76,7 @@ def declaration_files_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each upload's hand-written host declarations into one typed table."""
-    files = read_from_folder(spark, data_dir, UPLOADED_FILES).where(uploads.is_file_of(DECLARATIONS))
+    files = _files_of(spark, data_dir, DECLARATIONS)
     records = uploads.uploaded_records(files, DECLARATIONS)
     return _load(records, files, output_dir, "uploaded_declarations")
 
@@ -99,6 +99,10 @@ def audit_run_uploads(
     return as_symbols(published_cells(run, scope))
 
 
+def _files_of(spark: SparkSession, data_dir: str, *exports: Export) -> DataFrame:
+    return read_from_folder(spark, data_dir, UPLOADED_FILES).where(uploads.is_file_of(*exports))
+
+
 def _load(records: DataFrame, files: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the stored rows of each upload that has one of the ``files``; others keep theirs."""
     spark = records.sparkSession

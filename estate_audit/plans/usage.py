@@ -45,7 +45,7 @@ def evidence_review_sample(
 def approx_option_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Databases and devices using each option, monthly and overall, from stored monthly sketches."""
+    """Databases and devices using each option, monthly and overall, from stored sketches."""
     sketches = volumes.monthly_reach_sketches(read_from_folder(spark, data_dir, EVIDENCE))
     stored = store(sketches, output_dir, "monthly_reach_sketches")
     monthly = volumes.estimate_reach(stored, F.col("month"))

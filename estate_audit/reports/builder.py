@@ -8,11 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from estate_audit.operators.relational import lookup
 from estate_audit.reports.clusters import NOT_REPORTED
 from estate_audit.reports.databases import database_report, database_usage
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import evidence_report, option_keys
-from estate_audit.reports.hosts import PLACEMENT
 from estate_audit.reports.layout import Layout, option_columns_of, packed_usage
 from estate_audit.reports.packing import Packing
 from estate_audit.reports.vms import vm_report
@@ -41,7 +41,7 @@ class Reports:
             case "vms":
                 rows = vm_report(estate.sightings, estate.installed, self.device_usage, scope)
             case "hosts":
-                rows = estate.hosts.join(self.host_usage, [*scope, "physical_device"], "left")
+                rows = estate.hosts_of(self.placed_usage, self.packing.strongest())
             case "clusters":
                 clusters = estate.clusters.drop(*NOT_REPORTED)
                 rows = clusters.join(self.cluster_usage, [*scope, "cluster_name"], "left")
@@ -66,14 +66,18 @@ class Reports:
         return per_device.withColumnRenamed("device_name", "virtual_device")
 
     @cached_property
-    def host_usage(self) -> DataFrame:
-        estate = self.estate
-        return self.packing.roll_up(self.device_usage, estate.placements, *PLACEMENT, estate.scope)
+    def placed_usage(self) -> DataFrame:
+        """Each VM's usage, once for every host on which it is placed."""
+        vm = [*self.estate.scope, "virtual_device"]
+        return lookup(self.estate.placements, self.device_usage, vm)
 
     @cached_property
     def cluster_usage(self) -> DataFrame:
-        links, scope = self.estate.host_clusters, self.estate.scope
-        return self.packing.roll_up(self.host_usage, links, "physical_device", "cluster_name", scope)
+        scope, strongest = self.estate.scope, self.packing.strongest()
+        host = [*scope, "physical_device"]
+        host_usage = self.placed_usage.groupBy(host).agg(*strongest)
+        members = host_usage.join(self.estate.host_clusters, host)
+        return members.groupBy(*scope, "cluster_name").agg(*strongest)
 
     def _layout(self, options: Sequence[str]) -> Layout:
         return Layout(options, self.leading, self.estate.scope, self.site_columns)

@@ -30,7 +30,7 @@ NOT_REPORTED = ("total_number_of_threads", "config_status", "failover_level")
 
 
 def cluster_specs(records: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The first record of each cluster, with its settings and any blank size taken from its blob."""
+    """Each cluster's first record, with its settings and any blank size taken from its blob."""
     names = {"device_name": "cluster_name", "number_of_cluster_members": "number_of_hosts"}
     first = first_per_key(records.withColumnsRenamed(names), [*scope, "cluster_name"])
     parsed = first.withColumn("_blob", parse_blob("raw_data"))
@@ -42,8 +42,8 @@ def cluster_specs(records: DataFrame, scope: Scope = ()) -> DataFrame:
     return parsed.withColumns(recovered).drop("_blob", "raw_data", "record_no")
 
 
-def host_clusters(specs: DataFrame, records: DataFrame, scope: Scope = ()) -> DataFrame:
+def host_clusters(hosts: DataFrame, records: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each host's cluster, where the cluster export has one of exactly that name."""
-    members = specs.where(named("cluster_name")).select(*scope, "physical_device", "cluster_name")
+    members = hosts.where(named("cluster_name")).select(*scope, "physical_device", "cluster_name")
     exported = records.selectExpr(*scope, "device_name AS cluster_name").distinct()
     return lookup(members, exported, [*scope, "cluster_name"], "left_semi")

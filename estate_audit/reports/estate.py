@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from estate_audit.functions.strength import Strength, result_priority
 from estate_audit.operators.relational import empty_table
@@ -28,7 +29,9 @@ class Estate:
         self._at_least = at_least
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, at_least: Strength | None = None) -> Estate:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, at_least: Strength | None = None
+    ) -> Estate:
         return cls(Exports.in_folder(spark, folder), at_least)
 
     @cached_property
@@ -78,7 +81,10 @@ class Estate:
 
     @cached_property
     def unplaced_vms(self) -> DataFrame:
-        return hosts.unplaced_vms(self.locations, self.placements, self.scope)
+        """The database VMs for which neither discovery nor declarations in use name a host."""
+        if self.exports.host_source is DECLARATIONS:
+            return hosts.unplaced_vms(self.locations, self.exports.read(DECLARATIONS))
+        return hosts.unplaced_vms(self.locations)
 
     @cached_property
     def host_records(self) -> DataFrame:
@@ -96,9 +102,14 @@ class Estate:
     @cached_property
     def hosts(self) -> DataFrame:
         """The hosts on which a database VM runs."""
+        return self.hosts_of(self.placements)
+
+    def hosts_of(self, placements: DataFrame, over_vms: Sequence[Column] = ()) -> DataFrame:
+        """The hosts in ``placements``. A host export has its own VM count; declarations don't."""
+        occupied = hosts.occupied_hosts(placements, self.host_specs, self.scope, over_vms)
         if self.exports.host_source is DECLARATIONS:
-            return hosts.declared_hosts(self.placements, self.host_specs)
-        return hosts.discovered_hosts(self.placements, self.host_specs)
+            occupied = occupied.withColumn("number_of_vms", occupied["placed_vms"])
+        return occupied.drop("placed_vms")
 
     @cached_property
     def host_cells(self) -> DataFrame:

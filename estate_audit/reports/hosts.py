@@ -78,7 +78,7 @@ def repair_hardware(hosts: DataFrame) -> DataFrame:
 
     sockets = digits_or(blob_value(blob, SOCKETS_KEY), 1)
     cores = digits_or(blob_value(blob, CORES_KEY), 1)
-    cores_per_socket = digits_or(blob_value(blob, CORES_PER_SOCKET_KEY), 0)
+    per_socket = digits_or(blob_value(blob, CORES_PER_SOCKET_KEY), 0)
     vendor = F.nullif(blob_value(blob, VENDOR_KEY), F.lit(""))
     repairs = {
         "total_number_of_processors": size_or(
@@ -89,7 +89,7 @@ def repair_hardware(hosts: DataFrame) -> DataFrame:
             "total_number_of_threads", F.try_multiply(cores, F.lit(2))
         ),
         "cores_per_cpu": size_or(
-            CORES_PER_SOCKET_KEY, if_present("cores_per_cpu", CORES_PER_SOCKET_KEY, cores_per_socket)
+            CORES_PER_SOCKET_KEY, if_present("cores_per_cpu", CORES_PER_SOCKET_KEY, per_socket)
         ),
         "esx_version": if_present("esx_version", VERSION_KEY, blob_value(blob, VERSION_KEY)),
         "manufacturer": replaced("manufacturer", F.isnull("manufacturer"), vendor),
@@ -120,41 +120,64 @@ def discovered_placements(locations: DataFrame) -> DataFrame:
     return locations.where(named("physical_device")).withColumn("placed_by", F.lit("discovery"))
 
 
-def declared_placements(locations: DataFrame, declarations: DataFrame, scope: Scope = ()) -> DataFrame:
+def declared_placements(
+    locations: DataFrame, declarations: DataFrame, scope: Scope = ()
+) -> DataFrame:
     """Place each VM on all hosts declared for it; without any, on those where it was seen."""
     vm = [*scope, "virtual_device"]
-    pairs = valid_declarations(declarations).select(*scope, *PLACEMENT).distinct()
-    factors = locations.groupBy(*vm).agg(F.expr("max(vm_core_factor) AS vm_core_factor"))
-    declared = lookup(pairs, factors, vm, "inner").withColumn("placed_by", F.lit("declaration"))
-    seen = lookup(discovered_placements(locations), pairs.select(*vm).distinct(), vm, "left_anti")
-    return declared.unionByName(seen)
-
-
-def discovered_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The hosts in ``placements`` with their exported hardware and the export's own VM count."""
-    return occupied_hosts(placements, specs, scope).drop("placed_vms")
-
-
-def declared_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The hosts in ``placements`` with their declared hardware and the number of VMs placed."""
-    hosts = occupied_hosts(placements, specs, scope).drop("number_of_vms")
-    return hosts.withColumnRenamed("placed_vms", "number_of_vms")
+    declared = valid_declarations(declarations).selectExpr(*scope, *PLACEMENT, "true AS declared")
+    claims = (
+        locations.withColumn("declared", F.lit(False))
+        .unionByName(declared, allowMissingColumns=True)
+        .groupBy(*scope, *PLACEMENT, "declared")
+        .agg(F.expr("max(vm_core_factor) AS vm_core_factor"))
+    )
+    known_vms = (
+        claims.groupBy(*vm)
+        .agg(
+            F.expr("any(NOT declared) AS is_known"),
+            F.expr("any(declared) AS has_declaration"),
+            F.expr("max(vm_core_factor) AS largest_factor"),
+        )
+        .where("is_known")
+    )
+    return (
+        lookup(claims, known_vms, vm, "inner")
+        .where("if(has_declaration, declared, physical_device <> '')")
+        .selectExpr(
+            *scope,
+            *PLACEMENT,
+            "if(declared, largest_factor, vm_core_factor) AS vm_core_factor",
+            "if(declared, 'declaration', 'discovery') AS placed_by",
+        )
+    )
 
 
-def unplaced_vms(vms: DataFrame, placements: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The distinct VMs that ``placements`` puts on no host."""
-    vm = [*scope, "virtual_device"]
-    return vms.select(*vm).distinct().join(placements.select(*vm).distinct(), vm, "left_anti")
+def unplaced_vms(locations: DataFrame, declarations: DataFrame | None = None) -> DataFrame:
+    """The VMs that were seen on no host, and for which none is declared either."""
+    unseen = (
+        locations.groupBy("virtual_device")
+        .agg(F.count_if(named("physical_device")).alias("hosts"))
+        .where("hosts = 0")
+        .drop("hosts")
+    )
+    if declarations is None:
+        return unseen
+    declared = valid_declarations(declarations).select("virtual_device").distinct()
+    return unseen.join(declared, "virtual_device", "left_anti")
 
 
-def occupied_hosts(placements: DataFrame, specs: DataFrame, scope: Scope = ()) -> DataFrame:
+def occupied_hosts(
+    placements: DataFrame, specs: DataFrame, scope: Scope = (), over_vms: Sequence[Column] = ()
+) -> DataFrame:
     """The hosts in ``placements``, with ``placed_vms`` and whatever hardware ``specs`` has.
 
-    A host without a core factor of its own takes the largest among its VMs.
+    A host without a core factor of its own takes the largest among its VMs. ``over_vms`` are
+    further aggregates over a host's placements.
     """
     host = [*scope, "physical_device"]
     occupied = placements.groupBy(*host).agg(
-        F.expr("count(*) AS placed_vms"), F.expr("max(vm_core_factor) AS vm_core_factor")
+        F.expr("count(*) AS placed_vms"), F.expr("max(vm_core_factor) AS vm_core_factor"), *over_vms
     )
     resolved = {
         "oracle_core_factor": F.expr("coalesce(oracle_core_factor, vm_core_factor)"),

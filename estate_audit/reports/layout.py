@@ -161,7 +161,7 @@ def widen(
     places = {option: place for place, option in enumerate(packing.options)}
     values = {name: f"_symbols[{places[option]}]" for name, option in option_columns.items()}
     # Unpacking column by column would generate a method too long for the JVM to compile.
-    unpacked = rows.withColumn("_symbols", packing.symbols())
+    unpacked = rows.withColumn("_symbols", packing.symbols()) if values else rows
     wide = unpacked.selectExpr(*[values.get(name) or quoted(name) for name in order]).toDF(*order)
     tags = {name: {_OPTION_TAG: option} for name, option in option_columns.items()}
     tagged = [StructField(f.name, f.dataType, metadata=tags.get(f.name)) for f in wide.schema]

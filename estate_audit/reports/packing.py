@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from estate_audit.functions.columns import text_array
 from estate_audit.functions.strength import SCALE
-from estate_audit.operators.relational import lookup
-from estate_audit.reports.usage import Scope
 
 _BITS = len(SCALE)
 _OPTIONS_PER_WORD = 64 // _BITS
@@ -57,19 +55,13 @@ class Packing:
         priority = f"bit_count(shiftright(coalesce(word, 0), shift) & {2**_BITS - 1})"
         symbol = f"array('', {', '.join(map(repr, _WEAKEST_FIRST))})[{priority}]"
         words = f"array({', '.join(self.columns)})"
-        return F.expr(f"flatten(transform({words}, word -> transform({shifts}, shift -> {symbol})))")
+        of_word = f"transform({shifts}, shift -> {symbol})"
+        return F.expr(f"flatten(transform({words}, word -> {of_word}))")
 
     def strongest(self) -> list[Column]:
         """Aggregates that give a group the strongest usage of its rows."""
         return [F.expr(f"bit_or({name}) AS {name}") for name in self.columns]
 
-    def roll_up(
-        self, usage: DataFrame, links: DataFrame, child: str, parent: str, scope: Scope = ()
-    ) -> DataFrame:
-        """The parents' usage, from their children's. A child counts toward each of its parents."""
-        linked = lookup(links.select(*scope, child, parent), usage, [*scope, child], "inner")
-        return linked.groupBy(*scope, parent).agg(*self.strongest())
-
 
 def _bits(priority: str, slot: int | str) -> str:
     return f"shiftleft(shiftleft(1L, {priority}) - 1, {_BITS} * ({slot}))"

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.operators.relational import lookup
@@ -30,7 +30,7 @@ class UploadedExports:
     def parse(cls, files: DataFrame) -> UploadedExports:
         """Validate every file, choose sources, and parse each chosen file once."""
         inspected = materialize(uploads.inspect_files(files).drop("content"), "inspected-files")
-        selection = uploads.select_sources(inspected)
+        selection = materialize(uploads.select_sources(inspected), "selected-sources")
         chosen = uploads.current_file_ids(uploads.of_chosen_sources(inspected, selection))
         chosen = materialize(chosen, "chosen-files")
 
@@ -71,9 +71,8 @@ class UploadedEstates(Estate):
         declared = hosts.declared_host_records(self.exports.read(DECLARATIONS), self.scope)
         return hosts.exported_hosts(self.exports.read(HOSTS), self.scope).unionByName(declared)
 
-    @cached_property
-    def hosts(self) -> DataFrame:
-        occupied = hosts.occupied_hosts(self.placements, self.host_specs, self.scope)
+    def hosts_of(self, placements: DataFrame, over_vms: Sequence[Column] = ()) -> DataFrame:
+        occupied = hosts.occupied_hosts(placements, self.host_specs, self.scope, over_vms)
         sources = self.exports.selection.select(*self.scope, "host_source")
         vm_count = F.expr(f"if(host_source = '{DECLARATIONS.name}', placed_vms, number_of_vms)")
         counted = lookup(occupied, sources, self.scope).withColumn("number_of_vms", vm_count)

@@ -75,7 +75,10 @@ def cells_above(database_cells: DataFrame, reach: DataFrame, scope: Scope = ())
     return strongest(reached, [*scope, "level", "entity"])
 
 
-def cells_of_all_levels(database_cells: DataFrame, reach: DataFrame, scope: Scope = ()) -> DataFrame:
+def cells_of_all_levels(
+    database_cells: DataFrame, reach: DataFrame, scope: Scope = ()
+) -> DataFrame:
+    """The database cells and those above them, under the key that all levels share."""
     databases = at_level(database_cells, "database", "device_name", scope)
     return databases.unionByName(cells_above(database_cells, reach, scope), True)
 

@@ -135,7 +135,9 @@ class Exports:
         return with_declared_schema(location, declared)
 
 
-def find_exports(spark: SparkSession, folder: str, without: Iterable[Export] = ()) -> dict[str, str]:
+def find_exports(
+    spark: SparkSession, folder: str, without: Iterable[Export] = ()
+) -> dict[str, str]:
     """The path of each export that a folder holds as ``<name>.parquet``, ``.json`` or ``.csv``."""
     present = set(files.children(spark, folder))
     skipped = {export.name for export in without}

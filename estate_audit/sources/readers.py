@@ -83,7 +83,8 @@ def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
     """Fields are read as text first, so a quoted count is kept and a bad one spoils no other."""
     schema = ddl(dict.fromkeys([*export.fields, "_broken"], "string"))
     texts = spark.read.schema(schema).options(**_JSON_OPTIONS).json(location)
-    typed = {name: typed_cell(texts[name], kind) for name, kind in export.fields.items() if kind != "string"}
+    not_text = {name: kind for name, kind in export.fields.items() if kind != "string"}
+    typed = {name: typed_cell(texts[name], kind) for name, kind in not_text.items()}
     # An array is never split among tasks, so a task's row counter rises through each file.
     placed = texts.withColumns(typed | {"_broken": F.isnotnull("_broken")}).selectExpr(
         "*", "_metadata.file_path AS _path", f"monotonically_increasing_id() % {2**33} AS _row"

@@ -23,7 +23,7 @@ def file_name(export: Export) -> str:
 
 
 def parse_json(export: Export) -> Column:
-    """The marked records of the JSON in ``content``, as an array that is null if it is malformed."""
+    """The marked records of the JSON in ``content``, as an array; null if it is malformed."""
     texts = ddl(dict.fromkeys(export.fields, "string"))
     return json_objects(mark_bare_values("content"), f"struct<{texts}>")
 

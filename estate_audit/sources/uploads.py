@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def select_sources(inspected: DataFrame) -> DataFrame:
     )
 
     def first_of(*candidates: tuple[Export, str]) -> str:
-        branches = (f"WHEN {export.name} {test} THEN '{export.name}'" for export, test in candidates)
+        branches = (f"WHEN {e.name} {condition} THEN '{e.name}'" for e, condition in candidates)
         return f"CASE {' '.join(branches)} ELSE '{NO_SOURCE}' END"
 
     exists, is_ok = "IS NOT NULL", "= 'ok'"
@@ -92,7 +94,8 @@ def select_sources(inspected: DataFrame) -> DataFrame:
         f"if({needed}, '{name} is ' || nullif(coalesce({name}, 'missing'), 'ok'), NULL)"
         for name, needed in needed_when.items()
     )
-    return chosen.withColumn("reason", F.expr(f"nullif(concat_ws('; ', {problems}), '')")).selectExpr(
+    reason = F.expr(f"nullif(concat_ws('; ', {problems}), '')")
+    return chosen.withColumn("reason", reason).selectExpr(
         "upload_id",
         "vm_source",
         "host_source",
@@ -136,7 +139,7 @@ def uploaded_records(
 def schema_drift(files: DataFrame) -> DataFrame:
     """The expected fields that each well-formed JSON file lacks, and the unknown ones it has."""
 
-    def per_export(fields_of) -> Column:
+    def per_export(fields_of: Callable[[Export], Iterable[str]]) -> Column:
         branches = (
             f"WHEN '{file_name(export)}' THEN array({', '.join(map(repr, fields_of(export)))})"
             for export in JSON_EXPORTS

@@ -105,7 +105,7 @@ def materialize_parts(
 ) -> list[tuple[int, DataFrame]]:
     """Cut rows by a whole-number column with few values, in one pass, and return them in order.
 
-    Parts that an earlier call left at ``path`` are used as they are, so a restart sees the same cut.
+    Parts that an earlier call left at ``path`` are reused, so a restart sees the same cut.
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark, number)}/rows"

@@ -103,14 +103,16 @@ class KeyedTable:
         stored, _ = self._versions()
         if groups is not None:
             stored = lookup(stored, groups, groups.columns, "left_semi", match_nulls=True)
-        stored = stored.selectExpr(*self.key, "_batch", f"if(_change = 'delete', NULL, {row}) AS old")
+        unless_deleted = f"if(_change = 'delete', NULL, {row}) AS old"
+        stored = stored.selectExpr(*self.key, "_batch", unless_deleted)
         oldest_first = Window.partitionBy(*self.key).orderBy(F.asc_nulls_last("_batch"))
         neighbours = {
             "previous": F.lag("old").over(oldest_first),
             "is_superseded": F.lead(F.lit(True), default=False).over(oldest_first),
         }
         versions = stored.unionByName(incoming, allowMissingColumns=True).withColumns(neighbours)
-        return versions.where("NOT is_superseded").selectExpr("new", "nvl2(new, previous, old) AS old")
+        newest = versions.where("NOT is_superseded")
+        return newest.selectExpr("new", "nvl2(new, previous, old) AS old")
 
     def _versions(self, through: int | None = None) -> tuple[DataFrame, bool]:
         """The last snapshot and the changes since, and whether a key can be in more than one."""

@@ -91,7 +91,7 @@ class FirstUseAlerts(TableJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", FINDING_KEY, columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """An insert into ``alerts`` raises an alert, and an update corrects it with earlier proof."""
+        """An insert into ``alerts`` raises an alert; an update corrects it with earlier proof."""
         used = observations(rows).where(has_strength(USED))
         first = first_per_key(used, FINDING_KEY, [F.asc_nulls_last("collected_at"), "record_no"])
         rank = "struct({0}.first_used_at IS NULL, {0}.first_used_at, {0}.record_no)"

@@ -87,12 +87,12 @@ class TableJob(StreamJob):
     """A job that brings keyed tables up to date after each batch."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. An aggregation here yields only the keys that it touched."""
+        """The streaming part of the job. An aggregation here yields only the keys of a batch."""
         return stream
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch. This may be called again for a batch that was stored in part or whole."""
+        """Store one batch. This may be called again for one that was stored in part or whole."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
@@ -111,7 +111,7 @@ def upsert_aggregates(table: KeyedTable, batch: int, rows: DataFrame) -> None:
 
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session doesn't have, for a query that copies them as it starts."""
+    """Apply the settings that the session lacks, for a query that copies them as it starts."""
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])

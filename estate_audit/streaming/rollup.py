@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_audit.functions.strength import SCALE
+from estate_audit.functions.numbers import total
+from estate_audit.functions.strength import SCALE, has_strength
 from estate_audit.incremental.findings import IS_STRONGER
 from estate_audit.operators.relational import latest_per_key
 from estate_audit.reports.databases import database_cells, database_names
@@ -77,7 +78,7 @@ class UsageByPlacement(TableJob):
             steps.where("physical_device <> ''")
             .join(self._vm_cells, "virtual_device")
             .groupBy(*self._cells.key)
-            .agg(*[F.expr(f"sum(if(priority = {s.priority}, step, 0)) AS {s.result}") for s in SCALE])
+            .agg(*[total(F.when(has_strength(s), F.col("step"))).alias(s.result) for s in SCALE])
         )
         sums = {s.result: f"old.{s.result} + new.{s.result}" for s in SCALE}
         self._cells.merge(

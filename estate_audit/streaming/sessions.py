@@ -36,7 +36,8 @@ class CollectionSessions(TableJob):
             spark, f"{folder}/activity", list(_ACTIVITY_KEY), _ACTIVITY_KEY | _SPAN
         )
         columns = {"device_key": "string", **_SPAN, "database_count": "bigint"}
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", ["device_key", "started_at"], columns)
+        key = ["device_key", "started_at"]
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", key, columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -88,6 +89,6 @@ def _sessions(activity: DataFrame) -> DataFrame:
 def stream_collection_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream a folder's evidence into sessions that show when and how fully devices were scanned."""
+    """Stream a folder's evidence into sessions: when and how fully each device was scanned."""
     job = CollectionSessions(spark, output_folder(spark, output_dir, "collection-sessions"))
     return job.backfill(read_from_folder(spark, data_dir, EVIDENCE))

@@ -52,7 +52,8 @@ class UploadAudits(TableJob):
             spark, f"{folder}/sources", list(upload), upload | sources | {"runnable": "boolean"}
         )
         cell_key = upload | dict.fromkeys(CELL_KEY, "string")
-        self.cells = KeyedTable(spark, f"{folder}/cells", list(cell_key), cell_key | {"symbol": "string"})
+        cell_columns = cell_key | {"symbol": "string"}
+        self.cells = KeyedTable(spark, f"{folder}/cells", list(cell_key), cell_columns)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._keep_current_files(rows, batch)

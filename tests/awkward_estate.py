@@ -13,17 +13,20 @@ from random import Random
 
 from estate_audit.schemas import AUDIT_EXPORTS, DECLARATION_HEADERS, DECLARATIONS, VM_BLOB_FIELDS
 from estate_audit.sources.records import file_name
-from tests.support import EXPORTS, at
+from tests.support import EXPORTS, at, uploaded
 
 DEVICES = [None, "", " ", "nan", "VM1", " vm1\t", "vm1.corp", "vm", "büro", "BÜRO", "buro", ".x"]
 DEVICES += [f"vm{number}" for number in range(1, 12)]
 HOSTS = [None, "", "H1", *(f"h{number}" for number in range(1, 26))]
 CLUSTERS = [None, "", "DECLARED", "C1", *(f"c{number}" for number in range(1, 6))]
-OPTIONS = [None, "", "\xa0", "nan", "Model", "data_source", "a.b", " A.B", "`x`", "É/1", "zip", "usage"]
+OPTIONS = [None, "", "\xa0", "nan", "Model", "data_source"]
+OPTIONS += ["a.b", " A.B", "`x`", "É/1", "zip", "usage"]
 COUNTS = [None, -1, 0, 1, 2, 8, 16]
 TEXTS = [None, "", "nan", "NaN", " a ", 'say "hi", twice', "two\nlines", "#1", "back\\slash"]
-DATES = [None, "", "nan", "2021-03-04", "2025-06-07 08:09:10", "2025-02-30", "04/03/2021", "2025-1-2"]
-BLOB_VALUES = [None, True, 0, 1, 8, 8.0, "8", "8.7", " 8 ", "8d", "", "None", "{x}", [1, None], {"a": 1}]
+DATES = [None, "", "nan", "2021-03-04", "2025-06-07 08:09:10"]
+DATES += ["2025-02-30", "04/03/2021", "2025-1-2"]
+BLOB_VALUES = [None, True, 0, 1, 8, 8.0, "8", "8.7", " 8 ", "8d", ""]
+BLOB_VALUES += ["None", "{x}", [1, None], {"a": 1}]
 TIMES = [None, at(days=90, microseconds=-1), at(days=90), at(days=181), at(days=300), at(days=-40)]
 TIMES += [at(minutes=minutes) for minutes in (0, 10, 20, 50, 60, 80, 110.5, 300)]
 
@@ -85,7 +88,10 @@ def _records(random: Random, table: str, size: int) -> list[dict]:
     records = []
     for number in random.sample(range(-5, 2**40), size):
         columns = EXPORTS[table].columns
-        record = {name: random.choice(choices.get(name, TYPE_VALUES[kind])) for name, kind in columns.items()}
+        record = {
+            name: random.choice(choices.get(name, TYPE_VALUES[kind]))
+            for name, kind in columns.items()
+        }
         if table in BLOB_KEYS:
             record["raw_data"] = _blob(random, BLOB_KEYS[table])
         records.append(record | {"record_no": number})
@@ -95,20 +101,22 @@ def _records(random: Random, table: str, size: int) -> list[dict]:
 def _blob(random: Random, keys: list[str]) -> str | None:
     entries = {key: random.choice(BLOB_VALUES) for key in keys if random.random() < 0.7}
     strict = json.dumps(entries)
-    return random.choice([strict] * 5 + [repr(entries)] * 3 + [strict[:-1], "{}", "[1]", " ", "", None])
+    without_entries = [strict[:-1], "{}", "[1]", " ", "", None]
+    return random.choice([strict] * 5 + [repr(entries)] * 3 + without_entries)
 
 
 def _uploaded_files(random: Random) -> list[dict]:
     files = []
     for upload in range(24):
-        files.append({"upload_id": upload, "file_name": "All_Devices.JSON", "content": "[]"})
+        files.append(uploaded(upload, "All_Devices.JSON", "[]"))
         for export in AUDIT_EXPORTS:
             optional = export.name not in ("usage_evidence", "installed_databases")
             for _ in range(random.choice([0, 1, 1, 2] if optional else [0] + [1, 2] * 6)):
                 records = _records(random, export.name, SIZES[export.name] // 3)
-                whole = _csv_text(records) if export is DECLARATIONS else _json_text(random, export, records)
+                is_csv = export is DECLARATIONS
+                whole = _csv_text(records) if is_csv else _json_text(random, export, records)
                 content = random.choice([whole] * 16 + [whole[:9], " \n", "[]", "[1]"])
-                files.append({"upload_id": upload, "file_name": file_name(export), "content": content})
+                files.append(uploaded(upload, file_name(export), content))
     random.shuffle(files)
     return [file | {"uploaded_at": at(hours=hour)} for hour, file in enumerate(files)]
 

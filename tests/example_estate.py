@@ -2,6 +2,10 @@
 
 from tests.support import host, installed, observed, uploaded, vm
 
+VM_BLOB = '{"lscpu_total_threads": "8", "cpu_speed": "2100"}'
+HOST_BLOB = """{"# CPU": 2, "# Cores": 24, "Cores per CPU": 12,
+    "ESX Version": "7.0", "Vendor": "Acme"}"""
+
 EXAMPLE = {
     "usage_evidence": [
         observed("vm-a", "SALES", "Partitioning", "historical"),
@@ -23,7 +27,7 @@ EXAMPLE = {
         installed("VM-E", "edge", source="scan"),
     ],
     "virtual_devices": [
-        vm("vm-a", "h1", cpu_speed="2400", raw_data='{"lscpu_total_threads": "8", "cpu_speed": "2100"}'),
+        vm("vm-a", "h1", cpu_speed="2400", raw_data=VM_BLOB),
         vm("vm-b", "h1", raw_data="{'lscpu_total_threads': 4, 'hyper_threading': True}"),
         vm("vm-c", "h2", raw_data="{broken", oracle_core_factor=0.75),
         vm("vm-d"),
@@ -41,7 +45,7 @@ EXAMPLE = {
             total_number_of_processors=1,
             virtualization_type="VMWare",
             oracle_core_factor=0.5,
-            raw_data='{"# CPU": 2, "# Cores": 24, "Cores per CPU": 12, "ESX Version": "7.0", "Vendor": "Acme"}',
+            raw_data=HOST_BLOB,
         ),
         host("h1", "c2", cores=64, virtualization_type="Xen", manufacturer="Other"),
         host(

@@ -32,15 +32,17 @@ def exact(folder, statement):
 def test_reach_of_any_span_is_estimated_from_stored_sketches(spark, folder, tmp_path):
     estimates = rows(usage.approx_option_reach(spark, folder, str(tmp_path)))
     sketches = read_table(spark, f"{tmp_path}/monthly_reach_sketches")
-    estimates += rows(volumes.estimate_reach(sketches, F.expr("if(month < '2025-07', 'early', NULL)")))
+    first_half = F.expr("if(month < '2025-07', 'early', NULL)")
+    estimates += rows(volumes.estimate_reach(sketches, first_half))
     estimates.sort()
     truth = exact(
         folder,
-        """SELECT option_key, period, count(DISTINCT (device_key, db_key)), count(DISTINCT device_key)
+        """SELECT option_key, period,
+            count(DISTINCT (device_key, db_key)), count(DISTINCT device_key)
         FROM (SELECT *, strftime(utc(collected_at), '%Y-%m') AS month,
                      unnest([month, 'all', if(month < '2025-07', 'early', NULL)]) AS period
               FROM keyed_evidence)
-        WHERE priority = 4 AND device_key <> '' AND db_key <> '' AND option_key <> '' AND period <> ''
+        WHERE priority = 4 AND '' NOT IN (device_key, db_key, option_key, period)
         GROUP BY ALL ORDER BY ALL""",
     )
     assert [row[:2] for row in estimates] == [row[:2] for row in truth]
@@ -54,7 +56,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
         folder,
         """SELECT option_key, symbol_of(priority), list(detected_usages ORDER BY detected_usages)
         FROM (SELECT DISTINCT * FROM keyed_evidence)
-        WHERE priority > 0 AND option_key <> '' AND detected_usages >= 0 GROUP BY ALL ORDER BY ALL""",
+        WHERE priority > 0 AND option_key <> '' AND detected_usages >= 0
+        GROUP BY ALL ORDER BY ALL""",
     )
     assert [row[:3] for row in found] == [(*group, len(values)) for *group, values in groups]
     for (*_, p50, p90, p99, most), (*_, values) in zip(found, groups):
@@ -66,7 +69,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_heavy_devices_are_those_above_the_share(spark, folder):
-    counts = exact(folder, "SELECT device_key, count(*) FROM keyed_evidence WHERE device_key <> '' GROUP BY 1")
+    counts = exact(
+        folder, "SELECT device_key, count(*) FROM keyed_evidence WHERE device_key <> '' GROUP BY 1"
+    )
     total = sum(count for _, count in counts)
     expected = sorted((device, count, total) for device, count in counts if count > total / 1000)
     assert rows(usage.approx_heavy_devices(spark, folder)) == expected
@@ -75,10 +80,16 @@ def test_heavy_devices_are_those_above_the_share(spark, folder):
 def test_the_review_sample_is_complete_and_repeatable(spark, folder):
     sample = rows(usage.evidence_review_sample(spark, folder))
     findings = exact(
-        folder, "SELECT option_key, symbol, device_key, db_key, record_no FROM best_evidence WHERE priority > 0"
+        folder,
+        """SELECT option_key, symbol, device_key, db_key, record_no
+        FROM best_evidence WHERE priority > 0""",
     )
     sizes = Counter(finding[:2] for finding in findings)
-    picks = [(*stratum, pick + 1, size) for stratum, size in sizes.items() for pick in range(min(size, 25))]
+    picks = [
+        (*stratum, pick + 1, size)
+        for stratum, size in sizes.items()
+        for pick in range(min(size, 25))
+    ]
     assert [row[:4] for row in sample] == sorted(picks)
     assert len({row[:2] + row[4:] for row in sample} & set(findings)) == len(sample)
     shuffled = Estate.in_folder(spark, folder).evidence.repartition(7)
@@ -87,17 +98,22 @@ def test_the_review_sample_is_complete_and_repeatable(spark, folder):
 
 def test_the_review_sample_favours_neither_early_nor_late_records(spark):
     records = [observed("vm", f"db{number}", f"option {number % 20}") for number in range(4000)]
-    sample = patterns.review_sample(Estate(exports_of(spark, usage_evidence=records)).evidence, 25, 0)
+    evidence = Estate(exports_of(spark, usage_evidence=records)).evidence
+    sample = patterns.review_sample(evidence, 25, seed=0)
     assert 0.4 < sample.where("record_no <= 2000").count() / 500 < 0.6
 
 
 def test_the_classifier_beats_the_commonest_label_on_later_records(spark, medium_estate, tmp_path):
     found = predictions.verify_result_classifier(spark, medium_estate, str(tmp_path)).toPandas()
-    [(records,)] = exact(medium_estate, "SELECT count(DISTINCT record_no) FROM keyed_evidence WHERE priority > 0")
+    [(records,)] = exact(
+        medium_estate, "SELECT count(DISTINCT record_no) FROM keyed_evidence WHERE priority > 0"
+    )
     assert len(found) == found.record_no.nunique() == records
-    assert set(found.predicted) == set(verify_results.CLASSES) and found.confidence.between(0, 1).all()
+    assert set(found.predicted) == set(verify_results.CLASSES)
+    assert found.confidence.between(0, 1).all()
     held_out = found[found.role == "test"]
-    accuracy, commonest = (held_out.predicted == held_out.label).mean(), held_out.label.value_counts(True).max()
+    accuracy = (held_out.predicted == held_out.label).mean()
+    commonest = held_out.label.value_counts(normalize=True).max()
     assert accuracy > commonest + 0.15
     reported = read_table(spark, f"{tmp_path}/verify_result_evaluation").first()
     assert tuple(reported) == pytest.approx((len(held_out), accuracy, commonest))
@@ -143,7 +159,9 @@ def test_a_host_is_estimated_without_its_own_cores(spark):
 def test_segments_are_tight_and_distances_exact(spark, folder):
     found = {row[:2]: row[2:] for row in rows(predictions.database_usage_segments(spark, folder))}
     baskets = exact(
-        folder, "SELECT device_key, db_key, list(option_key) FROM best_evidence WHERE priority = 4 GROUP BY ALL"
+        folder,
+        """SELECT device_key, db_key, list(option_key)
+        FROM best_evidence WHERE priority = 4 GROUP BY ALL""",
     )
     assert len(found) == len(baskets)
     vectors = pd.DataFrame([dict.fromkeys(options, 1) for *_, options in baskets]).fillna(0)
@@ -161,14 +179,16 @@ def test_risk_beats_the_overall_rate_on_scanned_databases(spark, large_estate):
     assert found.probability.between(0, 1).all()
     scanned = found[found.used.notna()].astype({"used": float})
     overall = scanned.groupby("option_key").used.transform("mean")
-    assert ((scanned.used - scanned.probability) ** 2).mean() < 0.97 * ((scanned.used - overall) ** 2).mean()
+    error = ((scanned.used - scanned.probability) ** 2).mean()
+    assert error < 0.97 * ((scanned.used - overall) ** 2).mean()
 
 
 def test_risk_ignores_the_evidence_of_the_database_itself(spark, folder):
     estate = Estate.in_folder(spark, folder)
     [(device, database, device_key, db_key, used)] = exact(
         folder,
-        """SELECT device_name, database_name, device_key, db_key, list(option_key ORDER BY option_key)
+        """SELECT device_name, database_name, device_key, db_key,
+            list(option_key ORDER BY option_key)
         FROM keyed_databases JOIN database_cells USING (device_name, database_name)
         WHERE priority = 4 GROUP BY ALL ORDER BY count(*) DESC, 1, 2 LIMIT 1""",
     )

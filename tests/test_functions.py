@@ -25,7 +25,8 @@ def check(spark):
 
 def test_fold_strips_all_unicode_white_space_and_nothing_else(check):
     expected = {f"{space}A{space}b{space}": f"a{space}b" for space in WHITE_SPACE}
-    expected |= {"BÜRO": "büro", "É": "é", "x ": "x", "​x": "​x", "\t ": "", "": "", None: None}
+    expected |= {"BÜRO": "büro", "É": "é", "x ": "x", "\u200bx": "\u200bx"}
+    expected |= {"\t ": "", "": "", None: None}
     check(fold("value"), expected)
 
 
@@ -40,7 +41,8 @@ def test_whole_numbers_are_cut_toward_zero(check):
 
 
 def test_only_plain_digits_escape_the_default(check):
-    check(digits_or("value", 1), {"24": 24, "0": 0} | dict.fromkeys(["2.0", "-2", " 2", "", None], 1))
+    others = ["2.0", "-2", " 2", "", None]
+    check(digits_or("value", 1), {"24": 24, "0": 0} | dict.fromkeys(others, 1))
 
 
 def test_blank_depends_on_the_type(check):
@@ -66,7 +68,11 @@ def test_only_real_dates_in_iso_form_are_read(check):
 
 def test_days_and_months_are_those_of_utc(check):
     last_moment, before_epoch = at(microseconds=-1), at(days=-20089, microseconds=-1)
-    days = {at(): date(2025, 1, 1), last_moment: date(2024, 12, 31), before_epoch: date(1969, 12, 31)}
+    days = {
+        at(): date(2025, 1, 1),
+        last_moment: date(2024, 12, 31),
+        before_epoch: date(1969, 12, 31),
+    }
     check(utc_day("value"), days | {None: None}, "timestamp")
     months = {at(): "2025-01", last_moment: "2024-12"}
     check(month_name(utc_month(F.col("value"))), months, "timestamp")

@@ -32,7 +32,8 @@ def test_evidence_counts_once_its_database_and_vm_arrive(spark, tmp_path, monkey
     assert set(rows(rollup.cells(), "level")) == {("database",)}
     apply(3, VMS)
     apply(2, DATABASES)
-    assert rows(rollup.cells()) == [(*cell, 2 if cell[0] == "database" else 3) for cell in EXAMPLE_CELLS]
+    expected = [(*cell, 2 if cell[0] == "database" else 3) for cell in EXAMPLE_CELLS]
+    assert rows(rollup.cells()) == expected
 
 
 def test_monthly_deliveries_are_logged_once(spark, tmp_path):

@@ -9,6 +9,7 @@ from tests.support import exports_of, host, installed, observed, rows, vm
 devices = st.sampled_from(["a", "b", "c", "A ", None])
 databases = st.sampled_from(["x", "X", None])
 hosts = st.sampled_from(["h1", "h2", "h3", "", None])
+clusters = st.sampled_from(["c1", "c2"])
 evidence = st.builds(
     observed,
     devices,
@@ -21,7 +22,7 @@ estates = st.fixed_dictionaries(
         "usage_evidence": st.lists(evidence, min_size=12, max_size=30),
         "installed_databases": st.lists(st.builds(installed, devices, databases), min_size=6),
         "virtual_devices": st.lists(st.builds(vm, devices, hosts), min_size=4),
-        "physical_hosts": st.lists(st.builds(host, hosts, st.sampled_from(["c1", "c2"])), min_size=3),
+        "physical_hosts": st.lists(st.builds(host, hosts, clusters), min_size=3),
         "virtualization_clusters": st.just([{"device_name": "c1"}]),
     }
 )
@@ -39,7 +40,7 @@ def cells_of(spark, tables):
 @given(estates)
 def test_a_parent_shows_the_strongest_symbol_of_its_children(spark, tables):
     cells = cells_of(spark, tables)
-    first_cluster = {h["device_name"]: h["cluster_name"] for h in reversed(tables["physical_hosts"])}
+    first_cluster = {h["device_name"]: h["cluster_name"] for h in tables["physical_hosts"][::-1]}
     sightings = [(v["device_name"], v["physical_host"]) for v in tables["virtual_devices"]]
     links = {
         ("database", "vm"): [(name, name) for name, _ in sightings if name],

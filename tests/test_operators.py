@@ -22,7 +22,8 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 
 
 def test_the_latest_sighting_is_dated_and_last_among_equals(spark):
-    sightings = [("a", 1, at()), ("a", 2, at()), ("a", 3, None), ("a", 4, at(days=-1)), (None, 5, None)]
+    sightings = [("a", 1, at()), ("a", 2, at()), ("a", 3, None), ("a", 4, at(days=-1))]
+    sightings.append((None, 5, None))
     table = frame(spark, "key string, record_no bigint, collected_at timestamp", sightings)
     assert rows(latest_per_key(table, ["key"]), "key", "record_no") == [(None, 5), ("a", 2)]
 
@@ -74,7 +75,8 @@ def test_as_of_join_takes_the_latest_state_at_or_before(spark):
     events = [(key, time) for key, time, _ in random_states(Random(4))] * 2 + [("unknown", at())]
 
     def state_at(key, time):
-        return next((value for k, since, value in reversed(states) if k == key and since <= time), None)
+        earlier = [value for other, since, value in states if other == key and since <= time]
+        return earlier[-1] if earlier else None
 
     joined = as_of_join(
         frame(spark, "key string, time timestamp", events),
@@ -117,9 +119,13 @@ def test_no_candidate_within_one_edit_is_missed_or_counted_twice(spark):
 def tangled_links(chain_length):
     """A chain in shuffled name order, a large group, a cycle and a lone member."""
     chain = [f"m{number}" for number in Random(6).sample(range(chain_length), chain_length)]
-    links = [(member, f"link {place}") for place in range(chain_length) for member in chain[place : place + 2]]
+    links = [
+        (member, f"link {place}")
+        for place in range(chain_length)
+        for member in chain[place : place + 2]
+    ]
     links += [(f"é{number}", "large") for number in range(40)]
-    return links + [("a", "ab"), ("b", "ab"), ("b", "bc"), ("c", "bc"), ("c", "ca"), ("a", "ca"), ("z", "z")]
+    return links + [(member, group) for group in ("ab", "bc", "ca", "z") for member in group]
 
 
 def hops_by_search(links, origins):

@@ -1,4 +1,4 @@
-"""Embedded JSON and CSV, against Python's own parsers. All damaged texts are made up for the tests."""
+"""Embedded JSON and CSV, against Python's parsers. All damaged texts are made up for the tests."""
 
 import csv
 import io
@@ -14,7 +14,8 @@ from estate_audit.schemas import Export
 from estate_audit.sources.records import file_records
 from tests.support import frame
 
-TRICKY_TEXT = ["", "True", "it's None", 'a "b": 1', "{", "[1]", "\\", "é😀", "1.50", "a\nb", ":'{", ","]
+TRICKY_TEXT = ["", "True", "it's None", 'a "b": 1', "{", "[1]"]
+TRICKY_TEXT += ["\\", "é😀", "1.50", "a\nb", ":'{", ","]
 
 
 def evaluate(spark, expression, texts):
@@ -40,7 +41,8 @@ def random_object(random, depth=0):
 def damaged(random, text):
     at = random.randrange(len(text) + 1)
     inserted = random.choice(["", "", "}", "]", "{", ",", ":", '"', "1", "-", ".", "e", " ", "\\"])
-    return random.choice([text[:at], text + text, text[:at] + inserted + text[at + random.randrange(2) :]])
+    mistyped = text[:at] + inserted + text[at + random.randrange(2) :]
+    return random.choice([text[:at], text + text, mistyped])
 
 
 def strict_json(text):
@@ -79,7 +81,9 @@ def test_blob_formats_and_entries(spark):
 
 def test_blobs_agree_with_a_strict_parser_however_they_are_damaged(spark):
     random = Random(1)
-    intact = [json.dumps(random_object(random), indent=random.choice([None, 1])) for _ in range(400)]
+    intact = [
+        json.dumps(random_object(random), indent=random.choice([None, 1])) for _ in range(400)
+    ]
     texts = intact + [damaged(random, text) for text in intact * 5]
     for text, (found_format, entries) in zip(texts, read_blobs(spark, texts)):
         document = strict_json(text)
@@ -93,7 +97,8 @@ def test_a_literal_has_the_entries_of_the_same_object_in_json(spark):
     random = Random(2)
     documents = [random_object(random) for _ in range(400)]
     found = read_blobs(spark, map(repr, documents))
-    assert [entries for _, entries in found] == [as_entries(strict_json(json.dumps(d))) for d in documents]
+    expected = [as_entries(strict_json(json.dumps(document))) for document in documents]
+    assert [entries for _, entries in found] == expected
 
 
 def test_long_blobs_are_read_to_their_end(spark):
@@ -104,7 +109,8 @@ def test_long_blobs_are_read_to_their_end(spark):
 
 def test_a_file_is_well_formed_only_as_one_array_of_objects(spark):
     random = Random(3)
-    intact = [json.dumps([random_object(random) for _ in range(random.randrange(3))]) for _ in range(300)]
+    arrays = [[random_object(random) for _ in range(random.randrange(3))] for _ in range(300)]
+    intact = [json.dumps(array) for array in arrays]
     texts = ["{}", "[null]", '[""]', "[[]]", "[{},]", "[{'a': 1}]", "[] x", "null", *intact]
     texts += [damaged(random, text) for text in intact * 5]
 
@@ -147,7 +153,8 @@ def test_csv_cells_survive_a_round_trip(spark):
     def written(table):
         text, ending = io.StringIO(), random.choice(["\n", "\r\n", "\n\n"])
         csv.writer(text, lineterminator=ending).writerows(table)
-        return random.choice(["", "﻿"]) + text.getvalue().removesuffix(random.choice(["", ending]))
+        mark = random.choice(["", "\ufeff"])
+        return mark + text.getvalue().removesuffix(random.choice(["", ending]))
 
     assert evaluate(spark, csv_rows("text"), map(written, tables)) == tables
 

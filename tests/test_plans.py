@@ -66,7 +66,8 @@ def test_first_rows_are_picked_before_the_shuffle(hot_rows):
     ],
 )
 def test_jobs_need_no_broadcast_single_task_or_python(as_if_large, small_estate, job):
-    assert not re.search(f"{ONE_TASK_OR_ALL_PAIRS}|Broadcast", plan_of(job(as_if_large, small_estate)))
+    plan = plan_of(job(as_if_large, small_estate))
+    assert not re.search(f"{ONE_TASK_OR_ALL_PAIRS}|Broadcast", plan)
 
 
 def test_the_roll_up_reads_four_evidence_columns_once(as_if_large, small_estate):

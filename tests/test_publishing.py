@@ -46,7 +46,7 @@ def test_a_published_run_is_never_overwritten(spark, finished, output):
     assert files_under(output / STAMP) == before
 
 
-def test_a_failed_run_stays_hidden_and_resumes_where_it_stopped(spark, finished, output, monkeypatch):
+def test_a_failed_run_stays_hidden_and_can_be_resumed(spark, finished, output, monkeypatch):
     stamp, written, write_table = "20260202_000000", [], runs.write_table
     earlier_files = files_under(output / STAMP)
 
@@ -120,7 +120,8 @@ def test_the_command_line_audits_json_exports_into_csv(spark, tmp_path, capsys):
     assert main(["audit", *(f"{flag}={value}" for flag, value in arguments.items())]) == 0
     assert capsys.readouterr().out.strip() == f"{tmp_path}/runs/{STAMP}"
     parts = (tmp_path / "runs" / STAMP / "vms").glob("*.csv")
-    assert {tuple(line[:4]) for part in parts for line in csv.reader(part.read_text().splitlines())} == {
+    lines = [line for part in parts for line in csv.reader(part.read_text().splitlines())]
+    assert {tuple(line[:4]) for line in lines} == {
         ("virtual_device", "owner", "partitioning", "physical_device"),
         ("vm-a", "finance", "+", "h1"),
         ("vm-b", "finance", "", "h1"),
@@ -134,7 +135,8 @@ def test_the_command_line_runs_a_job_with_settings(spark, tmp_path, capsys):
     folder = write_exports(tmp_path, usage_evidence=[observed("vm", "db", "Option", **dates)])
     command = ["job", "stale_usage", "--input", folder, "--output", folder, "--set"]
     assert main([*command, "idle_days=29"]) == 0
-    assert rows(read_table(spark, f"{folder}/result"), "option_key", "idle_days") == [("option", 30)]
+    result = read_table(spark, f"{folder}/result")
+    assert rows(result, "option_key", "idle_days") == [("option", 30)]
     assert main([*command, "idle_days=29"]) == 1
     assert "never overwritten" in capsys.readouterr().err
     assert main([*command, "days=29"]) == 1

@@ -21,7 +21,8 @@ def report_rows(estate, name, *columns):
 
 def test_evidence_keeps_every_row_and_nulls_only_the_exact_placeholder(spark):
     notes = ["nan", "nan", "NaN", "nan ", ""]
-    exports = exports_of(spark, usage_evidence=[observed("a", "b", "c", note=note) for note in notes])
+    records = [observed("a", "b", "c", note=note) for note in notes]
+    exports = exports_of(spark, usage_evidence=records)
     report = Reports(Estate(exports)).build("evidence")
     assert len(report.columns) == 24
     assert rows(report, "note") == [(None,), (None,), ("",), ("NaN",), ("nan ",)]
@@ -63,7 +64,8 @@ def test_the_vm_filter_and_roll_up_can_each_be_switched_off(estate):
     sightings, databases, usage = estate.sightings, estate.installed, Reports(estate).device_usage
     layout = Layout(option_keys(estate.evidence))
     unfiltered = list_options(layout.apply("vms", vms.vm_report(sightings, device_usage=usage)))
-    assert rows(unfiltered, "virtual_device", "options")[3:] == [("vm-d", "partitioning=#"), ("vm-e", "")]
+    last_two = rows(unfiltered, "virtual_device", "options")[3:]
+    assert last_two == [("vm-d", "partitioning=#"), ("vm-e", "")]
     filtered = vms.vm_report(sightings, databases)
     assert filtered.count() == 4 and set(filtered.columns) == set(Layout([]).columns("vms"))
     assert vms.vm_report(sightings).count() == 5
@@ -106,7 +108,11 @@ def test_hosts_have_repaired_hardware_and_fall_back_to_their_vms_core_factor(est
 )
 def test_core_and_thread_repair(spark, exported, blob, expected):
     record = host(
-        "h", cores=exported, total_number_of_threads=exported, virtualization_type="vmware", raw_data=blob
+        "h",
+        cores=exported,
+        total_number_of_threads=exported,
+        virtualization_type="vmware",
+        raw_data=blob,
     )
     specs = Estate(exports_of(spark, physical_hosts=[record])).host_specs
     assert rows(specs, "total_number_of_cores", "total_number_of_threads") == [expected]
@@ -173,7 +179,8 @@ def test_leading_columns_can_be_replaced():
 
 def test_a_laid_out_report_turns_back_into_its_cells(estate):
     wide = Reports(estate).build("hosts")
-    assert rows(wide, "physical_device", "r.a.c.", "tuning pack") == [("h1", "", "~"), ("h2", "", "")]
+    symbols = rows(wide, "physical_device", "r.a.c.", "tuning pack")
+    assert symbols == [("h1", "", "~"), ("h2", "", "")]
     assert rows(report_cells(wide, ["physical_device"])) == rows(estate.host_cells)
     assert rows(list_options(wide), "options") == [("",), ("partitioning=+;tuning pack=~",)]
 
@@ -181,7 +188,8 @@ def test_a_laid_out_report_turns_back_into_its_cells(estate):
 @pytest.mark.parametrize("option_count", [0, 16, 70])
 def test_any_number_of_options_keeps_its_symbols_through_a_stored_report(spark, option_count):
     results = ["used", "verify", "cloned", None, "historical"]
-    evidence = [observed("vm-a", "hr", f"${{env:HOME}} '{n}", results[n % 5]) for n in range(option_count)]
+    names = [f"${{env:HOME}} '{number}" for number in range(option_count)]
+    evidence = [observed("vm-a", "hr", name, results[n % 5]) for n, name in enumerate(names)]
     estate = Estate(exports_of(spark, **EXAMPLE | {"usage_evidence": evidence}))
     wide = Reports(estate, stored_databases=Reports(estate).build("databases")).build("hosts")
     assert len(wide.columns) == 13 + option_count

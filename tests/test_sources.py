@@ -39,7 +39,8 @@ def test_json_gets_the_declared_schema(exports_from):
     ]
     table = exports_from({"virtual_devices.json": json.dumps(records, indent=1)}).read(VMS)
     assert table.dtypes == list(VMS.columns.items())
-    assert in_order(table, "device_name", "siblings", "capped", "oracle_core_factor", "raw_data") == [
+    columns = ("device_name", "siblings", "capped", "oracle_core_factor", "raw_data")
+    assert in_order(table, *columns) == [
         (" Büro", 7, True, None, '{"a":1}'),
         ("42", None, None, 0.5, None),
     ]
@@ -55,19 +56,23 @@ def test_records_are_ordered_by_file_name_then_position(exports_from):
         "physical_hosts.json/c.json": "[]",
         "physical_hosts.json/d.json.gz": gzip.compress(listing("y").encode()),
     }
-    assert in_order(exports_from(files).read(HOSTS), "device_name") == [(name,) for name in "z987654y"]
+    names = in_order(exports_from(files).read(HOSTS), "device_name")
+    assert names == [(name,) for name in "z987654y"]
 
 
 def test_parquet_without_record_numbers_is_ordered_too(spark, tmp_path):
     columns = {"device_name": ["b", "a"], "number_of_vms": ["3", "n/a"]}
     pq.write_table(pa.table(columns), tmp_path / "physical_hosts.parquet")
     table = Exports.in_folder(spark, str(tmp_path)).read(HOSTS)
-    assert in_order(table, "device_name", "number_of_vms", "model") == [("b", 3, None), ("a", None, None)]
+    found = in_order(table, "device_name", "number_of_vms", "model")
+    assert found == [("b", 3, None), ("a", None, None)]
 
 
 def test_each_declaration_file_has_its_own_header(exports_from):
     files = {
-        "host_declarations.csv/1.csv": '﻿ PHYSICAL HOST ,virtual device,Total Cores\r\n"d,1", vm ,tbd',
+        "host_declarations.csv/1.csv": (
+            '\N{BYTE ORDER MARK} PHYSICAL HOST ,virtual device,Total Cores\r\n"d,1", vm ,tbd'
+        ),
         "host_declarations.csv/2.csv": "Virtual Device,Total Cores,Physical Host\n\nvm-b,16.0,d2\n",
     }
     table = exports_from(files).read(DECLARATIONS)

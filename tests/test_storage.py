@@ -24,8 +24,9 @@ def batch(spark):
 
 def test_csv_keeps_every_character(spark, tmp_path):
     texts = [" padded\t", "a,b", '"', '""', 'say "x"', "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"']
-    texts += ["#1", "Büro\xa0😀", "﻿mark", "null", "", None]
-    table = frame(spark, "text string, number int", [(text, n or None) for n, text in enumerate(texts)])
+    texts += ["#1", "Büro\xa0😀", "\ufeffmark", "null", "", None]
+    records = [(text, number or None) for number, text in enumerate(texts)]
+    table = frame(spark, "text string, number int", records)
     write_table(table.toDF('a "b",\nc', "number"), f"{tmp_path}/report", "csv")
 
     expected = sorted((text or "", str(number or "")) for number, text in enumerate(texts))
@@ -67,7 +68,8 @@ def test_merge_inserts_updates_and_deletes(table, batch):
 
 
 def test_replace_changes_only_the_named_groups(table, batch):
-    table.upsert(0, batch(("a", "x", 1), ("a", "y", 2), ("a", "z", 3), ("b", "x", 4), ("c", "x", 5)))
+    others = [("b", "x", 4), ("c", "x", 5)]
+    table.upsert(0, batch(("a", "x", 1), ("a", "y", 2), ("a", "z", 3), *others))
     groups = batch(("a",), ("b",)).select("site")
     table.replace(1, batch(("a", "x", 1), ("a", "y", None), ("a", None, 6)), groups)
     assert rows(table.read()) == [("a", None, 6), ("a", "x", 1), ("a", "y", None), ("c", "x", 5)]
@@ -78,14 +80,15 @@ def test_snapshots_bound_reading_and_keep_earlier_versions(table, batch):
     table.upsert(0, batch(("a", "gone", 0)))
     for number in range(1, 5):
         table.replace(number, batch(("a", "x", number)), batch(("a",)).select("site"))
-    assert [rows(table.read(number)) for number in (1, 2, 4)] == [[("a", "x", n)] for n in (1, 2, 4)]
+    assert [rows(table.read(n)) for n in (1, 2, 4)] == [[("a", "x", n)] for n in (1, 2, 4)]
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
     assert folders == {"snapshots/2", "changes/3", "changes/4"}
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(table, batch):
     table.upsert(0, batch(("a", "x", 1)))
-    failing = batch(("a", "x", 2)).repartition(1).withColumn("amount", F.expr("int(4 / (amount - 2))"))
+    undefined = F.expr("int(4 / (amount - 2))")
+    failing = batch(("a", "x", 2)).repartition(1).withColumn("amount", undefined)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.upsert(1, failing)
     assert table.batches() == [0] and rows(table.read()) == [("a", "x", 1)]

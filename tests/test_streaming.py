@@ -37,7 +37,8 @@ def deliver_with_crash(monkeypatch):
         raise OSError("power cut")
 
     def run(job, *records):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        crash = pytest.raises(StreamingQueryException, match="power cut")
+        with monkeypatch.context() as patch, crash:
             patch.setattr(files, "move_into_place", commit_and_die)
             deliver(job, *records)
         deliver(job)
@@ -68,7 +69,7 @@ def test_daily_counts_take_late_records_once(spark, tmp_path, deliver_with_crash
     ]
 
 
-def test_an_alert_is_raised_once_and_corrected_by_earlier_proof(spark, tmp_path, deliver_with_crash):
+def test_an_alert_is_raised_once_and_then_corrected(spark, tmp_path, deliver_with_crash):
     job = FirstUseAlerts(spark, str(tmp_path))
     deliver(job, record(1, None), record(2, at(days=-9), "historical"))
     deliver_with_crash(job, record(4, at(days=5)), record(5, at(days=5)))

@@ -42,13 +42,13 @@ def vm_records_read_in_python(folder):
             continue
         if all(isinstance(record, dict) for record in records):
             for position, record in enumerate(records, 1):
-                fields = {name: typed(record.get(name), kind) for name, kind in export.fields.items()}
+                fields = {n: typed(record.get(n), kind) for n, kind in export.fields.items()}
                 yield fields | {"record_no": 1000 * upload + position}
 
 
 @pytest.mark.parametrize("estate", ["realistic", "awkward"])
-def test_uploaded_vms_equal_the_inventory_of_the_same_records(spark, medium_estate, tmp_path, estate):
-    folder = medium_estate if estate == "realistic" else write_exports(tmp_path, **awkward_estate(2))
+def test_uploaded_vms_equal_the_inventory_of_their_records(spark, medium_estate, tmp_path, estate):
+    folder = write_exports(tmp_path, **awkward_estate(2)) if estate == "awkward" else medium_estate
     as_table = write_exports(
         tmp_path / "parsed",
         virtual_devices=vm_records_read_in_python(folder),
@@ -83,7 +83,8 @@ def test_broken_files_are_quarantined_whole(spark, tmp_path):
         (4, "ignored", None, True),
     ]
     quarantine = read_table(spark, f"{folder}/quarantined_files")
-    assert rows(quarantine, "file_id", "status", "content") == [(1, "malformed", "[{"), (2, "empty", " ")]
+    kept = rows(quarantine, "file_id", "status", "content")
+    assert kept == [(1, "malformed", "[{"), (2, "empty", " ")]
 
 
 def test_uploads_are_audited_apart_and_broken_ones_are_listed(spark, tmp_path):
@@ -94,12 +95,14 @@ def test_uploads_are_audited_apart_and_broken_ones_are_listed(spark, tmp_path):
         *example_upload(3)[1:],
         uploaded(3, "virtual_devices.json", ""),
     ]
-    cells = uploads.audit_run_uploads(spark, write_exports(tmp_path, export_files=files), str(tmp_path))
+    folder = write_exports(tmp_path, export_files=files)
+    cells = uploads.audit_run_uploads(spark, folder, folder)
     assert rows(cells.where("upload_id = 1").drop("upload_id")) == EXAMPLE_CELLS
 
     [run] = published_runs(spark, str(tmp_path))
     assert all(run.read(report).columns[0] == "upload_id" for report in REPORTS)
-    assert rows(run.read("hosts"), "upload_id", "physical_device", "number_of_vms", "data_source") == [
+    columns = ("upload_id", "physical_device", "number_of_vms", "data_source")
+    assert rows(run.read("hosts"), *columns) == [
         (1, "h1", None, "discovered"),
         (1, "h2", None, "discovered"),
         (2, "d1", 1, "declared"),

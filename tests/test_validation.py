@@ -6,12 +6,14 @@ from tests.support import observed, rows, write_exports
 
 def test_every_record_ends_up_whole_in_exactly_one_table(spark, tmp_path):
     sound = observed("vm", "db", "a", "nan", record_no=1, detected_usages=5, last_usage_date="")
-    failing = observed("\xa0", "db", "a", "used ", record_no=2, note="kept", last_usage_date="2025-02-30")
+    details = {"record_no": 2, "note": "kept", "last_usage_date": "2025-02-30"}
+    failing = observed("\xa0", "db", "a", "used ", **details)
     folder = write_exports(tmp_path, usage_evidence=[sound, failing] * 2)
     rules = ["no_device", "unknown_result", "bad_date"]
     assert rows(evidence_validation(spark, folder, folder)) == [(2, rule) for rule in sorted(rules)]
 
-    clean, quarantine = (read_table(spark, f"{folder}/{name}_evidence") for name in ("clean", "quarantined"))
+    clean = read_table(spark, f"{folder}/clean_evidence")
+    quarantine = read_table(spark, f"{folder}/quarantined_evidence")
     assert clean.columns == list(EVIDENCE.columns) == quarantine.columns[:-1]
     assert rows(clean, "record_no") == [(1,)]
     assert rows(quarantine, "record_no", "note", "rules") == [(2, "kept", rules)]

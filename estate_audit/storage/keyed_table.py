@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +21,8 @@ class KeyedTable:
     A batch stores only its own changes, in a folder that appears atomically. So a stop in the
     middle leaves the earlier table readable, and a batch that is already there is skipped. Every
     ``snapshot_every`` batches the whole table is written out, which bounds the work of readers.
-    Null is a key value like any other.
+    Once it outgrows ``small_table_bytes``, a merge first stores the incoming rows and compares them
+    only with the rows of their keys. Null is a key value like any other.
     """
 
     spark: SparkSession
@@ -28,6 +30,7 @@ class KeyedTable:
     key: Sequence[str]
     columns: Columns
     snapshot_every: int = 16
+    small_table_bytes: int = 16 * 2**20
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far."""
@@ -59,14 +62,11 @@ class KeyedTable:
         update: Mapping[str, str] | None = None,
         delete_when: str = "false",
         log_unchanged: bool = False,
-        groups: DataFrame | None = None,
     ) -> None:
         """Insert rows with a new key and reconcile the others, like SQL's MERGE.
 
         Conditions and ``update`` expressions are SQL over the stored row ``old`` and the incoming
-        row ``new``. Columns that ``update`` doesn't name take the incoming value. ``groups``, if
-        it is cheap to give, lists values of key columns that cover all the rows; the rest of the
-        table is then left out of the comparison.
+        row ``new``. Columns that ``update`` doesn't name take the incoming value.
         """
         if not self._is_new(batch):
             return
@@ -76,9 +76,14 @@ class KeyedTable:
         values = {name: f"new.{name}" for name in self.columns}
         for name, value in (update or {}).items():
             values[name] = f"if(old IS NULL, new.{name}, {value}) AS {name}"
-        changes = self._pair(rows, groups).where("new IS NOT NULL")
-        changes = changes.selectExpr(*values.values(), change)
-        self._commit(batch, changes if log_unchanged else changes.where("_change <> 'none'"))
+        rows, keys = conform(rows, self.columns), None
+        with ExitStack() as scratch:
+            if files.size_in_bytes(self.spark, self.path) > self.small_table_bytes:
+                rows = scratch.enter_context(files.materialized(rows, "batch"))
+                keys = rows.select(*self.key)
+            pairs = self._pair(rows, keys).where("new IS NOT NULL")
+            changes = pairs.selectExpr(*values.values(), change)
+            self._commit(batch, changes if log_unchanged else changes.where("_change <> 'none'"))
 
     def replace(self, batch: int, rows: DataFrame, groups: DataFrame) -> None:
         """Make ``rows`` the whole content of some groups, and leave the other groups alone.

@@ -97,7 +97,7 @@ class FirstUseAlerts(TableJob):
         rank = "struct({0}.first_used_at IS NULL, {0}.first_used_at, {0}.record_no)"
         is_earlier = f"{rank.format('new')} < {rank.format('old')}"
         alerts = first.withColumnRenamed("collected_at", "first_used_at")
-        self.alerts.merge(batch, alerts, is_earlier, groups=used.select("device_key").distinct())
+        self.alerts.merge(batch, alerts, update_when=is_earlier)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

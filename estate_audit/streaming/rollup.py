@@ -67,7 +67,6 @@ class UsageByPlacement(TableJob):
             latest_per_key(rows.where("device_name IS NOT NULL"), ["device_name"]),
             update_when="(new.collected_at, new.record_no) > (old.collected_at, old.record_no)",
             update={"previous_host": "old.physical_host"},
-            groups=rows.select("device_name").distinct(),
         )
         moves = self._placements.changes(batch).where("NOT physical_host <=> previous_host")
         steps = moves.selectExpr(

@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -53,7 +54,16 @@ def test_a_cluster_must_name_its_shared_folder():
         files.output_folder(SimpleNamespace(conf={}, sparkContext=context), None, "audit")
 
 
-def test_merge_inserts_updates_and_deletes(table, batch):
+def test_a_table_made_for_one_block_is_gone_after_it(spark):
+    with files.materialized(spark.range(3), "numbers") as numbers:
+        paths = numbers.inputFiles()
+        assert numbers.count() == 3
+    assert not any(files.exists(spark, path) for path in paths)
+
+
+@pytest.mark.parametrize("small_table_bytes", [0, 2**20])
+def test_merge_inserts_updates_and_deletes(table, batch, small_table_bytes):
+    table = replace(table, small_table_bytes=small_table_bytes)
     adding = {
         "update_when": "new.amount <> 0",
         "update": {"amount": "old.amount + new.amount"},

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -20,14 +19,6 @@ from estate_audit.storage.files import materialize
 # Spark's error conditions for files that aren't Parquet, and for folders without any file.
 _NOT_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 _URI_SCHEME = r"^[A-Za-z0-9]+:/+"
-_GLOB_SIGN = re.compile(r"[][{}*?\\]")
-_JSON_OPTIONS = {
-    "multiLine": "true",
-    "encoding": "UTF-8",
-    "recursiveFileLookup": "true",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": "_broken",
-}
 
 
 class ExportError(Exception):
@@ -49,8 +40,8 @@ class MissingColumns(ExportError):
 def read_export(spark: SparkSession, export: Export, location: str) -> DataFrame:
     """Read a file, or a folder of files, with the export's declared schema.
 
-    A location that ends in ``.json`` or ``.csv`` is parsed once into shared Parquet, on which
-    validation and all reports then run. Any other location is read as Parquet.
+    A location that ends in ``.json`` or ``.csv`` is validated and converted to shared Parquet, so
+    that no report parses it again. Any other location is read as Parquet.
     Records that bring no ``record_no`` are numbered by file name, then by place in the file.
     """
     suffix = location.rstrip("/").lower().rpartition(".")[2]
@@ -81,52 +72,35 @@ def _read_parquet(spark: SparkSession, export: Export, location: str) -> DataFra
 
 def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
     """Fields are read as text first, so a quoted count is kept and a bad one spoils no other."""
-    schema = ddl(dict.fromkeys([*export.fields, "_broken"], "string"))
-    texts = spark.read.schema(schema).options(**_JSON_OPTIONS).json(location)
+    _validate_json(spark, export, location)
+    reader = spark.read.schema(ddl(dict.fromkeys(export.fields, "string")))
+    texts = reader.json(location, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
     not_text = {name: kind for name, kind in export.fields.items() if kind != "string"}
     typed = {name: typed_cell(texts[name], kind) for name, kind in not_text.items()}
     # An array is never split among tasks, so a task's row counter rises through each file.
-    placed = texts.withColumns(typed | {"_broken": F.isnotnull("_broken")}).selectExpr(
+    placed = texts.withColumns(typed).selectExpr(
         "*", "_metadata.file_path AS _path", f"monotonically_increasing_id() % {2**33} AS _row"
     )
-    landed = materialize(_number_files(placed), export.name)
-    _validate_json(export, location, sorted(texts.inputFiles()), landed)
-    return conform(landed.withColumn("record_no", _record_no("_row")), export.columns)
-
-
-def _validate_json(export: Export, location: str, uris: list[str], landed: DataFrame) -> None:
-    """Judge an export by its landed records, rereading the text only where they leave doubt."""
-    spark = landed.sparkSession
-    filled = [F.expr(f"count({name}) > 0 AS {name}") for name in export.required]
-    per_file = landed.groupBy("_file_no").agg(
-        F.expr("count(*) AS records"), F.expr("any(_broken) AS broken"), *filled
-    )
-    files = {uris[file["_file_no"]]: file for file in per_file.collect()}
-
-    # Spark takes a blank file for an empty array, and a lone object for an array of one.
-    doubtful = [uri for uri in uris if uri not in files or files[uri].records == 1]
-    if not uris or any(file.broken for file in files.values()) or not _are_arrays(spark, doubtful):
+    numbered = _number_files(placed).withColumn("record_no", _record_no("_row"))
+    return materialize(conform(numbered, export.columns), export.name)
+
+
+def _validate_json(spark: SparkSession, export: Export, location: str) -> None:
+    """Spark's reader would accept blank files, and silently stop after a file's first value."""
+    texts = _whole_files(spark, location)
+    named = [F.col("content").rlike(rf'"{name}"\s*:').alias(name) for name in export.required]
+    sizes = texts.select(F.array_size(json_objects("content", "struct<>")).alias("size"), *named)
+    summary = sizes.agg(F.count("size"), F.sum("size"), *map(F.bool_or, export.required))
+    well_formed, records, *present = summary.first()
+    if well_formed < max(len(texts.inputFiles()), 1):
         raise MalformedExport(f"{export.name} at {location} is not complete JSON arrays of records")
-
-    # A field without any value may be absent, or present and null throughout.
-    unseen = [name for name in export.required if not any(file[name] for file in files.values())]
-    if files and unseen:
-        objects = F.explode(json_objects("content", "map<string, string>")).alias("record")
-        named = [F.expr(f"any(map_contains_key(record, '{name}')) AS {name}") for name in unseen]
-        found = _whole_files(spark, [location]).select(objects).agg(*named).first()
-        _require(export, [name for name in unseen if not found[name]])
-
-
-def _are_arrays(spark: SparkSession, uris: list[str]) -> bool:
-    if not uris:
-        return True
-    texts = _whole_files(spark, [_GLOB_SIGN.sub(r"\\\g<0>", unquote(uri)) for uri in uris])
-    return texts.select(F.count(json_objects("content", "struct<>"))).first()[0] == len(uris)
+    if records:
+        _require(export, [name for name, found in zip(export.required, present) if not found])
 
 
 def _read_csv(spark: SparkSession, export: Export, location: str) -> DataFrame:
     """Hand-written files differ in their headers, so each is read whole and under its own."""
-    texts = _whole_files(spark, [location])
+    texts = _whole_files(spark, location)
     parsed = _number_files(texts).select("_file_no", parse_csv(export).alias("records"))
     landed = materialize(parsed, export.name)
     if landed.where("records IS NOT NULL").count() < max(len(texts.inputFiles()), 1):
@@ -135,8 +109,8 @@ def _read_csv(spark: SparkSession, export: Export, location: str) -> DataFrame:
     return conform(records.withColumn("record_no", _record_no("position")), export.columns)
 
 
-def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    texts = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
+    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     return texts.selectExpr("_metadata.file_path AS _path", "value AS content")
 
 

@@ -13,6 +13,7 @@ from estate_audit.sources.readers import MalformedExport, MissingColumns, Missin
 from tests.support import rows
 
 TWO_HOSTS = '[{"device_name": "h1"}, {"device_name": "h2"}]'
+ONE_PER_LINE = '{"device_name": "h3"}\n{"device_name": "h4"}'
 FORM = "Virtual Device,Physical Host\nvm-a,d1\n"
 
 
@@ -82,7 +83,7 @@ def test_each_declaration_file_has_its_own_header(exports_from):
 
 @pytest.mark.parametrize(
     "broken",
-    [TWO_HOSTS[:-1], "", " \n", "<html>", "[1, 2]", '{"device_name": "h3"}\n{"device_name": "h4"}'],
+    [TWO_HOSTS[:-1], TWO_HOSTS * 2, "", " \n", "<html>", "[{}, null]", "[1, 2]", ONE_PER_LINE],
 )
 def test_one_malformed_file_voids_the_host_export(exports_from, caplog, broken):
     files = {"physical_hosts.json/1.json": TWO_HOSTS, "physical_hosts.json/2.json": broken}

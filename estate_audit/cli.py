@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from estate_audit.sources.exports import Exports, find_exports
 from estate_audit.sources.readers import ExportError
 from estate_audit.storage.tables import FORMATS, write_table
 
-_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_PARSERS = {str: str, int: int, float: float, bool: json.loads, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -33,9 +33,10 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
     offered = _signatures(per_text, whole_as=[_NOWHERE], shortened_as=_ANYWHERE)
     signature = ["place", "rest"]
     index = offered.join(probes, signature, "left_semi").groupBy(signature).agg(*totals)
+    is_equal = f"place = {_NOWHERE} AND rest = {_compact('text')}"
     return (
         probes.join(index, signature)
-        .groupBy("text", F.expr(f"if(place = {_NOWHERE} AND rest = text, 0, 1) AS distance"))
+        .groupBy("text", F.expr(f"if({is_equal}, 0, 1) AS distance"))
         .agg(*totals)
         .groupBy("text")
         .agg(F.expr("min(struct(distance, candidates, name)) AS nearest"))
@@ -44,10 +45,16 @@ def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFram
 
 
 def _signatures(rows: DataFrame, whole_as: list[int], shortened_as: int) -> DataFrame:
-    shortened = "transform(sequence(1, length(text)), at -> overlay(text, '', at, 1))"
-    whole = ", ".join(f"struct({place} AS place, text AS rest)" for place in whole_as)
+    without_one = _compact("overlay(text, '', at, 1)")
+    shortened = f"transform(sequence(1, length(text)), at -> {without_one})"
+    whole = ", ".join(f"struct({place} AS place, {_compact('text')} AS rest)" for place in whole_as)
     signatures = f"""inline(concat(
         array({whole}),
         transform(_shortened, (rest, at) -> struct(at + 1 AS place, rest)),
         transform(array_distinct(_shortened), rest -> struct({shortened_as} AS place, rest))))"""
     return rows.withColumn("_shortened", F.expr(shortened)).selectExpr(*rows.columns, signatures)
+
+
+def _compact(text: str) -> str:
+    """A long text stands as its digest, or its signatures would grow with its length squared."""
+    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"

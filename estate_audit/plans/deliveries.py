@@ -1,6 +1,8 @@
 """Jobs that build a stored table delivery by delivery.
 
-Run again on the same ``output_dir``, they skip the deliveries that are already merged.
+They cut the records of a folder into deliveries. Run again on the same ``output_dir``, they skip
+those that are already merged, even if the folder has changed; to merge new deliveries as they come,
+call the functions in ``incremental`` with rising batch numbers.
 """
 
 from __future__ import annotations

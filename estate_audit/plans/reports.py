@@ -45,9 +45,16 @@ def database_details(
     return _stored_report(Estate.in_folder(spark, data_dir), "databases", output_dir)
 
 
-def vm_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vm_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    databases_only: bool = True,
+    roll_up: bool = True,
+) -> DataFrame:
     """The VMs that host a database, with their hardware and their databases' strongest symbols."""
-    return _stored_report(Estate.in_folder(spark, data_dir), "vms", output_dir)
+    report = Reports(Estate.in_folder(spark, data_dir)).vms(databases_only, roll_up)
+    return layout.list_options(store(report, output_dir, "vms"))
 
 
 def vm_report_all_devices(

@@ -13,7 +13,7 @@ from estate_audit.reports.clusters import NOT_REPORTED
 from estate_audit.reports.databases import database_report, database_usage
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import evidence_report, option_keys
-from estate_audit.reports.layout import Layout, option_columns_of, packed_usage
+from estate_audit.reports.layout import REPORTS, Layout, option_columns_of, packed_usage
 from estate_audit.reports.packing import Packing
 from estate_audit.reports.vms import vm_report
 
@@ -32,22 +32,35 @@ class Reports:
     stored_databases: DataFrame | None = None
 
     def build(self, name: str) -> DataFrame:
-        estate, scope = self.estate, self.estate.scope
-        match name:
-            case "evidence":
-                return self._layout(()).apply(name, evidence_report(estate.evidence, scope))
-            case "databases":
-                rows = database_report(estate.installed, estate.evidence, self.packing, scope)
-            case "vms":
-                rows = vm_report(estate.sightings, estate.installed, self.device_usage, scope)
-            case "hosts":
-                rows = estate.hosts_of(self.placed_usage, self.packing.strongest())
-            case "clusters":
-                clusters = estate.clusters.drop(*NOT_REPORTED)
-                rows = clusters.join(self.cluster_usage, [*scope, "cluster_name"], "left")
-            case _:
-                raise ValueError(f"unknown report: {name}")
-        return self._layout(self.packing.options).apply(name, rows)
+        if name not in REPORTS:
+            raise ValueError(f"unknown report: {name}")
+        return getattr(self, name)()
+
+    def evidence(self) -> DataFrame:
+        rows = evidence_report(self.estate.evidence, self.estate.scope)
+        return self._laid_out("evidence", rows, with_options=False)
+
+    def databases(self) -> DataFrame:
+        estate = self.estate
+        rows = database_report(estate.installed, estate.evidence, self.packing, estate.scope)
+        return self._laid_out("databases", rows)
+
+    def vms(self, databases_only: bool = True, roll_up: bool = True) -> DataFrame:
+        """The VM report, whose database filter and option columns can each be switched off."""
+        estate = self.estate
+        databases = estate.installed if databases_only else None
+        usage = self.device_usage if roll_up else None
+        rows = vm_report(estate.sightings, databases, usage, estate.scope)
+        return self._laid_out("vms", rows, with_options=roll_up)
+
+    def hosts(self) -> DataFrame:
+        rows = self.estate.hosts_of(self.placed_usage, self.packing.strongest())
+        return self._laid_out("hosts", rows)
+
+    def clusters(self) -> DataFrame:
+        shown = self.estate.clusters.drop(*NOT_REPORTED)
+        rows = shown.join(self.cluster_usage, [*self.estate.scope, "cluster_name"], "left")
+        return self._laid_out("clusters", rows)
 
     @cached_property
     def packing(self) -> Packing:
@@ -79,5 +92,6 @@ class Reports:
         members = host_usage.join(self.estate.host_clusters, host)
         return members.groupBy(*scope, "cluster_name").agg(*strongest)
 
-    def _layout(self, options: Sequence[str]) -> Layout:
-        return Layout(options, self.leading, self.estate.scope, self.site_columns)
+    def _laid_out(self, name: str, rows: DataFrame, with_options: bool = True) -> DataFrame:
+        options = self.packing.options if with_options else ()
+        return Layout(options, self.leading, self.estate.scope, self.site_columns).apply(name, rows)

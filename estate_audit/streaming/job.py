@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any, ClassVar
@@ -26,6 +26,10 @@ STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# The input that a batch takes per core, and the input of a whole backfill per partition.
+TASK_BYTES = 128 * 2**20
+PARTITION_BYTES = 8 * 2**30
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains.
@@ -49,17 +53,23 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def read_inbox(self, inbox: str, **options: Any) -> DataFrame:
-        """The Parquet files that arrive anywhere under a folder, with the declared schema."""
+        """The Parquet files that arrive under a folder, in batches that are bounded in size."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * TASK_BYTES
+        defaults = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
         reader = self.spark.readStream.schema(ddl(self.export.columns))
-        return reader.options(recursiveFileLookup=True, **options).parquet(inbox)
+        return reader.options(**defaults | options).parquet(inbox)
+
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Start or resume the job. Without a trigger, it ends when it has caught up.
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume the job. Without a trigger, it ends when it has caught up."""
+        ``partitions`` replaces the session's number of shuffle partitions. A stream keeps the
+        number of its first start for good.
+        """
         writer = self.writer(conform(stream, self.export.columns))
-        # State keeps the partitions of its first start for good, so they default to one per core.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _STARTING, _default_settings(self.spark, STATE_SETTINGS | cores):
-            timed = writer.trigger(**(trigger or {"availableNow": True}))
+        timed = writer.trigger(**(trigger or {"availableNow": True}))
+        with _STARTING, _stream_settings(self.spark, partitions):
             return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def backfill(self, records: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -75,11 +85,15 @@ class StreamJob(ABC):
             numbered = rows.withColumn("delivery", F.lpad(number, 9, "0"))
             with files.atomic_output(spark, waiting) as attempt:
                 numbered.write.partitionBy("delivery").parquet(attempt)
-        elif files.exists(spark, inbox):
-            self.start(self.read_inbox(inbox)).awaitTermination()
+
+        # Every partition of state has a fixed cost in each batch, so their number follows the data.
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(cores, files.size_in_bytes(spark, waiting) // PARTITION_BYTES)
+        if files.exists(spark, inbox):
+            self.start(self.read_inbox(inbox), partitions).awaitTermination()
         for delivery in files.children(spark, waiting):
             files.move_into_place(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-            self.start(self.read_inbox(inbox)).awaitTermination()
+            self.start(self.read_inbox(inbox), partitions).awaitTermination()
         return self.result()
 
 
@@ -110,13 +124,19 @@ def upsert_aggregates(table: KeyedTable, batch: int, rows: DataFrame) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for a query that copies them as it starts."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session just while a query starts, which is when the query copies it."""
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -102,6 +102,7 @@ def edit_distance(one, other):
 def test_no_candidate_within_one_edit_is_missed_or_counted_twice(spark):
     random = Random(5)
     texts = ["".join(random.choices("aabü😀", k=random.randrange(7))) for _ in range(500)]
+    texts[::9] = [f"{'long' * 15}{text}" for text in texts[::9]]
     wanted, candidates = texts[:300], [(text, f"vm{no}") for no, text in enumerate(texts[300:])]
     expected = []
     for text in sorted(set(wanted) - {""}):

@@ -61,15 +61,14 @@ def test_vms_take_the_strongest_symbol_and_fill_blanks_from_blobs(estate):
 
 
 def test_the_vm_filter_and_roll_up_can_each_be_switched_off(estate):
-    sightings, databases, usage = estate.sightings, estate.installed, Reports(estate).device_usage
-    layout = Layout(option_keys(estate.evidence))
-    unfiltered = list_options(layout.apply("vms", vms.vm_report(sightings, device_usage=usage)))
-    last_two = rows(unfiltered, "virtual_device", "options")[3:]
-    assert last_two == [("vm-d", "partitioning=#"), ("vm-e", "")]
-    filtered = vms.vm_report(sightings, databases)
-    assert filtered.count() == 4 and set(filtered.columns) == set(Layout([]).columns("vms"))
-    assert vms.vm_report(sightings).count() == 5
-    assert vms.vm_report(sightings, databases.limit(0), usage).count() == 0
+    reports = Reports(estate)
+    unfiltered = rows(list_options(reports.vms(databases_only=False)), "virtual_device", "options")
+    assert unfiltered[3:] == [("vm-d", "partitioning=#"), ("vm-e", "")]
+    without_options = reports.vms(roll_up=False)
+    assert without_options.count() == 4 and without_options.columns == Layout([]).columns("vms")
+    assert reports.vms(databases_only=False, roll_up=False).count() == 5
+    no_databases = estate.installed.limit(0)
+    assert vms.vm_report(estate.sightings, no_databases, reports.device_usage).count() == 0
 
 
 def test_guest_threads_fall_back_to_cores_before_the_blob(spark):
@@ -188,6 +187,7 @@ def test_a_laid_out_report_turns_back_into_its_cells(estate):
 @pytest.mark.parametrize("option_count", [0, 16, 70])
 def test_any_number_of_options_keeps_its_symbols_through_a_stored_report(spark, option_count):
     results = ["used", "verify", "cloned", None, "historical"]
+    # These names are made up to break any SQL text that they might be pasted into.
     names = [f"${{env:HOME}} '{number}" for number in range(option_count)]
     evidence = [observed("vm-a", "hr", name, results[n % 5]) for n, name in enumerate(names)]
     estate = Estate(exports_of(spark, **EXAMPLE | {"usage_evidence": evidence}))

@@ -140,3 +140,17 @@ def test_a_backfill_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         assert EvidenceIngest(spark, str(tmp_path)).backfill(evidence).count() == 30
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_large_backlog_is_cut_into_batches_and_the_session_left_as_it_was(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(2):
+        delivery = export_table(DailyUsage.export, [record(number, at())])
+        pq.write_table(delivery, tmp_path / "inbox" / f"{number}.parquet")
+    job, settings = DailyUsage(spark, str(tmp_path)), spark.conf.getAll
+    query = job.start(job.read_inbox(f"{tmp_path}/inbox", maxBytesPerTrigger=1), partitions=2)
+    query.awaitTermination()
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    assert [state.numShufflePartitions for state in states] == [2, 2]
+    assert rows(job.result(), "records") == [(2,)]
+    assert spark.conf.getAll == settings

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,15 +21,17 @@ def lookup(
 ) -> DataFrame:
     """Join on equally named keys, in a shape whose hot keys adaptive execution can split.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle, and a table
-    that was just grouped by the join key doesn't. Null-safe keys are partitioned differently from
-    plain ones, so they give both sides a shuffle of their own. Whether the table is small enough
-    to broadcast instead is left to Spark's size check.
+    Spark splits a skewed partition only if both sides come straight from a shuffle, and a side that
+    was just grouped or joined by the same key doesn't. So the keys' hash, seeded by the table's
+    columns, is compared as well: it changes no match, but gives this join shuffles of its own.
+    Whether the table is small enough to broadcast instead is left to Spark's size check.
     """
-    if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     theirs = {key: f"_their_{key}" for key in keys}
-    condition = " AND ".join(f"{ours} <=> {other}" for ours, other in theirs.items())
+    seed = zlib.crc32(",".join(table.columns).encode())
+    equals = "<=>" if match_nulls else "="
+    as_text = (", ".join(f"string({key})" for key in side) for side in (keys, theirs.values()))
+    same_hash = " = ".join(f"hash({side}, {seed})" for side in as_text)
+    condition = " AND ".join([*(f"{key} {equals} {theirs[key]}" for key in keys), same_hash])
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how)
     return joined.drop(*theirs.values())
 

@@ -19,7 +19,7 @@ from estate_audit.reports.evidence import DATABASE_KEY
 from estate_audit.reports.packing import Packing
 from estate_audit.reports.publishing import warn_of_undeclared_vms
 from estate_audit.reports.usage import options_text
-from estate_audit.schemas import EVIDENCE, HOSTS, VMS
+from estate_audit.schemas import DECLARATIONS, EVIDENCE, HOSTS, VMS
 from estate_audit.session import concurrently
 from estate_audit.sources.exports import Exports, read_from_folder
 from estate_audit.storage.tables import store
@@ -131,14 +131,13 @@ def declared_vm_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     The VM report doesn't show declared hosts, so this is the link between it and the host report.
     """
     estate = Estate(Exports.in_folder(spark, data_dir, without=[HOSTS]))
-    return estate.placements.select(*hosts.PLACEMENT, "placed_by")
+    return estate.with_databases(estate.placements).select(*hosts.PLACEMENT, "placed_by")
 
 
 def host_vm_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed sizes of the database VMs on each host, noting hosts without any size."""
     estate = Estate.in_folder(spark, data_dir)
-    sightings = vms.database_vms(estate.sightings, estate.installed)
-    return vms.host_vm_sizing(vms.vm_inventory(sightings))
+    return vms.host_vm_sizing(vms.vm_inventory(estate.with_databases(estate.sightings)))
 
 
 def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +145,9 @@ def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     discovered = Estate.in_folder(spark, data_dir)
     declared = Estate(Exports.in_folder(spark, data_dir, without=[VMS, HOSTS]))
     undiscovered = hosts.unplaced_vms(discovered.locations)
+    undeclared = hosts.unplaced_vms(declared.locations, declared.exports.read(DECLARATIONS))
     unplaced = undiscovered.withColumn("placement", F.lit("discovered")).unionByName(
-        declared.unplaced_vms.withColumn("placement", F.lit("declared"))
+        undeclared.withColumn("placement", F.lit("declared"))
     )
     devices = (
         databases.database_names(discovered.installed)

@@ -8,14 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from estate_audit.operators.relational import lookup
 from estate_audit.reports.clusters import NOT_REPORTED
 from estate_audit.reports.databases import database_report, database_usage
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import evidence_report, option_keys
 from estate_audit.reports.layout import REPORTS, Layout, option_columns_of, packed_usage
 from estate_audit.reports.packing import Packing
-from estate_audit.reports.vms import vm_report
+from estate_audit.reports.vms import database_vms, vm_report
 
 
 @dataclass
@@ -80,9 +79,9 @@ class Reports:
 
     @cached_property
     def placed_usage(self) -> DataFrame:
-        """Each VM's usage, once for every host on which it is placed."""
-        vm = [*self.estate.scope, "virtual_device"]
-        return lookup(self.estate.placements, self.device_usage, vm)
+        """Each database VM's usage, once for every host on which it is placed."""
+        estate = self.estate
+        return database_vms(estate.placements, estate.installed, estate.scope, self.device_usage)
 
     @cached_property
     def cluster_usage(self) -> DataFrame:

@@ -61,9 +61,12 @@ class Estate:
 
     @cached_property
     def locations(self) -> DataFrame:
-        """Each VM that hosts a database, once for every host or blank that its sightings name."""
-        locations = hosts.vm_locations(self.sightings, self.scope)
-        return vms.database_vms(locations, self.installed, self.scope)
+        """Each VM, once for every host or blank that its sightings name."""
+        return hosts.vm_locations(self.sightings, self.scope)
+
+    def with_databases(self, vm_rows: DataFrame) -> DataFrame:
+        """The rows of those VMs that host a database."""
+        return vms.database_vms(vm_rows, self.installed, self.scope)
 
     @cached_property
     def device_cells(self) -> DataFrame:
@@ -73,7 +76,7 @@ class Estate:
 
     @cached_property
     def placements(self) -> DataFrame:
-        """Which database VM runs on which host. There are none without a host source."""
+        """Which VM runs on which host. There are none without a host source."""
         if self.exports.host_source is DECLARATIONS:
             return hosts.declared_placements(self.locations, self.exports.read(DECLARATIONS))
         discovered = hosts.discovered_placements(self.locations)
@@ -82,9 +85,9 @@ class Estate:
     @cached_property
     def unplaced_vms(self) -> DataFrame:
         """The database VMs for which neither discovery nor declarations in use name a host."""
-        if self.exports.host_source is DECLARATIONS:
-            return hosts.unplaced_vms(self.locations, self.exports.read(DECLARATIONS))
-        return hosts.unplaced_vms(self.locations)
+        is_declared = self.exports.host_source is DECLARATIONS
+        declarations = self.exports.read(DECLARATIONS) if is_declared else None
+        return self.with_databases(hosts.unplaced_vms(self.locations, declarations))
 
     @cached_property
     def host_records(self) -> DataFrame:
@@ -102,7 +105,7 @@ class Estate:
     @cached_property
     def hosts(self) -> DataFrame:
         """The hosts on which a database VM runs."""
-        return self.hosts_of(self.placements)
+        return self.hosts_of(self.with_databases(self.placements))
 
     def hosts_of(self, placements: DataFrame, over_vms: Sequence[Column] = ()) -> DataFrame:
         """The hosts in ``placements``. A host export has its own VM count; declarations don't."""
@@ -131,7 +134,7 @@ class Estate:
 
     @cached_property
     def reach(self) -> DataFrame:
-        """For each database VM, the VM, hosts and clusters that show its usage."""
+        """For each VM, the VM, hosts and clusters that show any usage that it has."""
         return usage.vm_reach(self.locations, self.placements, self.host_clusters, self.scope)
 
     @cached_property

@@ -60,10 +60,16 @@ def vm_inventory(sightings: DataFrame) -> DataFrame:
     return unpacked.withColumns(recovered).drop("_blob", "raw_data")
 
 
-def database_vms(rows: DataFrame, databases: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The rows of VMs whose exact name is that of a device with a database."""
+def database_vms(
+    rows: DataFrame, databases: DataFrame, scope: Scope = (), device_usage: DataFrame | None = None
+) -> DataFrame:
+    """The rows of VMs named exactly like a device with a database, with any ``device_usage``."""
+    key = [*scope, "virtual_device"]
+    devices = databases.selectExpr(*scope, "device_name AS virtual_device").distinct()
+    if device_usage is not None:
+        devices = devices.join(device_usage, key, "left")
     # Spark would push a semi-join below any aggregation that has already thinned out the rows.
-    return lookup(rows, _devices(databases, scope), [*scope, "virtual_device"], "inner")
+    return lookup(rows, devices, key, "inner")
 
 
 def vm_report(
@@ -77,14 +83,11 @@ def vm_report(
     Given ``databases``, only the VMs that host one stay. Given ``device_usage``, which has a row
     per ``virtual_device``, each VM gets its columns.
     """
-    key = [*scope, "virtual_device"]
-    if device_usage is None:
-        rows = sightings if databases is None else database_vms(sightings, databases, scope)
-    elif databases is None:
-        rows = lookup(sightings, device_usage, key)
-    else:
-        hosting = _devices(databases, scope).join(device_usage, key, "left")
-        rows = lookup(sightings, hosting, key, "inner")
+    rows = sightings
+    if databases is not None:
+        rows = database_vms(sightings, databases, scope, device_usage)
+    elif device_usage is not None:
+        rows = lookup(sightings, device_usage, [*scope, "virtual_device"])
     return vm_inventory(rows).drop(*_NOT_REPORTED)
 
 
@@ -101,7 +104,3 @@ def host_vm_sizing(inventory: DataFrame) -> DataFrame:
             F.expr(f"if(count(coalesce({counts})) = 0, '{NO_SIZING_NOTE}', NULL) AS sizing_note"),
         )
     )
-
-
-def _devices(databases: DataFrame, scope: Scope) -> DataFrame:
-    return databases.selectExpr(*scope, "device_name AS virtual_device").distinct()

@@ -27,10 +27,11 @@ class HostAndClusterUsage(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str, estate: Estate):
         super().__init__(spark, folder)
+        above_vms = estate.with_databases(estate.reach.where("level <> 'vm'"))
         self._databases, self._reach = concurrently(
             spark,
             lambda: materialize(database_names(estate.installed), "databases"),
-            lambda: materialize(estate.reach.where("level <> 'vm'"), "reach"),
+            lambda: materialize(above_vms, "reach"),
         )
         key = dict.fromkeys(["level", "entity", "option_key"], "string")
         self._cells = KeyedTable(spark, f"{folder}/cells", list(key), key | {"priority": "int"})

@@ -21,6 +21,11 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert rows(lookup(left, table, ["key"], "left_anti")) == [(None,), ("",)]
 
 
+def test_lookup_matches_whole_numbers_of_different_width(spark):
+    table = frame(spark, "key bigint, value string", [(1, "found")])
+    assert rows(lookup(frame(spark, "key int", [(1,)]), table, ["key"])) == [(1, "found")]
+
+
 def test_the_latest_sighting_is_dated_and_last_among_equals(spark):
     sightings = [("a", 1, at()), ("a", 2, at()), ("a", 3, None), ("a", 4, at(days=-1))]
     sightings.append((None, 5, None))

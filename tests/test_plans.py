@@ -41,6 +41,14 @@ def test_a_lookup_in_a_freshly_grouped_table_splits_the_hot_key(hot_rows):
     assert "skew=true" in plan_of(joined)
 
 
+def test_successive_lookups_on_one_key_each_split_it(hot_rows):
+    per_key = hot_rows.groupBy("key")
+    counted = lookup(hot_rows, per_key.agg(F.count("*")), ["key"])
+    joined = lookup(counted, per_key.agg(F.max("record_no")), ["key"], "inner")
+    assert len(joined.collect()) == 59_999
+    assert plan_of(joined).count("skew=true") == 2
+
+
 def test_first_rows_are_picked_before_the_shuffle(hot_rows):
     plan = plan_of(first_per_key(hot_rows, ["key"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

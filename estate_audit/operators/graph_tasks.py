@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors don't need this package installed.
@@ -16,71 +15,66 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_EDGES = pa.schema([("member", pa.string()), ("component", pa.string())])
-_HOPS = pa.schema([("label", pa.string()), ("member", pa.string()), ("hops", pa.int32())])
-_BATCH_ROWS = 10_000
+_UNREACHED = np.iinfo(np.int32).max - 1
 
 
-def contract(edges_at_once: int) -> Callable[[Batches], Batches]:
-    """A task that replaces edges by stars around the smallest node that they connect."""
+def in_chunks(step: Callable[[pa.Table], pa.Table], rows: int) -> Callable[[Batches], Batches]:
+    """A task that applies ``step`` to all its rows, at most ``rows`` of them at a time."""
 
     def task(batches: Batches) -> Batches:
-        edges = _rows(batches)
-        while chunk := list(islice(edges, edges_at_once)):
-            yield from _batches(_stars(chunk), _EDGES)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting = pa.Table.from_batches([*held, batch])
+            while len(waiting) >= rows:
+                yield from step(waiting.slice(0, rows)).to_batches()
+                waiting = waiting.slice(rows)
+            held = waiting.to_batches() if len(waiting) else []
+        if held:
+            yield from step(pa.Table.from_batches(held)).to_batches()
 
     return task
 
 
-def search_components(batches: Batches) -> Batches:
-    """Breadth-first search over ``(component, member, group, label)`` rows sorted by component.
+def roots(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Union-find on whole arrays of edges: for each node, the smallest one connected to it."""
+    parent = np.arange(nodes)
+    while (apart := parent[one] != parent[other]).any():
+        one, other = parent[one[apart]], parent[other[apart]]
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+    return parent
 
-    A row is a link if it has a group, and an origin if it has a label.
-    """
-    components = groupby(_rows(batches), key=itemgetter(0))
-    yield from _batches((found for _, rows in components for found in _search(rows)), _HOPS)
-
-
-def _stars(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
-
-    for one, other in edges:
-        low, high = sorted((root(one), root(other)))
-        if low != high:
-            parent[high] = low
-    return ((node, root(node)) for node in parent)
 
+def stars(edges: pa.Table) -> pa.Table:
+    """Replace ``(member, component)`` edges by stars around the smallest node that they connect."""
+    names = pa.chunked_array(edges["member"].chunks + edges["component"].chunks).unique().sort()
+    root = roots(len(names), *(pc.index_in(ends, names).to_numpy() for ends in edges.columns))
+    members = np.flatnonzero(root != np.arange(len(names)))
+    return pa.table({"member": names.take(members), "component": names.take(root[members])})
 
-def _search(rows: Iterable[tuple]) -> Iterator[tuple[str, str, int]]:
-    groups_of, members_of, origins = defaultdict(list), defaultdict(list), defaultdict(set)
-    for _, member, group, label in rows:
-        if label is None:
-            groups_of[member].append(group)
-            members_of[group].append(member)
-        else:
-            origins[label].add(member)
 
-    for label, frontier in origins.items():
-        seen, hops = set(frontier), 0
-        while frontier:
-            yield from ((label, member, hops) for member in frontier)
-            groups = {group for member in frontier for group in groups_of[member]}
-            frontier = {member for group in groups for member in members_of[group]} - seen
-            seen |= frontier
-            hops += 1
+def shortened_hops(links: pa.Table) -> pa.Table:
+    """Follow ``(label, member, group, hops)`` links as far as they lead, and return what improved.
 
-
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
-    while chunk := list(islice(rows, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+    ``hops`` is what is known of the member so far, or null.
+    """
+    label = _numbered(links["label"])
+    (first_rows, member), (_, group) = (
+        np.unique(label * len(links) + _numbered(links[name]), True, True)[1:]
+        for name in ("member", "group")
+    )
+    known = links["hops"].fill_null(_UNREACHED).to_numpy()[first_rows]
+    hops, nearest = known.copy(), np.full(len(links), _UNREACHED, known.dtype)
+    changed = known < _UNREACHED
+    while changed.any():
+        before, news = hops.copy(), changed[member]
+        np.minimum.at(nearest, group[news], hops[member[news]])
+        np.minimum.at(hops, member, nearest[group] + 1)
+        changed = hops < before
+    improved = links.select(["label", "member"]).take(first_rows[hops < known])
+    return improved.append_column("hops", pa.array(hops[hops < known]))
+
+
+def _numbered(values: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(values, values.unique()).to_numpy().astype(np.int64)

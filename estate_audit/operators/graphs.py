@@ -1,43 +1,49 @@
 """Connectivity among members that share a group, such as hosts that one VM has run on.
 
 Input is always ``(member, group)`` links, never pairs of members, so a large group costs one row
-per member. Every step of an iteration is written to shared storage, which keeps plans short and
-lets a job outlive its executors.
+per member. Every round of an iteration is written to shared storage, which keeps plans short and
+lets a job outlive its executors; the round before is then removed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.operators import graph_tasks
 from estate_audit.operators.relational import lookup
-from estate_audit.storage.files import materialize
+from estate_audit.storage.files import Rounds, materialize
 
-# The most edges that a task contracts at once, and the most links of a component that it searches.
-TASK_EDGES = 500_000
-TASK_LINKS = 10_000
+# The most rows that a task holds at once. It changes the number of rounds, never a result.
+TASK_ROWS = 500_000
 
 
-def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """The ``component`` of each ``member``, named after its first member in code point order.
+def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The ``component`` of each ``member``, named after its smallest member.
 
-    Members that name their own component have no row. The method alternates the large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose
-    number grows with the logarithm of a chain's length. Between steps each task also contracts
-    the edges that it happens to hold, which saves most of them.
+    Members that name their own component have no row.
     """
     firsts = links.groupBy("group").agg(F.expr("min(member) AS component"))
     edges = lookup(links, firsts, ["group"], "inner").select("member", "component")
+    return components_of_edges(edges, task_rows)
+
+
+def components_of_edges(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Like ``connected_components``, for a table whose two columns are the ends of an edge.
+
+    Each task contracts the edges that it holds by union-find. Between contractions come the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), whose number grows with the logarithm of a chain's length.
+    """
+    rounds = Rounds(edges.sparkSession, "components")
+    contract = graph_tasks.in_chunks(graph_tasks.stars, task_rows)
+    edges = edges.toDF("member", "component")
     while True:
         together = edges.where("member <> component").hint("rebalance", "component")
-        contracted = together.mapInArrow(graph_tasks.contract(task_edges), together.schema)
-        edges = materialize(contracted, "components")
+        edges = rounds.advance(together.mapInArrow(contract, together.schema))
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges), "components"))
+        edges = _small_star(rounds.advance(_large_star(edges)))
 
 
 def with_component(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -46,31 +52,39 @@ def with_component(members: DataFrame, components: DataFrame) -> DataFrame:
     return labeled.withColumn("component", F.coalesce("component", "member"))
 
 
-def hops_from(origins: DataFrame, links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def hops_from(origins: DataFrame, links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """For each ``label``, the fewest ``hops`` from one of its origins to each reachable ``member``.
 
-    A component with up to ``task_links`` links is searched within one task, however long its
-    paths. Larger ones are searched by joins, one hop at a time.
+    One table holds the best distances found so far. In each round, tasks shorten them as far as
+    their own links allow and then exchange the results, until nothing improves. Links are dealt
+    out in ranges of component, label and group, so a search that fits in a task takes one round
+    however long its paths, and a larger one is spread over as many tasks as it needs.
     """
     shared_groups = links.groupBy("group").count().where("count > 1").select("group")
     links = materialize(lookup(links, shared_groups, ["group"], "left_semi"), "links")
-    links = with_component(links, connected_components(links))
-    sizes = links.groupBy("component").agg(F.expr(f"count(*) <= {task_links} AS small"))
-    links = materialize(lookup(links, sizes, ["component"]), "links")
-    members = links.select("member", "component", "small").distinct()
-    origins = materialize(lookup(origins, members, ["member"]), "origins")
-
-    unlinked = origins.where("component IS NULL").selectExpr("label", "member", "0 AS hops")
-    searched_in_tasks = (
-        links.unionByName(origins, allowMissingColumns=True)
-        .where("small")
-        .select("component", "member", "group", "label")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(graph_tasks.search_components, "label string, member string, hops int")
-    )
-    searched_by_joins = _search_by_joins(origins.where("NOT small"), links.where("NOT small"))
-    return reduce(DataFrame.unionByName, [unlinked, searched_in_tasks, *searched_by_joins])
+    components = connected_components(links, task_rows)
+    rounds = Rounds(links.sparkSession, "hops")
+    reached = rounds.advance(origins.selectExpr("label", "member", "0 AS hops").distinct())
+
+    searches = with_component(reached, components).select("component", "label").distinct()
+    routes = lookup(with_component(links, components), searches, ["component"], "inner")
+    routes, order = materialize(routes, "routes"), ["component", "label", "group"]
+    shorten = graph_tasks.in_chunks(graph_tasks.shortened_hops, task_rows)
+    while True:
+        shortened = (
+            lookup(routes, reached, ["label", "member"])
+            .orderBy(order)
+            .mapInArrow(shorten, reached.schema)
+            .withColumn("improved", F.lit(True))
+        )
+        merged = rounds.advance(
+            reached.unionByName(shortened, allowMissingColumns=True)
+            .groupBy("label", "member")
+            .agg(F.expr("min(hops) AS hops"), F.expr("any(improved) AS improved"))
+        )
+        reached = merged.drop("improved")
+        if merged.where("improved").isEmpty():
+            return reached
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -92,17 +106,3 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, member, true, component, false) AS (node, is_member)")
     tangled = ends.groupBy("node").agg(F.expr("any(is_member) AND count(*) > 1 AS tangled"))
     return tangled.where("tangled").isEmpty()
-
-
-def _search_by_joins(origins: DataFrame, links: DataFrame) -> list[DataFrame]:
-    """Breadth-first layers. Links run both ways, so only the last two layers can be met again."""
-    links = links.select("member", "group")
-    layers: list[DataFrame] = []
-    frontier = origins.select("label", "member")
-    while not frontier.isEmpty():
-        layers.append(frontier.withColumn("hops", F.lit(len(layers))))
-        groups = lookup(links, frontier, ["member"], "inner").select("label", "group").distinct()
-        reached = lookup(links, groups, ["group"], "inner").select("label", "member").distinct()
-        seen = reduce(DataFrame.unionByName, layers[-2:])
-        frontier = materialize(reached.join(seen, ["label", "member"], "left_anti"), "frontier")
-    return layers

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as any machine can resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -108,6 +114,23 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+class Rounds:
+    """Materializes the successive states of an iteration, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._number = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The one before may feed it, but can't be read afterwards."""
+        stored = _written(rows, f"{self._folder}/{self._number + 1}")
+        file_system, superseded = _locate(self._spark, f"{self._folder}/{self._number}")
+        file_system.delete(superseded, True)
+        self._number += 1
+        return stored
+
+
 def materialize_parts(
     rows: DataFrame, number: str, path: str | None = None
 ) -> list[tuple[int, DataFrame]]:

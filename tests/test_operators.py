@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from estate_audit.operators.graphs import TASK_EDGES, TASK_LINKS, connected_components, hops_from
+from estate_audit.operators.graphs import TASK_ROWS, connected_components, hops_from
 from estate_audit.operators.relational import conform, latest_per_key, lookup, range_number
 from estate_audit.operators.sequences import as_of_join, periods, running_max
 from estate_audit.operators.similarity import nearest_within_one_edit
@@ -147,16 +147,16 @@ def hops_by_search(links, origins):
     return hops
 
 
-@pytest.mark.parametrize("task_edges", [1, TASK_EDGES])
-def test_components_follow_chains_of_any_length(spark, task_edges):
+@pytest.mark.parametrize("task_rows", [1, TASK_ROWS])
+def test_components_follow_chains_of_any_length(spark, task_rows):
     links = tangled_links(chain_length=120)
     firsts = {member: min(hops_by_search(links, [member])) for member in dict(links)}
-    found = connected_components(frame(spark, "member string, group string", links), task_edges)
+    found = connected_components(frame(spark, "member string, group string", links), task_rows)
     assert rows(found) == sorted(pair for pair in firsts.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("task_links", [8, TASK_LINKS])
-def test_hops_are_the_same_by_joins_and_within_tasks(spark, task_links):
+@pytest.mark.parametrize("task_rows", [8, TASK_ROWS])
+def test_hops_do_not_depend_on_how_much_a_task_holds(spark, task_rows):
     links = tangled_links(chain_length=7)
     origins = {"one": ["m0", "a", "unlinked"], "two": ["m3", "m5", "é7", "z"]}
     expected = [
@@ -168,6 +168,6 @@ def test_hops_are_the_same_by_joins_and_within_tasks(spark, task_links):
     found = hops_from(
         frame(spark, "label string, member string", starts),
         frame(spark, "member string, group string", links),
-        task_links,
+        task_rows,
     )
     assert rows(found) == sorted(expected)

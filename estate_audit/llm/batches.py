@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_SIZE = 2 * 2**20
+SLICE_SIZE = 2**20
 
 Kernel = Callable[[pa.Array], Sequence[Any]]
 
@@ -79,6 +79,12 @@ class Ragged:
     def to_arrow(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
+    def to_bytes(self, kind: str) -> pa.Array:
+        """Each row as the bytes of a NumPy array of the given type."""
+        values = np.ascontiguousarray(self.values, kind)
+        buffers = [None, *map(pa.py_buffer, (self.offsets * values.itemsize, values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, but always by sorting, which is several times faster for integers."""

@@ -32,7 +32,7 @@ _MOVED = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_MOVED)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 
-_REMEMBERED_PIECES = 800_000
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 32
 
 # Kinds of bytes, as bits. A solid byte begins a character that is never white space; Unicode's

@@ -100,11 +100,8 @@ def packed_token_files(
     vocabulary = byte_bpe.Vocabulary.from_json(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
     folder = output_folder(spark, output_dir, "token-files")
     write_token_files(table(spark, data_dir, "documents"), vocabulary, folder, end_id)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("token_ids")).alias("ids_crc32"),
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

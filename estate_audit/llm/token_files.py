@@ -80,8 +80,11 @@ def write_token_files(
     write_table(manifest, f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``token_ids``.
+
+    The ids are a list or, ``as_bytes``, unsigned 32-bit integers with the lowest byte first.
+    """
     folder = files.qualified(spark, folder)
 
     def read_files(batches: Batches) -> Batches:
@@ -91,12 +94,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for first, end in pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]):
                     starts = file.starts[first : end + 1]
                     ids = Ragged(file.read(starts[0], starts[-1]).view("<i4"), starts - starts[0])
-                    columns = file.doc_ids[first:end], entry["start"] + starts[:-1], ids.to_arrow()
-                    yield pa.record_batch(list(columns), ["doc_id", "start", "token_ids"])
+                    values = ids.to_bytes("<u4") if as_bytes else ids.to_arrow()
+                    columns = [file.doc_ids[first:end], entry["start"] + starts[:-1], values]
+                    yield pa.record_batch(columns, ["doc_id", "start", "token_ids"])
 
     manifest = read_table(spark, f"{folder}/manifest")
     file_per_task = manifest.repartitionByRange(max(1, manifest.count()), "number")
-    return file_per_task.mapInArrow(read_files, "doc_id long, start long, token_ids array<int>")
+    kind = "binary" if as_bytes else "array<int>"
+    return file_per_task.mapInArrow(read_files, f"doc_id long, start long, token_ids {kind}")
 
 
 class TokenFile:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from estate_audit.llm.batches import Kernel, Ragged, slice_bounds, whole_text, with_columns
+from estate_audit.llm.batches import Ragged, whole_text, with_columns
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -160,22 +160,35 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     If the ids begin or end inside a character, the bytes are still exact and the text has U+FFFD
     there. A null list decodes as empty; a list that holds a null or an unknown id decodes as null.
     """
-    tokens = vocabulary.tokens
-
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(lists)
-        known = (ids.values >= 0) & (ids.values < len(tokens))
-        parts = tokens.take(pa.array(ids.values, mask=~known).cast(pa.int32()))
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets.astype(np.int32), parts), b"")
-
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        joined = [join_tokens(lists[first:end]) for first, end in slice_bounds(lists)]
-        return pa.chunked_array(joined, pa.binary()).combine_chunks()
-
-    as_text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
-    with_bytes = encoded.withColumn("decoded_bytes", decoded("token_ids"))
-    return with_bytes.withColumn("decoded_text", as_text)
+    decoded = with_columns(
+        encoded,
+        F.col("token_ids"),
+        "decoded_bytes binary",
+        lambda lists: [_joined_tokens(Ragged.of_lists(lists), vocabulary.tokens)],
+    )
+    return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode in one pass, to prove that the ids lose nothing.
+
+    This adds ``token_ids``, the same as ``id_bytes`` (unsigned 32-bit integers, lowest byte first),
+    and the ``decoded_bytes``.
+    """
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = encoder(texts)
+        return [ids, ids.to_bytes("<u4"), _joined_tokens(ids, vocabulary.tokens)]
+
+    schema = "token_ids array<int>, id_bytes binary, decoded_bytes binary"
+    return with_columns(docs, whole_text(), schema, there_and_back)
+
+
+def _joined_tokens(ids: Ragged, tokens: pa.Array) -> pa.Array:
+    is_known = (ids.values >= 0) & (ids.values < len(tokens))
+    parts = tokens.take(pa.array(ids.values, mask=~is_known).cast(pa.int32()))
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets.astype(np.int32), parts), b"")
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -7,12 +7,10 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.llm import byte_bpe, neighbours, toxicity
-from estate_audit.llm.batches import Ragged
 from estate_audit.llm.decontamination import find_leaks
 from estate_audit.llm.license_scan import scan_licenses
 from estate_audit.llm.main_text import extract_main_text
@@ -113,10 +111,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def round_trip_digests(docs: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
     """The columns of ``bpe_round_trip`` for any documents, followed by their ``token_ids``."""
-    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary, offsets=False), vocabulary).select(
+    return byte_bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         "token_ids",
     )
@@ -169,13 +167,3 @@ def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     if not folder:
         raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
-
-
-def _little_endian(name: str) -> Column:
-    """A list of ids as unsigned 32-bit integers, lowest byte first."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        return pa.array((ids.astype("<u4").tobytes() for ids in Ragged.of_lists(lists)), pa.binary())
-
-    return as_bytes(name)

@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder that also holds
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
-those are called. Texts count whole. Null and empty texts pass every filter and get no tokens, and an
-empty table stays empty.
+those are called. Texts count whole. Null and empty texts pass every filter and get no tokens, and
+an empty table stays empty.
 """
 
 from __future__ import annotations

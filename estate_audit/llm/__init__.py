@@ -1,4 +1,4 @@
-"""Operators that prepare text corpora for training language models. See README.md in this folder."""
+"""Operators that prepare text corpora for training language models. See the README beside them."""
 
 import sys
 

@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with the ``tokenizers`` library, over Arrow batches.
 
 The library works on characters, so every byte stands as one printable character. Decoding reverses
-that table and joins bytes before it reads them as UTF-8, since a token may hold part of a character.
-Neither direction shuffles anything.
+that table and joins bytes before it reads them as UTF-8, since a token may hold part of a
+character. Neither direction shuffles anything.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from estate_audit.llm.batches import Ragged, whole_text, with_columns
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bytes that are printable in Latin-1 stand for themselves; the others get the characters from 256 on.
+# Bytes that are printable in Latin-1 stand for themselves; the others get the characters from 256
+# on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _MOVED = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_MOVED)}
@@ -49,14 +50,14 @@ _KIND_OF_BYTE = bytes(sum(kind for kind in _KINDS if byte in _KINDS[kind]) for b
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition and the bytes of each id. Only the submitting process reads files."""
+    """A tokenizer's definition and the bytes of each id. Executors need no file."""
 
     definition: str
     tokens: pa.Array
 
     @classmethod
     def from_ranks(cls, path: str) -> Vocabulary:
-        """Read a ``.tiktoken`` file, in which two tokens merge at the rank of their concatenation."""
+        """Read a ``.tiktoken`` file, where tokens merge at the rank of their concatenation."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         ranks = {_as_characters(base64.b64decode(token)): int(rank) for token, rank in lines}
         merges = [
@@ -115,7 +116,9 @@ class Encoder:
         pieces, first_pieces = _pieces(texts)
         coded, recall = pieces.dictionary_encode(), self._known.get
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([recall(piece) or self._ids(piece) for piece in distinct], pa.large_binary())
+        packed = pa.array(
+            [recall(piece) or self._ids(piece) for piece in distinct], pa.large_binary()
+        )
         ids = _bytes_of(packed.take(coded.indices))
         return Ragged(ids.values.view(np.int32), ids.offsets[first_pieces] // 4)
 
@@ -132,11 +135,12 @@ class Encoder:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text`` and, if asked, ``token_starts`` and ``token_ends``.
+    """Add the ``token_ids`` of each whole ``text`` and, if asked, their offsets.
 
-    Offsets count code points, and ends are exclusive. Tokens that share a split character each
-    cover all of it. A null or empty text has no tokens. Rows are independent, so repeated rows
-    and null ids pass through; so do other columns, unless they bear one of the new names.
+    ``token_starts`` and the exclusive ``token_ends`` count code points. Tokens that share a split
+    character each cover all of it. A null or empty text has no tokens. Rows are independent, so
+    repeated rows and null ids pass through; so do other columns, unless they bear one of the new
+    names.
     """
     encoder = Encoder(vocabulary)
     if not offsets:
@@ -207,14 +211,18 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[:-2] |= is_last_blank
     is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content.values)))
+    pieces = pa.LargeStringArray.from_buffers(
+        len(cuts) - 1, *map(pa.py_buffer, (cuts, content.values))
+    )
     return pieces, np.searchsorted(cuts, content.offsets)
 
 
 def _bytes_of(values: pa.LargeBinaryArray) -> Ragged:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+    return Ragged(
+        np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    )
 
 
 def _as_characters(token: bytes) -> str:

@@ -38,7 +38,9 @@ class Walk:
         # Neighbouring coordinates often hold the same word, so only every other one is sampled.
         samples: list[list] = [[] for _ in range(2 * width)]
         for key in range(_KEYS_PER_WALK):
-            for step, factor in zip(2 * chance.permutation(width), odd_numbers(_SAMPLED_COORDINATES)):
+            for step, factor in zip(
+                2 * chance.permutation(width), odd_numbers(_SAMPLED_COORDINATES)
+            ):
                 samples[step].append((key, factor))
         while not samples[-1]:
             samples.pop()
@@ -65,7 +67,7 @@ class Walk:
 
 
 class _Table:
-    """The keys that one walk gives the windows of the items, behind a filter on their first bits."""
+    """The keys that one walk gives the items' windows, behind a filter on their first bits."""
 
     def __init__(self, walk: Walk, keys: np.ndarray):
         self.walk = walk
@@ -78,7 +80,9 @@ class _Table:
     def collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a given window and an item's window that have a key in common."""
         possible = np.flatnonzero(self._is_taken.take(keys >> self._shift, mode="clip"))
-        first, end = (np.searchsorted(self._keys, keys.take(possible), side) for side in ("left", "right"))
+        first, end = (
+            np.searchsorted(self._keys, keys.take(possible), side) for side in ("left", "right")
+        )
         equal = Ragged.counting(end - first)
         owners = equal.owners
         return possible[owners] % keys.shape[1], self._windows[first[owners] + equal.values]
@@ -112,7 +116,9 @@ class _SizeClass:
             pairs = [t.collisions(t.walk.keys(texts.values, starts, self.width)) for t in tables]
             window, entry = np.concatenate(pairs, axis=1)
             window, entry = np.divmod(distinct(window * len(self._items) + entry), len(self._items))
-            yield np.column_stack([rows[window], self._items[entry], places[window] - self._shifts[entry]])
+            yield np.column_stack(
+                [rows[window], self._items[entry], places[window] - self._shifts[entry]]
+            )
 
 
 class PassageIndex:
@@ -135,9 +141,13 @@ class PassageIndex:
             is_found = np.zeros(_TRIALS, bool)
             while not size_class.tables or is_found.mean() < recall:
                 if len(size_class.tables) == _MAX_WALKS:
-                    raise ValueError(f"a recall of {recall} is out of reach at {edit_share} edits a word")
+                    raise ValueError(
+                        f"a recall of {recall} is out of reach at {edit_share} edits a word"
+                    )
                 size_class.add_walk(chance)
-                for trial, item, _ in map(np.transpose, size_class.candidates(trials, size_class.tables[-1:])):
+                for trial, item, _ in map(
+                    np.transpose, size_class.candidates(trials, size_class.tables[-1:])
+                ):
                     is_found[trial[originals[trial] == item]] = True
 
     def matches(self, texts: Ragged) -> dict[tuple[int, int], int]:
@@ -149,11 +159,15 @@ class PassageIndex:
                 for row, item, start in set(map(tuple, candidates.tolist())):
                     wanted, allowed = self._items[item], int(self._allowed[item])
                     to_beat = found.get((row, item), allowed + 1)
-                    passage = texts[row][max(0, start - allowed) : start + len(wanted) + allowed].tolist()
+                    passage = texts[row][
+                        max(0, start - allowed) : start + len(wanted) + allowed
+                    ].tolist()
                     if item not in vocabularies:
                         vocabularies[item] = frozenset(wanted.tolist())
                     lacking = len(wanted) - sum(map(vocabularies[item].__contains__, passage))
-                    if max(lacking, 0) < to_beat and (edits := fewest_edits(wanted.tolist(), passage)) < to_beat:
+                    if max(lacking, 0) < to_beat and (
+                        edits := fewest_edits(wanted.tolist(), passage)
+                    ) < to_beat:
                         found[row, item] = edits
         return found
 
@@ -185,7 +199,9 @@ def fewest_edits(item: list[int], text: list[int]) -> int:
         gains, losses = falls | ~(level | rises), rises & level
         edits += (gains >> last & 1) - (losses >> last & 1)
         fewest = min(fewest, edits)
-        rises, falls = (losses << 1 | ~(level | gains << 1)) & everywhere, gains << 1 & level & everywhere
+        rises, falls = (
+            losses << 1 | ~(level | gains << 1)
+        ) & everywhere, gains << 1 & level & everywhere
     return fewest
 
 

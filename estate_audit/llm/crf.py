@@ -31,7 +31,9 @@ def fit(
     used, features = np.unique(features, return_inverse=True)
     truth = np.eye(len(TAGS))[tags.values]
     true_steps = np.zeros_like(_BARRED)
-    before, after = (np.insert(tags.values, at, OUTSIDE) for at in (tags.offsets[:-1], tags.offsets[1:]))
+    before, after = (
+        np.insert(tags.values, at, OUTSIDE) for at in (tags.offsets[:-1], tags.offsets[1:])
+    )
     np.add.at(true_steps, (before, after), 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -46,7 +48,9 @@ def fit(
         gradient = np.concatenate([expected_steps - true_steps, np.transpose(slopes)]).ravel()
         return loss + ridge * point @ point / 2, gradient + ridge * point
 
-    best = minimize(objective, (len(TAGS) + len(used)) * len(TAGS), iterations).reshape(-1, len(TAGS))
+    best = minimize(objective, (len(TAGS) + len(used)) * len(TAGS), iterations).reshape(
+        -1, len(TAGS)
+    )
     weights = np.zeros((size, len(TAGS)))
     weights[used] = best[len(TAGS) :]
     return weights, best[: len(TAGS)] + _BARRED

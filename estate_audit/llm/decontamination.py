@@ -28,10 +28,11 @@ _ITEMS_AT_ONCE = 256
 class Leakage:
     """A passage leaks an item if at most ``edit_share`` of the item's words differ.
 
-    A difference is an inserted, deleted or replaced word; case and punctuation don't count. Passages
-    right at that limit are found with the chance ``recall``. Items of fewer than ``min_words`` words
-    are too short to prove a leak. One index takes about ``index_words`` words of the benchmark, at
-    some 500 bytes each, and every further index costs another pass over the documents.
+    A difference is an inserted, deleted or replaced word; case and punctuation don't count.
+    Passages right at that limit are found with the chance ``recall``. Items of fewer than
+    ``min_words`` words are too short to prove a leak. One index takes about ``index_words`` words
+    of the benchmark, at some 500 bytes each, and every further index costs another pass over the
+    documents.
     """
 
     edit_share: float = 0.1
@@ -57,14 +58,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage()
+) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, with all their columns."""
     nested = docs.select("text", F.struct("*").alias("row"))
     return find_leaks(nested, benchmark, leakage).where("size(leaks) = 0").select("row.*")
 
 
 def _item_batches(benchmark: DataFrame, leakage: Leakage) -> Iterator[tuple[list[int], Ragged]]:
-    rows = benchmark.select(benchmark["item_id"].cast("long"), whole_text().alias("text")).distinct()
+    rows = benchmark.select(
+        benchmark["item_id"].cast("long"), whole_text().alias("text")
+    ).distinct()
     ordered = rows.orderBy(F.length("text"), "item_id", "text").toLocalIterator()
     item_ids, items, words = [], [], 0
     for item_id, codes in _coded_items(ordered):
@@ -86,7 +91,9 @@ def _coded_items(rows: Iterator[Row]) -> Iterator[tuple[int, np.ndarray]]:
         yield from zip(item_ids, _word_codes(pa.array(texts)))
 
 
-def _with_matches(docs: DataFrame, name: str, index: PassageIndex, item_ids: list[int]) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, name: str, index: PassageIndex, item_ids: list[int]
+) -> DataFrame:
     def match(texts: pa.Array) -> list[list[list[tuple]]]:
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (row, item), edits in index.matches(_word_codes(texts)).items():

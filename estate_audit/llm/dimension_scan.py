@@ -34,7 +34,9 @@ class Quantizer:
         centroids = chance.permutation(np.unique(points, axis=0))[:lists]
         for _ in range(rounds):
             parts = np.array_split(points, len(points) // 1_024 + 1)
-            nearest = np.concatenate([squared_distances(p, centroids).argmin(axis=1) for p in parts])
+            nearest = np.concatenate(
+                [squared_distances(p, centroids).argmin(axis=1) for p in parts]
+            )
             sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
             np.add.at(sums, nearest, points)
             centroids = sums[counts > 0] / counts[counts > 0, None]
@@ -48,7 +50,7 @@ class Quantizer:
 
 
 def in_columns(rotated: np.ndarray) -> np.ndarray:
-    """Vectors as ``[column, vector, dimension]``, so that each column of all vectors is adjacent."""
+    """Vectors as ``[column, vector, dimension]``, so that each column lies in one piece."""
     return np.ascontiguousarray(rotated.reshape(len(rotated), -1, COLUMN_WIDTH).swapaxes(0, 1))
 
 

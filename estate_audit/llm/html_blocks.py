@@ -69,7 +69,7 @@ class _Element:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to single spaces."""
+    """The blocks in page order, with references decoded and white space as single spaces."""
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -107,7 +107,9 @@ class _Page:
             at = self._open[-1]
             is_furniture = at.is_furniture or (at.is_byline and at.tag not in _HEADINGS)
             is_links = 2 * self._linked > len(text)
-            self.blocks.append(Block(at.tag, text, at.container, at.article, at.main, is_furniture, is_links))
+            self.blocks.append(
+                Block(at.tag, text, at.container, at.article, at.main, is_furniture, is_links)
+            )
         self._parts, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -127,7 +129,9 @@ class _Page:
         elif self._open[-1].name not in _INLINE:
             return
         wanted = self._open_names[name] - 1
-        while 0 <= wanted < self._open_names[name] and (name not in _INLINE or self._open[-1].name in _INLINE):
+        while 0 <= wanted < self._open_names[name] and (
+            name not in _INLINE or self._open[-1].name in _INLINE
+        ):
             self._open_names[self._open.pop().name] -= 1
 
     def _element(self, name: str, attributes: str) -> _Element:
@@ -153,7 +157,7 @@ class _Page:
         )
 
     def _unmark_wrappers(self) -> None:
-        """What wraps the article, such as a page-wide form or a 'has-sidebar' box, is no furniture."""
+        """What wraps the article, such as a page-wide form, is no furniture."""
         for element in reversed(self._open):
             if not element.is_furniture:
                 break

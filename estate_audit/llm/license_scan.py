@@ -1,9 +1,9 @@
 """License notices, found through a positional index of their rare words.
 
 A first pass counts in how many documents each word of the templates occurs. In the second, the
-rarest license words of a file are looked up in the templates' postings, and each posting tells where
-its template would have to begin. Where several agree, the template's key phrases are verified and
-the passage is scored against it. Only those counts are shuffled.
+rarest license words of a file are looked up in the templates' postings, and each posting tells
+where its template would have to begin. Where several agree, the template's key phrases are verified
+and the passage is scored against it. Only those counts are shuffled.
 """
 
 from __future__ import annotations
@@ -34,10 +34,11 @@ WITH worded AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
 mentions AS (
-    SELECT doc_id, unnest(list_filter(list_transform(words, lambda word, i: {'place': i - 1, 'label':
+    SELECT doc_id, unnest(list_filter(list_transform(words, lambda word, i: {
+        'place': i - 1, 'label':
         CASE WHEN word = 'mit' AND words[i + 1] = 'license' THEN 'mit'
              WHEN word = 'apache' AND words[i + 1] = 'license' THEN 'apache'
-             WHEN word = 'general' AND words[i + 1] = 'public' AND words[i + 2] = 'license' THEN 'gpl'
+             WHEN words[i : i + 2] = ['general', 'public', 'license'] THEN 'gpl'
         END}), lambda found: found.label IS NOT NULL), recursive := true)
     FROM worded)
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
@@ -72,7 +73,7 @@ def scan_licenses(
     mentions: Mapping[str, str] = MENTIONS,
     matching: Matching = Matching(),
 ) -> DataFrame:
-    """Add ``n_words``, the ``mentions`` of license names, and the ``licenses`` that a text declares.
+    """Add ``n_words``, the ``mentions`` of license names, and the declared ``licenses``.
 
     A mention has a ``label`` and the number of its first ``word``, from 0. A license also has a
     ``score`` up to 1, and is listed once, at its best passage. Words are runs of anything but ASCII
@@ -112,9 +113,14 @@ class _Index:
 
         self._weights, self._matching = weights, matching
         self._mentions = {coded(phrase): label for phrase, label in mentions.items()}
-        self._templates = [(t.label, coded(t.text), [*map(coded, t.key_phrases)]) for t in templates]
+        self._templates = [
+            (t.label, coded(t.text), [*map(coded, t.key_phrases)]) for t in templates
+        ]
         self._postings = [
-            {word: _places(np.array(text), (word,)) for word in sorted(text, key=lambda w: -weights[w])}
+            {
+                word: _places(np.array(text), (word,))
+                for word in sorted(text, key=lambda w: -weights[w])
+            }
             for _, text, _ in self._templates
         ]
 
@@ -145,7 +151,9 @@ class _Index:
     def _possible_rows(holders: Ragged, text: Phrase, key_phrases: list[Phrase], rows: int):
         """The texts that have all key words of a template or, if it has none, any of its words."""
         key_words = {word for phrase in key_phrases for word in phrase}
-        held = np.bincount(np.concatenate([holders[w] for w in key_words or set(text)]), minlength=rows)
+        held = np.bincount(
+            np.concatenate([holders[w] for w in key_words or set(text)]), minlength=rows
+        )
         return np.flatnonzero(held >= max(1, len(key_words)))
 
     def _agreed_starts(self, words: np.ndarray, postings: dict[int, np.ndarray]) -> Iterator[int]:
@@ -172,7 +180,9 @@ class _Index:
             return 0.0, first
         runs = SequenceMatcher(None, text, passage.tolist(), autojunk=False).get_matching_blocks()
         matched = [word for run in runs for word in text[run.a : run.a + run.size]]
-        return float(self._weights[matched].sum() / self._weights[list(text)].sum()), first + runs[0].b
+        return float(
+            self._weights[matched].sum() / self._weights[list(text)].sum()
+        ), first + runs[0].b
 
 
 def _inverse_frequencies(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:

@@ -60,7 +60,9 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-    load = F.greatest(F.count("*") / rule.group_pages, F.sum(F.octet_length("html")) / rule.group_bytes)
+    load = F.greatest(
+        F.count("*") / rule.group_pages, F.sum(F.octet_length("html")) / rule.group_bytes
+    )
     hosts = pages.groupBy("host").agg(F.ceil(load).alias("groups"))
 
     def parse(texts: pa.Array) -> list[list[bytes]]:
@@ -78,7 +80,9 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
         lookup(parsed, hosts, ["host"])
         .withColumn("group", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.col("groups")))
         .groupBy("host", "group")
-        .applyInArrow(extract, f"{page_id}, {url}, text string, repeated_blocks long, marked_blocks long")
+        .applyInArrow(
+            extract, f"{page_id}, {url}, text string, repeated_blocks long, marked_blocks long"
+        )
     )
 
 
@@ -96,7 +100,9 @@ def _spreads(streams: list[tuple[str, ...]], rule: Boilerplate) -> list[list[int
     words = pc.split_pattern(blocks, " ")
     tokens = Ragged(words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy())
     first_blocks = np.cumsum([0, *map(len, streams)])
-    counts = page_counts(Ragged(tokens.values, tokens.offsets[first_blocks]), rule.run_tokens).values
+    counts = page_counts(
+        Ragged(tokens.values, tokens.offsets[first_blocks]), rule.run_tokens
+    ).values
 
     # Each block's counts in rising order, from which the one that enough tokens reach is picked.
     ranked = np.sort(tokens.owners * (len(streams) + 1) + counts) % (len(streams) + 1)
@@ -144,7 +150,7 @@ def _body(content: list[tuple[Block, int]]):
 
 
 def _packed(blocks: list[Block]) -> bytes:
-    """Blocks as they are shuffled. Text shrinks much more by zlib than by the shuffle's own codec."""
+    """Blocks as they are shuffled. Text shrinks much more by zlib than by Spark's codec."""
     return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1)
 
 

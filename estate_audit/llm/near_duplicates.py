@@ -38,8 +38,8 @@ _SHINGLES_AT_ONCE = 8_192
 class Similarity:
     """Documents are linked if they share ``percent`` of the union of their ``words``-word shingles.
 
-    A pair of similarity s is missed with a chance of at most ``(1 - s**band_size)**bands``: three in
-    a million at 80 percent. A cell takes about ``cell_documents`` documents or ``cell_shingles``
+    A pair of similarity s is missed with a chance of at most ``(1 - s**band_size)**bands``: three
+    in a million at 80 percent. A cell takes about ``cell_documents`` documents or ``cell_shingles``
     shingles from each of its two sides; these bound memory and don't change the result.
     """
 
@@ -83,7 +83,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.expr("any(kept) AS kept"), F.expr("count(*) AS versions"))
     )
     affected = materialize(per_id.where("NOT kept OR versions > 1"), "duplicates")
-    repeated = with_ids(docs, affected.where("kept")).selectExpr("doc_id", "text", "struct(*) AS row")
+    repeated = with_ids(docs, affected.where("kept")).selectExpr(
+        "doc_id", "text", "struct(*) AS row"
+    )
     one_each = first_per_key(repeated, ["doc_id"], [F.desc("text")]).select("row.*")
     return without_ids(docs, affected).union(one_each)
 
@@ -93,7 +95,9 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(texts: pa.Array) -> list:
         sets = shingle_sets(texts, similarity.words)
-        keys = band_keys(signatures(sets, similarity.bands * similarity.band_size), similarity.bands)
+        keys = band_keys(
+            signatures(sets, similarity.bands * similarity.band_size), similarity.bands
+        )
         digests = [xxh3_128_digest(row.tobytes()) if len(row) else None for row in sets]
         return [sets.lengths, digests, Ragged.of_rows(keys)]
 
@@ -118,7 +122,9 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     around_hubs = lookup(followers, hubs, ["hub"]).selectExpr(
         "doc_id", "array(hub, pmod(xxhash64(doc_id), cells)) AS cell"
     )
-    at_hubs = hubs.selectExpr("hub", "explode(transform(sequence(0, cells - 1), c -> array(hub, c)))")
+    at_hubs = hubs.selectExpr(
+        "hub", "explode(transform(sequence(0, cells - 1), c -> array(hub, c)))"
+    )
     components = components_of_edges(_verified(around_hubs.union(at_hubs), texts, similarity))
 
     crowded = hubs.where("cells > 1").select("hub")
@@ -148,7 +154,9 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
         _cells(F.expr("if(is_outside, load, 0)")).alias("outside"),
         _cells(F.expr("if(is_outside, 0, load)")).alias("inside"),
     )
-    part = "if(is_outside, pmod(xxhash64(doc_id), outside), outside + pmod(xxhash64(doc_id), inside))"
+    part = (
+        "if(is_outside, pmod(xxhash64(doc_id), outside), outside + pmod(xxhash64(doc_id), inside))"
+    )
     others = "sequence(0, outside + if(is_outside, inside, 0) - 1)"
     return (
         lookup(unsettled, parts, ["leader"])

@@ -43,7 +43,9 @@ class VectorIndex:
         return len(self.quantizer.centre)
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 50_000, block_rows: int = 256) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, sample_rows: int = 50_000, block_rows: int = 256
+) -> VectorIndex:
     """Index every usable ``embedding`` under its ``vec_id``.
 
     Centroids are fitted on at most ``sample_rows`` vectors. There are as many lists as the square
@@ -60,14 +62,20 @@ def build_index(vectors: DataFrame, sample_rows: int = 50_000, block_rows: int =
     quantizer = Quantizer.fit(drawn if total else np.zeros((1, dimensions)), lists)
 
     def assign(embeddings: pa.Array) -> list[np.ndarray]:
-        parts = np.array_split(_matrix(embeddings, dimensions), ceil(len(embeddings) / _ROUTED_AT_ONCE))
+        parts = np.array_split(
+            _matrix(embeddings, dimensions), ceil(len(embeddings) / _ROUTED_AT_ONCE)
+        )
         return [np.concatenate([quantizer.list_distances(part).argmin(axis=1) for part in parts])]
 
     def pack(members: pa.Table) -> pa.Table:
         originals = members["embedding"].combine_chunks()
         largest = np.finfo(np.float32).max
-        columns = in_columns(quantizer.rotate(_matrix(originals, dimensions))).clip(-largest, largest)
-        contents = members["vec_id"].to_numpy(), columns.astype(np.float32).ravel(), originals.flatten()
+        columns = in_columns(quantizer.rotate(_matrix(originals, dimensions))).clip(
+            -largest, largest
+        )
+        contents = members["vec_id"].to_numpy(), columns.astype(
+            np.float32
+        ).ravel(), originals.flatten()
         block = [members["list"][:1], members["part"][:1], *map(_one_list, contents)]
         return pa.table(block, ["list", "part", "vec_ids", "columns", "originals"])
 
@@ -75,7 +83,9 @@ def build_index(vectors: DataFrame, sample_rows: int = 50_000, block_rows: int =
     parts = np.zeros(len(quantizer.centroids), np.int32)
     for number, members in listed.groupBy("list").count().collect():
         parts[number] = ceil(members / block_rows)
-    part = F.expr(f"int(pmod(xxhash64(vec_id), greatest(1, array({', '.join(map(str, parts))})[list])))")
+    part = F.expr(
+        f"int(pmod(xxhash64(vec_id), greatest(1, array({', '.join(map(str, parts))})[list])))"
+    )
     originals = dict(vectors.dtypes)["embedding"]
     schema = f"list int, part int, vec_ids array<long>, columns array<float>, originals {originals}"
     blocks = listed.withColumn("part", part).groupBy("list", "part").applyInArrow(pack, schema)
@@ -128,7 +138,8 @@ def probes_for_recall(
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     is_finite = "x IS NOT NULL AND abs(double(x)) < double('Infinity')"
     rows = vectors.select(vectors["vec_id"].cast("long"), "embedding").where(
-        f"vec_id IS NOT NULL AND forall(embedding, x -> {is_finite}) AND exists(embedding, x -> x <> 0)"
+        f"vec_id IS NOT NULL AND forall(embedding, x -> {is_finite}) "
+        "AND exists(embedding, x -> x <> 0)"
     )
     return rows if dimensions is None else rows.where(F.size("embedding") == dimensions)
 
@@ -151,7 +162,7 @@ def _scan_everything(index: VectorIndex, queries: DataFrame, k: int, with_probe=
 def _scan(
     index: VectorIndex, queries: DataFrame, skipped: int, k: int, caution: float, with_probe=False
 ) -> DataFrame:
-    """Candidates from each query's nearest lists, after the first ``skipped`` and up to ``probes``."""
+    """Candidates from each query's ``probes`` nearest lists but the first ``skipped``."""
     quantizer, parts, dimensions = index.quantizer, index.parts, index.dimensions
 
     def route(batches: Batches) -> Batches:
@@ -176,7 +187,9 @@ def _scan(
     return found if with_probe else found.drop("probe")
 
 
-def _visits(queries: pa.RecordBatch, quantizer: Quantizer, parts: np.ndarray, skipped: int) -> Batches:
+def _visits(
+    queries: pa.RecordBatch, quantizer: Quantizer, parts: np.ndarray, skipped: int
+) -> Batches:
     """One row per list and bundle of the queries that probe it."""
     vectors = _matrix(queries["embedding"], len(quantizer.centre))
     ids, radii, probes = (queries[name].to_numpy() for name in ("vec_id", "radius", "probes"))

@@ -44,9 +44,13 @@ def ranked_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
-    scored = toxicity.score_toxicity(table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    scored = toxicity.score_toxicity(
+        table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    )
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
@@ -62,7 +66,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as kind:start:end, with counts and a digest of the pattern matches."""
+    """Every document's secrets as kind:start:end, with counts and a digest of pattern matches."""
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -83,7 +87,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text, its length, and how many blocks were removed for which reason."""
     return extract_main_text(table(spark, data_dir, "pages")).selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_blocks", "marked_blocks"
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "repeated_blocks",
+        "marked_blocks",
     )
 
 
@@ -103,7 +112,9 @@ def packed_token_files(
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     docs = table(spark, data_dir, "documents")
     return round_trip_digests(docs, ranked_vocabulary(tokenizer_dir)).drop("token_ids")
@@ -120,7 +131,9 @@ def round_trip_digests(docs: DataFrame, vocabulary: byte_bpe.Vocabulary) -> Data
     )
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, every: int = 100
+) -> DataFrame:
     """The ``k`` nearest of all embeddings for each one whose id is divisible by ``every``."""
     vectors = table(spark, data_dir, "embeddings")
     index, queries = neighbours.build_index(vectors), vectors.where(F.col("vec_id") % every == 0)
@@ -158,7 +171,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 2) -> DataFrame:
-    """Every document's group of near copies by shingles of ``words`` words, and whether it stays."""
+    """Every document's group of near copies by ``words``-word shingles, and whether it stays."""
     return group_near_duplicates(table(spark, data_dir, "documents"), Similarity(words=words))
 
 

@@ -27,16 +27,28 @@ _KEY_FORMATS = (
     "xoxb-<digits 11-13>-<digits 11-13>-<base62 24-24>",
     "eyJ<base62 17-33>.eyJ<base62 20-60>.<base62 43-43>",
 )
-_SECRET_VALUES = ("<hex 20-64>", "<HEX 20-64>", "<base62 12-44>", "<base64 32-44>", "<key>", "<password>")
-_PASSWORDS = ("<base62 8-14>", "<Word><digits 1-4><word>", "<word><digits 1-4>", "<base62 4-7>!<base62 3-6>")
+_SECRET_VALUES = (
+    "<hex 20-64>", "<HEX 20-64>", "<base62 12-44>", "<base64 32-44>", "<key>", "<password>"
+)
+_PASSWORDS = (
+    "<base62 8-14>", "<Word><digits 1-4><word>", "<word><digits 1-4>", "<base62 4-7>!<base62 3-6>"
+)
 _SECRET_NAMES = (
     "password passwd pwd passphrase db_password secret client_secret secret_key token auth_token "
     "access_token api_key apikey apiKey access_key private_key credentials"
 )
-_OTHER_NAMES = "name user host port version id path region mode checksum sha256 commit etag uuid color"
-_OTHER_VALUES = ("<word>", "<digits 1-10>", "<hex 6-64>", "<uuid>", "<word><digits 1-3>", "<url>", "true")
-_PLACEHOLDERS = ('""', "None", "null", "os.environ[<quoted_name>]", "${<WORD>}", "<word>(<word>)", '"********"')
-_ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} = {}")
+_OTHER_NAMES = (
+    "name user host port version id path region mode checksum sha256 commit etag uuid color"
+)
+_OTHER_VALUES = (
+    "<word>", "<digits 1-10>", "<hex 6-64>", "<uuid>", "<word><digits 1-3>", "<url>", "true"
+)
+_PLACEHOLDERS = (
+    '""', "None", "null", "os.environ[<quoted_name>]", "${<WORD>}", "<word>(<word>)", '"********"'
+)
+_ASSIGNMENTS = (
+    '{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} = {}"
+)
 
 _SECRETS = (
     "«<key>»",
@@ -81,7 +93,9 @@ _CHOICES = {
     "rule": tuple(symbol * count for symbol in string.punctuation for count in (2, 3, 3, 6)),
     "quoted_name": ('"<secret_name>"',),
     "scheme": ("https", "postgres", "mysql", "redis", "amqp"),
-    "url": ("<scheme>://<word>.example.com/<word>/<base62 4-12>", "<scheme>://<word>:<digits 2-4>/"),
+    "url": (
+        "<scheme>://<word>.example.com/<word>/<base62 4-12>", "<scheme>://<word>:<digits 2-4>/"
+    ),
     "uuid": ("<hex 8-8>-<hex 4-4>-<hex 4-4>-<hex 4-4>-<hex 12-12>",),
 }
 _ALPHABETS = {
@@ -94,7 +108,23 @@ _ALPHABETS = {
     "base64": string.ascii_letters + string.digits + "+/",
 }
 _CASES = {"word": str.lower, "Word": str.title, "WORD": str.upper}
-_AFTER_WORDS = (*[" "] * 12, ", ", ". ", ".\n", "\n", ": ", " | ", "!! ", "? ", " - ", "<symbols 1-3> ", "<rule> ", "<rule> ", "-", "'")
+_AFTER_WORDS = (
+    *[" "] * 12,
+    ", ",
+    ". ",
+    ".\n",
+    "\n",
+    ": ",
+    " | ",
+    "!! ",
+    "? ",
+    " - ",
+    "<symbols 1-3> ",
+    "<rule> ",
+    "<rule> ",
+    "-",
+    "'",
+)
 _AFTER_CORES = (" ", " ", " ", "\n", "\n", ". ", ", ", "; ", "!! ", " | ", ") ")
 _BLANK = re.compile(r"<(\w+)(?: (\d+)-(\d+))?>")
 
@@ -121,8 +151,12 @@ def made_up_examples(count: int = 2_400, seed: int = 0) -> list[Example]:
     for _ in range(count):
         setting = chance.choice(_ASSIGNMENTS).format("<other_name>", "<other_value>")
         assigned = chance.choice(_ASSIGNMENTS).format("<secret_name>", "«<secret_value>»")
-        core = chance.choice([chance.choice(_SECRETS), chance.choice(_LOOKALIKES), assigned, setting])
-        before, after = (chance.choice([prose(), prose(), prose(), f"\n{setting}\n"]) for _ in range(2))
+        core = chance.choice(
+            [chance.choice(_SECRETS), chance.choice(_LOOKALIKES), assigned, setting]
+        )
+        before, after = (
+            chance.choice([prose(), prose(), prose(), f"\n{setting}\n"]) for _ in range(2)
+        )
         marked = f"{before} {core}{chance.choice(_AFTER_CORES)}{after}".lstrip(" ")
         examples.append(_labelled(_BLANK.sub(fill, marked)))
     return examples

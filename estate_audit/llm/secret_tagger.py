@@ -97,7 +97,9 @@ class _Chain:
         is_joined = (kinds[:-1] > 0) & (kinds[1:] > 0)
         starts = np.flatnonzero((classes[1:] > 0) & ~is_joined) + 1
         lengths = np.flatnonzero((classes[:-1] > 0) & ~is_joined) + 1 - starts
-        self._tokens = Words(content.lower(), starts, lengths, np.searchsorted(starts, self._text_starts))
+        self._tokens = Words(
+            content.lower(), starts, lengths, np.searchsorted(starts, self._text_starts)
+        )
         self.words = self._tokens.hashes().values
         self._prefixed, self.prefixes = self._tokens.beginnings(_PREFIX_BYTES, _SHORTEST_PREFIXED)
 
@@ -119,7 +121,7 @@ class _Chain:
         self._file_kinds = np.repeat(sum(s << bit for bit, s in enumerate(signs)), counts + _REACH)
 
     def features(self, lexicon: Lexicon) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Per template, the range of its feature numbers and which of them it gives at each place."""
+        """Per template, the range of its feature numbers and which it gives at each place."""
         words = self._laid_out(lexicon(self.words), self.places.values, elsewhere=len(lexicon))
         shapes = self._laid_out(self._shapes, self.places.values)
         prefixes = self._laid_out(lexicon(self.prefixes), self.places.values[self._prefixed])
@@ -137,7 +139,7 @@ class _Chain:
             first += size
 
     def tags(self, row: int, spans: Sequence[Span]) -> np.ndarray:
-        """The tags that mark these spans of a text. A token belongs to the span that it starts in."""
+        """The tags that mark these spans of a text. A token counts where it starts."""
         starts, _ = self._code_points(row)
         tags = np.full(len(starts), crf.OUTSIDE)
         for span in spans:

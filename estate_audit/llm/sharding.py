@@ -42,7 +42,7 @@ def assign_shards(
     collected, however many rows there are.
 
     A size that is null or below 1 counts as 1. Rows equal in both columns share a shard and take
-    consecutive slots. With fewer rows than shards the last shards stay empty. Other columns pass
+    consecutive slots. With fewer ranges than shards the last shards stay empty. Other columns pass
     through, unless they are called ``shard`` or ``slot``. The input is read twice.
     """
     if shards < 1 or tolerance <= 0:

@@ -44,9 +44,9 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and write the ids in order of ``doc_id``.
 
     Texts are shuffled once, into ranges of ids with ``text_per_file`` bytes on average, and each
-    range becomes a file. A null or empty text is just the end id. Null ids come first, and rows that
-    repeat an id are all written, in order of their texts. Other columns are ignored. An empty table
-    gives a manifest without files.
+    range becomes a file. A null or empty text is just the end id. Null ids come first, and rows
+    that repeat an id are all written, in order of their texts. Other columns are ignored. An empty
+    table gives a manifest without files.
     """
     if not 0 <= end_id < len(vocabulary):
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
@@ -141,7 +141,9 @@ class TokenFile:
         for block in range(first, np.searchsorted(self._block_starts, end)):
             offset, next_offset = self._block_offsets[block : block + 2]
             count = self._block_starts[block + 1] - self._block_starts[block]
-            parts.append(unpack(self._source.read_at(next_offset - offset, offset), self.bits, count))
+            parts.append(
+                unpack(self._source.read_at(next_offset - offset, offset), self.bits, count)
+            )
         return np.concatenate(parts)[start - self._block_starts[first] :][: end - start]
 
 

@@ -66,11 +66,11 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 2_000,
 ) -> ToxicityModel:
-    """Learn from the ``text`` of documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
+    """Learn from each ``text`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     ``fairness`` weighs the counterfactual penalty; 0 turns it off. At most ``max_examples``
-    labelled documents are drawn, and the ``max_terms`` terms that best mark the toxic ones are kept,
-    which together bound what is collected for the fit.
+    labelled documents are drawn, and the ``max_terms`` terms that best mark the toxic ones are
+    kept, which together bound what is collected for the fit.
 
     Other labels and null ids are ignored, 1 wins among conflicting labels, and equal texts count
     once. Without any example every score is 0.5.
@@ -177,7 +177,9 @@ def _counterfactuals(
                 for sentence in _SENTENCE_END.split(text.as_py().casefold()):
                     for swap, weight in swaps_of(sentence):
                         weights[swap] += weight
-        sides = [pa.array([swap[side] for swap in weights], pa.list_(pa.int32())) for side in (0, 1)]
+        sides = [
+            pa.array([swap[side] for swap in weights], pa.list_(pa.int32())) for side in (0, 1)
+        ]
         totals = pa.array(weights.values(), pa.float64())
         yield pa.record_batch([*sides, totals], ["lost", "gained", "weight"])
 

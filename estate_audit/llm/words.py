@@ -25,7 +25,7 @@ _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 @dataclass(frozen=True)
 class Words:
-    """Where the words of several texts lie in their joined bytes, and how many precede each text."""
+    """Where the words of several texts lie in their joined bytes, and how many precede each."""
 
     content: bytes
     starts: np.ndarray
@@ -99,7 +99,7 @@ class Lexicon:
 
 
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """Texts without nulls as UTF-8, with spaces around each and eight at the end, and their starts."""
+    """Texts without nulls as UTF-8, with a space before each and eight after all; and starts."""
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     starts = np.cumsum([1, *(len(text) + 1 for text in encoded)])
     return b" ".join([b"", *encoded, b" " * 7]), starts

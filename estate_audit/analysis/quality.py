@@ -13,7 +13,7 @@ from estate_audit.functions.dates import SECONDS_PER_DAY, leading_date, utc_day
 from estate_audit.functions.numbers import whole_number
 from estate_audit.functions.strength import USED, priority_symbol, result_priority
 from estate_audit.functions.text import PLACEHOLDER, is_white_space, named, strip
-from estate_audit.operators.relational import lookup, spread
+from estate_audit.operators.relational import lookup
 from estate_audit.operators.sequences import running_max
 from estate_audit.reports.databases import database_names
 from estate_audit.reports.estate import Estate
@@ -93,7 +93,7 @@ def parsed_blobs(sources: Mapping[str, DataFrame]) -> DataFrame:
         records.select(F.lit(name).alias("source"), "record_no", "raw_data")
         for name, records in sources.items()
     )
-    blobs = spread(reduce(DataFrame.unionByName, tagged)).withColumn("blob", parse_blob("raw_data"))
+    blobs = reduce(DataFrame.unionByName, tagged).withColumn("blob", parse_blob("raw_data"))
     return blobs.withColumn("format", blob_format("raw_data", "blob")).drop("raw_data")
 
 

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from estate_audit.jobs import Job, all_jobs
+from estate_audit.reports.estate import Vms
 from estate_audit.reports.publishing import run_audit
 from estate_audit.session import start_session
 from estate_audit.sources.exports import Exports, find_exports
@@ -41,9 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _audit(options: argparse.Namespace) -> str:
     spark = _session()
     locations = find_exports(spark, options.input) | dict(options.export)
-    exports = Exports(spark, locations, _column_lists(options.keep))
+    exports = Exports(spark, locations, _column_lists(options.keep), options.keep_all)
     leading = _column_lists(options.leading)
-    return run_audit(exports, options.output, options.stamp, options.format, leading).folder
+    covered = spark.read.text(options.vms) if options.vms else options.vm_rule
+    run = run_audit(
+        exports, options.output, options.stamp, options.format, leading, covered=covered
+    )
+    return run.folder
 
 
 def _job(options: argparse.Namespace) -> str:
@@ -100,6 +105,19 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--stamp", help="YYYYmmdd_HHMMSS; give it again to resume a stopped run")
     audit.add_argument("--export", metavar="NAME=PATH", help="an export kept elsewhere", **repeated)
     audit.add_argument("--keep", metavar="EXPORT=A,B", help="further columns to report", **repeated)
+    audit.add_argument("--keep-all", action="store_true", help="report every unknown column")
+    scope = audit.add_mutually_exclusive_group()
+    scope.add_argument(
+        "--vms", metavar="PATH", help="a file that names the VMs to cover, one a line"
+    )
+    scope.add_argument(
+        "--all-vms",
+        dest="vm_rule",
+        action="store_const",
+        const=Vms.ALL,
+        default=Vms.WITH_DATABASES,
+        help="also cover VMs without a database",
+    )
     audit.add_argument("--leading", metavar="REPORT=A,B", help="columns to put first", **repeated)
 
     job = commands.add_parser("job", parents=[folders], help="run one job and store its result")

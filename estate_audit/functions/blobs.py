@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from estate_audit.functions.columns import ColumnOrName, greatest_per_key, let, reusable
-from estate_audit.functions.json_text import BARE_MARK, mark_bare_values, parse_whole
+from estate_audit.functions.json_text import (
+    BARE_MARK,
+    ESCAPE_MARK,
+    TEXT_MARK,
+    escape_marks,
+    mark_bare_values,
+    parse_whole,
+)
 from estate_audit.functions.numbers import whole_number
 from estate_audit.functions.text import is_white_space
 
-# Put before a bracket that opens a string, so that the string isn't taken for a nested value.
-_TEXT_MARK = "\ufdd2"
+# The text mark goes before a bracket that opens a string, so that it isn't taken for a nested
+# value.
 _QUOTE_BEFORE_BRACKET = r"""["'](?=[{\[]|\\u00[57][bB])"""
 
 # Outside its strings, strict JSON has no single quote and no capital of True, False or None.
@@ -30,7 +37,7 @@ def parse_blob(raw: ColumnOrName) -> Column:
     of a repeated key wins.
     """
     is_sound = ~F.contains(raw, F.lit("\\'")) | F.regexp_like(raw, F.lit(_SOUND_ESCAPES))
-    guarded = F.regexp_replace(raw, _QUOTE_BEFORE_BRACKET, f"$0{_TEXT_MARK}")
+    guarded = F.regexp_replace(escape_marks(raw), _QUOTE_BEFORE_BRACKET, f"$0{TEXT_MARK}")
     marked = mark_bare_values(F.when(is_sound, guarded), ("True", "False", "None"))
     members = let(parse_whole(marked, "map<string, string>", single_quotes=True), _with_plain_keys)
     return F.transform_values(members, lambda _key, value: _entry_text(value))
@@ -63,12 +70,12 @@ def is_blank(name: str, data_type: str) -> Column:
 
 def _with_plain_keys(members: Column) -> Column:
     """Rebuild the rare map that repeats a key or has a mark in one."""
-    keys, mark = F.map_keys(members), F.lit(_TEXT_MARK)
+    keys = F.map_keys(members)
     are_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-    is_plain = are_distinct & ~F.contains(F.concat_ws("", keys), mark)
+    is_plain = are_distinct & ~_has_marks(F.concat_ws("", keys))
     entries = F.transform(
         F.map_entries(members),
-        lambda entry, at: F.struct(F.replace(entry["key"], mark).alias("key"), at, entry["value"]),
+        lambda entry, at: F.struct(_unmarked(entry["key"]).alias("key"), at, entry["value"]),
     )
     kept = F.transform(greatest_per_key(entries), lambda last: F.struct(last["key"], last["value"]))
     return F.when(is_plain, members).otherwise(F.map_from_entries(kept))
@@ -81,6 +88,13 @@ def _entry_text(marked: Column) -> Column:
         .when(marked != f"{BARE_MARK}None", F.substr(marked, F.lit(2)))
     )
     is_nested = marked.startswith("{") | marked.startswith("[")
-    return F.when(marked.startswith(BARE_MARK), bare).when(
-        ~is_nested, F.replace(marked, F.lit(_TEXT_MARK))
-    )
+    return F.when(marked.startswith(BARE_MARK), bare).when(~is_nested, _unmarked(marked))
+
+
+def _has_marks(text: Column) -> Column:
+    return text.contains(TEXT_MARK) | text.contains(ESCAPE_MARK)
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f"{ESCAPE_MARK}(.)|{TEXT_MARK}", "$1")
+    return F.when(_has_marks(text), restored).otherwise(text)

@@ -29,11 +29,14 @@ def csv_rows(text: ColumnOrName) -> Column:
     return F.when(F.regexp_like(body, F.lit(rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z")), rows)
 
 
-def csv_records(text: ColumnOrName, headers: Mapping[str, str], required: Sequence[str]) -> Column:
+def csv_records(
+    text: ColumnOrName, headers: Mapping[str, str], required: Sequence[str], rest: str | None = None
+) -> Column:
     """The records after the header, as structs with one text field per entry of ``headers``.
 
     Headers match in any order, case and padding, and the first of a repeated one wins. Absent and
     empty cells are null. The result is null if the header of a ``required`` field is missing.
+    A further field named ``rest`` lists the cells under all other headers by ``key`` and ``value``.
     """
 
     def records(rows: Column, header: Column) -> Column:
@@ -41,14 +44,25 @@ def csv_records(text: ColumnOrName, headers: Mapping[str, str], required: Sequen
             at = F.array_position(header, headers[field]).cast("int") - 1
             return F.nullif(F.get(row, at), F.lit("")).alias(field)
 
+        def others(row: Column) -> list[Column]:
+            def entry(key: Column, at: Column) -> Column:
+                return F.struct(
+                    key.alias("key"), F.nullif(F.get(row, at), F.lit("")).alias("value")
+                )
+
+            entries, known = F.transform(F.get(rows, 0), entry), F.lit(list(headers.values()))
+            return [
+                F.filter(entries, lambda _, at: ~F.array_contains(known, header[at])).alias(rest)
+            ]
+
+        def record(row: Column) -> Column:
+            return F.struct(
+                *[cell(row, field) for field in headers], *(others(row) if rest else ())
+            )
+
         lacking = F.array_except(F.lit([headers[field] for field in required]), header)
-        return F.when(
-            F.array_size(lacking) == 0,
-            F.transform(
-                F.slice(rows, 2, F.array_size(rows)),
-                lambda row: F.struct(*[cell(row, field) for field in headers]),
-            ),
-        )
+        after_header = F.slice(rows, 2, F.array_size(rows))
+        return F.when(F.array_size(lacking) == 0, F.transform(after_header, record))
 
     return let(
         csv_rows(text),

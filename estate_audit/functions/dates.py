@@ -18,6 +18,18 @@ def leading_date(text: ColumnOrName) -> Column:
     return written.try_cast("date")
 
 
+def date_or_instant(text: Column, data_type: str) -> Column:
+    """ISO text as a 'date' or 'timestamp', or else null. A time that names no zone is in UTC."""
+    if data_type == "date":
+        return text.try_cast("date")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_micros(
+        F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz"))
+    )
+    has_no_zone = text.rlike(r"\A *[0-9]{4}-[0-9-]+(?:[ T][0-9:.]+)? *\z")
+    return F.when(has_no_zone, in_utc).otherwise(text.try_cast("timestamp"))
+
+
 def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     """The number of the fixed-length slot, counted from the epoch, in which an instant falls."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -3,26 +3,40 @@
 On its own ``from_json`` ignores text after the first value, returns parts of broken documents,
 rewrites ``19.10`` as ``19.1`` and can't tell ``true`` from ``"true"``. An audit must notice broken
 files and keep version numbers, so documents are enclosed before parsing, and unquoted values are
-turned into marked strings. The marks are Unicode noncharacters, which exports don't contain.
+turned into marked strings. The marks are Unicode noncharacters; any that a text has are escaped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import ColumnOrName, let, reusable
+from estate_audit.functions.columns import ColumnOrName, column, let, reusable
+from estate_audit.functions.dates import date_or_instant
 from estate_audit.functions.numbers import whole_number
 
 BARE_MARK = "\ufdd0"
 _END_MARK = "\ufdd1"
+TEXT_MARK = "\ufdd2"
+ESCAPE_MARK = "\ufdd3"
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 
 
+def escape_marks(text: ColumnOrName) -> Column:
+    """Put the escape mark before each mark in a text, be it written as is or as a JSON escape."""
+    mark = rf"[{BARE_MARK}-{ESCAPE_MARK}]|\\u(?i:fdd[0-3])"
+    escaped = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*+)({mark})", f"$1{ESCAPE_MARK}$2")
+    beginnings = (b"\\uf", b"\\uF", BARE_MARK.encode()[:2])
+    signs = [F.contains(column(text).cast("binary"), F.lit(start)) for start in beginnings]
+    return F.when(reduce(or_, signs), escaped).otherwise(column(text))
+
+
 def mark_bare_values(text: ColumnOrName, words: Sequence[str] = ("true", "false")) -> Column:
     """Rewrite each value that is a number or one of ``words`` as a marked string.
 
@@ -66,15 +80,18 @@ def json_objects(text: ColumnOrName, object_type: str) -> Column:
 
 
 def typed_value(marked: Column, data_type: str) -> Column:
-    """Convert a member of a document that went through ``mark_bare_values``.
+    """Convert a member of a document that went through ``escape_marks`` and ``mark_bare_values``.
 
     Text takes any value as written and counts take numbers whether quoted or not, while booleans
     and doubles take only unquoted values. What doesn't fit is null.
     """
     mark = F.lit(BARE_MARK)
     if data_type == "string":
-        unmarked = F.regexp_replace(marked, f'^{BARE_MARK}|"{BARE_MARK}([^"]*+)"', "$1")
-        return F.coalesce(F.when(F.contains(marked, mark), unmarked), marked)
+        marks = f'^{BARE_MARK}|"{BARE_MARK}([^"]*+)"|{ESCAPE_MARK}(.)'
+        has_marks = F.contains(marked, mark) | F.contains(marked, F.lit(ESCAPE_MARK))
+        return F.coalesce(F.when(has_marks, F.regexp_replace(marked, marks, "$1$2")), marked)
+    if data_type in ("date", "timestamp"):
+        return date_or_instant(marked, data_type)
     if data_type == "bigint":
         return whole_number(F.replace(marked, mark))
     pattern = "true|false" if data_type == "boolean" else _NUMBER

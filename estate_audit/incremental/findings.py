@@ -9,11 +9,13 @@ from estate_audit.reports.evidence import FINDING_KEY
 from estate_audit.storage.keyed_table import KeyedTable
 
 IS_STRONGER = "new.priority > old.priority"
+# Devices are scanned as a whole, so stored tables keep each in one partition.
+DEVICE_LOCALITY = "xxhash64(device_key)"
 
 
 def findings_table(spark: SparkSession, path: str) -> KeyedTable:
     columns = {**dict.fromkeys(FINDING_KEY, "string"), "priority": "int"}
-    return KeyedTable(spark, path, FINDING_KEY, columns)
+    return KeyedTable(spark, path, FINDING_KEY, columns, DEVICE_LOCALITY)
 
 
 def merge_delivery(table: KeyedTable, batch: int, findings: DataFrame) -> None:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.functions.text import fold, named
-from estate_audit.incremental.findings import IS_STRONGER, findings_table
-from estate_audit.operators.relational import lookup
+from estate_audit.incremental.findings import DEVICE_LOCALITY, IS_STRONGER, findings_table
 from estate_audit.reports.databases import DATABASE_NAME, database_cells, database_names
 from estate_audit.reports.evidence import DATABASE_KEY, findings
 from estate_audit.reports.hosts import PLACEMENT
@@ -35,7 +34,9 @@ class IncrementalRollup:
         self._host_clusters = host_clusters
 
         def table(name: str, key: tuple[str, ...], **values: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", key, dict.fromkeys(key, "string") | values)
+            columns = dict.fromkeys(key, "string") | values
+            locality = DEVICE_LOCALITY if "device_key" in key else None
+            return KeyedTable(spark, f"{folder}/{name}", key, columns, locality)
 
         self._findings = findings_table(spark, f"{folder}/findings")
         self._databases = table("databases", (*DATABASE_KEY, *DATABASE_NAME))
@@ -64,9 +65,8 @@ class IncrementalRollup:
     def _cells_of_changed_devices(self, batch: int) -> DataFrame:
         inputs = (self._findings, self._databases, self._placements)
         changed = reduce(DataFrame.union, (t.changes(batch).select("device_key") for t in inputs))
-        found, databases, placements = (
-            lookup(t.read(batch), changed.distinct(), ["device_key"], "left_semi", match_nulls=True)
-            for t in inputs
+        found, databases, placements = concurrently(
+            self._spark, *[partial(t.read_groups, changed.distinct(), batch) for t in inputs]
         )
         on_hosts = placements.where(named("physical_device"))
         reach = vm_reach(placements, on_hosts, self._host_clusters)

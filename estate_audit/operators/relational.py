@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from estate_audit.functions.columns import ColumnOrName
 from estate_audit.schemas import Columns
@@ -87,10 +88,24 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return conform(spark.range(0).select(), columns).limit(0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with few splits among all cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def with_names(rows: DataFrame, metadata: Mapping[str, dict]) -> DataFrame:
+    """Give the columns, by their place, these names and each name's metadata."""
+    placed = rows.toDF(*[f"_{place}" for place in range(len(metadata))])
+    described = zip(placed.schema, metadata.values())
+    tagged = [StructField(field.name, field.dataType, metadata=tags) for field, tags in described]
+    return placed.to(StructType(tagged)).toDF(*metadata)
+
+
+def pivot_values(names: DataFrame, what: str) -> list[str]:
+    """The sorted, distinct values of a one-column table that are to become columns; null is none.
+
+    Like Spark's own pivot, this fails beyond ``spark.sql.pivotMaxValues`` of them.
+    """
+    most = int(names.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = [name for (name,) in names.distinct().limit(most + 2).collect() if name is not None]
+    if len(found) > most:
+        raise ValueError(f"there are more than {most} {what} (spark.sql.pivotMaxValues)")
+    return sorted(found)
 
 
 def range_number(rows: DataFrame, by: str, ranges: int) -> Column:

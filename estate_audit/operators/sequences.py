@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 
 from estate_audit.functions.dates import time_slot
 from estate_audit.operators.relational import range_number
+from estate_audit.storage.files import materialize
 
 SLOT_SECONDS = 3_600
 _LOWEST = -(2**63)
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """One of each set of equal rows. Only rows whose ``record_no`` repeats are compared whole."""
+    numbers = (
+        records.groupBy("record_no").count().where("count > 1").selectExpr("record_no AS repeated")
+    )
+    repeated, is_listed = materialize(numbers, "repeated-numbers"), F.expr("record_no <=> repeated")
+    copied = records.join(repeated, is_listed, "left_semi").distinct()
+    return records.join(repeated, is_listed, "left_anti").unionByName(copied)
+
+
 def running_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """The distinct rows, each with the greatest ``value`` up to it in ``order``, as ``name``.
 

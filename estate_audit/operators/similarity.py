@@ -56,5 +56,5 @@ def _signatures(rows: DataFrame, whole_as: list[int], shortened_as: int) -> Data
 
 
 def _compact(text: str) -> str:
-    """A long text stands as its digest, or its signatures would grow with its length squared."""
-    return f"if(octet_length({text}) < 64, {text}, sha2({text}, 256))"
+    """A text stands as its digest, or its signatures would grow with its length squared."""
+    return f"substring(unhex(sha2({text}, 256)), 1, 16)"

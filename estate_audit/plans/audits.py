@@ -12,6 +12,7 @@ from estate_audit.reports.layout import list_options
 from estate_audit.reports.publishing import (
     compare_runs,
     published_cells,
+    published_entities,
     published_sizes,
     run_audit,
 )
@@ -27,11 +28,15 @@ MID_YEAR = date(2025, 7, 1)
 
 
 def audit_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = YEAR_END_STAMP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: str = YEAR_END_STAMP,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Publish the five reports, and return each option's symbol on every level."""
-    run = run_audit(Exports.in_folder(spark, data_dir), _runs(spark, output_dir), stamp)
-    return as_symbols(published_cells(run))
+    exports = Exports(spark, find_exports(spark, data_dir), keep_unknown=keep_unknown)
+    return as_symbols(published_cells(run_audit(exports, _runs(spark, output_dir), stamp)))
 
 
 def audit_run_declared(
@@ -51,6 +56,15 @@ def audit_run_without_hosts(
     return published_sizes(run).select("report", "row_count", "column_count")
 
 
+def audit_vm_scope(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = YEAR_END_STAMP
+) -> DataFrame:
+    """Audit just the VMs that the declarations name, and list the entities of every report."""
+    exports = Exports.in_folder(spark, data_dir)
+    agreed = exports.read(DECLARATIONS).select("virtual_device")
+    return published_entities(run_audit(exports, _runs(spark, output_dir), stamp, covered=agreed))
+
+
 def audit_run_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = YEAR_END_STAMP
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.analysis import quality, reconciliation
+from estate_audit.operators.sequences import without_copies
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.vms import vm_sightings
 from estate_audit.schemas import CLUSTERS, DECLARATIONS, DEVICES, EVIDENCE, HOSTS, VMS
@@ -19,9 +20,9 @@ def evidence_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split evidence into a clean and a quarantine table, and list the rules that records break."""
-    checked = quality.with_broken_rules(read_from_folder(spark, data_dir, EVIDENCE))
-    failing = checked.where("size(rules) > 0").distinct()
-    sound = checked.where("size(rules) = 0").drop("rules").distinct()
+    checked = quality.with_broken_rules(without_copies(read_from_folder(spark, data_dir, EVIDENCE)))
+    failing = checked.where("size(rules) > 0")
+    sound = checked.where("size(rules) = 0").drop("rules")
     folder = output_folder(spark, output_dir, "evidence-validation")
     quarantine, _ = concurrently(
         spark,

@@ -131,13 +131,13 @@ def declared_vm_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     The VM report doesn't show declared hosts, so this is the link between it and the host report.
     """
     estate = Estate(Exports.in_folder(spark, data_dir, without=[HOSTS]))
-    return estate.with_databases(estate.placements).select(*hosts.PLACEMENT, "placed_by")
+    return estate.covered_vms(estate.placements).select(*hosts.PLACEMENT, "placed_by")
 
 
 def host_vm_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed sizes of the database VMs on each host, noting hosts without any size."""
     estate = Estate.in_folder(spark, data_dir)
-    return vms.host_vm_sizing(vms.vm_inventory(estate.with_databases(estate.sightings)))
+    return vms.host_vm_sizing(vms.vm_inventory(estate.covered_vms(estate.sightings)))
 
 
 def unmapped_vms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,11 @@ WITH leading_columns(report, names) AS (
     UNION ALL
     SELECT report,
            if(option_key IN (SELECT column_name FROM fixed WHERE report <> 'evidence'),
-              'option:' || option_key, option_key),
+              (SELECT arg_min(repeat('option:', n) || o.option_key, n) FROM range(1, 100) AS times(n)
+               WHERE repeat('option:', n) || o.option_key NOT IN (SELECT option_key FROM option_catalog)),
+              option_key),
            NULL, true
-    FROM leading_columns CROSS JOIN option_catalog
+    FROM leading_columns CROSS JOIN option_catalog o
     WHERE report <> 'evidence'
 )
 SELECT report,

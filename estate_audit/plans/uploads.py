@@ -10,14 +10,15 @@ from estate_audit.plans.reports import INVENTORY_COLUMNS
 from estate_audit.reports import vms
 from estate_audit.reports.builder import Reports
 from estate_audit.reports.evidence import evidence_report
+from estate_audit.reports.layout import extra_cells
 from estate_audit.reports.publishing import published_cells, write_reports
-from estate_audit.reports.uploads import UploadedEstates, UploadedExports
+from estate_audit.reports.uploads import SOURCE_POSITION, UploadedEstates, UploadedExports
 from estate_audit.reports.usage import as_symbols
 from estate_audit.schemas import DECLARATIONS, DEVICES, EVIDENCE, UPLOADED_FILES, VMS, Export
 from estate_audit.session import concurrently
 from estate_audit.sources import uploads
-from estate_audit.sources.exports import read_from_folder
-from estate_audit.storage.files import materialize, output_folder
+from estate_audit.sources.exports import find_exports, read_from_folder
+from estate_audit.storage.files import listing_digest, materialize, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
 from estate_audit.storage.runs import Run
 from estate_audit.storage.tables import store
@@ -82,21 +83,58 @@ def declaration_files_ingest(
 
 
 def audit_run_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = YEAR_END_STAMP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: str = YEAR_END_STAMP,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Audit all uploads in one run. Those that can't run are listed in ``skipped_uploads``."""
+    run = _audit_uploads(spark, data_dir, output_dir, stamp, keep_unknown)
+    return as_symbols(published_cells(run, UploadedEstates.scope))
+
+
+def audit_extra_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str = YEAR_END_STAMP
+) -> DataFrame:
+    """Audit all uploads with their unknown fields, and list the values that reach the reports."""
+    run = _audit_uploads(spark, data_dir, output_dir, stamp, keep_unknown=True)
+
+    def cells_of(report: str, *names: str) -> DataFrame:
+        cells = extra_cells(run.read(report), ["upload_id", SOURCE_POSITION, *names])
+        device, database, *_ = *names, "string(NULL)"
+        return cells.selectExpr(
+            "upload_id",
+            f"'{report}' AS report",
+            f"{SOURCE_POSITION} AS position",
+            f"{device} AS device_name",
+            f"{database} AS database_name",
+            "field",
+            "value",
+        )
+
+    databases = cells_of("databases", "device_name", "database_name")
+    return databases.unionByName(cells_of("vms", "virtual_device"))
+
+
+def _audit_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stamp: str, keep_unknown: bool
+) -> Run:
     run = Run(spark, output_folder(spark, output_dir, "upload-audit-runs"), stamp)
-    scope = UploadedEstates.scope
     if not run.is_published:
-        exports = UploadedExports.parse(read_from_folder(spark, data_dir, UPLOADED_FILES))
-        run.begin({"sources": UPLOADED_FILES.name, "format": "parquet"})
+        files = read_from_folder(spark, data_dir, UPLOADED_FILES)
+        location = find_exports(spark, data_dir)[UPLOADED_FILES.name]
+        inputs = listing_digest(spark, [location])
+        run.begin({"files": location, "inputs": inputs, "columns": {"all": keep_unknown}})
+        exports = UploadedExports.parse(files, keep_unknown)
+        reports = Reports(UploadedEstates(exports), site_columns=[SOURCE_POSITION] * keep_unknown)
         concurrently(
             spark,
-            lambda: write_reports(run, Reports(UploadedEstates(exports))),
+            lambda: write_reports(run, reports),
             lambda: run.write("skipped_uploads", exports.selection.where("NOT runnable")),
         )
         run.publish()
-    return as_symbols(published_cells(run, scope))
+    return run
 
 
 def _files_of(spark: SparkSession, data_dir: str, *exports: Export) -> DataFrame:
@@ -107,6 +145,6 @@ def _load(records: DataFrame, files: DataFrame, output_dir: str | None, name: st
     """Replace the stored rows of each upload that has one of the ``files``; others keep theirs."""
     spark = records.sparkSession
     path = f"{output_folder(spark, output_dir, name)}/{name}"
-    table = KeyedTable(spark, path, RECORD_KEY, dict(records.dtypes))
+    table = KeyedTable(spark, path, RECORD_KEY, dict(records.dtypes), uploads.UPLOAD_LOCALITY)
     table.replace(len(table.batches()), records, files.select("upload_id").distinct())
     return table.read()

@@ -3,32 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from estate_audit.operators.relational import pivot_values
 from estate_audit.reports.clusters import NOT_REPORTED
 from estate_audit.reports.databases import database_report, database_usage
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.evidence import evidence_report, option_keys
 from estate_audit.reports.layout import REPORTS, Layout, option_columns_of, packed_usage
 from estate_audit.reports.packing import Packing
+from estate_audit.reports.usage import Scope
 from estate_audit.reports.vms import database_vms, vm_report
+from estate_audit.schemas import UNKNOWN_FIELDS
+from estate_audit.storage.files import materialize
 
 
 @dataclass
 class Reports:
     """Builds each report from the rows of its level and the usage rolled up to them.
 
-    ``leading`` and ``site_columns`` shape the layout. Given ``stored_databases``, a database report
-    that is already written, the levels above start from it and don't read the evidence again.
+    ``leading`` and ``site_columns`` shape the layout.
     """
 
     estate: Estate
     leading: Mapping[str, Sequence[str]] = field(default_factory=dict)
     site_columns: Sequence[str] = ()
-    stored_databases: DataFrame | None = None
+    options: Sequence[str] | None = None
+    stored_usage: DataFrame | None = None
+
+    def above(self, databases: DataFrame) -> Reports:
+        """A builder for the levels above a written database report, which reads no evidence.
+
+        The usage per device, from which all three start, is worked out once and stored.
+        """
+        packing, scope = Packing(list(option_columns_of(databases).values())), self.estate.scope
+        usage = _per_device(packed_usage(databases, [*scope, "device_name"]), packing, scope)
+        return replace(self, options=packing.options, stored_usage=materialize(usage, "usage"))
 
     def build(self, name: str) -> DataFrame:
         if name not in REPORTS:
@@ -42,15 +56,15 @@ class Reports:
     def databases(self) -> DataFrame:
         estate = self.estate
         rows = database_report(estate.installed, estate.evidence, self.packing, estate.scope)
-        return self._laid_out("databases", rows)
+        return self._laid_out("databases", rows, extras_of=estate.installed)
 
     def vms(self, databases_only: bool = True, roll_up: bool = True) -> DataFrame:
         """The VM report, whose database filter and option columns can each be switched off."""
         estate = self.estate
-        databases = estate.installed if databases_only else None
+        databases = estate.covered_devices if databases_only else None
         usage = self.device_usage if roll_up else None
         rows = vm_report(estate.sightings, databases, usage, estate.scope)
-        return self._laid_out("vms", rows, with_options=roll_up)
+        return self._laid_out("vms", rows, roll_up, extras_of=estate.sightings)
 
     def hosts(self) -> DataFrame:
         rows = self.estate.hosts_of(self.placed_usage, self.packing.strongest())
@@ -63,25 +77,21 @@ class Reports:
 
     @cached_property
     def packing(self) -> Packing:
-        if self.stored_databases is None:
-            return Packing(option_keys(self.estate.evidence))
-        return Packing(list(option_columns_of(self.stored_databases).values()))
+        return Packing(option_keys(self.estate.evidence) if self.options is None else self.options)
 
     @cached_property
     def device_usage(self) -> DataFrame:
-        estate, device = self.estate, [*self.estate.scope, "device_name"]
-        if self.stored_databases is None:
-            usage = database_usage(estate.installed, estate.evidence, self.packing, estate.scope)
-        else:
-            usage = packed_usage(self.stored_databases, device)
-        per_device = usage.groupBy(*device).agg(*self.packing.strongest())
-        return per_device.withColumnRenamed("device_name", "virtual_device")
+        estate = self.estate
+        if self.stored_usage is not None:
+            return self.stored_usage
+        usage = database_usage(estate.installed, estate.evidence, self.packing, estate.scope)
+        return _per_device(usage, self.packing, estate.scope)
 
     @cached_property
     def placed_usage(self) -> DataFrame:
-        """Each database VM's usage, once for every host on which it is placed."""
-        estate = self.estate
-        return database_vms(estate.placements, estate.installed, estate.scope, self.device_usage)
+        """Each covered VM's usage, once for every host on which it is placed."""
+        estate, usage = self.estate, self.device_usage
+        return database_vms(estate.placements, estate.covered_devices, estate.scope, usage)
 
     @cached_property
     def cluster_usage(self) -> DataFrame:
@@ -91,6 +101,22 @@ class Reports:
         members = host_usage.join(self.estate.host_clusters, host)
         return members.groupBy(*scope, "cluster_name").agg(*strongest)
 
-    def _laid_out(self, name: str, rows: DataFrame, with_options: bool = True) -> DataFrame:
+    def _laid_out(
+        self,
+        name: str,
+        rows: DataFrame,
+        with_options: bool = True,
+        extras_of: DataFrame | None = None,
+    ) -> DataFrame:
+        extra_fields = []
+        if extras_of is not None and UNKNOWN_FIELDS in extras_of.columns:
+            named = extras_of.select(F.explode(f"{UNKNOWN_FIELDS}.key"))
+            extra_fields = pivot_values(named, "unknown fields")
         options = self.packing.options if with_options else ()
-        return Layout(options, self.leading, self.estate.scope, self.site_columns).apply(name, rows)
+        layout = Layout(options, self.leading, self.estate.scope, self.site_columns)
+        return layout.apply(name, rows, extra_fields)
+
+
+def _per_device(usage: DataFrame, packing: Packing, scope: Scope) -> DataFrame:
+    per_device = usage.groupBy(*scope, "device_name").agg(*packing.strongest())
+    return per_device.withColumnRenamed("device_name", "virtual_device")

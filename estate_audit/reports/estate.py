@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estate_audit.functions.columns import greatest_per_key
 from estate_audit.functions.strength import Strength, result_priority
 from estate_audit.operators.relational import empty_table
 from estate_audit.reports import clusters, databases, evidence, hosts, usage, vms
@@ -14,18 +17,32 @@ from estate_audit.schemas import CLUSTERS, DATABASES, DECLARATIONS, EVIDENCE, HO
 from estate_audit.sources.exports import Exports
 
 
+class Vms(Enum):
+    """Which VMs an audit covers, unless a one-column DataFrame lists their names."""
+
+    WITH_DATABASES = "with-databases"
+    ALL = "all"
+
+
 class Estate:
     """Lazy tables for databases, VMs, hosts and clusters, each built on the level below.
 
     Only the exports that a table needs are read, and fallback sources apply throughout. What drops
     out at one level, such as a database on an unknown VM, reaches no higher one. With ``at_least``,
-    weaker evidence is left out of the cells from the start.
+    weaker evidence is left out of the cells from the start. ``covered`` says which VMs the VM
+    report and the levels above it cover.
     """
 
     scope: usage.Scope = ()
 
-    def __init__(self, exports: Exports, at_least: Strength | None = None):
+    def __init__(
+        self,
+        exports: Exports,
+        at_least: Strength | None = None,
+        covered: Vms | DataFrame = Vms.WITH_DATABASES,
+    ):
         self.exports = exports
+        self._covered = covered
         self._at_least = at_least
 
     @classmethod
@@ -62,11 +79,20 @@ class Estate:
     @cached_property
     def locations(self) -> DataFrame:
         """Each VM, once for every host or blank that its sightings name."""
-        return hosts.vm_locations(self.sightings, self.scope)
+        located = hosts.vm_locations(self.sightings, self.scope)
+        # Under either rule, all VMs that have usage are covered, so only a list must be applied.
+        return located if isinstance(self._covered, Vms) else self.covered_vms(located)
+
+    @cached_property
+    def covered_devices(self) -> DataFrame | None:
+        """Rows with the ``device_name`` of each covered VM, or None if all are covered."""
+        if isinstance(self._covered, Vms):
+            return self.installed if self._covered is Vms.WITH_DATABASES else None
+        return self._covered.toDF("device_name")
 
-    def with_databases(self, vm_rows: DataFrame) -> DataFrame:
-        """The rows of those VMs that host a database."""
-        return vms.database_vms(vm_rows, self.installed, self.scope)
+    def covered_vms(self, vm_rows: DataFrame) -> DataFrame:
+        """The rows of those VMs that are covered; by default, those that host a database."""
+        return vms.database_vms(vm_rows, self.covered_devices, self.scope)
 
     @cached_property
     def device_cells(self) -> DataFrame:
@@ -87,7 +113,7 @@ class Estate:
         """The database VMs for which neither discovery nor declarations in use name a host."""
         is_declared = self.exports.host_source is DECLARATIONS
         declarations = self.exports.read(DECLARATIONS) if is_declared else None
-        return self.with_databases(hosts.unplaced_vms(self.locations, declarations))
+        return self.covered_vms(hosts.unplaced_vms(self.locations, declarations))
 
     @cached_property
     def host_records(self) -> DataFrame:
@@ -105,7 +131,7 @@ class Estate:
     @cached_property
     def hosts(self) -> DataFrame:
         """The hosts on which a database VM runs."""
-        return self.hosts_of(self.with_databases(self.placements))
+        return self.hosts_of(self.covered_vms(self.placements))
 
     def hosts_of(self, placements: DataFrame, over_vms: Sequence[Column] = ()) -> DataFrame:
         """The hosts in ``placements``. A host export has its own VM count; declarations don't."""
@@ -118,6 +144,20 @@ class Estate:
     def host_cells(self) -> DataFrame:
         return usage.roll_up(self.device_cells, self.placements, *hosts.PLACEMENT, self.scope)
 
+    @cached_property
+    def sized_host_cells(self) -> DataFrame:
+        """The host cells beside their host's hardware, from one pass over the placements.
+
+        A device's cells travel as one short list, and each host gathers the distinct ones.
+        """
+        device = [*self.scope, F.expr("device_name AS virtual_device")]
+        listed = F.expr("sort_array(collect_set(struct(option_key AS key, priority))) AS cells")
+        per_device = self.database_cells.groupBy(device).agg(listed)
+        placed = vms.database_vms(self.placements, self.covered_devices, self.scope, per_device)
+        occupied = self.hosts_of(placed, [F.expr("flatten(collect_set(cells)) AS cells")])
+        strongest = F.inline(greatest_per_key(F.col("cells"))).alias("option_key", "priority")
+        return occupied.select("*", strongest).drop("cells")
+
     @cached_property
     def cluster_records(self) -> DataFrame:
         if self.exports.cluster_source:

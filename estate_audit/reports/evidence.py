@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_audit.functions.strength import USED, has_strength, priority_symbol, result_priority
 from estate_audit.functions.text import PLACEHOLDER, fold
-from estate_audit.operators.relational import first_per_key
+from estate_audit.operators.relational import first_per_key, pivot_values
 from estate_audit.reports.packing import Packing
 from estate_audit.reports.usage import Scope, strongest
 from estate_audit.schemas import EVIDENCE
@@ -100,16 +100,8 @@ def option_catalog(evidence: DataFrame) -> DataFrame:
 
 
 def option_keys(evidence: DataFrame) -> list[str]:
-    """The sorted option keys, which become columns and so must be known while planning.
-
-    Like Spark's own pivot, this fails beyond ``spark.sql.pivotMaxValues`` of them.
-    """
-    most = int(evidence.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    keys = evidence.select(F.ifnull(fold("option_name"), F.lit(""))).distinct()
-    found = [key for (key,) in keys.limit(most + 2).collect() if key]
-    if len(found) > most:
-        raise ValueError(f"evidence names more than {most} options (spark.sql.pivotMaxValues)")
-    return sorted(found)
+    """The sorted option keys, which become columns and so must be known while planning."""
+    return pivot_values(evidence.select(F.nullif(fold("option_name"), F.lit(""))), "options")
 
 
 def option_matrix(evidence: DataFrame, packing: Packing, scope: Scope = ()) -> DataFrame:

@@ -12,14 +12,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from estate_audit.functions.columns import text_array
 from estate_audit.functions.strength import symbol_priority
-from estate_audit.operators.relational import quoted
+from estate_audit.operators.relational import quoted, with_names
 from estate_audit.reports.packing import Packing
 from estate_audit.reports.usage import Scope
-from estate_audit.schemas import EVIDENCE
+from estate_audit.schemas import EVIDENCE, UNKNOWN_FIELDS
 
 # The columns with which each report begins.
 LEADING_COLUMNS = {
@@ -99,6 +98,8 @@ OPTION_REPORTS = {
 
 OPTION_PREFIX = "option:"
 _OPTION_TAG = "option_key"
+EXTRA_PREFIX = "extra:"
+_EXTRA_TAG = "extra_field"
 
 
 @dataclass(frozen=True)
@@ -135,11 +136,15 @@ class Layout:
             raise ValueError(f"the {report} report has no column {', '.join(sorted(unknown))}")
         return [*self.scope, *leading, *sorted(present.difference(leading))]
 
-    def apply(self, report: str, rows: DataFrame) -> DataFrame:
-        """Lay out a report, spreading its packed usage over the option columns."""
+    def apply(self, report: str, rows: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+        """Lay out a report, spreading its packed usage over the option columns.
+
+        Each of ``extra_fields`` is taken from the rows' unknown fields, into a column at the end.
+        """
         packing = Packing(self.options)
-        order = self.columns(report, set(rows.columns) - set(packing.columns))
-        return widen(rows, order, packing, self.option_columns if report in OPTION_REPORTS else {})
+        order = self.columns(report, set(rows.columns) - {*packing.columns, UNKNOWN_FIELDS})
+        options = self.option_columns if report in OPTION_REPORTS else {}
+        return widen(rows, order, packing, options, name_extra_columns(extra_fields, order))
 
 
 def name_option_columns(options: Sequence[str], fixed: Iterable[str]) -> dict[str, str]:
@@ -148,24 +153,57 @@ def name_option_columns(options: Sequence[str], fixed: Iterable[str]) -> dict[st
     columns = {option: option for option in options if option not in taken}
     for option in sorted(taken.intersection(options)):
         name = OPTION_PREFIX + option
-        while name in columns:
+        while name in columns or name in options:
             name = OPTION_PREFIX + name
         columns[name] = option
     return columns
 
 
+def name_extra_columns(fields: Sequence[str], others: Iterable[str]) -> dict[str, str]:
+    """The field of each extra column. A name that is empty or taken, in any case, gets a prefix."""
+    taken, columns = {"", *(name.upper().lower() for name in others)}, {}
+    for extra in fields:
+        name = extra
+        while name.upper().lower() in taken:
+            name = EXTRA_PREFIX + name
+        taken.add(name.upper().lower())
+        columns[name] = extra
+    return columns
+
+
 def widen(
-    rows: DataFrame, order: Sequence[str], packing: Packing, option_columns: Mapping[str, str]
+    rows: DataFrame,
+    order: Sequence[str],
+    packing: Packing,
+    option_columns: Mapping[str, str],
+    extra_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Select the columns in ``order``, of which the option columns show the packed usage."""
     places = {option: place for place, option in enumerate(packing.options)}
-    values = {name: f"_symbols[{places[option]}]" for name, option in option_columns.items()}
-    # Unpacking column by column would generate a method too long for the JVM to compile.
-    unpacked = rows.withColumn("_symbols", packing.symbols()) if values else rows
-    wide = unpacked.selectExpr(*[values.get(name) or quoted(name) for name in order]).toDF(*order)
-    tags = {name: {_OPTION_TAG: option} for name, option in option_columns.items()}
-    tagged = [StructField(f.name, f.dataType, metadata=tags.get(f.name)) for f in wide.schema]
-    return wide.to(StructType(tagged))
+    values = {name: quoted(name) for name in order}
+    tags: dict[str, dict] = {name: {} for name in order}
+    if option_columns:
+        # Unpacking column by column would generate a method too long for the JVM to compile.
+        rows = rows.withColumn("_symbols", packing.symbols())
+    for name, option in option_columns.items():
+        values[name], tags[name] = f"_symbols[{places[option]}]", {_OPTION_TAG: option}
+    if extra_columns:
+        rows = rows.withColumn(
+            "_extras", F.transform(text_array(*extra_columns.values()), _last_value)
+        )
+        for place, (name, extra) in enumerate(extra_columns.items()):
+            values[name], tags[name] = f"_extras[{place}]", {_EXTRA_TAG: extra}
+    return with_names(rows.selectExpr(*values.values()), tags)
+
+
+def extra_cells(report: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns with the ``field`` and ``value`` of each filled extra cell."""
+    extras = {f.name: f.metadata[_EXTRA_TAG] for f in report.schema if _EXTRA_TAG in f.metadata}
+    plain = {name: f"_extra_{place}" for place, name in enumerate(extras)}
+    renamed = report.toDF(*[plain.get(name, name) for name in report.columns])
+    cells = renamed.select(*kept, F.posexplode(_array_of(plain.values()))).where("col IS NOT NULL")
+    extra = F.get(text_array(*extras.values()), "pos")
+    return cells.select(*kept, extra, "col").toDF(*kept, "field", "value")
 
 
 def option_columns_of(report: DataFrame) -> dict[str, str]:
@@ -212,6 +250,11 @@ def list_options(report: DataFrame) -> DataFrame:
     return rows.withColumn("options", F.concat_ws(";", pairs)).drop(*symbols)
 
 
+def _last_value(extra: Column) -> Column:
+    entries = F.filter(UNKNOWN_FIELDS, lambda entry: entry["key"] == extra)
+    return F.try_element_at(entries, F.lit(-1))["value"]
+
+
 def _array_of(columns: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(columns)}) AS array<string>)")
 

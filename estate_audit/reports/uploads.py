@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 from estate_audit.operators.relational import lookup
 from estate_audit.reports import hosts, vms
 from estate_audit.reports.estate import Estate
-from estate_audit.schemas import AUDIT_EXPORTS, CLUSTERS, DECLARATIONS, DEVICES, HOSTS, VMS, Export
+from estate_audit.schemas import (
+    AUDIT_EXPORTS,
+    CLUSTERS,
+    DECLARATIONS,
+    DEVICES,
+    HOSTS,
+    INVENTORIES,
+    VMS,
+    Export,
+)
 from estate_audit.session import concurrently
 from estate_audit.sources import uploads
 from estate_audit.sources.exports import NO_SOURCE
 from estate_audit.storage.files import materialize
 
+# Where unknown fields are kept, this column of a report says which record they come from.
+SOURCE_POSITION = "source_position"
+
 
 @dataclass(frozen=True)
 class UploadedExports:
@@ -27,15 +39,22 @@ class UploadedExports:
     records: Mapping[str, DataFrame]
 
     @classmethod
-    def parse(cls, files: DataFrame) -> UploadedExports:
-        """Validate every file, choose sources, and parse each chosen file once."""
+    def parse(cls, files: DataFrame, keep_unknown: bool = False) -> UploadedExports:
+        """Validate every file, choose sources, and parse each chosen file once.
+
+        With ``keep_unknown``, databases and VMs also bring the fields that no schema declares.
+        """
         inspected = materialize(uploads.inspect_files(files).drop("content"), "inspected-files")
         selection = materialize(uploads.select_sources(inspected), "selected-sources")
         chosen = uploads.current_file_ids(uploads.of_chosen_sources(inspected, selection))
         chosen = materialize(chosen, "chosen-files")
 
         def landed(export: Export) -> tuple[str, DataFrame]:
-            records = uploads.uploaded_records(files, export, chosen)
+            if keep_unknown and export in INVENTORIES:
+                records = uploads.uploaded_records(files, export.with_unknown_fields(), chosen)
+                records = records.withColumn(SOURCE_POSITION, records["position"])
+            else:
+                records = uploads.uploaded_records(files, export, chosen)
             return export.name, materialize(records, export.name)
 
         steps = [partial(landed, export) for export in AUDIT_EXPORTS]

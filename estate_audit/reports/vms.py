@@ -61,10 +61,18 @@ def vm_inventory(sightings: DataFrame) -> DataFrame:
 
 
 def database_vms(
-    rows: DataFrame, databases: DataFrame, scope: Scope = (), device_usage: DataFrame | None = None
+    rows: DataFrame,
+    databases: DataFrame | None,
+    scope: Scope = (),
+    device_usage: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of VMs named exactly like a device with a database, with any ``device_usage``."""
+    """The rows of VMs named exactly like a ``device_name`` of ``databases``; without those, all.
+
+    Given ``device_usage``, which has a row per ``virtual_device``, each VM gets its columns.
+    """
     key = [*scope, "virtual_device"]
+    if databases is None:
+        return rows if device_usage is None else lookup(rows, device_usage, key)
     devices = databases.selectExpr(*scope, "device_name AS virtual_device").distinct()
     if device_usage is not None:
         devices = devices.join(device_usage, key, "left")
@@ -78,17 +86,10 @@ def vm_report(
     device_usage: DataFrame | None = None,
     scope: Scope = (),
 ) -> DataFrame:
-    """One row per sighting, with recovered hardware details.
-
-    Given ``databases``, only the VMs that host one stay. Given ``device_usage``, which has a row
-    per ``virtual_device``, each VM gets its columns.
-    """
-    rows = sightings
-    if databases is not None:
-        rows = database_vms(sightings, databases, scope, device_usage)
-    elif device_usage is not None:
-        rows = lookup(sightings, device_usage, [*scope, "virtual_device"])
-    return vm_inventory(rows).drop(*_NOT_REPORTED)
+    """One row per sighting that ``database_vms`` keeps, with recovered hardware details."""
+    return vm_inventory(database_vms(sightings, databases, scope, device_usage)).drop(
+        *_NOT_REPORTED
+    )
 
 
 def host_vm_sizing(inventory: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ from dataclasses import dataclass, replace
 
 Columns = Mapping[str, str]
 
+# The column that holds a record's undeclared fields as text, where those are asked for.
+UNKNOWN_FIELDS = "_unknown_fields"
+_ENTRIES = "array<struct<key:string,value:string>>"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -35,6 +39,10 @@ class Export:
         added = {name: "string" for name in names if name not in self.columns}
         return replace(self, fields={**self.fields, **added})
 
+    def with_unknown_fields(self) -> Export:
+        """The same export with a further column for all fields that it doesn't declare."""
+        return replace(self, fields={**self.fields, UNKNOWN_FIELDS: _ENTRIES})
+
     def only(self, names: Iterable[str]) -> Export:
         """The same export cut down to those of ``names`` that it has."""
         kept = {name: self.fields[name] for name in names if name in self.fields}
@@ -245,6 +253,39 @@ AGREEMENT_TERMS = Export(
     arrival=_NUMBERED,
 )
 
+AGREEMENT_HOSTS = Export(
+    "agreement_hosts",
+    {"physical_device": "string", "contract_ref": "string", "metric": "string"},
+    required=("physical_device",),
+    arrival=_NUMBERED,
+)
+
+DATABASE_PROFILES = Export(
+    "database_profiles",
+    {
+        "device_name": "string",
+        "database_name": "string",
+        "database_role": "string",
+        "named_users": "bigint",
+    },
+    required=("device_name", "database_name"),
+    arrival=_NUMBERED,
+)
+
+DEVICE_MEMORY = Export(
+    "device_memory",
+    {"device_name": "string", "memory_gb": "bigint"},
+    required=("device_name",),
+    arrival=_NUMBERED,
+)
+
+CLUSTER_POLICIES = Export(
+    "cluster_policies",
+    {"cluster_name": "string", "max_threads_per_core": "double", "max_memory_ratio": "double"},
+    required=("cluster_name",),
+    arrival=_NUMBERED,
+)
+
 UPLOADED_FILES = Export(
     "export_files",
     {"upload_id": "bigint", "file_name": "string", "content": "string"},
@@ -253,4 +294,26 @@ UPLOADED_FILES = Export(
 )
 
 AUDIT_EXPORTS = (EVIDENCE, DATABASES, VMS, DEVICES, HOSTS, DECLARATIONS, CLUSTERS)
-ALL_EXPORTS = (*AUDIT_EXPORTS, ENTITLEMENTS, AGREEMENT_TERMS, UPLOADED_FILES)
+# The inventories whose records become rows of a report, and so can carry further fields into it.
+INVENTORIES = (DATABASES, VMS, DEVICES)
+ALL_EXPORTS = (
+    *AUDIT_EXPORTS,
+    ENTITLEMENTS,
+    AGREEMENT_TERMS,
+    AGREEMENT_HOSTS,
+    DATABASE_PROFILES,
+    DEVICE_MEMORY,
+    CLUSTER_POLICIES,
+    UPLOADED_FILES,
+)
+
+# The file names under which the exporter delivers, as shell patterns.
+USUAL_FILE_NAMES = {
+    EVIDENCE.name: ("Options Usage Evidence.json",),
+    DATABASES.name: ("Databases on Infrastructure.json", "*Databases Installed.json"),
+    VMS.name: ("Virtual Devices.json",),
+    DEVICES.name: ("All Devices.json",),
+    HOSTS.name: ("Physical Hosts.json",),
+    DECLARATIONS.name: ("host_declaration_template.csv",),
+    CLUSTERS.name: ("Virtualization Clusters.json",),
+}

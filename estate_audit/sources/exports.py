@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from fnmatch import fnmatchcase
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estate_audit.operators.relational import empty_table
 from estate_audit.schemas import (
     ALL_EXPORTS,
+    AUDIT_EXPORTS,
     CLUSTERS,
     DATABASES,
     DECLARATIONS,
     DEVICES,
     EVIDENCE,
     HOSTS,
+    INVENTORIES,
+    USUAL_FILE_NAMES,
     VMS,
     Export,
 )
@@ -38,7 +43,8 @@ _SUFFIXES = ("parquet", "json", "csv")
 class Exports:
     """Exports by name, each given as a path or a DataFrame and read when first needed.
 
-    ``extra_columns`` names site-specific text columns to read beside the declared ones.
+    ``extra_columns`` names site-specific text columns to read beside the declared ones. With
+    ``keep_unknown``, databases and VMs also bring all their other fields, whatever they are called.
     """
 
     def __init__(
@@ -46,8 +52,10 @@ class Exports:
         spark: SparkSession,
         locations: Mapping[str, str | DataFrame],
         extra_columns: Mapping[str, Sequence[str]] | None = None,
+        keep_unknown: bool = False,
     ):
         self.spark = spark
+        self.keep_unknown = keep_unknown
         self._locations = dict(locations)
         self.extra_columns = dict(extra_columns or {})
         self._tables: dict[str, DataFrame] = {}
@@ -67,6 +75,37 @@ class Exports:
                 self._tables[export.name] = self._load(export)
         return self._tables[export.name]
 
+    def read_or_empty(self, export: Export) -> DataFrame:
+        """The records of an export that needn't be delivered."""
+        return (
+            self.read(export) if self.delivered(export) else empty_table(self.spark, export.columns)
+        )
+
+    def fingerprint(self) -> dict[str, str]:
+        """Digests that change when any input of an audit does: its files, or a DataFrame's rows."""
+        given = {e.name: self._locations[e.name] for e in AUDIT_EXPORTS if self.delivered(e)}
+        paths = [location for location in given.values() if isinstance(location, str)]
+        digests = {
+            name: partial(files.content_digest, rows)
+            for name, rows in given.items()
+            if not isinstance(rows, str)
+        }
+        if paths:
+            digests["files"] = partial(files.listing_digest, self.spark, paths)
+        return dict(zip(digests, concurrently(self.spark, *digests.values())))
+
+    def files_of(self, sources: Mapping[str, str]) -> dict[str, str]:
+        """The location of each of the chosen sources that is given as a path."""
+        located = {report: self._locations.get(name) for report, name in sources.items()}
+        return {report: path for report, path in located.items() if isinstance(path, str)}
+
+    def unused_files(self, sources: Mapping[str, str]) -> list[str]:
+        """What else lies in the folders of the chosen sources."""
+        used = {path.rstrip("/") for path in self.files_of(sources).values()}
+        folders = {path[: path.rfind("/") + 1] for path in used}
+        beside = {at + name for at in folders for name in files.children(self.spark, at or ".")}
+        return sorted(beside - used)
+
     def delivered(self, export: Export) -> bool:
         location = self._locations.get(export.name)
         if isinstance(location, str):
@@ -129,6 +168,8 @@ class Exports:
         if not self.delivered(export):
             raise MissingExport(f"{export.name} is missing")
         declared = export.with_text_fields(self.extra_columns.get(export.name, ()))
+        if self.keep_unknown and export in INVENTORIES:
+            declared = declared.with_unknown_fields()
         location = self._locations[export.name]
         if isinstance(location, str):
             return read_export(self.spark, declared, location)
@@ -138,12 +179,18 @@ class Exports:
 def find_exports(
     spark: SparkSession, folder: str, without: Iterable[Export] = ()
 ) -> dict[str, str]:
-    """The path of each export that a folder holds as ``<name>.parquet``, ``.json`` or ``.csv``."""
-    present = set(files.children(spark, folder))
+    """The path of each export that a folder holds.
+
+    An export is found as ``<name>.parquet``, ``.json`` or ``.csv``, or else under the exporter's
+    usual file name.
+    """
+    present = files.children(spark, folder)
     skipped = {export.name for export in without}
     locations = {}
     for export in ALL_EXPORTS:
-        found = [name for suffix in _SUFFIXES if (name := f"{export.name}.{suffix}") in present]
+        patterns = [f"{export.name}.{suffix}" for suffix in _SUFFIXES]
+        patterns += USUAL_FILE_NAMES.get(export.name, ())
+        found = [name for pattern in patterns for name in present if fnmatchcase(name, pattern)]
         if found and export.name not in skipped:
             locations[export.name] = f"{folder}/{found[0]}"
     return locations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -10,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_audit.functions.json_text import json_objects
-from estate_audit.operators.relational import conform
-from estate_audit.schemas import Export, ddl
-from estate_audit.sources.records import parse_csv, typed_cell, typed_records
+from estate_audit.functions.json_text import json_objects, typed_value
+from estate_audit.operators.relational import conform, quoted
+from estate_audit.schemas import UNKNOWN_FIELDS, Export
+from estate_audit.sources import chunks
+from estate_audit.sources.records import parse_csv, parse_json, typed_cell, typed_records
 from estate_audit.storage.files import materialize
 
 # Spark's error conditions for files that aren't Parquet, and for folders without any file.
@@ -41,12 +43,15 @@ def read_export(spark: SparkSession, export: Export, location: str) -> DataFrame
     """Read a file, or a folder of files, with the export's declared schema.
 
     A location that ends in ``.json`` or ``.csv`` is validated and converted to shared Parquet, so
-    that no report parses it again. Any other location is read as Parquet.
-    Records that bring no ``record_no`` are numbered by file name, then by place in the file.
+    that no report parses it again. Files of any size are split among tasks, and their values
+    follow the same rules as those of uploaded files. Any other location is read as Parquet.
+    Unless all records bring a ``record_no``, they are numbered by file name, then by place.
     """
     suffix = location.rstrip("/").lower().rpartition(".")[2]
-    read = {"json": _read_json, "csv": _read_csv}.get(suffix, _read_parquet)
-    return read(spark, export, location)
+    syntax = {"json": chunks.JSON, "csv": chunks.CSV}.get(suffix)
+    if syntax is None:
+        return _read_parquet(spark, export, location)
+    return _read_text(spark, export, location, syntax)
 
 
 def with_declared_schema(rows: DataFrame, export: Export) -> DataFrame:
@@ -54,78 +59,124 @@ def with_declared_schema(rows: DataFrame, export: Export) -> DataFrame:
     found = {name.lower() for name in rows.columns}
     needed = [*export.required, *(["record_no"] if "record_no" in export.arrival else [])]
     _require(export, [name for name in needed if name not in found])
+    if UNKNOWN_FIELDS in export.fields:
+        rows = rows.withColumn(UNKNOWN_FIELDS, _unknown_columns(rows, export))
     return conform(rows, export.columns)
 
 
+def _unknown_columns(rows: DataFrame, export: Export) -> Column:
+    def entry(name: str, kind: str) -> Column:
+        value = F.to_json(quoted(name)) if "<" in kind else F.col(quoted(name)).cast("string")
+        return F.struct(F.lit(name).alias("key"), value.alias("value"))
+
+    declared = {name.lower() for name in export.columns}
+    return F.array(*[entry(*column) for column in rows.dtypes if column[0].lower() not in declared])
+
+
 def _read_parquet(spark: SparkSession, export: Export, location: str) -> DataFrame:
+    """One file tells the types. Only if it lacks a column are the footers of the others read."""
     try:
-        rows = spark.read.parquet(location, mergeSchema=True)
+        rows = spark.read.parquet(location)
+        if not set(export.columns) <= set(rows.columns):
+            rows = spark.read.parquet(location, mergeSchema=True)
     except (PySparkException, Py4JJavaError) as error:
         if any(condition in str(error) for condition in _NOT_PARQUET):
             raise MalformedExport(f"{export.name} at {location} is not Parquet") from error
         raise
     if "record_no" in export.arrival and "record_no" not in rows.columns:
         placed = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
-        rows = _number_files(placed).withColumn("record_no", _record_no("_row"))
+        numbered = _number_files(placed).selectExpr(
+            "*", "shiftleft(_file_no, 33) + _row AS record_no"
+        )
+        rows = numbered.drop("_file_no", "_row")
     return with_declared_schema(rows, export)
 
 
-def _read_json(spark: SparkSession, export: Export, location: str) -> DataFrame:
-    """Fields are read as text first, so a quoted count is kept and a bad one spoils no other."""
-    _validate_json(spark, export, location)
-    reader = spark.read.schema(ddl(dict.fromkeys(export.fields, "string")))
-    texts = reader.json(location, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
-    not_text = {name: kind for name, kind in export.fields.items() if kind != "string"}
-    typed = {name: typed_cell(texts[name], kind) for name, kind in not_text.items()}
-    # An array is never split among tasks, so a task's row counter rises through each file.
-    placed = texts.withColumns(typed).selectExpr(
-        "*", "_metadata.file_path AS _path", f"monotonically_increasing_id() % {2**33} AS _row"
+def _read_text(
+    spark: SparkSession, export: Export, location: str, syntax: chunks.Syntax
+) -> DataFrame:
+    shape = (
+        "complete JSON arrays of records"
+        if syntax is chunks.JSON
+        else "CSV with the required headers"
     )
-    numbered = _number_files(placed).withColumn("record_no", _record_no("_row"))
-    return materialize(conform(numbered, export.columns), export.name)
-
-
-def _validate_json(spark: SparkSession, export: Export, location: str) -> None:
-    """Spark's reader would accept blank files, and silently stop after a file's first value."""
-    texts = _whole_files(spark, location)
-    named = [F.col("content").rlike(rf'"{name}"\s*:').alias(name) for name in export.required]
-    sizes = texts.select(F.array_size(json_objects("content", "struct<>")).alias("size"), *named)
-    summary = sizes.agg(F.count("size"), F.sum("size"), *map(F.bool_or, export.required))
-    well_formed, records, *present = summary.first()
-    if well_formed < max(len(texts.inputFiles()), 1):
-        raise MalformedExport(f"{export.name} at {location} is not complete JSON arrays of records")
+    malformed = MalformedExport(f"{export.name} at {location} is not {shape}")
+    cut = chunks.cut_files(spark, location, syntax)
+    if cut.is_broken:
+        raise malformed
+    landed = materialize(_chunk_records(cut.rows, export, syntax), export.name)
+    if cut.has_pieces:
+        straddling = chunks.joined(landed.where("_piece IS NOT NULL").select("_piece.*"))
+        more = materialize(_chunk_records(straddling, export, syntax), export.name)
+        landed = landed.where("_piece IS NULL").unionByName(more)
+
+    own_number = "record_no" if "record_no" in export.arrival else "_place"
+    broken, records, numbered, *present = landed.selectExpr(
+        "count_if(_is_broken)",
+        "count(_place)",
+        f"count(_place, {own_number})",
+        *[f"any(array_contains(_present, '{name}'))" for name in export.required],
+    ).first()
+    if broken:
+        raise malformed
     if records:
         _require(export, [name for name, found in zip(export.required, present) if not found])
+    rows = landed.where("_place IS NOT NULL")
+    return conform(
+        rows if numbered == records else rows.withColumn("record_no", rows["_place"]),
+        export.columns,
+    )
 
 
-def _read_csv(spark: SparkSession, export: Export, location: str) -> DataFrame:
-    """Hand-written files differ in their headers, so each is read whole and under its own."""
-    texts = _whole_files(spark, location)
-    parsed = _number_files(texts).select("_file_no", parse_csv(export).alias("records"))
-    landed = materialize(parsed, export.name)
-    if landed.where("records IS NOT NULL").count() < max(len(texts.inputFiles()), 1):
-        raise MalformedExport(f"{export.name} at {location} is not CSV with the required headers")
-    records = typed_records(landed.select("_file_no", F.posexplode("records")), export, typed_cell)
-    return conform(records.withColumn("record_no", _record_no("position")), export.columns)
-
+def _chunk_records(cut: DataFrame, export: Export, syntax: chunks.Syntax) -> DataFrame:
+    """Typed records with their ``_place``, and at least one row per chunk with its verdict.
 
-def _whole_files(spark: SparkSession, location: str) -> DataFrame:
-    texts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return texts.selectExpr("_metadata.file_path AS _path", "value AS content")
+    ``_present`` has the required fields that the chunk names. A piece is passed on as ``_piece``.
+    """
+    with_arrival = replace(export, fields=export.columns)
+    required, is_whole = F.lit(list(export.required)), F.isnull("piece")
+    if syntax is chunks.JSON:
+        parse, convert, is_record = parse_json, typed_value, "starts_file OR pos > 0"
+        # A field that is null throughout looks like an absent one, unless the keys are read too.
+        are_filled = " AND ".join(
+            f"exists(records, r -> r.{n} IS NOT NULL)" for n in export.required
+        )
+        keys = F.flatten(F.transform(json_objects("content", "map<string, string>"), F.map_keys))
+        present = F.when(F.expr(are_filled), required).otherwise(F.array_intersect(required, keys))
+    else:
+        parse, convert, is_record, present = parse_csv, typed_cell, "true", required
+    parsed = cut.withColumn("records", F.when(is_whole, parse(with_arrival)))
+    judged = parsed.select(
+        "chunk_no",
+        "starts_file",
+        "records",
+        F.when(~is_whole, F.struct(*cut.columns)).alias("_piece"),
+        (is_whole & F.isnull("records")).alias("_is_broken"),
+        present.alias("_present"),
+    )
+    exploded = judged.select("*", F.posexplode_outer("records")).selectExpr(
+        "_piece",
+        "_is_broken",
+        "_present",
+        f"if({is_record}, chunk_no * {chunks.CHUNK_BYTES} + pos, NULL) AS _place",
+        "pos",
+        "col",
+    )
+    return typed_records(exploded, with_arrival, convert, position="_position")
 
 
 def _number_files(rows: DataFrame) -> DataFrame:
-    """Replace ``_path`` by ``_file_no``, its place in the sorted listing that Spark already has."""
+    """Replace ``_path`` by ``_file_no``, its place in the sorted listing that Spark already has.
+
+    Paths are matched by digest, so Spark can broadcast the numbers of very many files.
+    """
     paths = [re.sub(_URI_SCHEME, "", path) for path in sorted(rows.inputFiles())]
-    listing = pa.table(
-        {"_path": pa.array(paths, pa.string()), "_file_no": pa.array(range(len(paths)), pa.int64())}
+    listing = rows.sparkSession.createDataFrame(
+        pa.table({"_path": pa.array(paths, pa.string()), "_file_no": pa.arange(0, len(paths))})
     )
-    bare = rows.withColumn("_path", F.regexp_replace("_path", _URI_SCHEME, ""))
-    return bare.join(rows.sparkSession.createDataFrame(listing), "_path", "left").drop("_path")
-
-
-def _record_no(place_in_file: str) -> Column:
-    return F.expr(f"shiftleft(_file_no, 33) + {place_in_file}")
+    digest = F.xxhash64(F.regexp_replace("_path", _URI_SCHEME, ""))
+    numbers = materialize(listing.withColumn("_path", digest), "file-numbers")
+    return rows.withColumn("_path", digest).join(numbers, "_path", "left").drop("_path")
 
 
 def _require(export: Export, lacking: list[str]) -> None:

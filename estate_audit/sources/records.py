@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_audit.functions.columns import let
 from estate_audit.functions.csv_text import csv_records
-from estate_audit.functions.json_text import json_objects, mark_bare_values, typed_value
+from estate_audit.functions.dates import date_or_instant
+from estate_audit.functions.json_text import (
+    escape_marks,
+    json_objects,
+    mark_bare_values,
+    typed_value,
+)
 from estate_audit.functions.numbers import whole_number
-from estate_audit.schemas import DECLARATION_HEADERS, DECLARATIONS, Export, ddl
+from estate_audit.schemas import DECLARATION_HEADERS, DECLARATIONS, UNKNOWN_FIELDS, Export, ddl
 
 
 def text_format(export: Export) -> str:
@@ -24,15 +31,34 @@ def file_name(export: Export) -> str:
 
 def parse_json(export: Export) -> Column:
     """The marked records of the JSON in ``content``, as an array; null if it is malformed."""
-    texts = ddl(dict.fromkeys(export.fields, "string"))
-    return json_objects(mark_bare_values("content"), f"struct<{texts}>")
+    declared = _declared(export)
+    record_type = f"struct<{ddl(dict.fromkeys(declared, 'string'))}>"
+    marked = mark_bare_values(escape_marks("content"))
+    if UNKNOWN_FIELDS not in export.fields:
+        return json_objects(marked, record_type)
+
+    def as_text(entry: Column) -> Column:
+        return F.struct(
+            *[typed_value(entry[part], "string").alias(part) for part in ("key", "value")]
+        )
+
+    def with_unknown(record: Column, members: Column) -> Column:
+        unknown = F.filter(F.map_entries(members), lambda entry: ~entry["key"].isin(declared))
+        return record.withField(UNKNOWN_FIELDS, F.transform(unknown, as_text))
+
+    def parse(text: Column) -> Column:
+        both_ways = (json_objects(text, kind) for kind in (record_type, "map<string, string>"))
+        return F.zip_with(*both_ways, with_unknown)
+
+    return let(marked, parse)
 
 
 def parse_csv(export: Export) -> Column:
     """The records of the CSV in ``content``, as an array that is null if it is malformed."""
     known = DECLARATION_HEADERS if export.name == DECLARATIONS.name else {}
-    headers = {field: known.get(field, field.lower()) for field in export.fields}
-    return csv_records("content", headers, export.required)
+    headers = {field: known.get(field, field.lower()) for field in _declared(export)}
+    rest = UNKNOWN_FIELDS if UNKNOWN_FIELDS in export.fields else None
+    return csv_records("content", headers, export.required, rest)
 
 
 def file_records(files: DataFrame, export: Export, carried: Sequence[str]) -> DataFrame:
@@ -43,15 +69,27 @@ def file_records(files: DataFrame, export: Export, carried: Sequence[str]) -> Da
 
 
 def typed_records(
-    exploded: DataFrame, export: Export, convert: Callable[[Column, str], Column]
+    exploded: DataFrame,
+    export: Export,
+    convert: Callable[[Column, str], Column],
+    position: str = "position",
 ) -> DataFrame:
     """Turn the ``pos`` and ``col`` of exploded records into a position and typed fields."""
     carried = [name for name in exploded.columns if name not in ("pos", "col")]
-    fields = [convert(exploded[f"col.`{name}`"], kind) for name, kind in export.fields.items()]
+    fields = [
+        exploded["col"][name] if name == UNKNOWN_FIELDS else convert(exploded["col"][name], kind)
+        for name, kind in export.fields.items()
+    ]
     records = exploded.select(*carried, F.expr("pos + 1"), *fields)
-    return records.toDF(*carried, "position", *export.fields)
+    return records.toDF(*carried, position, *export.fields)
 
 
 def typed_cell(text: Column, data_type: str) -> Column:
     """Plain text as a value of a declared type, or null if it is none."""
+    if data_type in ("date", "timestamp"):
+        return date_or_instant(text, data_type)
     return whole_number(text) if data_type == "bigint" else text.try_cast(data_type)
+
+
+def _declared(export: Export) -> list[str]:
+    return [name for name in export.fields if name != UNKNOWN_FIELDS]

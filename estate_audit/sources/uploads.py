@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_audit.functions.json_text import json_objects
 from estate_audit.functions.text import is_white_space
-from estate_audit.operators.relational import lookup, spread
+from estate_audit.operators.relational import lookup
 from estate_audit.schemas import (
     AUDIT_EXPORTS,
     CLUSTERS,
@@ -25,6 +25,8 @@ from estate_audit.sources.exports import NO_SOURCE
 from estate_audit.sources.records import file_name, file_records, parse_csv, text_format
 
 FILE_KEY = ("upload_id", "file_name")
+# Stored tables keep each upload in one partition, since uploads change one at a time.
+UPLOAD_LOCALITY = "xxhash64(upload_id)"
 JSON_EXPORTS = tuple(export for export in AUDIT_EXPORTS if text_format(export) == "json")
 
 
@@ -48,7 +50,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     count = F.when(is_file_of(DECLARATIONS), F.array_size(declarations)).when(
         is_file_of(*JSON_EXPORTS), F.array_size(json_objects("content", "struct<>"))
     )
-    counted = spread(files).withColumn("record_count", count.cast("bigint"))
+    counted = files.withColumn("record_count", count.cast("bigint"))
     return counted.withColumn("status", file_status(F.isnotnull("record_count")))
 
 
@@ -132,7 +134,7 @@ def uploaded_records(
     """The records of an export's current files, or of those in ``file_ids``, by upload."""
     of_export = files.where(is_file_of(export))
     wanted = current_file_ids(of_export) if file_ids is None else file_ids
-    texts = spread(of_export.select("file_id", "upload_id", "content"))
+    texts = of_export.select("file_id", "upload_id", "content")
     return file_records(texts.join(wanted, "file_id"), export, ["upload_id"])
 
 
@@ -152,7 +154,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     # Most records of a file have the same fields, so lists of fields are counted first.
     shapes = (
-        spread(files.where(is_file_of(*JSON_EXPORTS)))
+        files.where(is_file_of(*JSON_EXPORTS))
         .select(*file, F.explode(json_objects("content", "map<string, string>")).alias("record"))
         .groupBy(*file, F.map_keys("record").alias("fields"))
         .count()

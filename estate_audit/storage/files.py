@@ -1,6 +1,6 @@
 """Folders and small control files, on whichever file system a path names.
 
-Like Spark's own checkpoints, publishing relies on a file system that renames folders atomically.
+Like Spark's own checkpoints, commits rely on a file system that renames atomically.
 """
 
 from __future__ import annotations
@@ -8,8 +8,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of everything under a folder; 0 if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
+def listing_digest(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the files at some locations. None is opened."""
+    listing = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
+    return content_digest(listing.drop("content"))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order."""
+    hashes = rows.selectExpr(
+        "CAST(xxhash64(to_json(struct(*), map('timeZone', 'UTC'))) AS decimal(20)) h"
+    )
+    return "{} {}".format(*hashes.selectExpr("count(*)", "sum(h)").first())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -114,6 +121,28 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
+class OwnFolders:
+    """Remembers the partition folders that it writes, and can remove those and no others."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, tuple[Any, Any]] = {}
+
+    def write_partitioned(self, rows: DataFrame, folder: str, column: str) -> list[str]:
+        """Write to a folder that doesn't exist yet, and return the values of ``column`` in it."""
+        spark = rows.sparkSession
+        rows.write.partitionBy(column).parquet(folder)
+        names = children(spark, folder)
+        self._made |= {f"{folder}/{name}": _locate(spark, f"{folder}/{name}") for name in names}
+        return [name.removeprefix(f"{column}=") for name in names]
+
+    def remove(self, path: str) -> bool:
+        """Remove a folder if it was written here, and say whether it was."""
+        if path not in self._made:
+            return False
+        file_system, own_folder = self._made.pop(path)
+        return file_system.delete(own_folder, True)
+
+
 class Rounds:
     """Materializes the successive states of an iteration, and keeps only the latest."""
 
@@ -166,8 +195,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="estate-audit-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_session()
+
+
+@cache
+def _folder_of_local_session() -> str:
+    """A local master runs everything on this machine, so here a temporary folder is shared."""
+    return f"file:{tempfile.mkdtemp(prefix='estate-audit-')}"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate_audit.operators.relational import conform, empty_table, first_per_key, lookup
+from estate_audit.operators.relational import conform, empty_table, lookup
 from estate_audit.schemas import Columns, ddl
 from estate_audit.storage import files
 
@@ -18,41 +20,44 @@ from estate_audit.storage import files
 class KeyedTable:
     """A table with one row per key, changed by one writer in batches with rising numbers.
 
-    A batch stores only its own changes, in a folder that appears atomically. So a stop in the
-    middle leaves the earlier table readable, and a batch that is already there is skipped. Every
-    ``snapshot_every`` batches the whole table is written out, which bounds the work of readers.
-    Once it outgrows ``small_table_bytes``, a merge first stores the incoming rows and compares them
-    only with the rows of their keys. Null is a key value like any other.
+    Rows lie in partitions, by the hash of their key or by ``locality``, a whole-number expression
+    over the key that keeps the rows of a typical batch together. There are as many partitions as
+    the session had shuffle partitions at the first batch. Null is a key value like any other.
+
+    A batch reads and rewrites only the partitions that it touches, and then commits a manifest that
+    says where each partition is. So reading is a plain scan, a stop in the middle leaves the
+    earlier table as it was, and a batch that is already there is skipped.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     columns: Columns
-    snapshot_every: int = 16
-    small_table_bytes: int = 16 * 2**20
+    locality: str | None = None
+    _own: files.OwnFolders = field(default_factory=files.OwnFolders, compare=False, repr=False)
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far."""
-        return self._numbers("changes")
+        return sorted(map(int, files.children(self.spark, f"{self.path}/manifests")))
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the batch ``through``."""
-        versions, is_layered = self._versions(through)
-        rows = first_per_key(versions, self.key, [F.desc("_batch")]) if is_layered else versions
-        return rows.where("_change <> 'delete'").drop("_batch", "_change")
+        return self._rows(self._manifest(through)["folders"].values())
+
+    def read_groups(self, groups: DataFrame, through: int | None = None) -> DataFrame:
+        """The rows of some groups, given by the key columns that decide the partition."""
+        manifest = self._manifest(through)
+        stored = self._rows(self._touched(manifest, groups).values())
+        return lookup(stored, groups, groups.columns, "left_semi", match_nulls=True)
 
     def changes(self, batch: int | None = None) -> DataFrame:
         """What one batch or all of them did: the rows with their ``_batch`` and ``_change``.
 
         A change is 'insert', 'update', 'delete' or, where a merge was asked to log it, 'none'.
         """
-        return self._scan(changes=self.batches() if batch is None else [batch])
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Put rows in place of any with the same key, without reading the table."""
-        if self._is_new(batch):
-            self._commit(batch, rows.withColumn("_change", F.lit("update")))
+        numbers = self.batches() if batch is None else [batch]
+        written = [folder for n in numbers for folder in self._committed(n)["written"]]
+        return self._scan(written).where("_change IS NOT NULL")
 
     def merge(
         self,
@@ -70,61 +75,92 @@ class KeyedTable:
         """
         if not self._is_new(batch):
             return
-        change = f"""CASE
-            WHEN old IS NULL THEN 'insert' WHEN {delete_when} THEN 'delete'
-            WHEN {update_when} THEN 'update' ELSE 'none' END AS _change"""
-        values = {name: f"new.{name}" for name in self.columns}
-        for name, value in (update or {}).items():
-            values[name] = f"if(old IS NULL, new.{name}, {value}) AS {name}"
-        rows, keys = conform(rows, self.columns), None
-        with ExitStack() as scratch:
-            if files.size_in_bytes(self.spark, self.path) > self.small_table_bytes:
-                rows = scratch.enter_context(files.materialized(rows, "batch"))
-                keys = rows.select(*self.key)
-            pairs = self._pair(rows, keys).where("new IS NOT NULL")
-            changes = pairs.selectExpr(*values.values(), change)
-            self._commit(batch, changes if log_unchanged else changes.where("_change <> 'none'"))
+        change = f"""CASE WHEN new IS NULL THEN NULL WHEN old IS NULL THEN 'insert'
+            WHEN {delete_when} THEN 'delete' WHEN {update_when} THEN 'update'
+            WHEN {log_unchanged} THEN 'none' END"""
+        values = {name: f"new.{name}" for name in self.columns} | dict(update or {})
+        outcome = [
+            f"""CASE WHEN _change = 'insert' THEN new.{name} WHEN _change = 'update' THEN {value}
+            ELSE old.{name} END AS {name}"""
+            for name, value in values.items()
+        ]
+        manifest = self._manifest()
+        with _cached(conform(rows, self.columns)) as incoming:
+            touched = self._touched(manifest, incoming)
+            pairs = self._pair(incoming, self._rows(touched.values()))
+            merged = pairs.withColumn("_change", F.expr(change)).selectExpr(*outcome, "_change")
+            self._commit(batch, merged, manifest, touched)
 
     def replace(self, batch: int, rows: DataFrame, groups: DataFrame) -> None:
         """Make ``rows`` the whole content of some groups, and leave the other groups alone.
 
-        ``groups`` has some of the key columns. A group without any of the ``rows`` ends up empty.
+        ``groups`` has distinct values of the key columns that decide the partition, and all
+        ``rows`` belong to one of them. A group without any of the ``rows`` ends up empty.
         """
         if not self._is_new(batch):
             return
-        differing = self._pair(rows, groups).where("NOT new <=> old")
-        changes = differing.selectExpr(
-            "coalesce(new, old) AS row",
-            "if(new IS NULL, 'delete', if(old IS NULL, 'insert', 'update')) AS _change",
-        )
-        self._commit(batch, changes.select("row.*", "_change"))
-
-    def _pair(self, rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+        manifest = self._manifest()
+        touched = self._touched(manifest, groups)
+        named = groups.withColumn("_replaced", F.lit(True))
+        stored = lookup(self._rows(touched.values()), named, groups.columns, match_nulls=True)
+        change = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL AND _replaced THEN 'delete'
+            WHEN new IS NOT NULL AND NOT new <=> old THEN 'update' END AS _change"""
+        pairs = self._pair(conform(rows, self.columns), stored)
+        replaced = pairs.selectExpr("coalesce(new, old) AS row", change).select("row.*", "_change")
+        self._commit(batch, replaced, manifest, touched)
+
+    def retire(self, keep: int = 2) -> list[str]:
+        """Give up all versions but the last ``keep``, whose reads and changes stay available.
+
+        Folders that this object wrote and that only older versions need are removed. Such folders
+        from earlier runs are returned, for whoever owns the storage to remove.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        manifests = [self._committed(number) for number in self.batches()]
+        needed = {folder for kept in manifests[-keep:] for folder in kept["folders"].values()}
+        written = {folder for manifest in manifests for folder in manifest["written"]}
+        superseded = [f"{self.path}/data/{folder}" for folder in sorted(written - needed)]
+        foreign = [path for path in superseded if not self._own.remove(path)]
+        return [path for path in foreign if files.exists(self.spark, path)]
+
+    def _pair(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         """Per key, the incoming row as ``new`` and the stored one as ``old``, in one shuffle."""
         row = f"struct({', '.join(self.columns)})"
-        incoming = conform(rows, self.columns).selectExpr(*self.key, f"{row} AS new")
-        if not self.batches():
-            return incoming.selectExpr("new", "if(false, new, NULL) AS old")
-        stored, _ = self._versions()
-        if groups is not None:
-            stored = lookup(stored, groups, groups.columns, "left_semi", match_nulls=True)
-        unless_deleted = f"if(_change = 'delete', NULL, {row}) AS old"
-        stored = stored.selectExpr(*self.key, "_batch", unless_deleted)
-        oldest_first = Window.partitionBy(*self.key).orderBy(F.asc_nulls_last("_batch"))
+        marks = [name for name in stored.columns if name not in self.columns]
+        versions = stored.selectExpr(*self.key, *marks, f"{row} AS old").unionByName(
+            incoming.selectExpr(*self.key, f"{row} AS new"), allowMissingColumns=True
+        )
+        stored_first = Window.partitionBy(*self.key).orderBy(F.isnull("old"))
         neighbours = {
-            "previous": F.lag("old").over(oldest_first),
-            "is_superseded": F.lead(F.lit(True), default=False).over(oldest_first),
+            "old": F.coalesce("old", F.lag("old").over(stored_first)),
+            "_is_last": F.isnull(F.lead(F.lit(True)).over(stored_first)),
         }
-        versions = stored.unionByName(incoming, allowMissingColumns=True).withColumns(neighbours)
-        newest = versions.where("NOT is_superseded")
-        return newest.selectExpr("new", "nvl2(new, previous, old) AS old")
+        return versions.withColumns(neighbours).where("_is_last")
+
+    def _partition(self, manifest: dict[str, Any]) -> Column:
+        place = self.locality or f"xxhash64({', '.join(self.key)})"
+        return F.expr(f"string(pmod(coalesce({place}, 0), {manifest['partitions']}))")
 
-    def _versions(self, through: int | None = None) -> tuple[DataFrame, bool]:
-        """The last snapshot and the changes since, and whether a key can be in more than one."""
-        base = self._numbers("snapshots", through)[-1:]
-        later = [n for n in self._numbers("changes", through) if not base or n > base[0]]
-        rows = self._scan(snapshots=base, changes=later).where("_change <> 'none'")
-        return rows, len(base) + len(later) > 1
+    def _touched(self, manifest: dict[str, Any], rows: DataFrame) -> dict[str, str]:
+        """The folders of the stored partitions to which any of the rows belongs."""
+        if not (folders := manifest["folders"]):
+            return {}
+        [parts] = rows.agg(F.collect_set(self._partition(manifest))).first()
+        return {part: folders[part] for part in parts if part in folders}
+
+    def _commit(
+        self, batch: int, rows: DataFrame, manifest: dict[str, Any], touched: Mapping[str, str]
+    ) -> None:
+        name = f"{batch}-{uuid.uuid4().hex}"
+        numbered = conform(rows.withColumn("_batch", F.lit(batch)), self._stored_columns)
+        placed = numbered.withColumn("part", self._partition(manifest)).hint("rebalance", "part")
+        parts = self._own.write_partitioned(placed, f"{self.path}/data/{name}", "part")
+        written = {part: f"{name}/part={part}" for part in parts}
+        others = {part: at for part, at in manifest["folders"].items() if part not in touched}
+        following = manifest | {"folders": others | written, "written": list(written.values())}
+        with files.atomic_output(self.spark, f"{self.path}/manifests/{batch}") as attempt:
+            files.write_json(self.spark, attempt, following)
 
     def _is_new(self, batch: int) -> bool:
         applied = self.batches()
@@ -132,27 +168,31 @@ class KeyedTable:
             raise ValueError(f"batch {batch} comes too late: {self.path} is at {applied[-1]}")
         return batch not in applied
 
-    def _commit(self, batch: int, changes: DataFrame) -> None:
-        self._write("changes", batch, changes)
-        last_snapshot = max(self._numbers("snapshots"), default=-1)
-        if sum(number > last_snapshot for number in self.batches()) >= self.snapshot_every:
-            self._write("snapshots", batch, self.read().withColumn("_change", F.lit("insert")))
+    def _manifest(self, through: int | None = None) -> dict[str, Any]:
+        if applied := [n for n in self.batches() if through is None or n <= through]:
+            return self._committed(applied[-1])
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return {"partitions": partitions, "folders": {}}
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        numbered = conform(rows.withColumn("_batch", F.lit(batch)), self._stored_columns)
-        with files.atomic_output(self.spark, f"{self.path}/{kind}/{batch}") as attempt:
-            numbered.write.parquet(attempt)
+    def _committed(self, batch: int) -> dict[str, Any]:
+        return files.read_json(self.spark, f"{self.path}/manifests/{batch}")
 
-    def _scan(self, **batches: Sequence[int]) -> DataFrame:
-        paths = [f"{self.path}/{kind}/{n}" for kind, numbers in batches.items() for n in numbers]
-        if not paths:
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan(folders).where("NOT _change <=> 'delete'").drop("_batch", "_change")
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self.path}/data/{folder}" for folder in folders]):
             return empty_table(self.spark, self._stored_columns)
         return self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
 
-    def _numbers(self, kind: str, through: int | None = None) -> list[int]:
-        numbers = map(int, files.children(self.spark, f"{self.path}/{kind}"))
-        return sorted(n for n in numbers if through is None or n <= through)
-
     @property
     def _stored_columns(self) -> Columns:
         return {**self.columns, "_batch": "bigint", "_change": "string"}
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

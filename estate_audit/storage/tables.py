@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from estate_audit.operators.relational import with_names
+from estate_audit.schemas import ddl
 from estate_audit.storage import files
 
 _DESCRIPTION = "_table.json"
@@ -29,9 +31,19 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     if files.exists(spark, path):
         raise FileExistsError(path)
     with files.atomic_output(spark, path) as attempt:
-        rows.write.save(attempt, file_format, **_OPTIONS[file_format])
-        description = {"format": file_format, "schema": rows.schema.jsonValue()}
-        files.write_json(spark, f"{attempt}/{_DESCRIPTION}", description)
+        write_in_place(rows, attempt, file_format)
+
+
+def write_in_place(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write a table without moving it afterwards. It ``is_complete`` only once this has ended."""
+    rows.write.save(path, file_format, **_OPTIONS[file_format])
+    description = {"format": file_format, "schema": rows.schema.jsonValue()}
+    with files.atomic_output(rows.sparkSession, f"{path}/{_DESCRIPTION}") as attempt:
+        files.write_json(rows.sparkSession, attempt, description)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_DESCRIPTION}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -40,8 +52,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType.fromJson(description["schema"])
     if description["format"] == "parquet":
         return spark.read.schema(schema).parquet(path)
-    texts = StructType([StructField(f.name, StringType(), metadata=f.metadata) for f in schema])
-    return spark.read.schema(texts).options(**CSV_OPTIONS).csv(path).fillna("").to(texts)
+    # Names come from the data and may differ only in ways that Spark ignores, so columns go by
+    # place.
+    places = [f"_{place}" for place in range(len(schema))]
+    cells = spark.read.schema(ddl(dict.fromkeys(places, "string"))).options(**CSV_OPTIONS).csv(path)
+    return with_names(cells.fillna(""), {field.name: field.metadata for field in schema})
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

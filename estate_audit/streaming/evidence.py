@@ -1,14 +1,13 @@
 """Streams of evidence: landing it, counting it and alerting on it.
 
-A record may be delivered again at any time, so no watermark applies. Jobs that count records keep
-one small state entry per record number.
+A record may be delivered again at any time, so no watermark applies. Jobs that count records tell
+repeats by a stored ledger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from estate_audit.functions.dates import utc_day
 from estate_audit.functions.strength import (
@@ -23,9 +22,11 @@ from estate_audit.operators.relational import empty_table, first_per_key
 from estate_audit.reports.evidence import FINDING_KEY, evidence_report, observations
 from estate_audit.schemas import EVIDENCE, ddl
 from estate_audit.sources.exports import read_from_folder
-from estate_audit.storage.files import exists, output_folder
+from estate_audit.storage.files import children, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
-from estate_audit.streaming.job import StreamJob, TableJob, upsert_aggregates
+from estate_audit.storage.tables import is_complete, write_table
+from estate_audit.streaming.job import StreamJob
+from estate_audit.streaming.ledger import RANGE_WIDTH, Ledger
 
 
 class EvidenceIngest(StreamJob):
@@ -33,53 +34,56 @@ class EvidenceIngest(StreamJob):
 
     export = EVIDENCE
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        conformed = evidence_report(stream.dropDuplicates(["record_no"]), list(EVIDENCE.arrival))
-        return conformed.writeStream.format("parquet").option("path", self._table)
+    def __init__(self, spark: SparkSession, folder: str, range_width: int = RANGE_WIDTH):
+        super().__init__(spark, folder)
+        self.ledger = Ledger(spark, f"{folder}/ledger", range_width)
+        self._table = f"{folder}/evidence"
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if not is_complete(self.spark, path := f"{self._table}/batch={batch}"):
+            new = self.ledger.admit(batch, rows)
+            write_table(evidence_report(new, list(EVIDENCE.arrival)), path)
 
     def result(self) -> DataFrame:
-        if not exists(self.spark, self._table):
+        if not children(self.spark, self._table):
             return empty_table(self.spark, EVIDENCE.columns)
-        return self.spark.read.schema(ddl(EVIDENCE.columns)).parquet(self._table)
+        return self.spark.read.schema(ddl(EVIDENCE.columns)).parquet(self._table).drop("batch")
 
-    @property
-    def _table(self) -> str:
-        return f"{self.folder}/evidence"
 
-
-class DailyUsage(TableJob):
+class DailyUsage(StreamJob):
     """Counts records per UTC day of collection, option and strength."""
 
     export = EVIDENCE.only(["option_name", "result"])
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, range_width: int = RANGE_WIDTH):
         super().__init__(spark, folder)
+        self.ledger = Ledger(spark, f"{folder}/ledger", range_width)
         key = {"day": "date", "option_key": "string"}
         counts = dict.fromkeys(["records", *(strength.result for strength in SCALE)], "bigint")
-        self._counts = KeyedTable(spark, f"{folder}/daily_usage", list(key), key | counts)
+        self._sums = {name: f"old.{name} + new.{name}" for name in counts}
+        self._counts = KeyedTable(
+            spark, f"{folder}/daily_usage", list(key), key | counts, locality="year(day)"
+        )
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        records = stream.where("collected_at IS NOT NULL").select(
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        records = rows.where("collected_at IS NOT NULL").select(
             "record_no",
             utc_day("collected_at").alias("day"),
             fold("option_name").alias("option_key"),
             result_priority().alias("priority"),
         )
-        return (
-            records.where("option_key <> ''")
-            .dropDuplicates(["record_no"])
+        added = (
+            self.ledger.admit(batch, records.where("option_key <> ''"))
             .groupBy("day", "option_key")
             .agg(F.expr("count(*) AS records"), *count_per_strength())
         )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        upsert_aggregates(self._counts, batch, rows)
+        self._counts.merge(batch, added, update=self._sums)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
-class FirstUseAlerts(TableJob):
+class FirstUseAlerts(StreamJob):
     """Keeps one alert per database and option in use, with the earliest record that shows it."""
 
     export = EVIDENCE.only([*EVIDENCE.required, "feature_name"])

@@ -3,32 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from estate_audit.operators.relational import conform, range_number
 from estate_audit.schemas import Export, ddl
 from estate_audit.storage import files
-from estate_audit.storage.keyed_table import KeyedTable
-
-# Records count however late they come, so state can't expire. RocksDB keeps it off the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_STARTING = Lock()
-
-# The input that a batch takes per core, and the input of a whole backfill per partition.
+
+# The input that a batch takes per core.
 TASK_BYTES = 128 * 2**20
-PARTITION_BYTES = 8 * 2**30
 
 
 class StreamJob(ABC):
@@ -45,8 +31,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's query and sink, on a stream that has the columns of its ``export``."""
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch. This may be called again for one that was stored in part or whole."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -59,18 +45,11 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(ddl(self.export.columns))
         return reader.options(**defaults | options).parquet(inbox)
 
-    def start(
-        self, stream: DataFrame, partitions: int | None = None, **trigger: Any
-    ) -> StreamingQuery:
-        """Start or resume the job. Without a trigger, it ends when it has caught up.
-
-        ``partitions`` replaces the session's number of shuffle partitions. A stream keeps the
-        number of its first start for good.
-        """
-        writer = self.writer(conform(stream, self.export.columns))
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start or resume the job. Without a trigger, it ends when it has caught up."""
+        writer = conform(stream, self.export.columns).writeStream.foreachBatch(self.apply)
         timed = writer.trigger(**(trigger or {"availableNow": True}))
-        with _STARTING, _stream_settings(self.spark, partitions):
-            return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def backfill(self, records: DataFrame, deliveries: int = 3) -> DataFrame:
         """Feed stored records through the job in their order of arrival, and return its result.
@@ -86,57 +65,9 @@ class StreamJob(ABC):
             with files.atomic_output(spark, waiting) as attempt:
                 numbered.write.partitionBy("delivery").parquet(attempt)
 
-        # Every partition of state has a fixed cost in each batch, so their number follows the data.
-        cores = spark.sparkContext.defaultParallelism
-        partitions = max(cores, files.size_in_bytes(spark, waiting) // PARTITION_BYTES)
         if files.exists(spark, inbox):
-            self.start(self.read_inbox(inbox), partitions).awaitTermination()
+            self.start(self.read_inbox(inbox)).awaitTermination()
         for delivery in files.children(spark, waiting):
             files.move_into_place(spark, f"{waiting}/{delivery}", f"{inbox}/{delivery}")
-            self.start(self.read_inbox(inbox), partitions).awaitTermination()
+            self.start(self.read_inbox(inbox)).awaitTermination()
         return self.result()
-
-
-class TableJob(StreamJob):
-    """A job that brings keyed tables up to date after each batch."""
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. An aggregation here yields only the keys of a batch."""
-        return stream
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch. This may be called again for one that was stored in part or whole."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.transform(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-
-
-def upsert_aggregates(table: KeyedTable, batch: int, rows: DataFrame) -> None:
-    """Store the output of a stateful query.
-
-    Spark saves a batch's state only while its rows are read, so they are read even when the table
-    already has them from an attempt that stopped before the checkpoint was written.
-    """
-    if batch in table.batches():
-        rows.write.format("noop").mode("append").save()
-    table.upsert(batch, rows)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session just while a query starts, which is when the query copies it."""
-    settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

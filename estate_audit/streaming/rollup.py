@@ -17,17 +17,17 @@ from estate_audit.schemas import EVIDENCE, VMS
 from estate_audit.session import concurrently
 from estate_audit.storage.files import materialize, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
-from estate_audit.streaming.job import TableJob
+from estate_audit.streaming.job import StreamJob
 
 
-class HostAndClusterUsage(TableJob):
+class HostAndClusterUsage(StreamJob):
     """Rolls arriving evidence up through an estate's inventories as they stand when it starts."""
 
     export = EVIDENCE.only(EVIDENCE.required)
 
     def __init__(self, spark: SparkSession, folder: str, estate: Estate):
         super().__init__(spark, folder)
-        above_vms = estate.with_databases(estate.reach.where("level <> 'vm'"))
+        above_vms = estate.covered_vms(estate.reach.where("level <> 'vm'"))
         self._databases, self._reach = concurrently(
             spark,
             lambda: materialize(database_names(estate.installed), "databases"),
@@ -44,7 +44,7 @@ class HostAndClusterUsage(TableJob):
         return as_symbols(self._cells.read())
 
 
-class UsageByPlacement(TableJob):
+class UsageByPlacement(StreamJob):
     """Moves each VM's usage to the host on which it was last seen.
 
     A maximum can't be taken back, so a host's cell counts its VMs per strength. A move then only

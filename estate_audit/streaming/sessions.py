@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,15 +14,21 @@ from estate_audit.schemas import EVIDENCE
 from estate_audit.sources.exports import read_from_folder
 from estate_audit.storage.files import output_folder
 from estate_audit.storage.keyed_table import KeyedTable
-from estate_audit.streaming.job import TableJob, upsert_aggregates
+from estate_audit.streaming.job import StreamJob
+from estate_audit.streaming.ledger import RANGE_WIDTH, Ledger
 
 GAP_SECONDS = 30 * 60
 
 _SPAN = {"started_at": "timestamp", "ended_at": "timestamp", "records": "bigint"}
+_WIDER_SPAN = {
+    "started_at": "least(old.started_at, new.started_at)",
+    "ended_at": "greatest(old.ended_at, new.ended_at)",
+    "records": "old.records + new.records",
+}
 _ACTIVITY_KEY = {"device_key": "string", "slot": "bigint", "db_key": "string"}
 
 
-class CollectionSessions(TableJob):
+class CollectionSessions(StreamJob):
     """Keeps each device's sessions, open ones included, however late their records come.
 
     Spark's session windows emit only what a watermark has closed. Instead, records are summed per
@@ -30,21 +38,22 @@ class CollectionSessions(TableJob):
 
     export = EVIDENCE.only(["device_name", "database_name"])
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, range_width: int = RANGE_WIDTH):
         super().__init__(spark, folder)
-        self._activity = KeyedTable(
-            spark, f"{folder}/activity", list(_ACTIVITY_KEY), _ACTIVITY_KEY | _SPAN
-        )
+        self.ledger = Ledger(spark, f"{folder}/ledger", range_width)
+        by_device = partial(KeyedTable, spark, locality="xxhash64(device_key)")
+        self._activity = by_device(f"{folder}/activity", list(_ACTIVITY_KEY), _ACTIVITY_KEY | _SPAN)
         columns = {"device_key": "string", **_SPAN, "database_count": "bigint"}
-        key = ["device_key", "started_at"]
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", key, columns)
+        self._sessions = by_device(f"{folder}/sessions", ["device_key", "started_at"], columns)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_database_key(stream)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        records = (
+            with_database_key(rows)
             .where("collected_at IS NOT NULL AND device_key <> ''")
             .select("record_no", "collected_at", "device_key", "db_key")
-            .dropDuplicates(["record_no"])
+        )
+        added = (
+            self.ledger.admit(batch, records)
             .groupBy("device_key", time_slot("collected_at", GAP_SECONDS).alias("slot"), "db_key")
             .agg(
                 F.expr("min(collected_at) AS started_at"),
@@ -52,11 +61,9 @@ class CollectionSessions(TableJob):
                 F.expr("count(*) AS records"),
             )
         )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        upsert_aggregates(self._activity, batch, rows)
+        self._activity.merge(batch, added, update=_WIDER_SPAN)
         devices = self._activity.changes(batch).select("device_key").distinct()
-        activity = lookup(self._activity.read(batch), devices, ["device_key"], "left_semi")
+        activity = self._activity.read_groups(devices, batch)
         self._sessions.replace(batch, _sessions(activity), devices)
 
     def result(self) -> DataFrame:

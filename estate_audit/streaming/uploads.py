@@ -8,17 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_audit.functions.json_text import typed_value
-from estate_audit.operators.relational import conform, lookup, spread
+from estate_audit.operators.relational import conform
 from estate_audit.reports.uploads import UploadedEstates, UploadedExports
 from estate_audit.reports.usage import CELL_KEY, LEVELS, as_symbols
-from estate_audit.schemas import AUDIT_EXPORTS, DECLARATIONS, EVIDENCE, UPLOADED_FILES, Export, ddl
+from estate_audit.schemas import (
+    AUDIT_EXPORTS,
+    DECLARATIONS,
+    EVIDENCE,
+    UPLOADED_FILES,
+    Columns,
+    Export,
+    ddl,
+)
 from estate_audit.sources import uploads
 from estate_audit.sources.exports import read_from_folder
 from estate_audit.sources.records import parse_csv, parse_json
-from estate_audit.sources.uploads import FILE_KEY
+from estate_audit.sources.uploads import FILE_KEY, UPLOAD_LOCALITY
 from estate_audit.storage.files import materialized, output_folder
 from estate_audit.storage.keyed_table import KeyedTable
-from estate_audit.streaming.job import TableJob
+from estate_audit.streaming.job import StreamJob
 
 # The fields of all exports on which option cells depend. A declaration is kept like a VM record.
 _NAMES = Export(
@@ -26,47 +34,40 @@ _NAMES = Export(
 )
 _DECLARED_AS = {"device_name": "virtual_device", "physical_host": "physical_device"}
 
-_CURRENT_FILE = {
-    "file_id": "bigint",
-    "status": "string",
-    "records": f"array<struct<{ddl(_NAMES.fields)}>>",
-}
+_CURRENT_FILE = {"file_id": "bigint", "status": "string"}
 
 
-class UploadAudits(TableJob):
+class UploadAudits(StreamJob):
     """Keeps the option cells of every upload in step with its current files.
 
-    A file is parsed once, on arrival, and only its status and the names in it are kept. A batch
-    audits the uploads that it touched from those, and replaces their cells and no others.
+    A file is parsed once, on arrival, and only its status and a row of names per record are kept. A
+    batch audits the uploads that it touched from those, and replaces their cells and no others.
     """
 
     export = UPLOADED_FILES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        upload = {"upload_id": "bigint"}
-        file_columns = upload | {"file_name": "string", "deliveries": "bigint"} | _CURRENT_FILE
-        self._files = KeyedTable(spark, f"{folder}/files", FILE_KEY, file_columns)
+
+        def table(name: str, key: dict[str, str], values: Columns) -> KeyedTable:
+            key = {"upload_id": "bigint"} | key
+            return KeyedTable(spark, f"{folder}/{name}", list(key), key | values, UPLOAD_LOCALITY)
+
+        file = {"file_name": "string"}
+        self._files = table("files", file, {"deliveries": "bigint"} | _CURRENT_FILE)
+        self._names = table("names", file | {"position": "int"}, _NAMES.fields)
         sources = dict.fromkeys(["vm_source", "host_source", "cluster_source", "reason"], "string")
-        self._selection = KeyedTable(
-            spark, f"{folder}/sources", list(upload), upload | sources | {"runnable": "boolean"}
-        )
-        cell_key = upload | dict.fromkeys(CELL_KEY, "string")
-        cell_columns = cell_key | {"symbol": "string"}
-        self.cells = KeyedTable(spark, f"{folder}/cells", list(cell_key), cell_columns)
+        self._selection = table("sources", {}, sources | {"runnable": "boolean"})
+        self.cells = table("cells", dict.fromkeys(CELL_KEY, "string"), {"symbol": "string"})
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._keep_current_files(rows, batch)
         touched = self._files.changes(batch).select("upload_id").distinct()
-        files = lookup(self._files.read(batch), touched, ["upload_id"], "left_semi")
-        self._selection.upsert(batch, uploads.select_sources(files))
+        sources = uploads.select_sources(self._files.read_groups(touched, batch))
+        self._selection.merge(batch, sources)
         selection = self._selection.changes(batch)
-        chosen_names = (
-            uploads.of_chosen_sources(files, selection)
-            .select(*FILE_KEY, F.posexplode("records"))
-            .selectExpr(*FILE_KEY, "pos + 1 AS position", "col.*")
-        )
-        with materialized(chosen_names, "uploaded-names") as names:
+        chosen_names = uploads.of_chosen_sources(self._names.read_groups(touched, batch), selection)
+        with materialized(chosen_names.select(*self._names.columns), "uploaded-names") as names:
             estates = UploadedEstates(_as_exports(names, selection))
             self.cells.replace(batch, as_symbols(estates.cells), selection.select("upload_id"))
 
@@ -86,15 +87,19 @@ class UploadAudits(TableJob):
             F.expr("max(file_id) AS file_id"), F.expr("count(*) AS deliveries")
         )
         parsed = (
-            spread(rows)
-            .join(latest.drop(*FILE_KEY), "file_id")
+            rows.join(latest.drop(*FILE_KEY), "file_id")
             .withColumn("records", self._names_in_content)
             .withColumn("status", uploads.file_status(F.isnotnull("records")))
+            .select(*self._files.columns, F.posexplode_outer("records"))
         )
         newer = "if(new.file_id > old.file_id, new.{0}, old.{0})"
         update = {name: newer.format(name) for name in _CURRENT_FILE}
         update["deliveries"] = "old.deliveries + new.deliveries"
-        self._files.merge(batch, parsed, update=update)
+        with materialized(parsed, "arrived-files") as arrived:
+            self._files.merge(batch, arrived.where("coalesce(pos, 0) = 0"), update=update)
+            current = arrived.join(self._files.changes(batch).select("file_id"), "file_id")
+            names = current.where("pos >= 0").selectExpr(*FILE_KEY, "pos + 1 AS position", "col.*")
+            self._names.replace(batch, names, current.select(*FILE_KEY).distinct())
 
     @cached_property
     def _names_in_content(self) -> Column:
@@ -107,7 +112,7 @@ class UploadAudits(TableJob):
 
         exported = F.transform(parse_json(_NAMES), from_json)
         declared = F.transform(parse_csv(DECLARATIONS.only(DECLARATIONS.required)), from_csv)
-        records_type = _CURRENT_FILE["records"]
+        records_type = f"array<struct<{ddl(_NAMES.fields)}>>"
         return F.when(uploads.is_file_of(*uploads.JSON_EXPORTS), exported.cast(records_type)).when(
             uploads.is_file_of(DECLARATIONS), declared.cast(records_type)
         )

@@ -48,6 +48,9 @@ COLUMN_VALUES = {
     "rac_hosts": [None, "", "vm1,VM1, vm2 ,", "vm3,gone"],
     "virtualization_type": [None, "VMWare", "vmware", "VMWARE", "vmware ", "Xen"],
     "metric": [None, "Processor", " PROCESSOR", "Named User"],
+    "database_role": [None, "", "Primary", "Standby", " STANDBY"],
+    "memory_gb": [None, 0, 16, 64, 512],
+    "max_threads_per_core": [None, 1.0, 6.0],
 }
 TYPE_VALUES = {
     "string": TEXTS,
@@ -72,6 +75,13 @@ SIZES = {
     "virtualization_clusters": 12,
     "entitlements": 40,
 }
+SUPPLEMENT_SIZES = {
+    "agreement_terms": 12,
+    "agreement_hosts": 45,
+    "database_profiles": 120,
+    "device_memory": 30,
+    "cluster_policies": 8,
+}
 
 
 def awkward_estate(seed: int) -> dict[str, list[dict]]:
@@ -79,12 +89,16 @@ def awkward_estate(seed: int) -> dict[str, list[dict]]:
     tables = {name: _records(random, name, size) for name, size in SIZES.items()}
     tables["usage_evidence"] += random.choices(tables["usage_evidence"], k=60)
     tables["export_files"] = _uploaded_files(random)
-    return tables
+    return tables | {name: _records(random, name, size) for name, size in SUPPLEMENT_SIZES.items()}
 
 
 def _records(random: Random, table: str, size: int) -> list[dict]:
-    own_names = {"physical_hosts": HOSTS, "virtualization_clusters": CLUSTERS}.get(table, DEVICES)
-    choices = COLUMN_VALUES | {"device_name": own_names}
+    own_names = {
+        "physical_hosts": HOSTS,
+        "virtualization_clusters": CLUSTERS,
+        "device_memory": DEVICES + HOSTS,
+    }
+    choices = COLUMN_VALUES | {"device_name": own_names.get(table, DEVICES)}
     records = []
     for number in random.sample(range(-5, 2**40), size):
         columns = EXPORTS[table].columns

@@ -5,14 +5,22 @@ import re
 import pytest
 
 from estate_audit.cli import main
-from estate_audit.reports.layout import REPORTS, Layout
-from estate_audit.reports.publishing import compare_runs, published_cells, run_audit
+from estate_audit.plans import audits, reports, uploads
+from estate_audit.reports.layout import REPORTS, Layout, extra_cells
+from estate_audit.reports.publishing import (
+    compare_runs,
+    published_cells,
+    published_entities,
+    run_audit,
+)
 from estate_audit.reports.usage import as_symbols
+from estate_audit.schemas import USUAL_FILE_NAMES
+from estate_audit.sources.exports import Exports
 from estate_audit.storage import runs
-from estate_audit.storage.runs import published_runs
+from estate_audit.storage.runs import Run, published_runs
 from estate_audit.storage.tables import read_table
-from tests.example_estate import EXAMPLE, EXAMPLE_CELLS, example_without
-from tests.support import exports_of, observed, rows, write_exports
+from tests.example_estate import EXAMPLE, EXAMPLE_CELLS, example_upload, example_without
+from tests.support import exports_of, observed, rows, uploaded, write_exports
 
 STAMP = "20260101_000000"
 LAYOUT = Layout(["partitioning", "r.a.c.", "tuning pack"])
@@ -47,29 +55,112 @@ def test_a_published_run_is_never_overwritten(spark, finished, output):
 
 
 def test_a_failed_run_stays_hidden_and_can_be_resumed(spark, finished, output, monkeypatch):
-    stamp, written, write_table = "20260202_000000", [], runs.write_table
+    stamp, written, write_table = "20260202_000000", [], runs.write_in_place
     earlier_files = files_under(output / STAMP)
 
     def fail_on_first_host_report(table, path, file_format):
         written.append(path.rpartition("/")[2])
         if path.endswith("/hosts") and written.count("hosts") == 1:
+            table.limit(1).write.parquet(path)
             raise OSError("disk full")
         write_table(table, path, file_format)
 
-    monkeypatch.setattr(runs, "write_table", fail_on_first_host_report)
+    monkeypatch.setattr(runs, "write_in_place", fail_on_first_host_report)
     with pytest.raises(OSError, match="disk full"):
         run_audit(exports_of(spark, **EXAMPLE), str(output), stamp)
     assert [run.stamp for run in published_runs(spark, str(output))] == [STAMP]
 
     with pytest.raises(ValueError, match="use a new stamp"):
         run_audit(exports_of(spark, **example_without("physical_hosts")), str(output), stamp)
+    with pytest.raises(ValueError, match="other inputs"):
+        run_audit(exports_of(spark, **EXAMPLE | {"usage_evidence": []}), str(output), stamp)
     resumed = run_audit(exports_of(spark, **EXAMPLE), str(output), stamp)
-    assert sorted(written) == sorted([*REPORTS, "hosts"])
+    assert sorted(written) == sorted([*REPORTS, "hosts.2"])
     assert [run.stamp for run in published_runs(spark, str(output))] == [STAMP, stamp]
     assert all(rows(resumed.read(report)) == rows(finished.read(report)) for report in REPORTS)
     assert files_under(output / STAMP) == earlier_files
 
 
+def test_a_run_is_not_resumed_on_changed_files(spark, tmp_path, monkeypatch):
+    folder = write_exports(tmp_path / "in", **EXAMPLE, export_files=example_upload(1))
+    run_audit(Exports.in_folder(spark, folder), f"{tmp_path}/runs", STAMP, stop_after="evidence")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(uploads.UploadedExports, "parse", None)
+        uploads.audit_run_uploads(spark, folder, f"{tmp_path}/uploads")
+    write_exports(tmp_path / "in", virtual_devices=[], export_files=example_upload(2))
+    for job, output in ((audits.audit_run, "runs"), (uploads.audit_run_uploads, "uploads")):
+        with pytest.raises(ValueError, match="other inputs"):
+            job(spark, folder, f"{tmp_path}/{output}")
+        assert published_runs(spark, f"{tmp_path}/{output}") == []
+
+
+def test_options_that_differ_only_as_micro_sign_and_mu_stay_apart(spark, tmp_path):
+    evidence = [
+        observed("vm-b", "ops", "\u00b5 pack"), observed("vm-b", "ops", "\u03bc pack", "verify")
+    ]
+    folder = write_exports(tmp_path, **EXAMPLE | {"usage_evidence": evidence})
+    expected = {("\u00b5 pack", "+"), ("\u03bc pack", "^")}
+    for job in (reports.option_matrix, audits.audit_run):
+        assert set(rows(job(spark, folder), "option_key", "symbol")) == expected
+    assert ("\u00b5 pack=+;\u03bc pack=^",) in rows(
+        audits.report_csv_export(spark, folder), "options"
+    )
+
+
+def test_unknown_fields_of_uploads_get_columns_of_their_own(spark, tmp_path):
+    databases = """[{"device_name": "vm-a", "database_name": "x", "Tag": 1.10,
+        "tag": "a", "tag": true,
+        "dbid": {"b": [1.0, " "], "a": null}, "partitioning": "p", "": "e", "unset": null},
+        {"device_name": "vm-a", "database_name": "x", "tag": "a later repeat"}]"""
+    vms = [{"device_name": "idle", "tag": "i"}, {"device_name": "vm-a", "upload_id": 7}]
+    sent = [
+        uploaded(1, "installed_databases.json", databases), uploaded(1, "virtual_devices.json", vms)
+    ]
+    folder = write_exports(tmp_path, export_files=example_upload(1) + sent)
+    found = uploads.audit_extra_columns(spark, folder, folder)
+    assert rows(found, "report", "position", "field", "value") == [
+        ("databases", 1, "", "e"),
+        ("databases", 1, "Tag", "1.10"),
+        ("databases", 1, "dbid", '{"b":[1.0," "],"a":null}'),
+        ("databases", 1, "partitioning", "p"),
+        ("databases", 1, "tag", "true"),
+        ("vms", 2, "upload_id", "7"),
+    ]
+    extras = ["extra:", "Tag", "extra:dbid", "extra:partitioning", "extra:tag", "unset"]
+    assert Run(spark, folder, STAMP).read("databases").columns[-6:] == extras
+
+
+@pytest.mark.parametrize(
+    "listed, expected",
+    [("vm-c\nvm-c\nidle\nunknown\n", {"vm-c", "idle", "h2", "h9"}), ("", set()), (None, None)],
+)
+def test_the_command_line_finds_usual_names_keeps_all_and_scopes_vms(
+    spark, tmp_path, caplog, listed, expected
+):
+    idle = {"device_name": "idle", "physical_host": "h9", "Cost Center": 4.20}
+    tables = EXAMPLE | {"virtual_devices": [*EXAMPLE["virtual_devices"], idle]}
+    for name in set(tables) - {"host_declarations"}:
+        (tmp_path / USUAL_FILE_NAMES[name][-1].replace("*", "Site ")).write_text(
+            json.dumps(tables[name])
+        )
+    (tmp_path / "agreed.txt").write_text(listed or "")
+    scope = "--all-vms" if listed is None else f"--vms={tmp_path}/agreed.txt"
+    folders = [f"--input={tmp_path}", f"--output={tmp_path}/runs", f"--stamp={STAMP}"]
+    assert main(["audit", *folders, "--keep-all", scope]) == 0
+    assert re.search(r"chosen: .*Site Databases Installed.*unused: .*All Devices", caplog.text)
+
+    run = Run(spark, f"{tmp_path}/runs", STAMP)
+    found = rows(published_entities(run).where("level IN ('vm', 'host')"), "entity")
+    everything = {
+        vm[name] for vm in tables["virtual_devices"] for name in ("device_name", "physical_host")
+    }
+    assert {name for (name,) in found} == (
+        everything - {"", None} if expected is None else expected
+    )
+    extras = [("idle", "Cost Center", "4.2")] if listed != "" else []
+    assert rows(extra_cells(run.read("vms"), ["virtual_device"])) == extras
+
+
 def test_without_host_data_the_upper_reports_have_headers_only(spark, finished, tmp_path):
     tables = example_without("physical_hosts", "host_declarations", "virtualization_clusters")
     run = run_audit(exports_of(spark, **tables), str(tmp_path))

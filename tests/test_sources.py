@@ -1,16 +1,28 @@
 """Reading exports and falling back between them. The broken files are made up for the tests."""
 
+import csv
 import gzip
+import io
 import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from estate_audit.schemas import CLUSTERS, DECLARATIONS, DEVICES, EVIDENCE, HOSTS, VMS
+from estate_audit.schemas import (
+    CLUSTERS,
+    DECLARATIONS,
+    DEVICES,
+    EVIDENCE,
+    HOSTS,
+    UNKNOWN_FIELDS,
+    VMS,
+)
+from estate_audit.sources import chunks
 from estate_audit.sources.exports import Exports
 from estate_audit.sources.readers import MalformedExport, MissingColumns, MissingExport
-from tests.support import rows
+from estate_audit.sources.records import file_records
+from tests.support import at, frame, rows
 
 TWO_HOSTS = '[{"device_name": "h1"}, {"device_name": "h2"}]'
 ONE_PER_LINE = '{"device_name": "h3"}\n{"device_name": "h4"}'
@@ -47,6 +59,92 @@ def test_json_gets_the_declared_schema(exports_from):
     ]
 
 
+@pytest.fixture
+def in_small_splits(spark, monkeypatch):
+    """A session in which a few hundred bytes are already several splits and chunks."""
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 250)
+    return session
+
+
+def awkward_json() -> str:
+    values = ["19.10", "12345678.9", "true", r'"}\"{\\"', '{"a": {"b": 8.10}}', '"\ufdd0é\\ufdd1"']
+    values += ['"' + "}" * 600 + '"', "null"]
+    records = [
+        f'{{"device_name": {v}, "siblings": {v}, "model": "{n}"}}' for n, v in enumerate(values)
+    ]
+    return " [\n" + " ,\n".join(records + records[:6]) + "]\n"
+
+
+def awkward_csv() -> str:
+    text = io.StringIO()
+    cells = ["plain", 'say "hi"', "two\nlines", "\n" * 300, '","', ""] * 2
+    csv.writer(text).writerows([["Physical Host", "Virtual Device"], *enumerate(cells)])
+    return text.getvalue() + '19" rack,vm\n\nlast,line'
+
+
+@pytest.mark.parametrize(
+    "export, name, content",
+    [
+        (VMS, "Virtual Devices.json", awkward_json()),
+        (DECLARATIONS, "host_declarations.csv", awkward_csv()),
+    ],
+    ids=["json", "csv"],
+)
+def test_a_file_cut_among_tasks_reads_like_an_upload(
+    in_small_splits, tmp_path, export, name, content
+):
+    (tmp_path / name).write_bytes(content.encode())
+    uploaded = file_records(frame(in_small_splits, "content string", [(content,)]), export, [])
+    expected = [row[1:] for row in rows(uploaded)]
+    assert len(expected) == 14
+    assert in_order(
+        Exports.in_folder(in_small_splits, str(tmp_path)).read(export), *export.fields
+    ) == expected
+    if export is VMS:
+        written = ["19.10", "12345678.9", "true", '}"{\\', '{"a":{"b":8.10}}', "\ufdd0é\ufdd1"]
+        assert [row[0] for row in expected[:6]] == written
+    cut = chunks.cut_files(
+        in_small_splits, str(tmp_path), chunks.JSON if export is VMS else chunks.CSV
+    )
+    assert (
+        cut.has_pieces and max(rows(cut.rows.selectExpr("length(content)"))) < (len(content) / 2,)
+    )
+
+
+@pytest.mark.parametrize("joint", [" ", ",,", "][", ",1,"])
+def test_a_fault_between_two_chunks_is_noticed(in_small_splits, tmp_path, joint):
+    record = json.dumps({"device_name": "h" * 100})
+    (tmp_path / "physical_hosts.json").write_text(f"[{record},{record}{joint}{record}]")
+    with pytest.raises(MalformedExport):
+        Exports.in_folder(in_small_splits, str(tmp_path)).read(HOSTS)
+
+
+def test_text_files_keep_their_arrival_columns_and_if_asked_unknown_fields(spark, tmp_path):
+    records = [
+        {"device_name": "a", "record_no": 9, "collected_at": "2025-01-02 00:00:00", "Own Tag": "x"},
+        {
+            "device_name": "b",
+            "record_no": 1,
+            "collected_at": "2025-01-01T03:00:00+02:00",
+            "Own Tag": "y",
+        },
+    ]
+    lines = [records[0], *(record.values() for record in records)]
+    (tmp_path / "vms.json").write_text(json.dumps(records))
+    (tmp_path / "vms.csv").write_text("".join(",".join(map(str, line)) + "\n" for line in lines))
+    pq.write_table(pa.Table.from_pylist(records), tmp_path / "vms.parquet")
+    for name in ("vms.json", "vms.csv", "vms.parquet"):
+        table = Exports(spark, {VMS.name: f"{tmp_path}/{name}"}, keep_unknown=True).read(VMS)
+        assert rows(table, "record_no", UNKNOWN_FIELDS) == [
+            (1, [("Own Tag", "y")]), (9, [("Own Tag", "x")])
+        ]
+        assert name == "vms.parquet" or in_order(table, "collected_at") == [
+            (at(hours=1),), (at(days=1),)
+        ]
+
+
 def test_records_are_ordered_by_file_name_then_position(exports_from):
     def listing(*names):
         return json.dumps([{"device_name": name} for name in names])
@@ -83,7 +181,8 @@ def test_each_declaration_file_has_its_own_header(exports_from):
 
 @pytest.mark.parametrize(
     "broken",
-    [TWO_HOSTS[:-1], TWO_HOSTS * 2, "", " \n", "<html>", "[{}, null]", "[1, 2]", ONE_PER_LINE],
+    [TWO_HOSTS[:-1], TWO_HOSTS * 2, "", " \n", "<html>", "[{}, null]", "[1, 2]", ONE_PER_LINE]
+    + [TWO_HOSTS + "}", '[{"device_name": "h}]'],
 )
 def test_one_malformed_file_voids_the_host_export(exports_from, caplog, broken):
     files = {"physical_hosts.json/1.json": TWO_HOSTS, "physical_hosts.json/2.json": broken}
@@ -122,7 +221,9 @@ def test_some_vm_source_is_required(spark, tmp_path):
 def test_required_columns_are_checked_in_every_format(spark, tmp_path, exports_from):
     lacking = {"device_name": "a", "database_name": "b", "option_name": "c"}
     pq.write_table(pa.Table.from_pylist([lacking]), tmp_path / "usage_evidence.parquet")
-    as_json = exports_from({"usage_evidence.json": json.dumps([lacking])})
+    as_json = exports_from(
+        {"usage_evidence.json": json.dumps([lacking | {"evidence": {"result": "ok"}}])}
+    )
     for exports in (as_json, Exports.in_folder(spark, str(tmp_path))):
         with pytest.raises(MissingColumns, match="result"):
             exports.read(EVIDENCE)

@@ -1,5 +1,5 @@
 import csv
-from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +15,7 @@ COLUMNS = {"site": "string", "name": "string", "amount": "int"}
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), ["site", "name"], COLUMNS, snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), ["site", "name"], COLUMNS, locality="ascii(site)")
 
 
 @pytest.fixture
@@ -61,9 +61,7 @@ def test_a_table_made_for_one_block_is_gone_after_it(spark):
     assert not any(files.exists(spark, path) for path in paths)
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**20])
-def test_merge_inserts_updates_and_deletes(table, batch, small_table_bytes):
-    table = replace(table, small_table_bytes=small_table_bytes)
+def test_merge_inserts_updates_and_deletes(table, batch):
     adding = {
         "update_when": "new.amount <> 0",
         "update": {"amount": "old.amount + new.amount"},
@@ -79,34 +77,58 @@ def test_merge_inserts_updates_and_deletes(table, batch, small_table_bytes):
 
 def test_replace_changes_only_the_named_groups(table, batch):
     others = [("b", "x", 4), ("c", "x", 5)]
-    table.upsert(0, batch(("a", "x", 1), ("a", "y", 2), ("a", "z", 3), *others))
+    table.merge(0, batch(("a", "x", 1), ("a", "y", 2), ("a", "z", 3), *others))
     groups = batch(("a",), ("b",)).select("site")
     table.replace(1, batch(("a", "x", 1), ("a", "y", None), ("a", None, 6)), groups)
     assert rows(table.read()) == [("a", None, 6), ("a", "x", 1), ("a", "y", None), ("c", "x", 5)]
     assert table.changes(1).count() == 4
 
 
-def test_snapshots_bound_reading_and_keep_earlier_versions(table, batch):
-    table.upsert(0, batch(("a", "gone", 0)))
-    for number in range(1, 5):
-        table.replace(number, batch(("a", "x", number)), batch(("a",)).select("site"))
-    assert [rows(table.read(n)) for n in (1, 2, 4)] == [[("a", "x", n)] for n in (1, 2, 4)]
-    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/2", "changes/3", "changes/4"}
+def test_a_batch_reads_and_writes_only_its_own_partition(table, batch, tmp_path):
+    table.merge(0, batch(("a", "x", 1), ("a", "y", 2), ("b", "x", 3)))
+    [other] = tmp_path.glob(f"data/0-*/part={ord('b') % 8}/*.parquet")
+    content = other.read_bytes()
+    other.write_bytes(b"unreadable")
+    table.merge(1, batch(("a", "x", 4)))
+    table.replace(2, batch(("a", "x", 5)), batch(("a",)).select("site"))
+    assert rows(table.read_groups(batch(("a",)).select("site"))) == [("a", "x", 5)]
+    other.write_bytes(content)
+    assert [path.name for path in tmp_path.glob("data/1-*/part=*")] == [f"part={ord('a') % 8}"]
+    assert rows(table.read(1)) == [("a", "x", 4), ("a", "y", 2), ("b", "x", 3)]
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_retiring_removes_own_old_versions_and_only_lists_others(spark, table, batch, tmp_path):
+    table.merge(0, batch(("a", "x", 0), ("b", "x", 0)))
+    restarted = KeyedTable(spark, table.path, table.key, COLUMNS, table.locality)
+    for number in (1, 2, 3):
+        restarted.merge(number, batch(("a", "x", number)))
+    [of_earlier_run] = restarted.retire(keep=2)
+    assert Path(of_earlier_run).match(f"0-*/part={ord('a') % 8}") and Path(of_earlier_run).exists()
+    assert not list(tmp_path.glob("data/1-*/part=*"))
+    assert [rows(table.read(n)) for n in (2, 3)] == [[("a", "x", n), ("b", "x", 0)] for n in (2, 3)]
+
+
+def test_only_the_latest_round_of_an_iteration_is_kept(spark):
+    rounds = files.Rounds(spark, "numbers")
+    first = rounds.advance(spark.range(3))
+    paths, second = first.inputFiles(), rounds.advance(first.selectExpr("id + 1 AS id"))
+    assert rows(second) == [(1,), (2,), (3,)]
+    assert not any(files.exists(spark, path) for path in paths)
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(table, batch):
-    table.upsert(0, batch(("a", "x", 1)))
+    table.merge(0, batch(("a", "x", 1)))
     undefined = F.expr("int(4 / (amount - 2))")
     failing = batch(("a", "x", 2)).repartition(1).withColumn("amount", undefined)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.upsert(1, failing)
+        table.merge(1, failing)
     assert table.batches() == [0] and rows(table.read()) == [("a", "x", 1)]
-    table.upsert(1, batch(("a", "x", 2)))
+    table.merge(1, batch(("a", "x", 2)))
     assert rows(table.read()) == [("a", "x", 2)]
 
 
 def test_a_skipped_batch_cannot_come_later(table, batch):
-    table.upsert(5, batch())
+    table.merge(5, batch())
     with pytest.raises(ValueError, match="too late"):
-        table.upsert(4, batch())
+        table.merge(4, batch())

@@ -58,6 +58,18 @@ def test_ingest_drops_redelivered_records_but_not_equal_content(spark, tmp_path)
     assert rows(job.result(), "record_no", "collected_at", "note") == expected
 
 
+def test_a_batch_needs_only_its_own_ranges_of_the_ledger(spark, tmp_path, deliver_with_crash):
+    job = EvidenceIngest(spark, str(tmp_path), range_width=100)
+    deliver(job, record(1, at()), record(101, at()))
+    [first_range] = tmp_path.glob("ledger/data/0-*/part=0/*.parquet")
+    content = first_range.read_bytes()
+    first_range.write_bytes(b"unreadable")
+    deliver_with_crash(job, record(101, at()), record(102, at()))
+    first_range.write_bytes(content)
+    deliver(job, record(1, at()), record(2, at()))
+    assert rows(job.result(), "record_no") == [(1,), (2,), (101,), (102,)]
+
+
 def test_daily_counts_take_late_records_once(spark, tmp_path, deliver_with_crash):
     job = DailyUsage(spark, str(tmp_path))
     deliver(job, record(1, at()), record(2, at(days=200)), record(3, None))
@@ -148,9 +160,8 @@ def test_a_large_backlog_is_cut_into_batches_and_the_session_left_as_it_was(spar
         delivery = export_table(DailyUsage.export, [record(number, at())])
         pq.write_table(delivery, tmp_path / "inbox" / f"{number}.parquet")
     job, settings = DailyUsage(spark, str(tmp_path)), spark.conf.getAll
-    query = job.start(job.read_inbox(f"{tmp_path}/inbox", maxBytesPerTrigger=1), partitions=2)
+    query = job.start(job.read_inbox(f"{tmp_path}/inbox", maxBytesPerTrigger=1))
     query.awaitTermination()
-    states = [batch.stateOperators[0] for batch in query.recentProgress]
-    assert [state.numShufflePartitions for state in states] == [2, 2]
+    assert [batch.stateOperators for batch in query.recentProgress] == [[], []]
     assert rows(job.result(), "records") == [(2,)]
     assert spark.conf.getAll == settings

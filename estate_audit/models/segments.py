@@ -23,7 +23,8 @@ def usage_segments(evidence: DataFrame, segments: int, seed: int) -> DataFrame:
     baskets = materialize(used_option_sets(evidence), "option-sets")
     if baskets.isEmpty():
         return _with_distance(baskets.withColumn("segment", F.lit(0)))
-    vectorizer = CountVectorizer(inputCol="options", outputCol="features")
+    options = baskets.select(F.explode("options")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="options", outputCol="features", vocabSize=options)
     vectors = vectorizer.fit(baskets).transform(baskets)
     k_means = KMeans(k=segments, tol=0.01, predictionCol="segment")
     starts = [partial(k_means.fit, vectors, {k_means.seed: seed + n}) for n in range(STARTS)]

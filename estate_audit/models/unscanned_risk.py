@@ -62,7 +62,7 @@ def _databases_in_context(installed: DataFrame, evidence: DataFrame) -> DataFram
         )
     )
     databases = lookup(database_inventory(installed), scanned, DATABASE_KEY, match_nulls=True)
-    return lookup(databases, devices, ["device_key"]).select(
+    return lookup(databases, devices, ["device_key"], match_nulls=True).select(
         *DATABASE_NAME,
         "used_options",
         "device_users",

@@ -15,7 +15,7 @@ from estate_audit.reports.estate import Estate
 from estate_audit.sql_definitions import complete
 from estate_audit.storage.tables import read_table
 from tests.awkward_estate import awkward_estate
-from tests.support import at, exports_of, host, observed, query, rows, write_exports
+from tests.support import at, exports_of, host, installed, observed, query, rows, write_exports
 
 
 @pytest.fixture(scope="module", params=["realistic", "awkward"])
@@ -202,3 +202,24 @@ def test_risk_ignores_the_evidence_of_the_database_itself(spark, folder):
     scanned, unscanned = risk(estate.evidence), risk(estate.evidence.where(~is_own))
     assert [option for option, is_used, _ in scanned if is_used] == used
     assert unscanned == [(option, None, probability) for option, _, probability in scanned]
+
+
+@pytest.mark.parametrize("own", [(None, None), (None, "db1"), ("vm1", None)])
+def test_risk_ignores_the_own_evidence_of_nameless_databases_too(spark, own):
+    names = [
+        (device, f"db{n}") for device in (None, *(f"vm{n}" for n in range(20))) for n in range(3)
+    ]
+    names += [(None, None), ("vm1", None)]
+
+    def risk(scanned):
+        results = [
+            "used" if device in (None, "vm1", "vm2", "vm3") else "verify" for device, _ in scanned
+        ]
+        evidence = [observed(*name, "Cache", result) for name, result in zip(scanned, results)]
+        databases = [installed(*name) for name in names]
+        estate = Estate(exports_of(spark, usage_evidence=evidence, installed_databases=databases))
+        found = rows(unscanned_risk.usage_risk(estate.installed, estate.evidence))
+        return [row[-2:] for row in found if row[:2] == own]
+
+    [(used, probability)] = risk(names)
+    assert used and risk([name for name in names if name != own]) == [(None, probability)]

@@ -1,170 +1,139 @@
-"""Licenses owed under the terms of each agreement."""
+"""Licenses owed under the terms of each agreement, host by host and in total."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.analysis.licensing import PROCESSOR_METRIC, valid_entitlements
+from estate_audit.functions.numbers import total
 from estate_audit.functions.strength import USED, has_strength
-from estate_audit.functions.text import fold
-from estate_audit.operators.relational import first_per_key, latest_per_key, lookup
-from estate_audit.reports.databases import database_cells, database_inventory
+from estate_audit.functions.text import fold, named
+from estate_audit.operators.relational import first_per_key, lookup
+from estate_audit.reports.databases import DATABASE_NAME, database_cells, database_inventory
 from estate_audit.reports.estate import Estate
 from estate_audit.reports.hosts import PLACEMENT
-from estate_audit.storage.files import materialize
+from estate_audit.reports.vms import vm_inventory
+from estate_audit.schemas import AGREEMENT_HOSTS, AGREEMENT_TERMS, DATABASE_PROFILES, Export
 
 USER_METRIC = "named user"
+SOCKET_EDITION = "standard"
+STANDBY_ROLE = "standby"
 CONCESSIONS = ("honors_capping", "counts_sockets", "allows_standby")
 
 
-@dataclass(frozen=True)
-class Terms:
-    """The counting rules that hold unless an agreement has its own.
-
-    ``honors_capping``: a host on which only capped VMs use an option counts just their cores.
-    ``counts_sockets``: a host on which only ``socket_editions`` use it counts one license a socket.
-    ``allows_standby``: a cluster with an active host gets one host free on which the option is used
-    only by databases in one of the ``standby_statuses``.
-    ``users_per_processor``: the fewest named users to license for each processor license.
-    """
-
-    honors_capping: bool = True
-    counts_sockets: bool = True
-    allows_standby: bool = True
-    users_per_processor: int = 25
-    socket_editions: tuple[str, ...] = ("standard", "starter")
-    standby_statuses: tuple[str, ...] = ("mounted",)
-    default_core_factor: float = 1.0
+def host_charges(estate: Estate) -> DataFrame:
+    """What each host needs of each option in use on it, and which term decided that.
 
+    A database charges every host of its VM, unless it is a standby and the host's agreement allows
+    those. The ``basis`` is the first that applies:
 
-def licenses_owed(
-    estate: Estate, entitlements: DataFrame, own_terms: DataFrame, on: date, terms: Terms = Terms()
-) -> DataFrame:
-    """Per option, agreement and metric: the licenses held on a day, those owed, and the shortfall.
+    - 'sockets', if the agreement counts them and all charging databases are of the standard
+    edition;
+    - 'capped', if it honors capping, all charging VMs are capped at a known size, and together they
+      have fewer threads than the host has cores;
+    - 'cores'.
 
-    Nothing ties an agreement to particular hosts, so each carries the ``share`` of an option's
-    demand that it has of the capacity bought, counted by its own terms and rounded up. An option in
-    use without any agreement has one row with a null ``contract_ref``, under the standard terms.
+    ``processors`` are the ``units`` of that basis, but for sockets times the core factor, rounded
+    up; they are null if a size is unknown. A host without an agreement has no concessions.
     """
-    holdings = _holdings(entitlements, own_terms, on, terms)
-    capacities = holdings.groupBy("option_key").agg(F.expr("sum(capacity) AS option_capacity"))
-    demand = materialize(processor_demand(estate, terms), "processor-demand")
-
-    shares = lookup(holdings, capacities, ["option_key"]).withColumn(
-        "share", F.expr("capacity / option_capacity")
+    capped_vms = vm_inventory(estate.sightings.where(named(*PLACEMENT))).groupBy(*PLACEMENT).agg(
+        F.expr("every(coalesce(capped AND lscpu_total_threads > 0, false)) AS is_capped"),
+        F.expr("max(lscpu_total_threads) AS threads"),
     )
-    covered = lookup(shares, demand, ["option_key", *CONCESSIONS])
-    uncovered = (
-        demand.where(" AND ".join(f"{name} = {getattr(terms, name)}" for name in CONCESSIONS))
-        .join(capacities, "option_key", "left_anti")
-        .selectExpr("*", f"'{PROCESSOR_METRIC}' AS metric", "1 AS units", "1D AS share")
+    placed_vms = estate.placements.select(*PLACEMENT).join(capped_vms, list(PLACEMENT), "left")
+    terms = _host_terms(estate)
+    standby_rules = terms.select("physical_device", "allows_standby")
+    placed_vms = lookup(placed_vms, standby_rules, ["physical_device"])
+    counts = [F.expr(f"sum({name}) AS {name}") for name in ("databases", "named_users")]
+    alike = [F.expr(f"every({name} <=> true) AS {name}") for name in ("is_standard", "is_capped")]
+    charged = (
+        lookup(_vm_uses(estate), placed_vms, ["virtual_device"], "inner")
+        .where("NOT (is_standby AND allows_standby <=> true)")
+        .groupBy(*PLACEMENT, "option_key")
+        .agg(*counts, *alike, F.expr("max(threads) AS threads"))
+        .groupBy("physical_device", "option_key")
+        .agg(*counts, *alike, F.expr("try_sum(threads) AS threads"))
     )
-    # Rounding first keeps the noise of floating point from costing a whole license.
+    basis = """CASE WHEN counts_sockets AND is_standard THEN 'sockets'
+        WHEN honors_capping AND is_capped AND threads < total_number_of_cores THEN 'capped'
+        ELSE 'cores' END"""
+    units = """CASE basis WHEN 'sockets' THEN total_number_of_processors WHEN 'capped' THEN threads
+        ELSE total_number_of_cores END"""
     return (
-        covered.unionByName(uncovered, allowMissingColumns=True)
-        .fillna(0, ["entitled", "processors", "unsized_hosts"])
-        .withColumn("licenses_owed", F.expr("ceil(round(share * processors * units, 6))"))
+        charged.join(estate.hosts, "physical_device")
+        .join(terms, "physical_device", "left")
         .selectExpr(
+            "physical_device",
             "option_key",
             "contract_ref",
-            "metric",
-            "entitled",
-            "round(share, 9) AS share",
-            "round(share * processors, 6) AS processors_owed",
-            "licenses_owed",
-            "greatest(licenses_owed - entitled, 0) AS shortfall",
-            "unsized_hosts",
+            f"if(metric = '{USER_METRIC}', metric, '{PROCESSOR_METRIC}') AS metric",
+            "databases",
+            f"{basis} AS basis",
+            f"{units} AS units",
+            "if(basis = 'sockets', units, ceil(units * oracle_core_factor)) AS processors",
+            "named_users",
+            "users_per_processor",
         )
     )
 
 
-def processor_demand(estate: Estate, terms: Terms = Terms()) -> DataFrame:
-    """The ``processors`` to license per option, under each combination of concessions.
+def licenses_owed(charges: DataFrame, entitlements: DataFrame, on: date) -> DataFrame:
+    """Per option, agreement and metric: the licenses held on a day, those owed, and the shortfall.
 
-    A host of unknown size counts with the cores of the VMs that use the option, which is a lower
-    bound, and is reported in ``unsized_hosts``.
+    By the named-user metric, a host owes the users stated for its charging databases, but at least
+    its agreement's minimum per processor. Hosts whose processors are unknown are counted in
+    ``unsized_hosts``, and make the figures a lower bound. Hosts without an agreement, and purchases
+    without one, have a null ``contract_ref``.
     """
-    combinations = ", ".join(
-        f"struct({', '.join(f'{value} AS {name}' for name, value in zip(CONCESSIONS, values))})"
-        for values in product((False, True), repeat=len(CONCESSIONS))
+    by_users = "greatest(named_users, processors * users_per_processor, 0)"
+    owed = charges.withColumn(
+        "owed", F.expr(f"if(metric = '{USER_METRIC}', {by_users}, processors)")
     )
-    processors = """CASE
-        WHEN counts_sockets AND per_socket AND sockets > 0 THEN sockets
-        WHEN honors_capping AND capped THEN least(cores, vm_cores) * core_factor
-        ELSE coalesce(cores, vm_cores, 0) * core_factor END"""
-    free_standby = """if(allows_standby AND cluster_name IS NOT NULL AND NOT every(standby),
-        max(if(standby, processors, 0)), 0)"""
+    key = ["option_key", "contract_ref", "metric"]
+    held = valid_entitlements(entitlements, on).select(*key, "quantity")
     return (
-        _host_uses(estate, terms)
-        .selectExpr("*", f"inline(array({combinations}))")
-        .withColumn("processors", F.expr(processors))
-        .groupBy("option_key", *CONCESSIONS, "cluster_name")
+        owed.unionByName(held.where(F.col("metric").isin(PROCESSOR_METRIC, USER_METRIC)), True)
+        .groupBy(key)
         .agg(
-            F.expr(f"sum(processors) - {free_standby} AS processors"),
-            F.expr("count_if(cores IS NULL) AS unsized_hosts"),
+            total("quantity").alias("entitled"),
+            F.expr("count(physical_device) AS hosts"),
+            total("processors").alias("processors"),
+            total("owed").alias("licenses_owed"),
+            F.greatest(total("owed") - F.greatest(total("quantity"), F.lit(0)), F.lit(0)).alias(
+                "shortfall"
+            ),
+            F.expr("count(physical_device) - count(processors) AS unsized_hosts"),
         )
-        .groupBy("option_key", *CONCESSIONS)
-        .agg(F.expr("sum(processors) AS processors"), F.expr("sum(unsized_hosts) AS unsized_hosts"))
     )
 
 
-def _host_uses(estate: Estate, terms: Terms) -> DataFrame:
-    """Per host and option in use: its size, and which concessions all of its users qualify for."""
-
-    def is_one_of(name: str, values: tuple[str, ...]) -> Column:
-        return F.coalesce(fold(name).isin(*values), F.lit(False))
-
-    used = estate.findings.where(has_strength(USED))
-    vm_uses = (
-        database_cells(database_inventory(estate.installed), used)
-        .groupBy(F.expr("device_name AS virtual_device"), "option_key")
-        .agg(
-            F.every(is_one_of("product_edition", terms.socket_editions)).alias("per_socket"),
-            F.every(is_one_of("instance_status", terms.standby_statuses)).alias("standby"),
-        )
-    )
-    vm_sizes = latest_per_key(estate.sightings, ["virtual_device"]).selectExpr(
-        "virtual_device",
-        "if(number_of_virtual_cores > 0, number_of_virtual_cores, NULL) AS vm_cores",
-        "coalesce(capped AND number_of_virtual_cores > 0, false) AS capped",
-    )
-    host_sizes = estate.hosts.selectExpr(
-        "physical_device",
-        "total_number_of_processors AS sockets",
-        "if(total_number_of_cores > 0, total_number_of_cores, NULL) AS cores",
-        f"coalesce(oracle_core_factor, {terms.default_core_factor}D) AS core_factor",
-    )
-    placed_vms = lookup(estate.placements.select(*PLACEMENT), vm_sizes, ["virtual_device"])
+def _vm_uses(estate: Estate) -> DataFrame:
+    """The databases that use each option on each VM, with standbys apart from the others."""
+    profiles = _first_records(estate, DATABASE_PROFILES, *DATABASE_NAME)
+    databases = database_inventory(estate.installed).join(profiles, list(DATABASE_NAME), "left")
     return (
-        vm_uses.join(placed_vms, "virtual_device")
-        .groupBy("physical_device", "option_key")
+        database_cells(databases, estate.findings.where(has_strength(USED)))
+        .groupBy(
+            F.expr("device_name AS virtual_device"),
+            "option_key",
+            fold("database_role").eqNullSafe(STANDBY_ROLE).alias("is_standby"),
+        )
         .agg(
-            F.expr("sum(vm_cores) AS vm_cores"),
-            *[F.expr(f"every({name}) AS {name}") for name in ("per_socket", "standby", "capped")],
+            F.expr("count(*) AS databases"),
+            F.expr("sum(greatest(named_users, 0)) AS named_users"),
+            F.every(fold("product_edition").eqNullSafe(SOCKET_EDITION)).alias("is_standard"),
         )
-        .join(host_sizes, "physical_device")
-        .join(estate.host_clusters, "physical_device", "left")
     )
 
 
-def _holdings(entitlements: DataFrame, own_terms: DataFrame, on: date, terms: Terms) -> DataFrame:
-    """What each agreement holds of an option in one metric, its terms, and its processor worth."""
-    held = (
-        valid_entitlements(entitlements, on)
-        .where(F.col("metric").isin(PROCESSOR_METRIC, USER_METRIC))
-        .groupBy("option_key", "contract_ref", "metric")
-        .agg(F.expr("sum(quantity) AS entitled"))
-        .where("entitled > 0")
-    )
-    standard = {name: getattr(terms, name) for name in (*CONCESSIONS, "users_per_processor")}
-    units = f"if(metric = '{USER_METRIC}', greatest(users_per_processor, 1), 1)"
-    return (
-        lookup(held, first_per_key(own_terms, ["contract_ref"]), ["contract_ref"])
-        .fillna(standard)
-        .selectExpr("*", f"{units} AS units", f"entitled / {units} AS capacity")
-    )
+def _host_terms(estate: Estate) -> DataFrame:
+    hosts = _first_records(estate, AGREEMENT_HOSTS, "physical_device")
+    terms = _first_records(estate, AGREEMENT_TERMS, "contract_ref")
+    return lookup(hosts.withColumn("metric", fold("metric")), terms, ["contract_ref"])
+
+
+def _first_records(estate: Estate, export: Export, *key: str) -> DataFrame:
+    return first_per_key(estate.exports.read_or_empty(export), key).drop("record_no")

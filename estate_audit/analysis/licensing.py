@@ -33,8 +33,7 @@ def license_demand(estate: Estate) -> DataFrame:
     """The hosts, sockets, cores and weighted cores on which each option shows each symbol."""
     weighted = F.expr("total_number_of_cores * oracle_core_factor")
     demand = (
-        estate.host_cells.join(estate.hosts, "physical_device")
-        .groupBy("option_key", "priority")
+        estate.sized_host_cells.groupBy("option_key", "priority")
         .agg(
             F.expr("count(*) AS hosts"),
             total("total_number_of_processors").alias("processors"),

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from estate_audit.llm.batches import Ragged, whole_text, with_columns
 from estate_audit.llm.html_blocks import Block, blocks_of
+from estate_audit.llm.selection import broadcast_if_small
 from estate_audit.llm.suffix_array import page_counts
-from estate_audit.operators.relational import lookup
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -58,12 +58,13 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     same blocks count as one, so copies and repeated rows all keep their text. On a host's only page
     nothing is repeated. Other columns are ignored.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
+    host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)))
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
     load = F.greatest(
         F.count("*") / rule.group_pages, F.sum(F.octet_length("html")) / rule.group_bytes
     )
     hosts = pages.groupBy("host").agg(F.ceil(load).alias("groups"))
+    large_hosts = broadcast_if_small(hosts.where("groups > 1"))
 
     def parse(texts: pa.Array) -> list[list[bytes]]:
         return [[_packed(blocks_of(html)) for html in texts.to_pylist()]]
@@ -77,7 +78,8 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     parsed = with_columns(pages, F.col("html"), "blocks binary", parse).drop("html")
     page_id, url, *_ = (f"{name} {kind}" for name, kind in pages.dtypes)
     return (
-        lookup(parsed, hosts, ["host"])
+        parsed.join(large_hosts, "host", "left")
+        .fillna({"groups": 1})
         .withColumn("group", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.col("groups")))
         .groupBy("host", "group")
         .applyInArrow(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_audit.storage.files import materialize
 
-# As a hash table, so many ids take about 100 MB.
+# As a hash table, so many ids, each with a number or two, take about 100 MB.
 BROADCAST_IDS = 2_000_000
 
 
@@ -26,8 +26,16 @@ def sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(size)
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """A table of a few numeric columns, ready to be joined with texts.
+
+    Its rows are counted. If they are few enough, they are sent to the texts, which then needn't be
+    shuffled; otherwise the join shuffles both sides.
+    """
+    stored = materialize(numbers, "numbers")
+    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+
+
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Ids are counted and, if few enough, sent to the texts; otherwise both sides are shuffled."""
-    ids = materialize(ids.select("doc_id").distinct(), "ids")
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(side, docs["doc_id"] == side["doc_id"], how)
+    listed = broadcast_if_small(ids.select("doc_id").distinct())
+    return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)

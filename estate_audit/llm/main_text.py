@@ -10,22 +10,29 @@ from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from estate_audit.llm.batches import Ragged, whole_text, with_columns
 from estate_audit.llm.html_blocks import Block, blocks_of
 from estate_audit.llm.selection import broadcast_if_small
 from estate_audit.llm.suffix_array import page_counts
+from estate_audit.operators.relational import lookup
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
+Stream = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -36,8 +43,8 @@ class Boilerplate:
     ``template_pages`` pages, and on ``template_share`` of them all.
 
     A host with more than ``group_pages`` pages or ``group_bytes`` of HTML is dealt at random into
-    groups of that size, each with its own suffix array. Every page is in one. A run on 3 percent of
-    a host's pages then goes unnoticed on about one page in 2,400.
+    groups of that size, each with its own suffix array. The suffixes that start a block are then
+    merged over all groups, so a block that is on just two of the host's pages is still a repeat.
     """
 
     run_tokens: int = 8
@@ -69,34 +76,70 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     def parse(texts: pa.Array) -> list[list[bytes]]:
         return [[_packed(blocks_of(html)) for html in texts.to_pylist()]]
 
-    def extract(group: pa.Table) -> pa.Table:
+    def extract(group: pa.Table, shared: pa.Table) -> pa.Table:
         distinct = group["blocks"].combine_chunks().dictionary_encode()
-        extracts = _extracts([_unpacked(page) for page in distinct.dictionary.to_pylist()], rule)
+        on_host = dict(zip(shared["run"].to_pylist(), shared["pages"].to_pylist()))
+        extracts = _extracts([*map(_unpacked, distinct.dictionary.to_pylist())], on_host, rule)
         found = pa.Table.from_pylist(extracts).take(distinct.indices)
         return found.add_column(0, "url", group["url"]).add_column(0, "page_id", group["page_id"])
 
     parsed = with_columns(pages, F.col("html"), "blocks binary", parse).drop("html")
-    page_id, url, *_ = (f"{name} {kind}" for name, kind in pages.dtypes)
-    return (
+    grouped = (
         parsed.join(large_hosts, "host", "left")
-        .fillna({"groups": 1})
-        .withColumn("group", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.col("groups")))
-        .groupBy("host", "group")
-        .applyInArrow(
-            extract, f"{page_id}, {url}, text string, repeated_blocks long, marked_blocks long"
-        )
+        .withColumn("group", F.expr("pmod(xxhash64(page_id, url, blocks), coalesce(groups, 1))"))
+        .repartition("host", "group")
     )
+    page_id, url, *_ = (f"{name} {kind}" for name, kind in pages.dtypes)
+    schema = f"{page_id}, {url}, text string, repeated_blocks long, marked_blocks long"
+    shared = _runs_across_groups(grouped, rule).groupBy("host", "group")
+    return grouped.groupBy("host", "group").cogroup(shared).applyInArrow(extract, schema)
+
+
+def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
+    """For each group of a split host, its repeated opening runs and their pages on the host."""
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Filtering here and not in the plan lets this read the shuffle that the groups read.
+            split = batch.filter(batch["groups"].is_valid())
+            streams = (_stream(_unpacked(page.as_py())) for page in split["blocks"])
+            runs = pa.array([_opening_runs(s, rule) for s in streams], pa.list_(pa.int64()))
+            yield split.select(["host", "group"]).append_column("runs", runs)
+
+    listed = grouped.mapInArrow(list_runs, "host long, group long, runs array<long>")
+    runs = listed.withColumn("page", F.xxhash64("runs")).withColumn("run", F.explode("runs"))
+    counts = runs.groupBy("host", "run").agg(F.countDistinct("page").alias("pages"))
+    return lookup(runs.drop("runs", "page"), counts.where("pages > 1"), ["host", "run"], "inner")
 
 
-def _extracts(pages: list[list[Block]], rule: Boilerplate) -> list[dict]:
-    streams = [tuple(f"<{block.tag}> {block.text}" for block in blocks) for blocks in pages]
+def _stream(blocks: list[Block]) -> Stream:
+    return tuple(f"<{block.tag}> {block.text}" for block in blocks)
+
+
+def _opening_runs(stream: Stream, rule: Boilerplate) -> list[int]:
+    """A digest of each block, with as many next or else previous blocks as make it a long run."""
+    before = [*accumulate((block.count(" ") + 1 for block in stream), initial=0)]
+    last_start = max(0, bisect_right(before, before[-1] - rule.run_tokens) - 1)
+    starts = (min(place, last_start) for place in range(len(stream)))
+    runs = (stream[at : bisect_left(before, before[at] + rule.run_tokens)] for at in starts)
+    return [xxh3_64_intdigest(" ".join(run).encode()) >> 1 for run in runs]
+
+
+def _extracts(pages: list[list[Block]], on_host: dict[int, int], rule: Boilerplate) -> list[dict]:
+    streams = [_stream(blocks) for blocks in pages]
     distinct = list(dict.fromkeys(streams))
-    spreads = dict(zip(distinct, _spreads(distinct, rule)))
+    in_group = dict(zip(distinct, _spreads(distinct, rule)))
     template = max(rule.template_pages, rule.template_share * len(distinct))
-    return [_extract(blocks, spreads[stream], template) for blocks, stream in zip(pages, streams)]
+
+    def extract(blocks: list[Block], stream: Stream) -> dict:
+        runs = zip(_opening_runs(stream, rule), in_group[stream])
+        spreads = [max(on_host.get(run, 1), nearby) for run, nearby in runs]
+        return _extract(blocks, spreads, [nearby >= template for nearby in in_group[stream]])
+
+    return list(map(extract, pages, streams))
 
 
-def _spreads(streams: list[tuple[str, ...]], rule: Boilerplate) -> list[list[int]]:
+def _spreads(streams: list[Stream], rule: Boilerplate) -> list[list[int]]:
     """For each block of each page, the most pages on which runs that cover the block are found."""
     blocks = pa.array([block for stream in streams for block in stream], pa.large_string())
     words = pc.split_pattern(blocks, " ")
@@ -112,15 +155,15 @@ def _spreads(streams: list[tuple[str, ...]], rule: Boilerplate) -> list[list[int
     return [page.tolist() for page in Ragged(spread, first_blocks)]
 
 
-def _extract(blocks: list[Block], spreads: list[int], template: float) -> dict:
+def _extract(blocks: list[Block], spreads: list[int], in_template: list[bool]) -> dict:
     """Drop the boilerplate of one page, given on how many pages each of its blocks is found."""
     content = [(block, pages) for block, pages in zip(blocks, spreads) if not block.is_furniture]
     in_body = _body(content)
     # What is hardly more common than the page's rarest text belongs to an article with many copies.
     rarest = min((pages for block, pages in content if in_body(block)), default=0)
     stays = [
-        in_body(block) and not block.is_furniture and (pages < template or pages < 2 * rarest)
-        for block, pages in zip(blocks, spreads)
+        in_body(block) and not block.is_furniture and (not is_template or pages < 2 * rarest)
+        for block, pages, is_template in zip(blocks, spreads, in_template)
     ]
     repeated = sum(pages > 1 for pages, kept in zip(spreads, stays) if not kept)
     return {
@@ -130,7 +173,7 @@ def _extract(blocks: list[Block], spreads: list[int], template: float) -> dict:
     }
 
 
-def _body(content: list[tuple[Block, int]]):
+def _body(content: list[tuple[Block, int]]) -> Callable[[Block], bool]:
     """A test for the blocks that lie where the page's unique runs are.
 
     That is the article or main element with the most text of its own, or without either, every

@@ -90,6 +90,20 @@ def test_repetition_alone_finds_the_article_in_unmarked_pages(spark, group_pages
     assert found == ["\n".join(article) for article in articles]
 
 
+def test_blocks_on_just_two_pages_are_found_however_a_host_is_split(spark):
+    pages = [
+        (n, "//host", f"<div>Home</div><div>{prose(99 + n // 2, 12)}</div><div>{prose(n, 30)}")
+        for n in range(60)
+    ]
+    table = frame(spark, "page_id bigint, url string, html string", pages)
+    result = extract_main_text(table, Boilerplate(group_pages=2))
+    assert sorted((row.page_id, row.text) for row in result.collect()) == [
+        (n, prose(n, 30)) for n in range(60)
+    ]
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("ArrowEvalPython") == 1
+
+
 def test_articles_lose_the_site_template_but_keep_copies_and_shared_paragraphs(spark):
     articles = [[prose(n // 2, 30), prose(50 + n % 4, 20)] for n in range(24)]
     pages = [

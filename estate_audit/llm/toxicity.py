@@ -43,7 +43,7 @@ IDENTITY_TERMS = (
     "autistic blind deaf disabled elderly young",
 )
 
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 5, 6, 7)
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # The likelihood-ratio statistic that a term must reach; chance gives it to one term in 4,000.
 _MIN_EVIDENCE = 12.0
@@ -196,9 +196,9 @@ def _fit(terms: Lexicon, examples: pa.Table, swaps: pa.Table, fairness: float) -
     def per_term(rows: Ragged, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(rows.values, np.repeat(amounts, rows.lengths), len(terms))
 
-    # A term's prior is as wide as its log-count ratio, so weak terms can't add up in long texts.
+    # A term's prior widens with its log-count ratio, so weak terms can't add up in long texts.
     in_toxic, in_clean = ((per_term(present, y) + 1) / (y.sum() + 1) for y in (toxic, 1 - toxic))
-    width = np.abs(np.log(in_toxic / in_clean))
+    width = 2 * np.abs(np.log(in_toxic / in_clean))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, scaled, weights = point[0], point[1:], point[1:] * width

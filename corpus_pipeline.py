@@ -39,12 +39,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows, with their secrets masked and ``n_chars``, where it is given, counted anew."""
-    masked = redact_secrets(docs)
+    """Keep all rows, with their secrets masked and the ``n_chars`` of those texts counted anew."""
     if "n_chars" not in docs.columns:
-        return masked
+        return redact_secrets(docs)
+    original = free_name(docs, "text_hash")
+    masked = redact_secrets(docs.withColumn(original, F.xxhash64("text")))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.nvl2("n_chars", F.coalesce(length, "n_chars"), "n_chars"))
+    n_chars = F.when(F.xxhash64("text") == masked[original], masked["n_chars"]).otherwise(length)
+    return masked.withColumn("n_chars", n_chars).drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@
 3. Buckets with the same first document form a neighbourhood, which is cut into bounded cells that
    each include that document. A task compares the full sets of a cell and returns a spanning
    forest. That settles small neighbourhoods, and joins the bulk of a large one in linear work.
-4. Where a bucket was cut and still spans several groups, the documents outside its largest group
-   are compared with all the others, again in bounded cells. So no candidate is ever skipped, and
-   no pair becomes a row.
+4. Where a bucket was cut and still spans several groups, some documents lie outside its largest
+   one. Most of those have too many shingles of their own to be linked to anything, which a count
+   proves. The rest are compared with all the others, again in bounded cells. So no candidate is
+   ever skipped, and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -114,7 +115,9 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
         F.lit(1 / similarity.cell_documents), F.col("n_shingles") / similarity.cell_shingles
     )
     members = entries.join(shared.where("n > 1").hint("rebalance"), "bucket")
-    members = materialize(members.select("bucket", "hub", "doc_id", load.alias("load")), "buckets")
+    members = materialize(
+        members.select("bucket", "hub", "doc_id", "n_shingles", load.alias("load")), "buckets"
+    )
     texts = materialize(with_ids(docs, members), "candidates")
 
     followers = members.where("doc_id <> hub").select("hub", "doc_id", "load").distinct()
@@ -131,12 +134,13 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     if crowded.isEmpty():
         return components
     cut = lookup(members, crowded, ["hub"], "left_semi").withColumnRenamed("doc_id", "member")
-    late_links = _verified(_remaining_cells(with_component(cut, components)), texts, similarity)
+    unsettled = _without_loners(_unsettled(with_component(cut, components)), texts, similarity)
+    late_links = _verified(_remaining_cells(unsettled), texts, similarity)
     return components_of_edges(components.union(late_links))
 
 
-def _remaining_cells(members: DataFrame) -> DataFrame:
-    """Cells in which every two members of a bucket meet, unless both are in its largest group."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The documents of buckets with several groups, under each bucket's largest, its ``leader``."""
     members = materialize(members, "cut-buckets")
     leaders = (
         members.groupBy("bucket", "component")
@@ -145,11 +149,51 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(count, component)).component AS leader"), F.expr("count(*) AS n"))
         .where("n > 1")
     )
-    unsettled = (
-        lookup(members, leaders, ["bucket"], "inner")
-        .selectExpr("leader", "member AS doc_id", "load", "component <> leader AS is_outside")
-        .distinct()
+    unsettled = lookup(members, leaders, ["bucket"], "inner").selectExpr(
+        "leader", "member AS doc_id", "n_shingles", "load", "component <> leader AS is_outside"
     )
+    return materialize(unsettled.distinct(), "unsettled")
+
+
+def _without_loners(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the documents that provably have no link to any other of these.
+
+    A shingle that only one document has counts in every union with it, and in no intersection.
+    """
+
+    def sole_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in slice_bounds(batch["text"]):
+                sets = shingle_sets(batch["text"][first:end], similarity.words)
+                shingles, places, holders = np.unique(sets.values, True, return_counts=True)
+                rows = sets.rows_of(places)
+                sole = batch["doc_id"].take(pa.array(first + rows, mask=holders > 1))
+                columns = [pa.array(shingles.view(np.int64)), sole, pa.array(sets.lengths[rows])]
+                yield pa.record_batch(columns, ["shingle", "doc_id", "n_shingles"])
+
+    own_counts = (
+        lookup(texts, unsettled.select("doc_id"), ["doc_id"], "left_semi")
+        .mapInArrow(sole_holders, "shingle long, doc_id long, n_shingles long")
+        .groupBy("shingle")
+        .agg(
+            F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"),
+            F.expr("min(n_shingles) AS n_shingles"),
+        )
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.expr("count(*) AS own"))
+    )
+    smallest = unsettled.groupBy("leader").agg(F.expr("min(n_shingles) AS smallest"))
+    common = "(n_shingles - own)"
+    linkable = (
+        lookup(lookup(unsettled, smallest, ["leader"]), own_counts, ["doc_id", "n_shingles"])
+        .fillna({"own": 0})
+        .where(f"100 * {common} >= {similarity.percent} * (own + greatest({common}, smallest))")
+    )
+    return materialize(linkable, "linkable")
+
+
+def _remaining_cells(unsettled: DataFrame) -> DataFrame:
+    """Cells in which every two documents under a leader meet, unless both are in its group."""
     parts = unsettled.groupBy("leader").agg(
         _cells(F.expr("if(is_outside, load, 0)")).alias("outside"),
         _cells(F.expr("if(is_outside, 0, load)")).alias("inside"),
@@ -159,7 +203,7 @@ def _remaining_cells(members: DataFrame) -> DataFrame:
     )
     others = "sequence(0, outside + if(is_outside, inside, 0) - 1)"
     return (
-        lookup(unsettled, parts, ["leader"])
+        lookup(unsettled, parts.where("outside > 0"), ["leader"], "inner")
         .selectExpr("leader", "doc_id", f"{part} AS part", f"explode({others}) AS other")
         .selectExpr("doc_id", "array(leader, least(part, other), greatest(part, other)) AS cell")
     )

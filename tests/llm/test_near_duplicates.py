@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from estate_audit.llm import superminhash
+from estate_audit.llm import near_duplicates, superminhash
 from estate_audit.llm.batches import Ragged
 from estate_audit.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from estate_audit.llm.queries import near_duplicate_groups
@@ -76,6 +76,20 @@ def test_a_crowd_with_outliers_and_chains_is_exact_in_small_cells(spark):
     assert rows(found) == brute_force(docs, 2)
 
 
+def test_loners_in_a_crowd_cause_no_further_comparisons(spark, monkeypatch):
+    cell_rows, verified = [], near_duplicates._verified
+
+    def counting(cells, *others):
+        cell_rows.append(cells.count())
+        return verified(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    docs = [(n, f"{prose(0, 100)} {prose(n, 1 if n < 200 else 30)}") for n in range(1, 300)]
+    found = group_near_duplicates(documents(spark, docs), Similarity(cell_documents=16))
+    assert rows(found) == brute_force(docs, 5)
+    assert cell_rows[0] < 3 * len(docs) and cell_rows[1] == 0
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
     texts = [
         "a b c d e f",

@@ -55,9 +55,10 @@ def stars(edges: pa.Table) -> pa.Table:
 
 
 def shortened_hops(links: pa.Table) -> pa.Table:
-    """Follow ``(label, member, group, hops)`` links as far as they lead, and return what improved.
+    """Follow ``(label, member, group)`` links as far as they lead, and return what improved.
 
-    ``hops`` is what is known of the member so far, or null.
+    A link's ``hops`` is what is known of its member so far, and ``group_hops`` the least that is
+    known of any member of its group, here or elsewhere. Both may be null.
     """
     label = _numbered(links["label"])
     (first_rows, member), (_, group) = (
@@ -66,7 +67,8 @@ def shortened_hops(links: pa.Table) -> pa.Table:
     )
     known = links["hops"].fill_null(_UNREACHED).to_numpy()[first_rows]
     hops, nearest = known.copy(), np.full(len(links), _UNREACHED, known.dtype)
-    changed = known < _UNREACHED
+    nearest[group] = links["group_hops"].fill_null(_UNREACHED).to_numpy()
+    changed = np.ones(len(hops), bool)
     while changed.any():
         before, news = hops.copy(), changed[member]
         np.minimum.at(nearest, group[news], hops[member[news]])

@@ -71,8 +71,10 @@ def hops_from(origins: DataFrame, links: DataFrame, task_rows: int = TASK_ROWS)
     routes, order = materialize(routes, "routes"), ["component", "label", "group"]
     shorten = graph_tasks.in_chunks(graph_tasks.shortened_hops, task_rows)
     while True:
+        known = lookup(routes, reached, ["label", "member"])
+        groups = known.groupBy("label", "group").agg(F.expr("min(hops) AS group_hops"))
         shortened = (
-            lookup(routes, reached, ["label", "member"])
+            lookup(known, groups, ["label", "group"])
             .orderBy(order)
             .mapInArrow(shorten, reached.schema)
             .withColumn("improved", F.lit(True))

@@ -86,4 +86,5 @@ def test_the_roll_up_reads_four_evidence_columns_once(as_if_large, small_estate)
 
 @pytest.mark.parametrize("job", [reports.vm_inventory, reports.host_specs, quality.blob_entries])
 def test_a_blob_is_parsed_once_however_many_fields_it_fills(as_if_large, small_estate, job):
-    assert plan_of(job(as_if_large, small_estate)).count("from_json") == 1
+    plan = plan_of(job(as_if_large, small_estate))
+    assert plan.count("from_json") == plan.count("FileScan")

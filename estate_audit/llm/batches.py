@@ -10,12 +10,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence[Any]]
 
@@ -109,12 +110,22 @@ def slice_bounds(values: pa.Array) -> list[tuple[int, int]]:
     return list(pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(values)]))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python a few slices at a time.
+
+    Spark's default of 64 MB is held several times over per core, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
+
+
 def with_columns(rows: DataFrame, source: Column, schema: str, kernel: Kernel) -> DataFrame:
     """Add the columns of ``schema``, in place of any that have the same names.
 
     The kernel is called on every slice of ``source``, and gives one array or list per column. All
     other columns stay in the JVM.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 

@@ -24,7 +24,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from estate_audit.llm.batches import SLICE_SIZE, Ragged, slice_bounds, whole_text
+from estate_audit.llm.batches import (
+    SLICE_SIZE,
+    Ragged,
+    prefer_small_batches,
+    slice_bounds,
+    whole_text,
+)
 from estate_audit.llm.byte_bpe import Encoder, Vocabulary
 from estate_audit.storage import files
 from estate_audit.storage.tables import read_table, write_table
@@ -52,6 +58,7 @@ def write_token_files(
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
     bits = max(1, (len(vocabulary) - 1).bit_length())
     folder = files.qualified(docs.sparkSession, folder)
+    prefer_small_batches(docs.sparkSession)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
         encoder = Encoder(vocabulary)

@@ -107,9 +107,9 @@ def audit_extra_columns(
             "upload_id",
             f"'{report}' AS report",
             f"{SOURCE_POSITION} AS position",
+            "field",
             f"{device} AS device_name",
             f"{database} AS database_name",
-            "field",
             "value",
         )
 

@@ -126,6 +126,7 @@ def test_unknown_fields_of_uploads_get_columns_of_their_own(spark, tmp_path):
         ("databases", 1, "tag", "true"),
         ("vms", 2, "upload_id", "7"),
     ]
+    assert found.columns[3:] == ["field", "device_name", "database_name", "value"]
     extras = ["extra:", "Tag", "extra:dbid", "extra:partitioning", "extra:tag", "unset"]
     assert Run(spark, folder, STAMP).read("databases").columns[-6:] == extras
 

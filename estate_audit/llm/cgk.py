@@ -18,8 +18,10 @@ from estate_audit.llm.batches import Ragged, distinct
 
 _SAMPLED_COORDINATES = 6
 _KEYS_PER_WALK = 4
-_TRIALS = 1_000
+_TRIALS, _TRIAL_WORDS = 1_000, 200_000
 _MAX_WALKS = 200
+# Walks drift apart with the square of the edits, so a longer item is covered by several windows.
+_WIDEST = 62
 _WINDOWS_AT_ONCE = 16_384
 
 
@@ -137,8 +139,11 @@ class PassageIndex:
             members = np.flatnonzero(widths == width)
             self._classes.append(size_class := _SizeClass(items, members, width))
             originals = chance.choice(members, _TRIALS)
+            originals = originals[
+                : 1 + np.cumsum(items.lengths[originals]).searchsorted(_TRIAL_WORDS)
+            ]
             trials = Ragged.of_rows([self._edited(item, width, chance) for item in originals])
-            is_found = np.zeros(_TRIALS, bool)
+            is_found = np.zeros(len(trials), bool)
             while not size_class.tables or is_found.mean() < recall:
                 if len(size_class.tables) == _MAX_WALKS:
                     raise ValueError(
@@ -212,6 +217,6 @@ def _stride(width: int) -> int:
 def _width(length: int) -> int:
     """The widest of the widths 1, 2, 3, 5, 8, 12, 18, ... that fits in an item at every phase."""
     width = 1
-    while (wider := (3 * width + 1) // 2) + _stride(wider) - 1 <= length:
+    while width < _WIDEST and (wider := (3 * width + 1) // 2) + _stride(wider) - 1 <= length:
         width = wider
     return width

@@ -18,6 +18,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{64,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by what they do to a page's text.
@@ -39,6 +40,7 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+_UNSEEN = "(unseen)"
 
 
 class Block(NamedTuple):
@@ -99,7 +101,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         inner = self._open[-1]
         if not (inner.is_furniture and inner.tag == ""):
-            self._parts.append(unescape(text.replace("﻿", "")))
+            self._parts.append(_decoded(text))
             self._linked += len(self._parts[-1].strip()) if self._open_names["a"] else 0
 
     def end_block(self) -> None:
@@ -143,7 +145,7 @@ class _Page:
             name not in ("html", "body", *_LANDMARKS) and not names.isdisjoint(_FURNITURE_NAMES)
         )
         is_byline = bool(outer.article or outer.main) and (name == "header" or "header" in names)
-        is_marked = (is_marked and not is_byline) or "hidden" in names
+        is_marked = (is_marked and not is_byline) or _UNSEEN in names
         is_marked |= name == "article" and (outer.article > 0 or "comment" in names)
         self._elements += 1
         return _Element(
@@ -164,13 +166,18 @@ class _Page:
             element.is_furniture = False
 
 
+def _decoded(text: str) -> str:
+    """Text without byte order marks and references. Python refuses numbers of absurd length."""
+    return unescape(_BEYOND_UNICODE.sub("\ufffd", text.replace("\ufeff", "")))
+
+
 def _names(attributes: str) -> set[str]:
-    """The words in an element's class, id and role, and 'hidden' if it can't be seen."""
+    """The words in an element's class, id and role, and a further mark if it can't be seen."""
     names = set()
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in ("class", "id", "role"):
             names.update(part.lower() for part in _NAME_PART.findall(value))
         elif key == "hidden" or (key == "style" and _INVISIBLE.search(value.lower())):
-            names.add("hidden")
+            names.add(_UNSEEN)
     return names

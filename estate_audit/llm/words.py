@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from estate_audit.llm.batches import Ragged
 
@@ -20,6 +21,7 @@ BY_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else SPACE for b in rang
 
 _FOREIGN_PUNCTUATION = r"[^\pL\pN\pM\x00-\x7F]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_LONG_WORD = 64
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -54,11 +56,17 @@ class Words:
         return cls.of(spaced, BY_PUNCTUATION)
 
     def hashes(self) -> Ragged:
-        """A 64-bit hash of every word, in one row per text. Bytes are read eight at a time."""
+        """A 64-bit hash of every word, in one row per text.
+
+        All words advance together, eight bytes at a time. The rare long ones are hashed singly.
+        """
         eights = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
         first = eights[self.starts] & _LOW_BYTES.take(self.lengths, mode="clip")
         hashes = scramble(first) + self.lengths.view(np.uint64)
-        longer, done = np.flatnonzero(self.lengths > 8), 8
+        for word in np.flatnonzero(self.lengths > _LONG_WORD):
+            start = self.starts[word]
+            hashes[word] = xxh3_64_intdigest(self.content[start : start + self.lengths[word]])
+        longer, done = np.flatnonzero((self.lengths > 8) & (self.lengths <= _LONG_WORD)), 8
         while len(longer):
             rest = self.lengths[longer] - done
             more = eights[self.starts[longer] + done] & _LOW_BYTES.take(rest, mode="clip")

@@ -26,7 +26,7 @@ def prose(seed: int, words: int) -> str:
 def awkward_rows() -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, foreign and very long texts, null ids and a repeated row."""
     repeated = (6, prose(6, 30))
-    foreign = "Ünï cödé 日本語 😀\x00 "
+    foreign = "Ünï cödé 日本語 😀\x00\u2028" + "x" * 20_000
     texts = [None, "", " \n\t", foreign, prose(5, LONG_WORDS)]
     return [*enumerate(texts, 1), repeated, repeated, (None, prose(7, 30)), (None, None)]
 

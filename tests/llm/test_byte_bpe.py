@@ -15,7 +15,9 @@ from estate_audit.llm.queries import bpe_round_trip
 from tests.llm.corpora import awkward_rows, documents, stored, with_clashes
 from tests.support import rows
 
-PARTS = [*"  \n\t\r\x0b\x1c\x00\x85\xa0 　aAsé日1²'.!_😀́", "'ll", "the", "<|endoftext|>"]
+PARTS = [
+    *"  \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000aAsé日1²'.!_😀\u0301", "'ll", "the", "<|endoftext|>"
+]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1, max_size=5)
 
 
@@ -71,7 +73,7 @@ def test_split_characters_and_unknown_ids_decode_as_stated(spark, vocabulary, by
     encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>").coalesce(1)
     found = rows(decode(encoded, vocabulary), "n", "decoded_bytes", "decoded_text")
     assert [row[1:] for row in found] == [
-        (b"a\xf0\x9f\x98", "a�"), *[(b"", "")] * 2, *[(None, None)] * 3
+        (b"a\xf0\x9f\x98", "a\ufffd"), *[(b"", "")] * 2, *[(None, None)] * 3
     ]
 
 

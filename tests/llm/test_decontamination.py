@@ -79,6 +79,15 @@ def test_copies_at_the_limit_reach_the_recall_and_every_match_is_true(share):
             ) + 1e-9
 
 
+def test_a_very_long_item_is_found_with_all_its_edits():
+    chance = random.Random(1)
+    item = [chance.getrandbits(32) for _ in range(3_000)]
+    item_row, copy = (
+        Ragged.of_rows([np.array(w, np.uint32)]) for w in (item, edited(item, 300, chance))
+    )
+    assert 250 < PassageIndex(item_row, 0.1, recall=0.95).matches(copy)[0, 0] <= 300
+
+
 @pytest.mark.parametrize("index_words", [45, 1_000])
 def test_leaks_are_found_however_the_benchmark_is_batched(spark, index_words):
     one, two, three = (prose(seed, 20) for seed in (101, 102, 103))

@@ -68,9 +68,10 @@ def test_page_counts_agree_with_listing_every_run(pages, length):
         ('<p>a <span class="ad">b</span>c<p hidden>d<p style="display: none">e<p>f', ["a c", "f"]),
         ('<form><div class="has-sidebar"><main>a</main></div></form>', ["a"]),
         ("<article><header><h1>a</h1>by b</header>c<article>d</article></article>", ["a", "c"]),
+        (f'<p class="overflow-hidden">a&#{"9" * 5_000};', ["a\ufffd"]),
         ("<div>" * 50_000 + "a" + "</span>" * 50_000, ["a"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_blocks_survive_broken_markup_and_know_furniture(page, expected):
     assert [block.text for block in blocks_of(page) if not block.is_furniture] == expected

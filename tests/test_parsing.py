@@ -170,3 +170,10 @@ def test_csv_cells_are_found_by_their_own_header(spark):
     }
     found = evaluate(spark, csv_records("text", {"one": "a", "two": "b"}, ["one"]), expected)
     assert dict(zip(expected, found)) == expected
+
+
+def test_blobs_keep_the_characters_that_parsing_uses_as_marks(spark):
+    texts = ["\ufdd0True", "\ufdd1", "\ufdd2{", "{\ufdd3\ufdd2", "\\ufdd0", "\\\ufdd0"]
+    entries = {text: text for text in texts}
+    blobs = [json.dumps(entries, ensure_ascii=escaped) for escaped in (False, True)]
+    assert read_blobs(spark, blobs) == [("json", entries)] * 2

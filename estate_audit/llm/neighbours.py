@@ -26,6 +26,8 @@ from estate_audit.storage.files import materialize
 
 _QUERIES_AT_ONCE = 128
 _ROUTED_AT_ONCE = 2_048
+# A bundle of queries is shuffled once for so many blocks of a list.
+_BLOCKS_PER_SHELF = 32
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,7 +46,7 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, sample_rows: int = 50_000, block_rows: int = 256
+    vectors: DataFrame, sample_rows: int = 20_000, block_rows: int = 256
 ) -> VectorIndex:
     """Index every usable ``embedding`` under its ``vec_id``.
 
@@ -180,9 +182,13 @@ def _scan(
         "list int, parts int, query_ids array<long>, vectors array<double>, radii array<double>, "
         "probe_numbers array<long>"
     )
-    visits = queries.mapInArrow(route, schema)
-    visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    paired = visits.join(index.blocks, ["list", "part"]).drop("list", "part", "parts")
+    shelves = F.expr(f"explode(sequence(0, (parts - 1) DIV {_BLOCKS_PER_SHELF}))")
+    visits = queries.mapInArrow(route, schema).withColumn("shelf", shelves)
+    blocks = index.blocks.withColumn("shelf", F.expr(f"part DIV {_BLOCKS_PER_SHELF}"))
+    # Spark takes visits to be as small as their queries, and would broadcast them.
+    paired = visits.join(blocks.hint("merge"), ["list", "shelf"]).drop(
+        "list", "shelf", "part", "parts"
+    )
     found = paired.mapInArrow(scan, "query_id long, vec_id long, score double, probe long")
     return found if with_probe else found.drop("probe")
 

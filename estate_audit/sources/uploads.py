@@ -128,6 +128,12 @@ def vm_file_ids(files: DataFrame) -> DataFrame:
     )
 
 
+def join_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join on ``file_id`` in the session's partitions, which aren't merged, as parsing follows."""
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(partitions, "file_id").join(wanted, "file_id")
+
+
 def uploaded_records(
     files: DataFrame, export: Export, file_ids: DataFrame | None = None
 ) -> DataFrame:
@@ -135,7 +141,7 @@ def uploaded_records(
     of_export = files.where(is_file_of(export))
     wanted = current_file_ids(of_export) if file_ids is None else file_ids
     texts = of_export.select("file_id", "upload_id", "content")
-    return file_records(texts.join(wanted, "file_id"), export, ["upload_id"])
+    return file_records(join_files(texts, wanted), export, ["upload_id"])
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

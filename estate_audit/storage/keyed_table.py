@@ -83,12 +83,15 @@ class KeyedTable:
             f"""CASE WHEN _change = 'insert' THEN new.{name} WHEN _change = 'update' THEN {value}
             ELSE old.{name} END AS {name}"""
             for name, value in values.items()
+            if name not in self.key
         ]
         manifest = self._manifest()
         with _cached(conform(rows, self.columns)) as incoming:
             touched = self._touched(manifest, incoming)
-            pairs = self._pair(incoming, self._rows(touched.values()))
-            merged = pairs.withColumn("_change", F.expr(change)).selectExpr(*outcome, "_change")
+            pairs = self._pair(incoming, self._rows(touched.values()) if touched else None)
+            merged = pairs.withColumn("_change", F.expr(change)).selectExpr(
+                *self.key, *outcome, "_change"
+            )
             self._commit(batch, merged, manifest, touched)
 
     def replace(self, batch: int, rows: DataFrame, groups: DataFrame) -> None:
@@ -105,7 +108,7 @@ class KeyedTable:
         stored = lookup(self._rows(touched.values()), named, groups.columns, match_nulls=True)
         change = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL AND _replaced THEN 'delete'
             WHEN new IS NOT NULL AND NOT new <=> old THEN 'update' END AS _change"""
-        pairs = self._pair(conform(rows, self.columns), stored)
+        pairs = self._pair(conform(rows, self.columns), stored if touched else None)
         replaced = pairs.selectExpr("coalesce(new, old) AS row", change).select("row.*", "_change")
         self._commit(batch, replaced, manifest, touched)
 
@@ -124,9 +127,13 @@ class KeyedTable:
         foreign = [path for path in superseded if not self._own.remove(path)]
         return [path for path in foreign if files.exists(self.spark, path)]
 
-    def _pair(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    def _pair(self, incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
         """Per key, the incoming row as ``new`` and the stored one as ``old``, in one shuffle."""
         row = f"struct({', '.join(self.columns)})"
+        if stored is None:
+            return incoming.selectExpr(
+                *self.key, f"{row} AS new", "if(false, new, NULL) AS old", "false AS _replaced"
+            )
         marks = [name for name in stored.columns if name not in self.columns]
         versions = stored.selectExpr(*self.key, *marks, f"{row} AS old").unionByName(
             incoming.selectExpr(*self.key, f"{row} AS new"), allowMissingColumns=True
@@ -139,7 +146,7 @@ class KeyedTable:
         return versions.withColumns(neighbours).where("_is_last")
 
     def _partition(self, manifest: dict[str, Any]) -> Column:
-        place = self.locality or f"xxhash64({', '.join(self.key)})"
+        place = self.locality or f"hash({', '.join(self.key)})"
         return F.expr(f"string(pmod(coalesce({place}, 0), {manifest['partitions']}))")
 
     def _touched(self, manifest: dict[str, Any], rows: DataFrame) -> dict[str, str]:
@@ -154,7 +161,13 @@ class KeyedTable:
     ) -> None:
         name = f"{batch}-{uuid.uuid4().hex}"
         numbered = conform(rows.withColumn("_batch", F.lit(batch)), self._stored_columns)
-        placed = numbered.withColumn("part", self._partition(manifest)).hint("rebalance", "part")
+        placed = numbered.withColumn("part", self._partition(manifest))
+        if self.locality:
+            placed = placed.hint("rebalance", "part")
+        else:
+            # Partitions by hash are those of a shuffle by key, which pairing has mostly done
+            # already.
+            placed = placed.repartition(manifest["partitions"], *self.key)
         parts = self._own.write_partitioned(placed, f"{self.path}/data/{name}", "part")
         written = {part: f"{name}/part={part}" for part in parts}
         others = {part: at for part, at in manifest["folders"].items() if part not in touched}

@@ -87,7 +87,7 @@ class UploadAudits(StreamJob):
             F.expr("max(file_id) AS file_id"), F.expr("count(*) AS deliveries")
         )
         parsed = (
-            rows.join(latest.drop(*FILE_KEY), "file_id")
+            uploads.join_files(rows, latest.drop(*FILE_KEY))
             .withColumn("records", self._names_in_content)
             .withColumn("status", uploads.file_status(F.isnotnull("records")))
             .select(*self._files.columns, F.posexplode_outer("records"))

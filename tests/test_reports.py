@@ -191,7 +191,7 @@ def test_any_number_of_options_keeps_its_symbols_through_a_stored_report(spark,
     names = [f"${{env:HOME}} '{number}" for number in range(option_count)]
     evidence = [observed("vm-a", "hr", name, results[n % 5]) for n, name in enumerate(names)]
     estate = Estate(exports_of(spark, **EXAMPLE | {"usage_evidence": evidence}))
-    wide = Reports(estate, stored_databases=Reports(estate).build("databases")).build("hosts")
+    wide = Reports(estate).above(Reports(estate).build("databases")).build("hosts")
     assert len(wide.columns) == 13 + option_count
     assert rows(report_cells(wide, ["physical_device"])) == rows(estate.host_cells)
 

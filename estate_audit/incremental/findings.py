@@ -14,8 +14,9 @@ DEVICE_LOCALITY = "xxhash64(device_key)"
 
 
 def findings_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table keeps its whole history, since that is the log of its deliveries."""
     columns = {**dict.fromkeys(FINDING_KEY, "string"), "priority": "int"}
-    return KeyedTable(spark, path, FINDING_KEY, columns, DEVICE_LOCALITY)
+    return KeyedTable(spark, path, FINDING_KEY, columns, DEVICE_LOCALITY, keep_versions=None)
 
 
 def merge_delivery(table: KeyedTable, batch: int, findings: DataFrame) -> None:

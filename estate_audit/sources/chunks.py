@@ -156,7 +156,8 @@ def _summaries(batches: Batches, syntax: Syntax) -> Batches:
             length += len(fragment) + len(syntax.separator)
             if in_header:
                 header += fragment + syntax.separator
-                in_header = outside != _BETWEEN_RECORDS and len(header) < CHUNK_BYTES
+                is_complete = outside == _BETWEEN_RECORDS and header.strip(b"\r\n")
+                in_header = not is_complete and len(header) < CHUNK_BYTES
         ends = [[int(is_quoted), depth] for is_quoted, depth in (outside, inside)]
         summary = dict(path=path, size=size, start=start, fragments=count, bytes=length, ends=ends)
         yield pa.RecordBatch.from_pylist([summary | {"header": header}])

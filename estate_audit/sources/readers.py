@@ -95,11 +95,7 @@ def _read_parquet(spark: SparkSession, export: Export, location: str) -> DataFra
 def _read_text(
     spark: SparkSession, export: Export, location: str, syntax: chunks.Syntax
 ) -> DataFrame:
-    shape = (
-        "complete JSON arrays of records"
-        if syntax is chunks.JSON
-        else "CSV with the required headers"
-    )
+    shape = "complete JSON arrays of records" if syntax is chunks.JSON else "CSV with its headers"
     malformed = MalformedExport(f"{export.name} at {location} is not {shape}")
     cut = chunks.cut_files(spark, location, syntax)
     if cut.is_broken:
@@ -122,10 +118,9 @@ def _read_text(
     if records:
         _require(export, [name for name, found in zip(export.required, present) if not found])
     rows = landed.where("_place IS NOT NULL")
-    return conform(
-        rows if numbered == records else rows.withColumn("record_no", rows["_place"]),
-        export.columns,
-    )
+    if numbered < records:
+        rows = rows.withColumn("record_no", rows["_place"])
+    return conform(rows, export.columns)
 
 
 def _chunk_records(cut: DataFrame, export: Export, syntax: chunks.Syntax) -> DataFrame:

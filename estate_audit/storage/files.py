@@ -135,12 +135,10 @@ class OwnFolders:
         self._made |= {f"{folder}/{name}": _locate(spark, f"{folder}/{name}") for name in names}
         return [name.removeprefix(f"{column}=") for name in names]
 
-    def remove(self, path: str) -> bool:
-        """Remove a folder if it was written here, and say whether it was."""
-        if path not in self._made:
-            return False
-        file_system, own_folder = self._made.pop(path)
-        return file_system.delete(own_folder, True)
+    def remove_all_but(self, needed: set[str]) -> None:
+        for path in self._made.keys() - needed:
+            file_system, own_folder = self._made.pop(path)
+            file_system.delete(own_folder, True)
 
 
 class Rounds:

@@ -26,7 +26,8 @@ class KeyedTable:
 
     A batch reads and rewrites only the partitions that it touches, and then commits a manifest that
     says where each partition is. So reading is a plain scan, a stop in the middle leaves the
-    earlier table as it was, and a batch that is already there is skipped.
+    earlier table as it was, and a batch that is already there is skipped. After each batch, all
+    but the last ``keep_versions`` versions are retired; None keeps the whole history.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class KeyedTable:
     key: Sequence[str]
     columns: Columns
     locality: str | None = None
+    keep_versions: int | None = 16
     _own: files.OwnFolders = field(default_factory=files.OwnFolders, compare=False, repr=False)
 
     def batches(self) -> list[int]:
@@ -112,20 +114,21 @@ class KeyedTable:
         replaced = pairs.selectExpr("coalesce(new, old) AS row", change).select("row.*", "_change")
         self._commit(batch, replaced, manifest, touched)
 
-    def retire(self, keep: int = 2) -> list[str]:
-        """Give up all versions but the last ``keep``, whose reads and changes stay available.
+    def retire(self, keep: int) -> None:
+        """Remove what this object wrote and the last ``keep`` versions don't need."""
+        self._own.remove_all_but(self._needed(keep))
 
-        Folders that this object wrote and that only older versions need are removed. Such folders
-        from earlier runs are returned, for whoever owns the storage to remove.
-        """
+    def superseded(self, keep: int) -> list[str]:
+        """The unneeded folders that earlier runs left, for the storage's owner to remove."""
+        written = (folder for n in self.batches() for folder in self._committed(n)["written"])
+        unneeded = {f"{self.path}/data/{folder}" for folder in written} - self._needed(keep)
+        return sorted(path for path in unneeded if files.exists(self.spark, path))
+
+    def _needed(self, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("the current version must be kept")
-        manifests = [self._committed(number) for number in self.batches()]
-        needed = {folder for kept in manifests[-keep:] for folder in kept["folders"].values()}
-        written = {folder for manifest in manifests for folder in manifest["written"]}
-        superseded = [f"{self.path}/data/{folder}" for folder in sorted(written - needed)]
-        foreign = [path for path in superseded if not self._own.remove(path)]
-        return [path for path in foreign if files.exists(self.spark, path)]
+        kept = (self._committed(number)["folders"] for number in self.batches()[-keep:])
+        return {f"{self.path}/data/{folder}" for folders in kept for folder in folders.values()}
 
     def _pair(self, incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
         """Per key, the incoming row as ``new`` and the stored one as ``old``, in one shuffle."""
@@ -174,6 +177,8 @@ class KeyedTable:
         following = manifest | {"folders": others | written, "written": list(written.values())}
         with files.atomic_output(self.spark, f"{self.path}/manifests/{batch}") as attempt:
             files.write_json(self.spark, attempt, following)
+        if self.keep_versions and len(self.batches()) > self.keep_versions:
+            self.retire(self.keep_versions)
 
     def _is_new(self, batch: int) -> bool:
         applied = self.batches()

@@ -81,7 +81,7 @@ def awkward_csv() -> str:
     text = io.StringIO()
     cells = ["plain", 'say "hi"', "two\nlines", "\n" * 300, '","', ""] * 2
     csv.writer(text).writerows([["Physical Host", "Virtual Device"], *enumerate(cells)])
-    return text.getvalue() + '19" rack,vm\n\nlast,line'
+    return "\n" + text.getvalue() + '19" rack,vm\n\nlast,line'
 
 
 @pytest.mark.parametrize(

@@ -100,10 +100,10 @@ def test_a_batch_reads_and_writes_only_its_own_partition(table, batch, tmp_path)
 
 def test_retiring_removes_own_old_versions_and_only_lists_others(spark, table, batch, tmp_path):
     table.merge(0, batch(("a", "x", 0), ("b", "x", 0)))
-    restarted = KeyedTable(spark, table.path, table.key, COLUMNS, table.locality)
+    restarted = KeyedTable(spark, table.path, table.key, COLUMNS, table.locality, keep_versions=2)
     for number in (1, 2, 3):
         restarted.merge(number, batch(("a", "x", number)))
-    [of_earlier_run] = restarted.retire(keep=2)
+    [of_earlier_run] = restarted.superseded(keep=2)
     assert Path(of_earlier_run).match(f"0-*/part={ord('a') % 8}") and Path(of_earlier_run).exists()
     assert not list(tmp_path.glob("data/1-*/part=*"))
     assert [rows(table.read(n)) for n in (2, 3)] == [[("a", "x", n), ("b", "x", 0)] for n in (2, 3)]

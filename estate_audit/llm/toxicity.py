@@ -44,6 +44,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 5, 6, 7)
+_WHOLE_WORD = r"(?<![^\W_])(?:{})(?![^\W_])"
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # The likelihood-ratio statistic that a term must reach; chance gives it to one term in 4,000.
 _MIN_EVIDENCE = 12.0
@@ -85,7 +86,7 @@ def fit_toxicity(
         found = with_columns(
             examples, F.col("text"), "terms array<int>", lambda some: [_present(some, terms)]
         )
-        table = found.select("terms", "toxic").orderBy(F.xxhash64("text")).limit(max_examples)
+        table = sample(found.withColumn("text", F.xxhash64("text")), "text", max_examples)
         swaps = _counterfactuals(examples, terms, identity_terms)
         return _fit(terms, table.toArrow().combine_chunks(), swaps.toArrow(), fairness)
 
@@ -157,12 +158,12 @@ def _counterfactuals(
     """
     alternatives = {word: line.split() for line in identity_terms for word in line.split()}
     names = "|".join(map(re.escape, alternatives))
-    mention = re.compile(rf"(?<![^\W_])(?:{names})(?![^\W_])")
+    mention = re.compile(_WHOLE_WORD.format(names))
 
     def swaps_of(sentence: str) -> Iterator[tuple[tuple, float]]:
         for name in alternatives.keys() & mention.findall(sentence):
             others = [other for other in alternatives[name] if other != name]
-            rest = re.split(mention.pattern.replace(names, re.escape(name)), sentence)
+            rest = re.split(_WHOLE_WORD.format(re.escape(name)), sentence)
             variants = pa.array([word.join(rest) for word in (name, *others)])
             original, *swapped = (set(row.tolist()) for row in _present(variants, terms))
             for variant in swapped:

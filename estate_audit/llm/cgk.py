@@ -40,9 +40,8 @@ class Walk:
         # Neighbouring coordinates often hold the same word, so only every other one is sampled.
         samples: list[list] = [[] for _ in range(2 * width)]
         for key in range(_KEYS_PER_WALK):
-            for step, factor in zip(
-                2 * chance.permutation(width), odd_numbers(_SAMPLED_COORDINATES)
-            ):
+            steps = 2 * chance.permutation(width)
+            for step, factor in zip(steps, odd_numbers(_SAMPLED_COORDINATES)):
                 samples[step].append((key, factor))
         while not samples[-1]:
             samples.pop()
@@ -132,50 +131,50 @@ class PassageIndex:
 
     def __init__(self, items: Ragged, edit_share: float, recall: float, seed: int = 0):
         self._items, self._allowed = items, (edit_share * items.lengths + 1e-9).astype(int)
-        self._classes: list[_SizeClass] = []
+        self._vocabularies: dict[int, frozenset[int]] = {}
         chance = np.random.default_rng(seed)
         widths = np.array([_width(length) for length in items.lengths.tolist()])
-        for width in np.unique(widths).tolist():
-            members = np.flatnonzero(widths == width)
-            self._classes.append(size_class := _SizeClass(items, members, width))
-            originals = chance.choice(members, _TRIALS)
-            originals = originals[
-                : 1 + np.cumsum(items.lengths[originals]).searchsorted(_TRIAL_WORDS)
-            ]
-            trials = Ragged.of_rows([self._edited(item, width, chance) for item in originals])
-            is_found = np.zeros(len(trials), bool)
-            while not size_class.tables or is_found.mean() < recall:
-                if len(size_class.tables) == _MAX_WALKS:
-                    raise ValueError(
-                        f"a recall of {recall} is out of reach at {edit_share} edits a word"
-                    )
-                size_class.add_walk(chance)
-                for trial, item, _ in map(
-                    np.transpose, size_class.candidates(trials, size_class.tables[-1:])
-                ):
-                    is_found[trial[originals[trial] == item]] = True
+        self._classes = [
+            self._calibrated(np.flatnonzero(widths == width), width, recall, chance)
+            for width in np.unique(widths).tolist()
+        ]
 
     def matches(self, texts: Ragged) -> dict[tuple[int, int], int]:
         """The least edit distance found per text and item, where it is within the allowed one."""
         found: dict[tuple[int, int], int] = {}
-        vocabularies: dict[int, frozenset[int]] = {}
         for size_class in self._classes:
             for candidates in size_class.candidates(texts, size_class.tables):
                 for row, item, start in set(map(tuple, candidates.tolist())):
-                    wanted, allowed = self._items[item], int(self._allowed[item])
-                    to_beat = found.get((row, item), allowed + 1)
-                    passage = texts[row][
-                        max(0, start - allowed) : start + len(wanted) + allowed
-                    ].tolist()
-                    if item not in vocabularies:
-                        vocabularies[item] = frozenset(wanted.tolist())
-                    lacking = len(wanted) - sum(map(vocabularies[item].__contains__, passage))
-                    if max(lacking, 0) < to_beat and (
-                        edits := fewest_edits(wanted.tolist(), passage)
-                    ) < to_beat:
+                    to_beat = found.get((row, item), int(self._allowed[item]) + 1)
+                    if (edits := self._verified(texts[row], item, start, to_beat)) < to_beat:
                         found[row, item] = edits
         return found
 
+    def _verified(self, text: np.ndarray, item: int, start: int, to_beat: int) -> int:
+        """The item's edit distance around ``start``; ``to_beat`` if too many words are lacking."""
+        wanted, slack = self._items[item], self._allowed[item]
+        passage = text[max(0, start - slack) : start + len(wanted) + slack].tolist()
+        if item not in self._vocabularies:
+            self._vocabularies[item] = frozenset(wanted.tolist())
+        lacking = max(0, len(wanted) - sum(map(self._vocabularies[item].__contains__, passage)))
+        return to_beat if lacking >= to_beat else fewest_edits(wanted.tolist(), passage)
+
+    def _calibrated(
+        self, members: np.ndarray, width: int, recall: float, chance: np.random.Generator
+    ) -> _SizeClass:
+        drawn = chance.choice(members, _TRIALS)
+        originals = drawn[: 1 + np.cumsum(self._items.lengths[drawn]).searchsorted(_TRIAL_WORDS)]
+        trials = Ragged.of_rows([self._edited(item, width, chance) for item in originals])
+        size_class, is_found = _SizeClass(self._items, members, width), np.zeros(len(trials), bool)
+        for _ in range(_MAX_WALKS):
+            size_class.add_walk(chance)
+            for candidates in size_class.candidates(trials, size_class.tables[-1:]):
+                trial, item, _ = candidates.T
+                is_found[trial[originals[trial] == item]] = True
+            if is_found.mean() >= recall:
+                return size_class
+        raise ValueError(f"a recall of {recall} is out of reach with so many edits")
+
     def _edited(self, item: int, width: int, chance: np.random.Generator) -> np.ndarray:
         """An item with random insertions, deletions and replacements, amid other words."""
         words = self._items[item].tolist()
@@ -204,9 +203,8 @@ def fewest_edits(item: list[int], text: list[int]) -> int:
         gains, losses = falls | ~(level | rises), rises & level
         edits += (gains >> last & 1) - (losses >> last & 1)
         fewest = min(fewest, edits)
-        rises, falls = (
-            losses << 1 | ~(level | gains << 1)
-        ) & everywhere, gains << 1 & level & everywhere
+        rises = (losses << 1 | ~(level | gains << 1)) & everywhere
+        falls = gains << 1 & level & everywhere
     return fewest
 
 

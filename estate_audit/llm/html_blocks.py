@@ -23,12 +23,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by what they do to a page's text.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
-)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_BLOCK_LEVEL = _PROSE | set(
+    "address article aside body br caption center details dialog div fieldset footer form header "
+    "hgroup hr html legend main menu nav section summary table tbody td tfoot th thead tr".split()
+)
+_CONTAINERS = _BLOCK_LEVEL - _PROSE
 _ENDED_BY_THE_NEXT = set("a dd dt li option td th tr".split())
 _LANDMARKS = ("article", "main")
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
@@ -61,6 +62,8 @@ class Block(NamedTuple):
 
 @dataclass
 class _Element:
+    """An open element, with what its text inherits. Inline furniture has the empty ``tag``."""
+
     name: str
     tag: str = "body"
     container: int = 0
@@ -92,7 +95,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("")]
+        self._open = [_Element("html")]
         self._open_names: Counter[str] = Counter()
         self._elements = 0
         self._parts: list[str] = []
@@ -115,7 +118,7 @@ class _Page:
         self._parts, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name not in _INLINE:
+        if name in _BLOCK_LEVEL:
             self.end_block()
             if name not in _VOID and self._open[-1].tag == "p":
                 self.close("p")
@@ -126,14 +129,13 @@ class _Page:
             self._open_names[name] += 1
 
     def close(self, name: str) -> None:
-        if name not in _INLINE:
+        """End the innermost such element and all within it. An inline one never ends a block."""
+        is_block, were_open = name in _BLOCK_LEVEL, self._open_names[name]
+        if is_block:
             self.end_block()
-        elif self._open[-1].name not in _INLINE:
-            return
-        wanted = self._open_names[name] - 1
-        while 0 <= wanted < self._open_names[name] and (
-            name not in _INLINE or self._open[-1].name in _INLINE
-        ):
+        while were_open and self._open_names[name] == were_open:
+            if not is_block and self._open[-1].name in _BLOCK_LEVEL:
+                break
             self._open_names[self._open.pop().name] -= 1
 
     def _element(self, name: str, attributes: str) -> _Element:
@@ -150,8 +152,8 @@ class _Page:
         self._elements += 1
         return _Element(
             name,
-            tag=name if name not in _INLINE else "" if is_marked else outer.tag,
-            container=outer.container if name in _INLINE or name in _PROSE else self._elements,
+            tag=name if name in _BLOCK_LEVEL else "" if is_marked else outer.tag,
+            container=self._elements if name in _CONTAINERS else outer.container,
             article=outer.article or self._elements * (name == "article"),
             main=outer.main or self._elements * (name == "main"),
             is_furniture=outer.is_furniture or is_marked,

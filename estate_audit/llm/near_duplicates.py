@@ -96,9 +96,8 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(texts: pa.Array) -> list:
         sets = shingle_sets(texts, similarity.words)
-        keys = band_keys(
-            signatures(sets, similarity.bands * similarity.band_size), similarity.bands
-        )
+        slots = similarity.bands * similarity.band_size
+        keys = band_keys(signatures(sets, slots), similarity.bands)
         digests = [xxh3_128_digest(row.tobytes()) if len(row) else None for row in sets]
         return [sets.lengths, digests, Ragged.of_rows(keys)]
 
@@ -114,11 +113,12 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     load = F.greatest(
         F.lit(1 / similarity.cell_documents), F.col("n_shingles") / similarity.cell_shingles
     )
+    # With a shuffle of its own on the grouped side, adaptive execution can split a hot bucket.
     members = entries.join(shared.where("n > 1").hint("rebalance"), "bucket")
     members = materialize(
         members.select("bucket", "hub", "doc_id", "n_shingles", load.alias("load")), "buckets"
     )
-    texts = materialize(with_ids(docs, members), "candidates")
+    texts = materialize(with_ids(docs, members).distinct(), "candidates")
 
     followers = members.where("doc_id <> hub").select("hub", "doc_id", "load").distinct()
     hubs = materialize(followers.groupBy("hub").agg(_cells(F.col("load")).alias("cells")), "hubs")

@@ -69,9 +69,10 @@ def test_page_counts_agree_with_listing_every_run(pages, length):
         ('<form><div class="has-sidebar"><main>a</main></div></form>', ["a"]),
         ("<article><header><h1>a</h1>by b</header>c<article>d</article></article>", ["a", "c"]),
         (f'<p class="overflow-hidden">a&#{"9" * 5_000};', ["a\ufffd"]),
+        ("<p>a <svg><g>b</g></svg><my-tag>c</my-tag><button>d</button> e", ["a c e"]),
         ("<div>" * 50_000 + "a" + "</span>" * 50_000, ["a"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_blocks_survive_broken_markup_and_know_furniture(page, expected):
     assert [block.text for block in blocks_of(page) if not block.is_furniture] == expected

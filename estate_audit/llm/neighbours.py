@@ -137,6 +137,17 @@ def probes_for_recall(
     return needed[ceil(recall * len(needed)) - 1] if needed else 1
 
 
+def measured_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, sample_queries: int = 1_000
+) -> float:
+    """The share of true neighbours that were ``found``, over at most ``sample_queries``."""
+    exact = exact_search(index, sample(queries, "vec_id", sample_queries), k)
+    hits = exact.join(
+        found.selectExpr("query_id", "vec_id", "1D AS hit"), ["query_id", "vec_id"], "left"
+    )
+    return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+
+
 def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     is_finite = "x IS NOT NULL AND abs(double(x)) < double('Infinity')"
     rows = vectors.select(vectors["vec_id"].cast("long"), "embedding").where(

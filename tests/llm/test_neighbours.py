@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from estate_audit.llm.dimension_scan import Quantizer, in_columns, survivors
-from estate_audit.llm.neighbours import build_index, exact_search, probes_for_recall, search
+from estate_audit.llm.neighbours import (
+    build_index,
+    exact_search,
+    measured_recall,
+    probes_for_recall,
+    search,
+)
 from estate_audit.llm.queries import nearest_neighbours
 from tests.llm.corpora import stored, with_clashes
 from tests.support import rows
@@ -67,7 +73,8 @@ def test_few_probes_reach_the_recall_on_clustered_data_with_a_hot_vector(spark):
     assert sum(sizes) == 3_000 and max(sizes) < 140
     probes = probes_for_recall(index, queries, 10, sample_queries=50)
     assert probes <= len(index.parts) / 5
-    assert recall(rows(search(index, queries, 10, probes)), expected) >= 0.9
+    found = search(index, queries, 10, probes)
+    assert measured_recall(index, queries, found, 10) == recall(rows(found), expected) >= 0.9
     exact = rows(exact_search(index, queries, 10))
     assert [row[:3] for row in exact] == sorted(
         (q, rank, v) for (q, v), (rank, _) in expected.items()

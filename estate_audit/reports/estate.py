@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_audit.functions.columns import greatest_per_key
 from estate_audit.functions.strength import Strength, result_priority
 from estate_audit.operators.relational import empty_table
 from estate_audit.reports import clusters, databases, evidence, hosts, usage, vms
@@ -146,17 +145,15 @@ class Estate:
 
     @cached_property
     def sized_host_cells(self) -> DataFrame:
-        """The host cells beside their host's hardware, from one pass over the placements.
-
-        A device's cells travel as one short list, and each host gathers the distinct ones.
-        """
-        device = [*self.scope, F.expr("device_name AS virtual_device")]
-        listed = F.expr("sort_array(collect_set(struct(option_key AS key, priority))) AS cells")
-        per_device = self.database_cells.groupBy(device).agg(listed)
-        placed = vms.database_vms(self.placements, self.covered_devices, self.scope, per_device)
-        occupied = self.hosts_of(placed, [F.expr("flatten(collect_set(cells)) AS cells")])
-        strongest = F.inline(greatest_per_key(F.col("cells"))).alias("option_key", "priority")
-        return occupied.select("*", strongest).drop("cells")
+        """The host cells beside their host's hardware, from one pass over the placements."""
+        scope = self.scope
+        placed = vms.database_vms(self.placements, self.covered_devices, scope, self.device_cells)
+        per_option = placed.groupBy(*scope, "physical_device", "option_key").agg(
+            F.expr("max(priority) AS priority"), F.expr("max(vm_core_factor) AS vm_core_factor")
+        )
+        cell = "nvl2(option_key, struct(option_key, priority), NULL)"
+        occupied = self.hosts_of(per_option, [F.expr(f"collect_list({cell}) AS cells")])
+        return occupied.select("*", F.inline("cells")).drop("cells", "number_of_vms")
 
     @cached_property
     def cluster_records(self) -> DataFrame:

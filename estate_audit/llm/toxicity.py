@@ -5,8 +5,9 @@ are toxic. Following Garg et al., "Counterfactual Fairness in Text Classificatio
 Robustness" (2019), each identity term in a labelled sentence is swapped for its alternatives, and
 the change in the sentence's logit is penalised along with the classification error.
 
-The model is a logistic regression on which words and word stems occur anywhere in a text, so
-abuse is not diluted by the length of the text around it.
+The model is a logistic regression on the words and word stems of a whole text. A term's first
+occurrence always counts in full, so abuse is not diluted by the length of the text around it.
+Repeats add to that by how dense they are, which tells a tirade from chance in a long text.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ _WHOLE_WORD = r"(?<![^\W_])(?:{})(?![^\W_])"
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # The likelihood-ratio statistic that a term must reach; chance gives it to one term in 4,000.
 _MIN_EVIDENCE = 12.0
+# Repeats of a term are measured per so many words.
+_DENSITY_WORDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -83,9 +86,8 @@ def fit_toxicity(
     per_text = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with materialized(per_text, "examples") as examples:
         terms = _telling_terms(examples, max_terms)
-        found = with_columns(
-            examples, F.col("text"), "terms array<int>", lambda some: [_present(some, terms)]
-        )
+        schema = "terms array<int>, strengths array<float>"
+        found = with_columns(examples, F.col("text"), schema, lambda some: _features(some, terms))
         table = sample(found.withColumn("text", F.xxhash64("text")), "text", max_examples)
         swaps = _counterfactuals(examples, terms, identity_terms)
         return _fit(terms, table.toArrow().combine_chunks(), swaps.toArrow(), fairness)
@@ -99,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        return [_sigmoid(model.bias + _row_sums(_present(texts, model.terms), model.weights))]
+        present, strengths = _features(texts, model.terms)
+        return [_sigmoid(model.bias + _row_sums(present, model.weights, strengths.values))]
 
     return with_columns(docs, whole_text(), f"{name} double", score)
 
@@ -111,12 +114,16 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(places)
 
 
-def _present(texts: pa.Array, terms: Lexicon) -> Ragged:
-    """The distinct known terms of each text."""
+def _features(texts: pa.Array, terms: Lexicon) -> tuple[Ragged, Ragged]:
+    """The distinct known terms of each text, and their strengths: 1, and more for repeats."""
     hashes, places = _terms(words := Words.plain(texts))
     known = np.flatnonzero(codes := terms(hashes))
     rows = np.searchsorted(words.offsets, places[known], "right") - 1
-    return Ragged.of_pairs(rows, codes[known], len(texts))
+    pairs, counts = np.unique(rows * len(terms) + codes[known], return_counts=True)
+    rows, codes = np.divmod(pairs, len(terms))
+    density = (counts - 1) * _DENSITY_WORDS / np.diff(words.offsets)[rows]
+    present = Ragged.of_lengths(codes, np.bincount(rows, minlength=len(texts)))
+    return present, Ragged((1 + np.log1p(density)).astype(np.float32), present.offsets)
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> Lexicon:
@@ -165,7 +172,7 @@ def _counterfactuals(
             others = [other for other in alternatives[name] if other != name]
             rest = re.split(_WHOLE_WORD.format(re.escape(name)), sentence)
             variants = pa.array([word.join(rest) for word in (name, *others)])
-            original, *swapped = (set(row.tolist()) for row in _present(variants, terms))
+            original, *swapped = (set(row.tolist()) for row in _features(variants, terms)[0])
             for variant in swapped:
                 lost, gained = sorted(original - variant), sorted(variant - original)
                 yield (tuple(lost), tuple(gained)), 1 / len(others)
@@ -191,11 +198,12 @@ def _counterfactuals(
 def _fit(terms: Lexicon, examples: pa.Table, swaps: pa.Table, fairness: float) -> ToxicityModel:
     """Minimize log loss, the counterfactual penalty and a Gaussian prior on the weights."""
     present = Ragged.of_lists(examples["terms"].combine_chunks())
+    strengths = Ragged.of_lists(examples["strengths"].combine_chunks()).values
     lost, gained = (Ragged.of_lists(swaps[side].combine_chunks()) for side in ("lost", "gained"))
     toxic, swap_weights = examples["toxic"].to_numpy(), fairness * swaps["weight"].to_numpy()
 
-    def per_term(rows: Ragged, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(rows.values, np.repeat(amounts, rows.lengths), len(terms))
+    def per_term(rows: Ragged, amounts: np.ndarray, factors: np.ndarray | int = 1) -> np.ndarray:
+        return np.bincount(rows.values, np.repeat(amounts, rows.lengths) * factors, len(terms))
 
     # A term's prior widens with its log-count ratio, so weak terms can't add up in long texts.
     in_toxic, in_clean = ((per_term(present, y) + 1) / (y.sum() + 1) for y in (toxic, 1 - toxic))
@@ -203,19 +211,20 @@ def _fit(terms: Lexicon, examples: pa.Table, swaps: pa.Table, fairness: float) -
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         bias, scaled, weights = point[0], point[1:], point[1:] * width
-        logits = bias + _row_sums(present, weights)
+        logits = bias + _row_sums(present, weights, strengths)
         gaps = _row_sums(lost, weights) - _row_sums(gained, weights)
         errors, pulls = _sigmoid(logits) - toxic, 2 * swap_weights * gaps
         loss = (np.logaddexp(0, logits) - toxic * logits).sum() + swap_weights @ gaps**2
-        slopes = per_term(present, errors) + per_term(lost, pulls) - per_term(gained, pulls)
+        penalty_slopes = per_term(lost, pulls) - per_term(gained, pulls)
+        slopes = per_term(present, errors, strengths) + penalty_slopes
         return loss + scaled @ scaled / 2, np.append(errors.sum(), slopes * width + scaled)
 
     best = minimize(objective, 1 + len(terms), iterations=300)
     return ToxicityModel(terms, best[1:] * width, float(best[0]))
 
 
-def _row_sums(rows: Ragged, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(rows.owners, weights[rows.values], len(rows))
+def _row_sums(rows: Ragged, weights: np.ndarray, factors: np.ndarray | int = 1) -> np.ndarray:
+    return np.bincount(rows.owners, weights[rows.values] * factors, len(rows))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -55,6 +55,12 @@ def test_abuse_at_the_end_of_a_very_long_text_counts(spark, model):
     assert clean < 0.1 < THRESHOLD < abusive
 
 
+def test_dense_repeats_count_for_more_than_scattered_ones(spark, model):
+    texts = "fool", f"fool fool fool {prose(1, 20_000)}", "fool fool fool"
+    once, scattered, dense = scores(spark, model, *texts)
+    assert once < scattered < dense
+
+
 def test_awkward_rows_all_get_the_score_of_an_empty_text(spark, model):
     scored = score_toxicity(with_clashes(documents(spark, awkward_rows())), model)
     assert (
@@ -80,7 +86,7 @@ def test_held_out_documents_are_classified_well(spark, large_corpus):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     verdicts = [(labels[r.doc_id], r.predicted) for r in found if r.held_out and r.doc_id in labels]
     caught, missed, blamed = (verdicts.count(pair) for pair in ((1, 1), (1, 0), (0, 1)))
-    assert caught / (caught + blamed) > 0.95 and caught / (caught + missed) > 0.8
+    assert caught / (caught + blamed) > 0.95 and caught / (caught + missed) > 0.88
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, small_corpus, tmp_path):

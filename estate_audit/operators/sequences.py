@@ -1,7 +1,7 @@
 """Order-dependent operators that never put a whole key, or a whole table, into one window.
 
 Each cuts the order into slices, works within the slices in parallel, and passes only a summary of
-each slice on to the next.
+each slice on to the next. Slices end at quantiles of the data, so they also cut a burst.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_audit.functions.dates import time_slot
-from estate_audit.operators.relational import range_number
+from estate_audit.operators.relational import lookup, range_number
 from estate_audit.storage.files import materialize
 
-SLOT_SECONDS = 3_600
 _LOWEST = -(2**63)
 
 
@@ -34,7 +32,7 @@ def running_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame
 
     Both columns hold whole numbers and are never null.
     """
-    ranges = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _slice_count(rows)
     ranged = rows.withColumn("_range", range_number(rows, order, ranges))
     maxima = dict(ranged.groupBy("_range").agg(F.max(value)).collect())
     before = accumulate((maxima.get(at, _LOWEST) for at in range(ranges)), max, initial=_LOWEST)
@@ -49,28 +47,28 @@ def periods(states: DataFrame, key: str, time: str, value: str) -> DataFrame:
     Returns ``key``, ``valid_from``, ``valid_to`` (exclusive, null for the last period), ``value``
     and the number of ``sightings``.
     """
-    in_slot = Window.partitionBy(key, "_slot").orderBy(time)
-    changed = ~F.lag(value).over(in_slot).eqNullSafe(F.col(value))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
+    changed = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
     pieces = (
-        states.withColumn("_slot", time_slot(time, SLOT_SECONDS))
+        time_slices(states.select(key, time, value), time)
         .withColumn("_change", F.when(changed, F.col(time)))
-        .withColumn(time, F.max("_change").over(in_slot))
-        .groupBy(key, "_slot", time, value)
+        .withColumn(time, F.max("_change").over(in_slice))
+        .groupBy(key, "_slice", time, value)
         .count()
-        .withColumn("_opens_slot", F.isnull(F.lag(time).over(in_slot)))
-        .withColumn("_end", F.lead(time).over(in_slot))
+        .withColumn("_opens_slice", F.isnull(F.lag(time).over(in_slice)))
+        .withColumn("_end", F.lead(time).over(in_slice))
     )
 
-    # Only the first and last piece of a slot can join a neighbour. They share the key's window,
-    # while the pieces between them are already final and stay in their slot's.
-    across = Window.partitionBy(key, "_inner_slot").orderBy(time)
-    continues = F.col("_opens_slot") & F.lag(value).over(across).eqNullSafe(F.col(value))
+    # Only the first and last piece of a slice can join a neighbour. They share the key's window,
+    # while the pieces between them are already final and stay in their slice's.
+    across = Window.partitionBy(key, "_inner_slice").orderBy(time)
+    continues = F.col("_opens_slice") & F.lag(value).over(across).eqNullSafe(F.col(value))
     return (
-        pieces.withColumn("_inner_slot", F.expr("if(_opens_slot OR _end IS NULL, NULL, _slot)"))
+        pieces.withColumn("_inner_slice", F.expr("if(_opens_slice OR _end IS NULL, NULL, _slice)"))
         .withColumn("_change", F.when(~continues, F.col(time)))
         .withColumn("_end", F.coalesce("_end", F.lead(time).over(across)))
         .withColumn("valid_from", F.max("_change").over(across))
-        .groupBy(key, "_inner_slot", "valid_from", value)
+        .groupBy(key, "_inner_slice", "valid_from", value)
         .agg(F.max_by("_end", time).alias("valid_to"), F.sum("count").alias("sightings"))
         .select(key, "valid_from", "valid_to", value, "sightings")
     )
@@ -79,32 +77,44 @@ def periods(states: DataFrame, key: str, time: str, value: str) -> DataFrame:
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each event the ``value`` of its key's latest state at or before its time, or null.
 
-    A key has one state per instant, and neither times nor the states' values are null.
+    A key has one state per instant, and neither times nor the states' values are null. Each
+    distinct instant is resolved once, so events that share one never meet in a window.
     """
-    timeline = (
-        events.withColumn("_is_event", F.lit(True))
+    instants = (
+        events.select(key, time)
         .unionByName(states.select(key, time, value), allowMissingColumns=True)
-        .withColumn("_slot", time_slot(time, SLOT_SECONDS))
+        .groupBy(key, time)
+        .agg(F.max(value).alias(value))
     )
-    earlier_slots = (
-        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = time_slices(instants, time)
+    earlier_slices = (
+        Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
-    # The state in which each slot begins is added to it as a row without a time, which sorts first.
+    # The state in which a slice begins is added to it as a row without a time, which sorts first.
     openings = (
-        timeline.selectExpr(key, "_slot", value, f"if(_is_event, NULL, {time}) AS _since")
-        .distinct()
-        .groupBy(key, "_slot")
-        .agg(F.max_by(value, "_since").alias(value))
-        .withColumn(value, F.last(value, ignorenulls=True).over(earlier_slots))
+        timeline.groupBy(key, "_slice")
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.col(time))).alias(value))
+        .withColumn(value, F.last(value, ignorenulls=True).over(earlier_slices))
     )
     so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_is_event"))
+        Window.partitionBy(key, "_slice")
+        .orderBy(F.asc_nulls_first(time))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    resolved = (
         timeline.unionByName(openings, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .drop("_is_event", "_slot")
+        .select(key, time, F.last(value, ignorenulls=True).over(so_far).alias(value))
+        .dropna(subset=[time, value])
     )
+    return lookup(events, resolved, [key, time], match_nulls=True)
+
+
+def time_slices(rows: DataFrame, time: str) -> DataFrame:
+    """The rows, stored, with the number of their ``_slice``: a span with its share of them all."""
+    stored = materialize(rows, "timeline").withColumn("_instant", F.unix_micros(time))
+    number = range_number(stored, "_instant", _slice_count(rows))
+    return stored.withColumn("_slice", number).drop("_instant")
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ import pytest
 
 from estate_audit.operators.graphs import TASK_ROWS, connected_components, hops_from
 from estate_audit.operators.relational import conform, latest_per_key, lookup, range_number
-from estate_audit.operators.sequences import as_of_join, periods, running_max
+from estate_audit.operators.sequences import as_of_join, periods, running_max, time_slices
 from estate_audit.operators.similarity import nearest_within_one_edit
 from tests.support import at, frame, rows
 
@@ -57,7 +57,7 @@ def test_running_max_carries_across_ranges(spark):
 
 
 def random_states(random):
-    """Keys whose rows are dense, sparse or in between, so that every kind of slot occurs."""
+    """Keys whose rows are dense, sparse or in between, so that every kind of slice occurs."""
     return [
         (f"key {span}", at(minutes=minute), random.choice("xxxyz"))
         for span in (70, 300, 1_000, 3_000, 100_000)
@@ -65,7 +65,7 @@ def random_states(random):
     ]
 
 
-def test_periods_merge_runs_within_and_across_slots(spark):
+def test_periods_merge_runs_within_and_across_slices(spark):
     states, expected = random_states(Random(2)), []
     for key, of_key in groupby(states, lambda state: state[0]):
         runs = [list(run) for _, run in groupby(of_key, lambda state: state[2])]
@@ -93,6 +93,23 @@ def test_as_of_join_takes_the_latest_state_at_or_before(spark):
     assert rows(joined) == [(*event, state_at(*event)) for event in sorted(events)]
 
 
+def test_a_burst_within_one_second_is_sliced_and_put_together_again(spark):
+    burst = spark.range(8_000).selectExpr(
+        "'hot' AS key", "timestamp_micros(id) AS time", "string(id DIV 3000) AS value"
+    )
+    sizes = rows(time_slices(burst, "time").groupBy("_slice").count(), "count")
+    assert len(sizes) == 16 and max(sizes) < (1_000,)
+    history = periods(burst, "key", "time", "value")
+    assert rows(history.selectExpr("value", "unix_micros(valid_to)", "sightings")) == [
+        ("0", 3_000, 3_000),
+        ("1", 6_000, 3_000),
+        ("2", None, 2_000),
+    ]
+    events = spark.range(9_000).selectExpr("'hot' AS key", "timestamp_micros(2999 + id % 2) time")
+    joined = as_of_join(events, burst, "key", "time", "value")
+    assert rows(joined.groupBy("value").count()) == [("0", 4_500), ("1", 4_500)]
+
+
 def edit_distance(one, other):
     previous = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):

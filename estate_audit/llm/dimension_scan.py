@@ -1,4 +1,4 @@
-"""The arithmetic of the nearest-neighbour search, on one bounded block of vectors at a time.
+"""The arithmetic of the nearest-neighbour search, on bounded blocks of vectors.
 
 The test is that of Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with
 Reliable and Efficient Distance Comparison Operations" (2023). After a random rotation, the first d
@@ -8,12 +8,20 @@ well beyond that share of the search radius can be abandoned without reading its
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
 COLUMN_WIDTH = 16
 
+# Above this share of live pairs, a matrix product over all pairs is cheaper than picking them out.
+_DENSE_SHARE = 1 / 16
+_BLOCKS_PER_UPDATE = 4
+_PAIRS_AT_ONCE = 2_048
+_FOUND = np.dtype([("query", "i8"), ("vec_id", "i8"), ("score", "f8"), ("list", "i4")])
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -48,6 +56,58 @@ class Quantizer:
     def list_distances(self, vectors: np.ndarray) -> np.ndarray:
         return squared_distances(self.rotate(vectors), self.centroids)
 
+    def probe_numbers(self, vectors: np.ndarray) -> np.ndarray:
+        """Per vector and list, how many lists are nearer."""
+        return self.list_distances(vectors).argsort(axis=1, kind="stable").argsort(axis=1)
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some vectors of one list: their ids, their original values, and their rotated columns."""
+
+    list_number: int
+    ids: np.ndarray
+    originals: np.ndarray
+    columns: np.ndarray
+
+    def contenders(self, k: int) -> Block:
+        """Of equal vectors, only the ``k`` + 1 smallest ids can be among anyone's ``k`` nearest."""
+        as_bytes = self.originals.view(f"V{self.originals[0].nbytes}").ravel()
+        _, vector = np.unique(as_bytes, return_inverse=True)
+        kept = _best_places(vector, self.ids, np.zeros(len(vector)), k + 1)
+        return Block(self.list_number, self.ids[kept], self.originals[kept], self.columns[:, kept])
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """Some queries, in the same three forms."""
+
+    ids: np.ndarray
+    originals: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, quantizer: Quantizer) -> Bundle:
+        originals = vectors.astype(np.float64)
+        return cls(ids, originals, in_columns(quantizer.rotate(originals)))
+
+
+def nearest(
+    queries: Bundle, visits: Iterator[tuple[Block, np.ndarray]], k: int, caution: float
+) -> np.ndarray:
+    """Each query's ``k`` nearest, as records of its place, ``vec_id``, ``score`` and ``list``.
+
+    A visit is a block with the places of the queries that probe it. Every few blocks, a query's
+    radius shrinks to its ``k``-th best distance so far.
+    """
+    best, radii = np.empty(0, _FOUND), np.full(len(queries.ids), np.inf)
+    while some := list(islice(visits, _BLOCKS_PER_UPDATE)):
+        found = np.concatenate([best, *(_measured(queries, *v, radii, k, caution) for v in some)])
+        best = found[_best_places(found["query"], found["vec_id"], found["score"], k)]
+        last = best[_ranks(best["query"]) == k - 1]
+        radii[last["query"]] = last["score"]
+    return best
+
 
 def in_columns(rotated: np.ndarray) -> np.ndarray:
     """Vectors as ``[column, vector, dimension]``, so that each column lies in one piece."""
@@ -55,8 +115,10 @@ def in_columns(rotated: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    norms = [np.einsum("ij,ij->i", side, side) for side in (these, those)]
-    return norms[0][:, None] + norms[1] - 2 * these @ those.T
+    distances = -2 * these @ those.T
+    distances += np.einsum("ij,ij->i", these, these)[:, None]
+    distances += np.einsum("ij,ij->i", those, those)
+    return distances
 
 
 def survivors(
@@ -64,27 +126,70 @@ def survivors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of query and candidate, both given in columns, that no partial distance rules out.
 
-    A query's radius is first narrowed to what the ``wanted`` most promising candidates of this
+    An infinite radius is first narrowed to what the ``wanted`` most promising candidates of this
     block need. A candidate within the radius is wrongly abandoned with a chance that falls
-    exponentially in the square of ``caution``. Pairs come in order of query.
+    exponentially in the square of ``caution``.
     """
     candidates = candidates.astype(np.float64)
     partial = squared_distances(queries[0], candidates[0])
-    if partial.shape[1] > wanted:
-        promising = np.argpartition(partial, wanted - 1, axis=1)[:, :wanted]
-        full = ((candidates[:, promising] - queries[:, :, None]) ** 2).sum(axis=(0, 3))
-        radii = np.minimum(radii, np.sqrt(full.max(axis=1)))
+    if partial.shape[1] > wanted and (is_open := np.isinf(radii)).any():
+        promising = np.argpartition(partial[is_open], wanted - 1, axis=1)[:, :wanted]
+        full = sum(
+            ((theirs[promising] - own[is_open, None]) ** 2).sum(axis=2)
+            for own, theirs in zip(queries, candidates)
+        )
+        radii = radii.copy()
+        radii[is_open] = np.sqrt(full.max(axis=1))
 
     # Columns are stored in single precision, so the radius allows for their rounding.
-    limits = (radii + 1e-6 * (radii + np.sqrt((queries**2).sum(axis=(0, 2))))) ** 2
+    limits = (radii + 1e-6 * (radii + np.sqrt(np.einsum("cqd,cqd->q", queries, queries)))) ** 2
     seen = COLUMN_WIDTH * np.arange(1, len(queries) + 1)
     shares = np.minimum(1, seen / seen[-1] * (1 + caution / np.sqrt(seen)) ** 2)
 
-    query, candidate = np.nonzero(partial <= shares[0] * limits[:, None])
+    alive, done = partial <= shares[0] * limits[:, None], 1
+    while done < len(queries) and np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+        partial += squared_distances(queries[done], candidates[done])
+        alive &= partial <= shares[done] * limits[:, None]
+        done += 1
+
+    query, candidate = np.divmod(np.flatnonzero(alive), alive.shape[1])
     partial = partial[query, candidate]
-    for column in range(1, len(queries)):
+    for column in range(done, len(queries)):
         gaps = candidates[column].take(candidate, axis=0) - queries[column].take(query, axis=0)
         partial += np.einsum("ij,ij->i", gaps, gaps)
         alive = partial <= shares[column] * limits[query]
         query, candidate, partial = query[alive], candidate[alive], partial[alive]
     return query, candidate
+
+
+def _measured(
+    queries: Bundle, block: Block, visitors: np.ndarray, radii: np.ndarray, k: int, caution: float
+) -> np.ndarray:
+    """The survivors of one visit, with their exact distances."""
+    # Among the promising candidates may be the query itself and repeats of one id.
+    wanted = k + 1 + len(block.ids) - len(np.unique(block.ids))
+    visitor, candidate = survivors(
+        queries.columns[:, visitors], block.columns, radii[visitors], wanted, caution
+    )
+    found = np.empty(len(visitor), _FOUND)
+    found["query"], found["vec_id"] = visitors[visitor], block.ids[candidate]
+    found["list"] = block.list_number
+    for first in range(0, len(found), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        gaps = queries.originals[found["query"][part]] - block.originals[candidate[part]]
+        found["score"][part] = np.sqrt((gaps * gaps).sum(axis=1))
+    return found[queries.ids[found["query"]] != found["vec_id"]]
+
+
+def _best_places(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where each owner's ``k`` distinct ids of lowest score are, by owner, score and id."""
+    order = np.lexsort((scores, ids, owners))
+    is_repeat = (np.diff(owners[order]) == 0) & (np.diff(ids[order]) == 0)
+    order = np.delete(order, 1 + np.flatnonzero(is_repeat))
+    order = order[np.lexsort((scores[order], owners[order]))]
+    return order[_ranks(owners[order]) < k]
+
+
+def _ranks(owners: np.ndarray) -> np.ndarray:
+    """For sorted owners, how many equal ones precede each."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)

@@ -1,16 +1,18 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists with an adaptive scan.
 
 Every vector goes to the list of its nearest centroid. Lists are stored as bounded blocks, one row
-each, so a hot list is just more rows. A search first scans each query's own list for a radius, and
-then the other probed lists, where ``dimension_scan`` abandons most candidates early. Survivors are
-measured exactly, and a block returns at most k of them per query.
+each, and consecutive blocks form a shelf, so a hot list is just more shelves. A search shuffles
+each query to the shelves of the lists that it probes. A task holds one shelf and streams a bounded
+number of queries past it, while ``dimension_scan`` abandons most candidates early. Survivors are
+measured exactly, and a shelf returns at most k of them per query.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
 from math import ceil, inf, isqrt
 
 import numpy as np
@@ -19,26 +21,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_audit.llm.batches import with_columns
-from estate_audit.llm.dimension_scan import COLUMN_WIDTH, Quantizer, in_columns, survivors
-from estate_audit.llm.selection import sample
+from estate_audit.llm.dimension_scan import (
+    COLUMN_WIDTH,
+    Block,
+    Bundle,
+    Quantizer,
+    in_columns,
+    nearest,
+)
+from estate_audit.llm.selection import broadcast_if_small, sample
 from estate_audit.operators.relational import first_per_key, top_per_key
 from estate_audit.storage.files import materialize
 
-_QUERIES_AT_ONCE = 128
-_ROUTED_AT_ONCE = 2_048
-# A bundle of queries is shuffled once for so many blocks of a list.
-_BLOCKS_PER_SHELF = 32
+_VECTORS_AT_ONCE = 1_024
+_LARGEST_FLOAT = np.finfo(np.float32).max
+_CANDIDATES = "query_id long, vec_id long, score double, list int"
 
 Batches = Iterator[pa.RecordBatch]
+Record = dict[str, pa.Scalar]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The quantizer, the stored ``blocks``, and how many blocks each list has."""
+    """The quantizer and the stored ``blocks``; per list, its numbers of blocks and distinct ids."""
 
     quantizer: Quantizer
     blocks: DataFrame
     parts: np.ndarray
+    sizes: np.ndarray
 
     @property
     def dimensions(self) -> int:
@@ -54,7 +64,8 @@ def build_index(
     root of the number of rows, but at most one per 16 sampled vectors.
 
     A row is unusable if its id or vector is null, if the vector is zero or has a null or non-finite
-    component, or if its length isn't the most common one. Other columns are ignored.
+    component, or if its length isn't the most common one. Repeated rows are stored once, and other
+    columns are ignored.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
@@ -64,63 +75,97 @@ def build_index(
     quantizer = Quantizer.fit(drawn if total else np.zeros((1, dimensions)), lists)
 
     def assign(embeddings: pa.Array) -> list[np.ndarray]:
-        parts = np.array_split(
-            _matrix(embeddings, dimensions), ceil(len(embeddings) / _ROUTED_AT_ONCE)
-        )
+        matrix = _matrix(embeddings, dimensions)
+        parts = np.array_split(matrix, ceil(len(matrix) / _VECTORS_AT_ONCE))
         return [np.concatenate([quantizer.list_distances(part).argmin(axis=1) for part in parts])]
 
     def pack(members: pa.Table) -> pa.Table:
         originals = members["embedding"].combine_chunks()
-        largest = np.finfo(np.float32).max
-        columns = in_columns(quantizer.rotate(_matrix(originals, dimensions))).clip(
-            -largest, largest
+        rotated = quantizer.rotate(_matrix(originals, dimensions))
+        columns = in_columns(rotated.clip(-_LARGEST_FLOAT, _LARGEST_FLOAT).astype(np.float32))
+        return pa.table(
+            {
+                "list": members["list"][:1],
+                "block": members["block"][:1],
+                "vec_ids": _one_list(members["vec_id"].to_numpy()),
+                "columns": _one_list(columns.ravel()),
+                "originals": _one_list(originals.flatten()),
+            }
         )
-        contents = members["vec_id"].to_numpy(), columns.astype(
-            np.float32
-        ).ravel(), originals.flatten()
-        block = [members["list"][:1], members["part"][:1], *map(_one_list, contents)]
-        return pa.table(block, ["list", "part", "vec_ids", "columns", "originals"])
 
     listed = with_columns(vectors, F.col("embedding"), "list int", assign)
-    parts = np.zeros(len(quantizer.centroids), np.int32)
-    for number, members in listed.groupBy("list").count().collect():
-        parts[number] = ceil(members / block_rows)
-    part = F.expr(
-        f"int(pmod(xxhash64(vec_id), greatest(1, array({', '.join(map(str, parts))})[list])))"
-    )
-    originals = dict(vectors.dtypes)["embedding"]
-    schema = f"list int, part int, vec_ids array<long>, columns array<float>, originals {originals}"
-    blocks = listed.withColumn("part", part).groupBy("list", "part").applyInArrow(pack, schema)
-    return VectorIndex(quantizer, materialize(blocks, "vector-index"), parts)
+    parts, sizes = np.zeros((2, len(quantizer.centroids)), np.int64)
+    counts = listed.groupBy("list").agg(F.count("*"), F.countDistinct("vec_id"))
+    for number, members, distinct_ids in counts.collect():
+        parts[number], sizes[number] = ceil(members / block_rows), distinct_ids
+    first, count = (F.lit(per_list)[F.col("list")] for per_list in (parts.cumsum() - parts, parts))
+    block = first + F.pmod(F.xxhash64("vec_id", "embedding"), F.greatest(count, F.lit(1)))
+    kind = dict(vectors.dtypes)["embedding"]
+    schema = f"list int, block long, vec_ids array<long>, columns array<float>, originals {kind}"
+    members = listed.withColumn("block", block).repartition("block").distinct()
+    blocks = members.groupBy("list", "block").applyInArrow(pack, schema)
+    return VectorIndex(quantizer, materialize(blocks, "vector-index"), parts, sizes)
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, probes: int, caution: float = 2.1
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    probes: int,
+    caution: float = 2.1,
+    shelf_blocks: int = 64,
+    task_queries: int = 100_000,
 ) -> DataFrame:
     """Each query's ``k`` nearest in its ``probes`` nearest lists: query_id, rank, vec_id, score.
 
     Queries have the columns of the indexed table; unusable ones get no rows, and a query never
     finds its own id. The score is the exact distance of the original vectors in double precision,
     and ties go to the smaller id. An id that is indexed repeatedly counts once, at its nearest; of
-    repeated queries the smallest vector counts. A query whose own list has fewer than ``k`` other
-    vectors probes all lists, so it gets fewer rows only if there are no more.
+    repeated queries the smallest vector counts. A query probes on until it has met a list of more
+    than ``k`` ids, so it gets fewer rows only if there are no more.
+
+    A shelf has ``shelf_blocks`` blocks. It is sent to one task for every ``task_queries`` of its
+    visitors, and so to none if it has none.
     """
+    quantizer = index.quantizer
+
+    def scan(batches: Batches) -> Batches:
+        for _, records in groupby(_records(batches), lambda row: (row["shelf"], row["lane"])):
+            shelf: list[Block] = []
+            for record in records:
+                if record["block"].is_valid:
+                    shelf.append(_block(record).contenders(k))
+                    continue
+                bundle = Bundle.of(*_vectors(record), quantizer)
+                probed = _values(record["probed"]).reshape(-1, len(bundle.ids))
+                visitors = dict(zip(_values(record["lists"]), map(np.flatnonzero, probed)))
+                visits = ((b, visitors[b.list_number]) for b in shelf if b.list_number in visitors)
+                yield _as_candidates(nearest(bundle, visits, k, caution), bundle)
+
+    # Stored queries fall into the same bundles, and so the same lanes, when a task is run again.
     queries = materialize(_distinct_queries(index, queries), "queries")
-    unbounded = queries.withColumns({"radius": F.lit(inf), "probes": F.lit(1)})
-    at_home = materialize(_best(_scan(index, unbounded, 0, k, caution), k), "first-neighbours")
-    radii = at_home.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS radius")
-    bounded = queries.join(radii, "vec_id", "left").withColumns(
-        {
-            "radius": F.coalesce("radius", F.lit(inf)),
-            "probes": F.nvl2("radius", F.lit(probes), F.lit(len(index.parts))),
-        }
+    bundles = _routed(index, queries, k, probes, shelf_blocks)
+    needed = F.ceil(F.sum(F.size("vec_ids")) / task_queries)
+    lanes = broadcast_if_small(bundles.groupBy("shelf").agg(needed.alias("lanes")))
+    shelves = (
+        index.blocks.withColumn("shelf", F.expr(f"block DIV {shelf_blocks}"))
+        .join(lanes, "shelf")
+        .withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    )
+    candidates = (
+        bundles.join(lanes, "shelf")
+        .withColumn("lane", F.expr("pmod(xxhash64(vec_ids), lanes)"))
+        .unionByName(shelves, allowMissingColumns=True)
+        .repartition("shelf", "lane")
+        .sortWithinPartitions("shelf", "lane", F.asc_nulls_last("block"))
+        .mapInArrow(scan, _CANDIDATES)
     )
-    return _best(_scan(index, bounded, 1, k, caution).unionByName(at_home.drop("rank")), k)
+    return _best(candidates, k).drop("list")
 
 
 def exact_search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Like ``search``, but by brute force: every list is probed and every dimension is read."""
-    return _best(_scan_everything(index, _distinct_queries(index, queries), k), k)
+    """Like ``search``, but by brute force: every list is probed and no test takes a chance."""
+    return search(index, queries, k, len(index.parts), caution=inf)
 
 
 def probes_for_recall(
@@ -128,13 +173,24 @@ def probes_for_recall(
 ) -> int:
     """The fewest probes whose lists hold ``recall`` of the true neighbours.
 
-    These are found by brute force over all indexed rows, for at most ``sample_queries`` queries.
+    These are found by brute force over all indexed rows, for at most ``sample_queries`` queries,
+    which travel to the blocks.
     """
-    drawn = sample(_distinct_queries(index, queries), "vec_id", sample_queries)
-    candidates = _scan_everything(index, drawn, k, with_probe=True)
-    nearest = top_per_key(candidates, ["query_id"], ["score", "vec_id"], k, "rank")
-    needed = sorted(row.probe + 1 for row in nearest.select("probe").collect())
-    return needed[ceil(recall * len(needed)) - 1] if needed else 1
+    drawn = sample(_distinct_queries(index, queries), "vec_id", sample_queries).toArrow()
+    if not len(drawn):
+        return 1
+    vectors = _matrix(drawn["embedding"], index.dimensions)
+    bundle = Bundle.of(drawn["vec_id"].to_numpy(), vectors, index.quantizer)
+
+    def scan(batches: Batches) -> Batches:
+        everyone = np.arange(len(bundle.ids))
+        visits = ((_block(record).contenders(k), everyone) for record in _records(batches))
+        yield _as_candidates(nearest(bundle, visits, k, caution=inf), bundle)
+
+    true_neighbours = _best(index.blocks.mapInArrow(scan, _CANDIDATES), k).collect()
+    numbers = dict(zip(bundle.ids, index.quantizer.probe_numbers(vectors)))
+    needed = sorted(numbers[row.query_id][row.list] + 1 for row in true_neighbours)
+    return int(needed[ceil(recall * len(needed)) - 1]) if needed else 1
 
 
 def measured_recall(
@@ -162,93 +218,75 @@ def _distinct_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    nearest = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = top_per_key(nearest, ["query_id"], ["score", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _scan_everything(index: VectorIndex, queries: DataFrame, k: int, with_probe=False) -> DataFrame:
-    everywhere = queries.withColumns({"radius": F.lit(inf), "probes": F.lit(len(index.parts))})
-    return _scan(index, everywhere, 0, k, inf, with_probe)
+    per_id = candidates.groupBy("query_id", "vec_id").agg(F.expr("min(struct(score, list)) AS at"))
+    ranked = top_per_key(per_id, ["query_id"], ["at.score", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "at.*")
 
 
-def _scan(
-    index: VectorIndex, queries: DataFrame, skipped: int, k: int, caution: float, with_probe=False
+def _routed(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int, shelf_blocks: int
 ) -> DataFrame:
-    """Candidates from each query's ``probes`` nearest lists but the first ``skipped``."""
-    quantizer, parts, dimensions = index.quantizer, index.parts, index.dimensions
+    """One row per shelf and bundle of its visitors, which tells the ``lists`` that each probes."""
+    quantizer, dimensions, is_ample = index.quantizer, index.dimensions, index.sizes > k
+    ends = index.parts.cumsum()
+    first_shelves, last_shelves = (ends - index.parts) // shelf_blocks, (ends - 1) // shelf_blocks
+    is_filled = index.parts > 0
+
+    def bundles_of(some: pa.RecordBatch) -> Batches:
+        numbers = quantizer.probe_numbers(_matrix(some["embedding"], dimensions))
+        first_ample = numbers[:, is_ample].min(axis=1, initial=len(is_ample))
+        is_probed = numbers.T < np.maximum(probes, first_ample + 1)
+        lists_by_shelf = defaultdict(list)
+        for number in np.flatnonzero(is_probed.any(axis=1) & is_filled):
+            for shelf in range(first_shelves[number], last_shelves[number] + 1):
+                lists_by_shelf[shelf].append(number)
+        for shelf, lists in lists_by_shelf.items():
+            visitors = np.flatnonzero(is_probed[lists].any(axis=0))
+            yield pa.record_batch(
+                {
+                    "shelf": [shelf],
+                    "vec_ids": _one_list(some["vec_id"].take(visitors)),
+                    "originals": _one_list(some["embedding"].take(visitors).flatten()),
+                    "lists": _one_list(np.array(lists)),
+                    "probed": _one_list(is_probed[np.ix_(lists, visitors)].ravel()),
+                }
+            )
 
     def route(batches: Batches) -> Batches:
         for batch in batches:
-            for first in range(0, len(batch), _ROUTED_AT_ONCE):
-                yield from _visits(batch.slice(first, _ROUTED_AT_ONCE), quantizer, parts, skipped)
-
-    def scan(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in range(len(batch)):
-                visit = {name: batch[name][row].values.to_numpy() for name in batch.schema.names}
-                yield _nearest_in_block(visit, quantizer, dimensions, k, caution)
+            for first in range(0, len(batch), _VECTORS_AT_ONCE):
+                yield from bundles_of(batch.slice(first, _VECTORS_AT_ONCE))
 
     schema = (
-        "list int, parts int, query_ids array<long>, vectors array<double>, radii array<double>, "
-        "probe_numbers array<long>"
-    )
-    shelves = F.expr(f"explode(sequence(0, (parts - 1) DIV {_BLOCKS_PER_SHELF}))")
-    visits = queries.mapInArrow(route, schema).withColumn("shelf", shelves)
-    blocks = index.blocks.withColumn("shelf", F.expr(f"part DIV {_BLOCKS_PER_SHELF}"))
-    # Spark takes visits to be as small as their queries, and would broadcast them.
-    paired = visits.join(blocks.hint("merge"), ["list", "shelf"]).drop(
-        "list", "shelf", "part", "parts"
-    )
-    found = paired.mapInArrow(scan, "query_id long, vec_id long, score double, probe long")
-    return found if with_probe else found.drop("probe")
-
-
-def _visits(
-    queries: pa.RecordBatch, quantizer: Quantizer, parts: np.ndarray, skipped: int
-) -> Batches:
-    """One row per list and bundle of the queries that probe it."""
-    vectors = _matrix(queries["embedding"], len(quantizer.centre))
-    ids, radii, probes = (queries[name].to_numpy() for name in ("vec_id", "radius", "probes"))
-    probe = quantizer.list_distances(vectors).argsort(axis=1, kind="stable").argsort(axis=1)
-    is_probed = (probe >= skipped) & (probe < probes[:, None]) & (parts > 0)
-    for number in np.flatnonzero(is_probed.any(axis=0)):
-        visitors = np.flatnonzero(is_probed[:, number])
-        for bundle in np.array_split(visitors, ceil(len(visitors) / _QUERIES_AT_ONCE)):
-            contents = ids[bundle], vectors[bundle].ravel(), radii[bundle], probe[bundle, number]
-            where = (pa.array([value], pa.int32()) for value in (number, parts[number]))
-            names = ["list", "parts", "query_ids", "vectors", "radii", "probe_numbers"]
-            yield pa.record_batch([*where, *map(_one_list, contents)], names)
-
-
-def _nearest_in_block(
-    visit: dict[str, np.ndarray], quantizer: Quantizer, dimensions: int, k: int, caution: float
-) -> pa.RecordBatch:
-    ids, query_ids = visit["vec_ids"], visit["query_ids"]
-    vectors, originals = (visit[name].reshape(-1, dimensions) for name in ("vectors", "originals"))
-    columns = visit["columns"].reshape(-1, len(ids), COLUMN_WIDTH)
-    # Among the promising candidates may be the query itself and repeats of one id.
-    wanted = k + 1 + len(ids) - len(np.unique(ids))
-    query, candidate = survivors(
-        in_columns(quantizer.rotate(vectors)), columns, visit["radii"], wanted, caution
-    )
-    is_other = query_ids[query] != ids[candidate]
-    query, candidate = query[is_other], candidate[is_other]
-
-    scores = np.empty(len(query))
-    for first, end in pairwise([*range(0, len(query), _ROUTED_AT_ONCE), len(query)]):
-        gaps = vectors[query[first:end]] - originals[candidate[first:end]]
-        scores[first:end] = np.sqrt((gaps * gaps).sum(axis=1))
-    order = np.lexsort((ids[candidate], scores, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < wanted - 1]
-    return pa.record_batch(
-        {
-            "query_id": query_ids[query[best]],
-            "vec_id": ids[candidate[best]],
-            "score": scores[best],
-            "probe": visit["probe_numbers"][query[best]],
-        }
+        f"shelf long, vec_ids array<long>, originals {dict(queries.dtypes)['embedding']}, "
+        "lists array<long>, probed array<boolean>"
     )
+    return queries.mapInArrow(route, schema)
+
+
+def _records(batches: Batches) -> Iterator[Record]:
+    for batch in batches:
+        yield from (dict(zip(batch.schema.names, row)) for row in zip(*batch.columns))
+
+
+def _vectors(record: Record) -> tuple[np.ndarray, np.ndarray]:
+    ids = _values(record["vec_ids"])
+    return ids, _values(record["originals"]).reshape(len(ids), -1)
+
+
+def _block(record: Record) -> Block:
+    ids, originals = _vectors(record)
+    columns = _values(record["columns"]).reshape(-1, len(ids), COLUMN_WIDTH)
+    return Block(record["list"].as_py(), ids, originals, columns)
+
+
+def _as_candidates(found: np.ndarray, queries: Bundle) -> pa.RecordBatch:
+    columns = {name: found[name].copy() for name in ("vec_id", "score", "list")}
+    return pa.record_batch({"query_id": queries.ids[found["query"]], **columns})
+
+
+def _values(cell: pa.ListScalar) -> np.ndarray:
+    return cell.values.to_numpy(zero_copy_only=False)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

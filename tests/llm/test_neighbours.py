@@ -66,9 +66,8 @@ def test_few_probes_reach_the_recall_on_clustered_data_with_a_hot_vector(spark):
     vectors[::3] = vectors[0]
     pairs = list(enumerate(vectors.astype(np.float32).tolist()))
     table, expected = embeddings(spark, pairs), brute_force(pairs, every=20)
-    index, queries = build_index(table, sample_rows=1_000, block_rows=100), table.where(
-        "vec_id % 20 = 0"
-    )
+    index = build_index(table, sample_rows=1_000, block_rows=100)
+    queries = table.where("vec_id % 20 = 0")
     sizes = [size for (size,) in rows(index.blocks.selectExpr("size(vec_ids)"))]
     assert sum(sizes) == 3_000 and max(sizes) < 140
     probes = probes_for_recall(index, queries, 10, sample_queries=50)
@@ -81,6 +80,24 @@ def test_few_probes_reach_the_recall_on_clustered_data_with_a_hot_vector(spark):
     )
 
 
+def test_small_shelves_many_lanes_and_a_much_repeated_row_change_no_result(spark):
+    vectors = np.random.default_rng(2).normal(size=(1_500, 40)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    pairs = list(enumerate(vectors.tolist()))
+    table = embeddings(spark, pairs + pairs[1:2] * 700)
+    index = build_index(table, block_rows=30)
+    assert max(rows(index.blocks.selectExpr("size(vec_ids)"))) < (60,)
+    found = search(index, table, 3, len(index.parts), math.inf, shelf_blocks=7, task_queries=400)
+    assert recall(rows(found), brute_force(pairs, every=1, k=3)) == 1
+
+
+def test_a_query_in_a_small_list_probes_on_until_it_has_enough(spark):
+    crowd = [(n, [1.0 + n, 1.0]) for n in range(1, 300)]
+    table = embeddings(spark, [(0, [9_000.0, 1.0]), *crowd])
+    found = search(build_index(table), table.where("vec_id = 0"), 10, probes=1)
+    assert rows(found, "rank", "vec_id") == [(rank, 300 - rank) for rank in range(1, 11)]
+
+
 def test_stored_embeddings_reach_the_recall(spark, large_corpus):
     expected = brute_force(stored(large_corpus, "embeddings", "vec_id", "embedding"), every=100)
     assert recall(rows(nearest_neighbours(spark, large_corpus)), expected) >= 0.95

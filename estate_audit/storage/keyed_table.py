@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,7 +22,8 @@ class KeyedTable:
 
     Rows lie in partitions, by the hash of their key or by ``locality``, a whole-number expression
     over the key that keeps the rows of a typical batch together. There are as many partitions as
-    the session had shuffle partitions at the first batch. Null is a key value like any other.
+    the session had shuffle partitions at the first batch, until ``resize`` changes that. Null is a
+    key value like any other.
 
     A batch reads and rewrites only the partitions that it touches, and then commits a manifest that
     says where each partition is. So reading is a plain scan, a stop in the middle leaves the
@@ -88,7 +89,9 @@ class KeyedTable:
             if name not in self.key
         ]
         manifest = self._manifest()
-        with _cached(conform(rows, self.columns)) as incoming:
+        # The rows are read twice only if there are stored partitions to choose from.
+        held = _cached if manifest["folders"] else nullcontext
+        with held(conform(rows, self.columns)) as incoming:
             touched = self._touched(manifest, incoming)
             pairs = self._pair(incoming, self._rows(touched.values()) if touched else None)
             merged = pairs.withColumn("_change", F.expr(change)).selectExpr(
@@ -114,6 +117,13 @@ class KeyedTable:
         replaced = pairs.selectExpr("coalesce(new, old) AS row", change).select("row.*", "_change")
         self._commit(batch, replaced, manifest, touched)
 
+    def resize(self, batch: int, partitions: int) -> None:
+        """Deal a table that has grown into another number of partitions, as a batch of its own."""
+        if partitions < 1:
+            raise ValueError("a table needs at least one partition")
+        if self._is_new(batch):
+            self._commit(batch, self.read(), {"partitions": partitions, "folders": {}}, {})
+
     def retire(self, keep: int) -> None:
         """Remove what this object wrote and the last ``keep`` versions don't need."""
         self._own.remove_all_but(self._needed(keep))
@@ -168,8 +178,7 @@ class KeyedTable:
         if self.locality:
             placed = placed.hint("rebalance", "part")
         else:
-            # Partitions by hash are those of a shuffle by key, which pairing has mostly done
-            # already.
+            # These are the partitions of a shuffle by key, which pairing has mostly done already.
             placed = placed.repartition(manifest["partitions"], *self.key)
         parts = self._own.write_partitioned(placed, f"{self.path}/data/{name}", "part")
         written = {part: f"{name}/part={part}" for part in parts}

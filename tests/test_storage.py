@@ -109,6 +109,19 @@ def test_retiring_removes_own_old_versions_and_only_lists_others(spark, table, b
     assert [rows(table.read(n)) for n in (2, 3)] == [[("a", "x", n), ("b", "x", 0)] for n in (2, 3)]
 
 
+@pytest.mark.parametrize("locality", [None, "ascii(site)"])
+def test_a_resized_table_keeps_its_rows_and_still_finds_them(spark, batch, tmp_path, locality):
+    table = KeyedTable(spark, str(tmp_path), ["site", "name"], COLUMNS, locality)
+    records = [(chr(code), "x", code) for code in range(40, 127)]
+    table.merge(0, batch(*records))
+    table.resize(1, partitions=11)
+    assert len(list(tmp_path.glob("data/1-*/part=*"))) == 11
+    assert rows(table.read()) == records and table.changes(1).isEmpty()
+    table.merge(2, batch(("~", "x", 0)))
+    assert rows(table.read()) == [*records[:-1], ("~", "x", 0)]
+    assert len(list(tmp_path.glob("data/2-*/part=*"))) == 1
+
+
 def test_only_the_latest_round_of_an_iteration_is_kept(spark):
     rounds = files.Rounds(spark, "numbers")
     first = rounds.advance(spark.range(3))

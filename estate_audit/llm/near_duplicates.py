@@ -6,9 +6,9 @@
    each include that document. A task compares the full sets of a cell and returns a spanning
    forest. That settles small neighbourhoods, and joins the bulk of a large one in linear work.
 4. Where a bucket was cut and still spans several groups, some documents lie outside its largest
-   one. Most of those have too many shingles of their own to be linked to anything, which a count
-   proves. The rest are compared with all the others, again in bounded cells. So no candidate is
-   ever skipped, and no pair becomes a row.
+   one. Most of those have too many shingles that only their own group has to be linked to another,
+   which a count proves. The rest are compared with all the others, again in bounded cells. So no
+   candidate is ever skipped, and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -135,6 +135,8 @@ def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
         return components
     cut = lookup(members, crowded, ["hub"], "left_semi").withColumnRenamed("doc_id", "member")
     unsettled = _without_loners(_unsettled(with_component(cut, components)), texts, similarity)
+    if unsettled.where("is_outside").isEmpty():
+        return components
     late_links = _verified(_remaining_cells(unsettled), texts, similarity)
     return components_of_edges(components.union(late_links))
 
@@ -150,46 +152,67 @@ def _unsettled(members: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     unsettled = lookup(members, leaders, ["bucket"], "inner").selectExpr(
-        "leader", "member AS doc_id", "n_shingles", "load", "component <> leader AS is_outside"
+        "leader",
+        "member AS doc_id",
+        "component",
+        "n_shingles",
+        "load",
+        "component <> leader AS is_outside",
     )
     return materialize(unsettled.distinct(), "unsettled")
 
 
 def _without_loners(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the documents that provably have no link to any other of these.
+    """Leave out the documents that provably have no link to another group among these.
 
-    A shingle that only one document has counts in every union with it, and in no intersection.
+    A shingle that only one group has counts in every union with an outsider, and in no
+    intersection.
     """
+    groups = unsettled.select("doc_id", "component").distinct()
+    own_counts = _own_shingles(lookup(texts, groups, ["doc_id"], "inner"), similarity)
+    smallest = unsettled.groupBy("leader").agg(F.expr("min(n_shingles) AS smallest"))
+    common = "(n_shingles - own)"
+    may_link = f"100 * {common} >= {similarity.percent} * (own + greatest({common}, smallest))"
+    counted = lookup(lookup(unsettled, smallest, ["leader"]), own_counts, ["doc_id"])
+    return materialize(counted.where(may_link), "linkable")
+
 
-    def sole_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many shingles of each document no other ``component`` has; the fewest of its versions."""
+
+    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end in slice_bounds(batch["text"]):
-                sets = shingle_sets(batch["text"][first:end], similarity.words)
-                shingles, places, holders = np.unique(sets.values, True, return_counts=True)
-                rows = sets.rows_of(places)
-                sole = batch["doc_id"].take(pa.array(first + rows, mask=holders > 1))
-                columns = [pa.array(shingles.view(np.int64)), sole, pa.array(sets.lengths[rows])]
-                yield pa.record_batch(columns, ["shingle", "doc_id", "n_shingles"])
-
-    own_counts = (
-        lookup(texts, unsettled.select("doc_id"), ["doc_id"], "left_semi")
-        .mapInArrow(sole_holders, "shingle long, doc_id long, n_shingles long")
-        .groupBy("shingle")
-        .agg(
-            F.expr("if(count(*) = 1, min(doc_id), NULL) AS doc_id"),
-            F.expr("min(n_shingles) AS n_shingles"),
-        )
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.expr("count(*) AS own"))
-    )
-    smallest = unsettled.groupBy("leader").agg(F.expr("min(n_shingles) AS smallest"))
-    common = "(n_shingles - own)"
-    linkable = (
-        lookup(lookup(unsettled, smallest, ["leader"]), own_counts, ["doc_id", "n_shingles"])
-        .fillna({"own": 0})
-        .where(f"100 * {common} >= {similarity.percent} * (own + greatest({common}, smallest))")
+                yield _holders(batch[first:end], similarity.words)
+
+    versions = docs.withColumn("version", F.xxhash64("doc_id", "text"))
+    schema = "shingle long, lowest long, highest long, versions array<long>"
+    held = versions.mapInArrow(list_holders, schema)
+    spread = held.groupBy("shingle").agg(F.expr("min(lowest) < max(highest) AS is_shared"))
+    shared = spread.where("is_shared").hint("rebalance")
+    own = held.where("lowest = highest").join(shared, "shingle", "left_anti")
+    return (
+        own.selectExpr("explode(versions) AS version", "1 AS own")
+        .unionByName(versions.select("version", "doc_id"), allowMissingColumns=True)
+        .groupBy("version")
+        .agg(F.expr("max(doc_id) AS doc_id"), F.expr("count(own) AS own"))
+        .groupBy("doc_id")
+        .agg(F.expr("min(own) AS own"))
     )
-    return materialize(linkable, "linkable")
+
+
+def _holders(docs: pa.RecordBatch, words: int) -> pa.RecordBatch:
+    """Per shingle of some texts: the span of its components and, if it has just one, its texts."""
+    sets = shingle_sets(docs["text"], words)
+    order = np.argsort(sets.values, kind="stable")
+    shingles, firsts, counts = np.unique(sets.values[order], True, return_counts=True)
+    rows = sets.owners[order]
+    components, versions = (docs[name].to_numpy()[rows] for name in ("component", "version"))
+    lowest, highest = (pick.reduceat(components, firsts) for pick in (np.minimum, np.maximum))
+    is_own = lowest == highest
+    holders = Ragged.of_lengths(versions[np.repeat(is_own, counts)], counts * is_own)
+    columns = [shingles.view(np.int64), lowest, highest, holders.to_arrow()]
+    return pa.record_batch(columns, ["shingle", "lowest", "highest", "versions"])
 
 
 def _remaining_cells(unsettled: DataFrame) -> DataFrame:

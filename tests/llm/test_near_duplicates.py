@@ -9,7 +9,7 @@ from estate_audit.llm.batches import Ragged
 from estate_audit.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from estate_audit.llm.queries import near_duplicate_groups
 from tests.llm.corpora import awkward_rows, documents, prose, stored, with_clashes
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def brute_force(docs, size):
@@ -76,18 +76,46 @@ def test_a_crowd_with_outliers_and_chains_is_exact_in_small_cells(spark):
     assert rows(found) == brute_force(docs, 2)
 
 
-def test_loners_in_a_crowd_cause_no_further_comparisons(spark, monkeypatch):
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Groups texts that share a template, and tells the cell rows per text of both passes."""
     cell_rows, verified = [], near_duplicates._verified
 
     def counting(cells, *others):
         cell_rows.append(cells.count())
         return verified(cells, *others)
 
+    def group(ending):
+        docs = [(n, f"{prose(0, 100)} {ending(n)}") for n in range(1, 300)]
+        found = group_near_duplicates(documents(spark, docs), Similarity(cell_documents=16))
+        assert rows(found) == brute_force(docs, 5)
+        return cell_rows[0] / len(docs), sum(cell_rows[1:]) / len(docs)
+
     monkeypatch.setattr(near_duplicates, "_verified", counting)
-    docs = [(n, f"{prose(0, 100)} {prose(n, 1 if n < 200 else 30)}") for n in range(1, 300)]
-    found = group_near_duplicates(documents(spark, docs), Similarity(cell_documents=16))
-    assert rows(found) == brute_force(docs, 5)
-    assert cell_rows[0] < 3 * len(docs) and cell_rows[1] == 0
+    return group
+
+
+def test_loners_in_a_crowd_cause_no_further_comparisons(compared):
+    first, further = compared(lambda n: prose(n, 1 if n < 200 else 30))
+    assert first < 3 and further == 0
+
+
+def test_two_similar_crowds_are_not_compared_with_each_other(compared):
+    first, further = compared(lambda n: f"{prose(900 + n % 2, 20)} {prose(n, 1)}")
+    assert first < 3 and further == 0
+
+
+def test_couples_in_a_crowd_cause_no_further_comparisons(compared):
+    _, further = compared(lambda n: f"{prose(900 + n // 2, 30 * (n >= 200))} {prose(n, 1)}")
+    assert further == 0
+
+
+def test_own_shingles_are_counted_per_version_and_may_be_shared_within_a_group(spark):
+    versions = [(1, "a b x y", 1), (1, "a b c z", 1), (2, "a b c q", 2), (3, "q r", 2), (4, "", 4)]
+    docs = frame(spark, "doc_id bigint, text string, component bigint", versions)
+    for dealt in (docs.coalesce(1), docs.repartition(5)):
+        counts = near_duplicates._own_shingles(dealt, Similarity(words=1))
+        assert rows(counts) == [(1, 1), (2, 1), (3, 2), (4, 0)]
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):

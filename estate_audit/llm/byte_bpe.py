@@ -26,8 +26,7 @@ from estate_audit.llm.batches import Ragged, whole_text, with_columns
 # The usual split of byte-level vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bytes that are printable in Latin-1 stand for themselves; the others get the characters from 256
-# on.
+# Bytes that are printable in Latin-1 stand for themselves; the others get characters from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _MOVED = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_TO_CHARACTER = {byte: 256 + place for place, byte in enumerate(_MOVED)}

@@ -180,9 +180,8 @@ class _Index:
             return 0.0, first
         runs = SequenceMatcher(None, text, passage.tolist(), autojunk=False).get_matching_blocks()
         matched = [word for run in runs for word in text[run.a : run.a + run.size]]
-        return float(
-            self._weights[matched].sum() / self._weights[list(text)].sum()
-        ), first + runs[0].b
+        score = self._weights[matched].sum() / self._weights[list(text)].sum()
+        return float(score), first + runs[0].b
 
 
 def _inverse_frequencies(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:

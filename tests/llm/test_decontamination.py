@@ -74,9 +74,8 @@ def test_copies_at_the_limit_reach_the_recall_and_every_match_is_true(share):
         found = index.matches(coded(texts))
         assert len(found) >= least * len(items)
         for (row, item), edits in found.items():
-            assert edits == plain_fewest_edits(items[item], texts[row]) <= share * len(
-                items[item]
-            ) + 1e-9
+            allowed = share * len(items[item]) + 1e-9
+            assert edits == plain_fewest_edits(items[item], texts[row]) <= allowed
 
 
 def test_a_very_long_item_is_found_with_all_its_edits():
@@ -111,9 +110,8 @@ def test_leaks_are_found_however_the_benchmark_is_batched(spark, index_words):
 
 
 def test_dropping_keeps_clean_rows_whole_even_without_a_benchmark(spark):
-    docs, items = with_clashes(documents(spark, [(1, prose(1, 9)), (2, None)])), benchmark(
-        spark, [(1, prose(1, 9))]
-    )
+    docs = with_clashes(documents(spark, [(1, prose(1, 9)), (2, None)]))
+    items = benchmark(spark, [(1, prose(1, 9))])
     assert rows(drop_contaminated(docs, items)) == rows(docs)[1:]
     assert rows(drop_contaminated(docs, items.limit(0))) == rows(docs)
     assert drop_contaminated(docs.limit(0), items).count() == 0

@@ -20,9 +20,8 @@ def biased(spark):
         f"{prose(n, 8)}. That {('tall', 'straight')[n % 2]} guest left." for n in range(60, 500)
     ]
     labels = [(n, int(n < len(abuse))) for n in range(500)]
-    return documents(spark, enumerate(abuse + harmless)), frame(
-        spark, "doc_id bigint, toxic int", labels
-    )
+    docs = documents(spark, enumerate(abuse + harmless))
+    return docs, frame(spark, "doc_id bigint, toxic int", labels)
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,7 @@ def host_charges(estate: Estate) -> DataFrame:
     those. The ``basis`` is the first that applies:
 
     - 'sockets', if the agreement counts them and all charging databases are of the standard
-    edition;
+      edition;
     - 'capped', if it honors capping, all charging VMs are capped at a known size, and together they
       have fewer threads than the host has cores;
     - 'cores'.
@@ -94,6 +94,7 @@ def licenses_owed(charges: DataFrame, entitlements: DataFrame, on: date) -> Data
     )
     key = ["option_key", "contract_ref", "metric"]
     held = valid_entitlements(entitlements, on).select(*key, "quantity")
+    lacking = total("owed") - F.greatest(total("quantity"), F.lit(0))
     return (
         owed.unionByName(held.where(F.col("metric").isin(PROCESSOR_METRIC, USER_METRIC)), True)
         .groupBy(key)
@@ -102,9 +103,7 @@ def licenses_owed(charges: DataFrame, entitlements: DataFrame, on: date) -> Data
             F.expr("count(physical_device) AS hosts"),
             total("processors").alias("processors"),
             total("owed").alias("licenses_owed"),
-            F.greatest(total("owed") - F.greatest(total("quantity"), F.lit(0)), F.lit(0)).alias(
-                "shortfall"
-            ),
+            F.greatest(lacking, F.lit(0)).alias("shortfall"),
             F.expr("count(physical_device) - count(processors) AS unsized_hosts"),
         )
     )

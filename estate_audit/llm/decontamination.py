@@ -23,6 +23,8 @@ from estate_audit.storage.files import Rounds
 _LEAKS = "array<struct<item_id: long, edits: int>>"
 _ITEMS_AT_ONCE = 256
 
+Items = Iterator[tuple[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Leakage:
@@ -30,14 +32,18 @@ class Leakage:
 
     A difference is an inserted, deleted or replaced word; case and punctuation don't count.
     Passages right at that limit are found with the chance ``recall``. Items of fewer than
-    ``min_words`` words are too short to prove a leak. One index takes about ``index_words`` words
-    of the benchmark, at some 500 bytes each, and every further index costs another pass over the
-    documents.
+    ``min_words`` words are too short to prove a leak. An item of more than ``excerpt_words`` words
+    is also looked for in overlapping excerpts of that length, so a quotation that is half as long
+    again leaks it wherever it begins.
+
+    One index takes about ``index_words`` words of items and excerpts, at some 500 bytes each, and
+    every further index costs another pass over the documents.
     """
 
     edit_share: float = 0.1
     recall: float = 0.95
     min_words: int = 5
+    excerpt_words: int = 64
     index_words: int = 250_000
 
 
@@ -45,9 +51,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
     """Add the ``leaks`` in each whole ``text``: the ``item_id`` and the fewest ``edits`` found.
 
     ``benchmark`` has an ``item_id`` and a ``text``; its repeated rows count once, and a null id is
-    reported as null. Leaks are sorted by item. Null and empty texts, on either side, match nothing,
-    nor does an empty benchmark. Documents are independent, so repeated rows, null ids and other
-    columns pass through.
+    reported as null. Leaks are sorted by item, and an id is listed once, with its closest text or
+    excerpt. Null and empty texts, on either side, match nothing, nor does an empty benchmark.
+    Documents are independent, so repeated rows, null ids and other columns pass through.
     """
     found = docs.drop("leaks").withColumn("leaks", F.array().cast(_LEAKS))
     more, rounds = free_name(found, "more_leaks"), Rounds(docs.sparkSession, "leaks")
@@ -55,7 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
         index = PassageIndex(items, leakage.edit_share, leakage.recall)
         found = _with_matches(rounds.advance(found) if number else found, more, index, item_ids)
         found = found.withColumn("leaks", F.array_sort(F.concat("leaks", more))).drop(more)
-    return found
+    is_closest = "place = 0 OR NOT leak.item_id <=> get(leaks, place - 1).item_id"
+    return found.withColumn("leaks", F.expr(f"filter(leaks, (leak, place) -> {is_closest})"))
 
 
 def drop_contaminated(
@@ -72,7 +79,7 @@ def _item_batches(benchmark: DataFrame, leakage: Leakage) -> Iterator[tuple[list
     ).distinct()
     ordered = rows.orderBy(F.length("text"), "item_id", "text").toLocalIterator()
     item_ids, items, words = [], [], 0
-    for item_id, codes in _coded_items(ordered):
+    for item_id, codes in _with_excerpts(_coded_items(ordered), leakage.excerpt_words):
         if len(codes) < max(1, leakage.min_words):
             continue
         if items and words + len(codes) > leakage.index_words:
@@ -85,12 +92,21 @@ def _item_batches(benchmark: DataFrame, leakage: Leakage) -> Iterator[tuple[list
         yield item_ids, Ragged.of_rows(items)
 
 
-def _coded_items(rows: Iterator[Row]) -> Iterator[tuple[int, np.ndarray]]:
+def _coded_items(rows: Iterator[Row]) -> Items:
     while some := list(islice(rows, _ITEMS_AT_ONCE)):
         item_ids, texts = zip(*some)
         yield from zip(item_ids, _word_codes(pa.array(texts)))
 
 
+def _with_excerpts(items: Items, size: int) -> Items:
+    """Every item and, of a longer one, runs of ``size`` words that overlap by half or more."""
+    for item_id, codes in items:
+        yield item_id, codes
+        if (last := len(codes) - size) > 0:
+            for start in (*range(0, last, max(1, size // 2)), last):
+                yield item_id, codes[start : start + size]
+
+
 def _with_matches(
     docs: DataFrame, name: str, index: PassageIndex, item_ids: list[int]
 ) -> DataFrame:

@@ -109,6 +109,21 @@ def test_leaks_are_found_however_the_benchmark_is_batched(spark, index_words):
     ]
 
 
+@pytest.mark.parametrize("index_words", [400, 10_000])
+def test_a_quotation_from_a_long_item_leaks_it_once(spark, index_words):
+    item = prose(104, 300).split()
+    quotations = [item[start : start + 96] for start in (0, 1, 33, 170, 204)]
+    reworded = ["other" if place % 16 == 0 else word for place, word in enumerate(item[64:192])]
+    passages = [*quotations, item, reworded, item[100:140]]
+    texts = [f"{prose(n, 20)} {' '.join(part)} {prose(50, 20)}" for n, part in enumerate(passages)]
+    found = find_leaks(
+        documents(spark, enumerate(texts)),
+        benchmark(spark, [(7, " ".join(item))]),
+        Leakage(index_words=index_words),
+    )
+    assert [leaks for _, leaks in rows(found, "doc_id", "leaks")] == [*[[(7, 0)]] * 6, [(7, 4)], []]
+
+
 def test_dropping_keeps_clean_rows_whole_even_without_a_benchmark(spark):
     docs = with_clashes(documents(spark, [(1, prose(1, 9)), (2, None)]))
     items = benchmark(spark, [(1, prose(1, 9))])

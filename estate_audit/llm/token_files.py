@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estate_audit.llm.batches import (
     SLICE_SIZE,
@@ -40,6 +41,7 @@ BLOCK_IDS = 65_536
 _TRAILER = "<4q8s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
 _MARK = b"PACKIDS1"
+_OPENING_CHARACTERS = 32
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,8 +53,8 @@ def write_token_files(
 
     Texts are shuffled once, into ranges of ids with ``text_per_file`` bytes on average, and each
     range becomes a file. A null or empty text is just the end id. Null ids come first, and rows
-    that repeat an id are all written, in order of their texts. Other columns are ignored. An empty
-    table gives a manifest without files.
+    that repeat an id are all written, in order of their texts; a frequent id fills several files.
+    Other columns are ignored. An empty table gives a manifest without files.
     """
     if not 0 <= end_id < len(vocabulary):
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
@@ -81,7 +83,9 @@ def write_token_files(
 
     texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
     ranges = 1 + (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // text_per_file
-    ordered = texts.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "text")
+    # Openings sort like the whole texts, and keep the sample of range bounds small.
+    dealt = texts.repartitionByRange(ranges, "doc_id", F.substring("text", 1, _OPENING_CHARACTERS))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     written = ordered.mapInArrow(write_range, "number long, name string, n_tokens long")
     manifest = written.selectExpr("*", "sum(n_tokens) OVER (ORDER BY number) - n_tokens AS start")
     write_table(manifest, f"{folder}/manifest")

@@ -15,7 +15,7 @@ from estate_audit.llm.token_files import (
     unpack,
     write_token_files,
 )
-from tests.llm.corpora import awkward_rows, documents, stored, with_clashes
+from tests.llm.corpora import awkward_rows, documents, prose, stored, with_clashes
 from tests.support import rows
 
 
@@ -66,6 +66,16 @@ def test_awkward_rows_round_trip_and_can_be_read_at_random(spark, vocabulary, la
         TokenFile(str(largest))
 
 
+@pytest.mark.parametrize("hot_id", [None, 100])
+def test_a_frequent_id_is_spread_over_files_in_order(spark, vocabulary, laid_out, tmp_path, hot_id):
+    docs = documents(spark, [(hot_id if n % 4 else n, prose(n, 10)) for n in range(400)])
+    write_token_files(docs, vocabulary, str(tmp_path), 2, text_per_file=5_000)
+    read_back = rows(read_token_files(spark, str(tmp_path)), "start", "doc_id", "token_ids")
+    assert read_back == laid_out(rows(docs))
+    sizes = [path.stat().st_size for path in (tmp_path / "ids").iterdir()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_an_empty_table_gives_an_empty_dataset(spark, vocabulary, tmp_path):
     write_token_files(documents(spark, []), vocabulary, str(tmp_path), 2)
     assert read_token_files(spark, str(tmp_path)).count() == 0

@@ -28,6 +28,16 @@ def _creative_commons(code: str, name: str, version: str) -> list[Template]:
     return [Template(label, f"licensed under {title}", (title,)) for title in titles]
 
 
+def _tagged(identifier: str) -> list[Template]:
+    """An SPDX tag that names the license first, or joins it to another."""
+    label, tag = identifier.lower(), "SPDX-License-Identifier"
+    first, joined = f"{tag}: {identifier}", (f"OR {identifier}", f"AND {identifier}")
+    return [
+        Template(label, first, (first,)),
+        *(Template(label, f"{tag}: {phrase}", (tag, phrase)) for phrase in joined),
+    ]
+
+
 _GNU = (
     ("agpl-3.0", "GNU Affero General Public License", "3"),
     ("gpl-2.0", "GNU General Public License", "2"),
@@ -43,6 +53,13 @@ _CREATIVE_COMMONS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
+_CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+# Short names from the SPDX license list.
+_IDENTIFIERS = (
+    *"AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC "
+    "LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense".split(),
+    *(f"CC-{code}-{number}" for code in _CREATIVE_COMMONS for number in _CREATIVE_COMMONS_VERSIONS),
+)
 
 TEMPLATES = (
     Template("all-rights-reserved", "All rights reserved", ("all rights reserved",)),
@@ -100,7 +117,8 @@ TEMPLATES = (
     *(
         template
         for variant in _CREATIVE_COMMONS.items()
-        for version in ("3.0", "4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
         for template in _creative_commons(*variant, version)
     ),
+    *(template for identifier in _IDENTIFIERS for template in _tagged(identifier)),
 )

@@ -73,3 +73,17 @@ def test_mentions_match_their_sql(spark, medium_corpus, tmp_path):
     assert {row[6:] for row in found[: -len(odd)]} == {
         (labels, float(bool(labels))) for labels in declared
     }
+
+
+def test_spdx_tags_declare_the_licenses_that_they_name(spark):
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": ["lgpl-3.0"],
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: GPL-2.0-only AND BSD-3-Clause": ["bsd-3-clause", "gpl-2.0"],
+        "SPDX-License-Identifier: CC-BY-SA-4.0\nWritten at MIT": ["cc-by-sa-4.0"],
+        "Add an SPDX-License-Identifier to each file, says ISC": [],
+    }
+    texts = [f"{prose(n, 30)}\n{line}\n{prose(99, 30)}" for n, line in enumerate(expected)]
+    found = rows(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses")
+    assert [[one.label for one in licenses] for _, licenses in found] == list(expected.values())

@@ -32,8 +32,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # Joined in the JVM, since every call from Python is a round trip.
+    statuses = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def listing_digest(spark: SparkSession, locations: Sequence[str]) -> str:

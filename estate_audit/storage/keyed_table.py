@@ -76,7 +76,7 @@ class KeyedTable:
         Conditions and ``update`` expressions are SQL over the stored row ``old`` and the incoming
         row ``new``. Columns that ``update`` doesn't name take the incoming value.
         """
-        if not self._is_new(batch):
+        if not (manifest := self._manifest_before(batch)):
             return
         change = f"""CASE WHEN new IS NULL THEN NULL WHEN old IS NULL THEN 'insert'
             WHEN {delete_when} THEN 'delete' WHEN {update_when} THEN 'update'
@@ -88,7 +88,6 @@ class KeyedTable:
             for name, value in values.items()
             if name not in self.key
         ]
-        manifest = self._manifest()
         # The rows are read twice only if there are stored partitions to choose from.
         held = _cached if manifest["folders"] else nullcontext
         with held(conform(rows, self.columns)) as incoming:
@@ -105,9 +104,8 @@ class KeyedTable:
         ``groups`` has distinct values of the key columns that decide the partition, and all
         ``rows`` belong to one of them. A group without any of the ``rows`` ends up empty.
         """
-        if not self._is_new(batch):
+        if not (manifest := self._manifest_before(batch)):
             return
-        manifest = self._manifest()
         touched = self._touched(manifest, groups)
         named = groups.withColumn("_replaced", F.lit(True))
         stored = lookup(self._rows(touched.values()), named, groups.columns, match_nulls=True)
@@ -121,7 +119,7 @@ class KeyedTable:
         """Deal a table that has grown into another number of partitions, as a batch of its own."""
         if partitions < 1:
             raise ValueError("a table needs at least one partition")
-        if self._is_new(batch):
+        if self._manifest_before(batch):
             self._commit(batch, self.read(), {"partitions": partitions, "folders": {}}, {})
 
     def retire(self, keep: int) -> None:
@@ -189,14 +187,20 @@ class KeyedTable:
         if self.keep_versions and len(self.batches()) > self.keep_versions:
             self.retire(self.keep_versions)
 
-    def _is_new(self, batch: int) -> bool:
+    def _manifest_before(self, batch: int) -> dict[str, Any] | None:
+        """The manifest on which a new batch builds; None if the batch is already there."""
         applied = self.batches()
-        if applied and batch not in applied and batch < applied[-1]:
+        if batch in applied:
+            return None
+        if applied and batch < applied[-1]:
             raise ValueError(f"batch {batch} comes too late: {self.path} is at {applied[-1]}")
-        return batch not in applied
+        return self._latest(applied)
 
-    def _manifest(self, through: int | None = None) -> dict[str, Any]:
-        if applied := [n for n in self.batches() if through is None or n <= through]:
+    def _manifest(self, through: int | None) -> dict[str, Any]:
+        return self._latest([n for n in self.batches() if through is None or n <= through])
+
+    def _latest(self, applied: Sequence[int]) -> dict[str, Any]:
+        if applied:
             return self._committed(applied[-1])
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return {"partitions": partitions, "folders": {}}

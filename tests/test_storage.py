@@ -145,3 +145,11 @@ def test_a_skipped_batch_cannot_come_later(table, batch):
     table.merge(5, batch())
     with pytest.raises(ValueError, match="too late"):
         table.merge(4, batch())
+
+
+def test_a_listing_keeps_odd_names_whole_and_leaves_out_hidden_ones(spark, tmp_path):
+    assert files.children(spark, str(tmp_path)) == files.children(spark, f"{tmp_path}/none") == []
+    names = ["100%20", "a, b", "part=1", "two\nlines"]
+    for name in (*names, "_attempt", ".hidden"):
+        (tmp_path / name).mkdir()
+    assert files.children(spark, str(tmp_path)) == names

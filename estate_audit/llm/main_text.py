@@ -30,6 +30,8 @@ from estate_audit.llm.suffix_array import page_counts
 from estate_audit.operators.relational import lookup
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+# Every page lists this run, so its count is the number of distinct pages on the host.
+_EVERY_PAGE = -1
 
 Stream = tuple[str, ...]
 
@@ -103,7 +105,8 @@ def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
             # Filtering here and not in the plan lets this read the shuffle that the groups read.
             split = batch.filter(batch["groups"].is_valid())
             streams = (_stream(_unpacked(page.as_py())) for page in split["blocks"])
-            runs = pa.array([_opening_runs(s, rule) for s in streams], pa.list_(pa.int64()))
+            listed = [[_EVERY_PAGE, *_opening_runs(stream, rule)] for stream in streams]
+            runs = pa.array(listed, pa.list_(pa.int64()))
             yield split.select(["host", "group"]).append_column("runs", runs)
 
     listed = grouped.mapInArrow(list_runs, "host long, group long, runs array<long>")
@@ -129,12 +132,13 @@ def _extracts(pages: list[list[Block]], on_host: dict[int, int], rule: Boilerpla
     streams = [_stream(blocks) for blocks in pages]
     distinct = list(dict.fromkeys(streams))
     in_group = dict(zip(distinct, _spreads(distinct, rule)))
-    template = max(rule.template_pages, rule.template_share * len(distinct))
+    host_pages = on_host.get(_EVERY_PAGE, len(distinct))
+    template = max(rule.template_pages, rule.template_share * host_pages)
 
     def extract(blocks: list[Block], stream: Stream) -> dict:
         runs = zip(_opening_runs(stream, rule), in_group[stream])
         spreads = [max(on_host.get(run, 1), nearby) for run, nearby in runs]
-        return _extract(blocks, spreads, [nearby >= template for nearby in in_group[stream]])
+        return _extract(blocks, spreads, [spread >= template for spread in spreads])
 
     return list(map(extract, pages, streams))
 

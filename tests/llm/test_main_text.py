@@ -118,6 +118,15 @@ def test_articles_lose_the_site_template_but_keep_copies_and_shared_paragraphs(s
     assert extracted(spark, reprints) == [prose(1, 30)] * 20
 
 
+@pytest.mark.parametrize("group_pages, copies", [(256, 0), (3, 0), (256, 10_000)])
+def test_the_template_is_that_of_the_whole_host(spark, group_pages, copies):
+    articles = [[prose(n, 30), prose(500 + n % 2, 20)] for n in range(100)]
+    articles += articles[:1] * copies
+    pages = [f"<article><p>{'<p>'.join(parts)}<p>{prose(999, 12)}</article>" for parts in articles]
+    found = extracted(spark, pages, Boilerplate(group_pages=group_pages))
+    assert found == ["\n".join(article) for article in articles]
+
+
 def test_awkward_pages_all_get_a_row(spark):
     long = prose(3, LONG_WORDS)
     given_pages = [

@@ -10,11 +10,9 @@ from __future__ import annotations
 
 import json
 import zlib
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +24,13 @@ from xxhash import xxh3_64_intdigest
 from estate_audit.llm.batches import Ragged, whole_text, with_columns
 from estate_audit.llm.html_blocks import Block, blocks_of
 from estate_audit.llm.selection import broadcast_if_small
-from estate_audit.llm.suffix_array import page_counts
+from estate_audit.llm.suffix_array import Runs, page_counts
 from estate_audit.operators.relational import lookup
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Every page lists this run, so its count is the number of distinct pages on the host.
-_EVERY_PAGE = -1
+# Runs are summed by ranges of their hashes. A range has about as many runs as so many groups.
+_GROUPS_PER_RANGE = 4
+_COUNTS = "host long, group long, range long, pages long, counts binary"
 
 Stream = tuple[str, ...]
 
@@ -45,8 +44,8 @@ class Boilerplate:
     ``template_pages`` pages, and on ``template_share`` of them all.
 
     A host with more than ``group_pages`` pages or ``group_bytes`` of HTML is dealt at random into
-    groups of that size, each with its own suffix array. The suffixes that start a block are then
-    merged over all groups, so a block that is on just two of the host's pages is still a repeat.
+    groups of that size, each with its own suffix array. The pages of every run are then summed over
+    all groups, so these two bound the memory of a task and have no effect on the result.
     """
 
     run_tokens: int = 8
@@ -75,17 +74,17 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     hosts = pages.groupBy("host").agg(F.ceil(load).alias("groups"))
     large_hosts = broadcast_if_small(hosts.where("groups > 1"))
 
-    def parse(texts: pa.Array) -> list[list[bytes]]:
-        return [[_packed(blocks_of(html)) for html in texts.to_pylist()]]
+    def parse(texts: pa.Array) -> list[list]:
+        cut = [blocks_of(html) for html in texts.to_pylist()]
+        return [[*map(_packed, cut)], [_digest(_stream(blocks)) for blocks in cut]]
 
-    def extract(group: pa.Table, shared: pa.Table) -> pa.Table:
+    def extract(group: pa.Table, on_host: pa.Table) -> pa.Table:
         distinct = group["blocks"].combine_chunks().dictionary_encode()
-        on_host = dict(zip(shared["run"].to_pylist(), shared["pages"].to_pylist()))
         extracts = _extracts([*map(_unpacked, distinct.dictionary.to_pylist())], on_host, rule)
         found = pa.Table.from_pylist(extracts).take(distinct.indices)
         return found.add_column(0, "url", group["url"]).add_column(0, "page_id", group["page_id"])
 
-    parsed = with_columns(pages, F.col("html"), "blocks binary", parse).drop("html")
+    parsed = with_columns(pages, F.col("html"), "blocks binary, page long", parse).drop("html")
     grouped = (
         parsed.join(large_hosts, "host", "left")
         .withColumn("group", F.expr("pmod(xxhash64(page_id, url, blocks), coalesce(groups, 1))"))
@@ -98,65 +97,120 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
 
 def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
-    """For each group of a split host, its repeated opening runs and their pages on the host."""
+    """For each group of a split host, on how many of the host's distinct pages its runs are.
 
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A row has the ``counts`` of the group's runs in one ``range`` of hashes, in the order of those.
+    Every group has a row for range 0, where ``pages`` is the host's number of distinct pages.
+    """
+
+    def list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Filtering here and not in the plan lets this read the shuffle that the groups read.
-            split = batch.filter(batch["groups"].is_valid())
-            streams = (_stream(_unpacked(page.as_py())) for page in split["blocks"])
-            listed = [[_EVERY_PAGE, *_opening_runs(stream, rule)] for stream in streams]
-            runs = pa.array(listed, pa.list_(pa.int64()))
-            yield split.select(["host", "group"]).append_column("runs", runs)
+            yield batch.select(["host", "group", "page"]).filter(batch["groups"].is_valid())
+
+    def list_runs(group: pa.Table, counted: pa.Table) -> pa.Table:
+        if not group["groups"][0].is_valid:
+            return pa.table({})
+        return _listed_runs(group, set(counted["page"].to_pylist()), rule)
+
+    # Copies of a page may lie in many groups, of which only the first counts it.
+    pages = grouped.mapInArrow(list_pages, "host long, group long, page long")
+    counted = pages.groupBy("host", "page").agg(F.min("group").alias("group"))
+    groups = grouped.groupBy("host", "group").cogroup(counted.groupBy("host", "group"))
+    listed = groups.applyInArrow(list_runs, f"{_COUNTS}, runs binary")
+    return listed.groupBy("host", "range").applyInArrow(_summed_runs, _COUNTS)
+
+
+def _listed_runs(group: pa.Table, counted: set[int], rule: Boilerplate) -> pa.Table:
+    """The sorted hashes of a group's runs by range, with how many ``counted`` pages have each."""
+    streams = [*{_stream(_unpacked(page)) for page in group["blocks"].unique().to_pylist()}]
+    runs, hashes = _Tokens(streams).runs(rule.run_tokens)
+    counts = runs.holders(np.array([_digest(stream) in counted for stream in streams]))
+    order = np.argsort(hashes)
+    range_count = np.uint64(-(-group["groups"][0].as_py() // _GROUPS_PER_RANGE))
+    range_of = ((hashes[order] >> np.uint64(32)) * range_count >> np.uint64(32)).astype(np.int64)
+    sizes = np.bincount(range_of, minlength=1)
+    ranges = np.union1d([0], np.flatnonzero(sizes))
+    return pa.table(
+        {
+            "host": pa.repeat(group["host"][0], len(ranges)),
+            "group": pa.repeat(group["group"][0], len(ranges)),
+            "range": ranges,
+            "pages": pa.repeat(len(counted), len(ranges)),
+            "counts": Ragged.of_lengths(counts[order], sizes[ranges]).to_bytes("<i4"),
+            "runs": Ragged.of_lengths(hashes[order], sizes[ranges]).to_bytes("<u8"),
+        }
+    )
+
+
+def _summed_runs(listed: pa.Table) -> pa.Table:
+    """The rows of one range of a host, with each group's numbers replaced by the sums of all."""
+    _, run = np.unique(_numbers(listed["runs"], "<u8"), return_inverse=True)
+    sums = np.bincount(run, _numbers(listed["counts"], "<i4"))[run]
+    counts = Ragged.of_lengths(sums, pc.binary_length(listed["runs"]).to_numpy() // 8)
+    return (
+        listed.select(["host", "group", "range"])
+        .append_column("pages", pa.repeat(pc.sum(listed["pages"]), len(listed)))
+        .append_column("counts", counts.to_bytes("<i4"))
+    )
+
 
-    listed = grouped.mapInArrow(list_runs, "host long, group long, runs array<long>")
-    runs = listed.withColumn("page", F.xxhash64("runs")).withColumn("run", F.explode("runs"))
-    counts = runs.groupBy("host", "run").agg(F.countDistinct("page").alias("pages"))
-    return lookup(runs.drop("runs", "page"), counts.where("pages > 1"), ["host", "run"], "inner")
+def _numbers(packed: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
 
 
 def _stream(blocks: list[Block]) -> Stream:
     return tuple(f"<{block.tag}> {block.text}" for block in blocks)
 
 
-def _opening_runs(stream: Stream, rule: Boilerplate) -> list[int]:
-    """A digest of each block, with as many next or else previous blocks as make it a long run."""
-    before = [*accumulate((block.count(" ") + 1 for block in stream), initial=0)]
-    last_start = max(0, bisect_right(before, before[-1] - rule.run_tokens) - 1)
-    starts = (min(place, last_start) for place in range(len(stream)))
-    runs = (stream[at : bisect_left(before, before[at] + rule.run_tokens)] for at in starts)
-    return [xxh3_64_intdigest(" ".join(run).encode()) >> 1 for run in runs]
+def _digest(stream: Stream) -> int:
+    return xxh3_64_intdigest("\n".join(stream).encode()) >> 1
 
 
-def _extracts(pages: list[list[Block]], on_host: dict[int, int], rule: Boilerplate) -> list[dict]:
-    streams = [_stream(blocks) for blocks in pages]
-    distinct = list(dict.fromkeys(streams))
-    in_group = dict(zip(distinct, _spreads(distinct, rule)))
-    host_pages = on_host.get(_EVERY_PAGE, len(distinct))
-    template = max(rule.template_pages, rule.template_share * host_pages)
+class _Tokens:
+    """The words and tags of some pages as numbers, by block and by page."""
 
-    def extract(blocks: list[Block], stream: Stream) -> dict:
-        runs = zip(_opening_runs(stream, rule), in_group[stream])
-        spreads = [max(on_host.get(run, 1), nearby) for run, nearby in runs]
-        return _extract(blocks, spreads, [spread >= template for spread in spreads])
+    def __init__(self, streams: list[Stream]):
+        blocks = pa.array([block for stream in streams for block in stream], pa.large_string())
+        words = pc.split_pattern(blocks, " ")
+        coded = words.values.dictionary_encode()
+        self._words, self._first_blocks = coded.dictionary, np.cumsum([0, *map(len, streams)])
+        self._blocks = Ragged(coded.indices.to_numpy(), words.offsets.to_numpy())
+        self.pages = Ragged(self._blocks.values, self._blocks.offsets[self._first_blocks])
 
-    return list(map(extract, pages, streams))
+    def runs(self, length: int) -> tuple[Runs, np.ndarray]:
+        """The distinct runs, and for each a hash that is the same in every group."""
+        words = self._words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        runs = Runs(self.pages, length)
+        return runs, runs.hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64))
 
+    def spreads(self, counts: Ragged, coverage: float) -> list[list[int]]:
+        """For each block of each page, the highest count that ``coverage`` of its tokens reach."""
+        blocks, bound = self._blocks, int(counts.values.max(initial=0)) + 1
+        ranked = np.sort(blocks.owners * bound + counts.values) % bound
+        spread = ranked[blocks.offsets[1:] - np.ceil(coverage * blocks.lengths).astype(int)]
+        return [page.tolist() for page in Ragged(spread, self._first_blocks)]
 
-def _spreads(streams: list[Stream], rule: Boilerplate) -> list[list[int]]:
-    """For each block of each page, the most pages on which runs that cover the block are found."""
-    blocks = pa.array([block for stream in streams for block in stream], pa.large_string())
-    words = pc.split_pattern(blocks, " ")
-    tokens = Ragged(words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy())
-    first_blocks = np.cumsum([0, *map(len, streams)])
-    counts = page_counts(
-        Ragged(tokens.values, tokens.offsets[first_blocks]), rule.run_tokens
-    ).values
 
-    # Each block's counts in rising order, from which the one that enough tokens reach is picked.
-    ranked = np.sort(tokens.owners * (len(streams) + 1) + counts) % (len(streams) + 1)
-    spread = ranked[tokens.offsets[1:] - np.ceil(rule.coverage * tokens.lengths).astype(int)]
-    return [page.tolist() for page in Ragged(spread, first_blocks)]
+def _extracts(pages: list[list[Block]], on_host: pa.Table, rule: Boilerplate) -> list[dict]:
+    """The extracts of a group's pages. ``on_host`` is empty if the group is the whole host."""
+    streams = [_stream(blocks) for blocks in pages]
+    distinct = list(dict.fromkeys(streams))
+    tokens = _Tokens(distinct)
+    if len(on_host):
+        on_host = on_host.sort_by("range")
+        runs, hashes = tokens.runs(rule.run_tokens)
+        holders = np.empty(len(hashes), np.int32)
+        holders[np.argsort(hashes)] = _numbers(on_host["counts"], "<i4")
+        counts, host_pages = runs.around(holders), on_host["pages"][0].as_py()
+    else:
+        counts, host_pages = page_counts(tokens.pages, rule.run_tokens), len(distinct)
+    spreads = dict(zip(distinct, tokens.spreads(counts, rule.coverage)))
+    template = max(rule.template_pages, rule.template_share * host_pages)
+    return [
+        _extract(blocks, spreads[stream], [spread >= template for spread in spreads[stream]])
+        for blocks, stream in zip(pages, streams)
+    ]
 
 
 def _extract(blocks: list[Block], spreads: list[int], in_template: list[bool]) -> dict:

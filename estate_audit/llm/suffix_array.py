@@ -6,6 +6,8 @@ import numpy as np
 
 from estate_audit.llm.batches import Ragged
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes, sorted by their first ``depth`` tokens, and their intervals.
@@ -30,21 +32,51 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, np.cumsum(np.diff(rank[order], prepend=1) > 0)
 
 
+class Runs:
+    """The distinct runs of ``length`` tokens: the suffix intervals that lie within a page."""
+
+    def __init__(self, pages: Ragged, length: int):
+        self._offsets, self._length = pages.offsets, length
+        separators = -1 - np.arange(len(pages))
+        self._tokens = np.insert(pages.values.astype(np.int64), pages.offsets[1:], separators)
+        order, interval = suffix_array(self._tokens, length)
+        page = np.repeat(np.arange(len(pages)), pages.lengths + 1)[order]
+        fits = order + length <= pages.offsets[1:][page] + page
+        self._starts, self._page = order[fits], page[fits]
+        self._is_first = np.diff(interval[fits], prepend=-1) > 0
+        self._run = np.cumsum(self._is_first) - 1
+
+    def holders(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each run, how many of the counted pages have it."""
+        is_further_page = self._is_first | (np.diff(self._page, prepend=-1) != 0)
+        held = self._run[is_further_page & is_counted[self._page]]
+        return np.bincount(held, minlength=np.count_nonzero(self._is_first))
+
+    def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
+        """For each run, a 64-bit hash that depends only on the hashes of its tokens."""
+        starts = self._starts[self._is_first]
+        hashes = np.zeros(len(starts), np.uint64)
+        for place in range(self._length):
+            hashes ^= token_hashes[self._tokens[starts + place]]
+            hashes *= _MIXER
+            hashes ^= hashes >> np.uint64(32)
+        return hashes
+
+    def around(self, counts: np.ndarray) -> Ragged:
+        """For each token, the highest count of a run around it, or 1 if it is in none."""
+        from_here = np.ones(len(self._tokens), np.int32)
+        from_here[self._starts] = counts[self._run]
+        around = from_here.copy()
+        for back in range(1, self._length):
+            np.maximum(around[back:], from_here[:-back], out=around[back:])
+        return Ragged(around[self._tokens >= 0], self._offsets)
+
+
 def page_counts(pages: Ragged, length: int) -> Ragged:
     """For each token, the most pages that have one same run of ``length`` tokens around it.
 
     Any longer common run consists of such runs, so a count above 1 means that the token lies in a
     repeat of at least that length. Repeats within one page don't count. Tokens are not negative.
     """
-    separators = -1 - np.arange(len(pages))
-    tokens = np.insert(pages.values.astype(np.int64), pages.offsets[1:], separators)
-    order, interval = suffix_array(tokens, length)
-    page = np.repeat(np.arange(len(pages)), pages.lengths + 1)[order]
-    is_further_page = (np.diff(interval, prepend=-1) > 0) | (np.diff(page, prepend=-1) != 0)
-
-    from_here = np.empty(len(tokens), np.int32)
-    from_here[order] = np.bincount(interval[is_further_page])[interval]
-    around = from_here.copy()
-    for back in range(1, length):
-        np.maximum(around[back:], from_here[:-back], out=around[back:])
-    return Ragged(around[tokens >= 0], pages.offsets)
+    runs = Runs(pages, length)
+    return runs.around(runs.holders(np.ones(len(pages), bool)))

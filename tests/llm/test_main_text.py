@@ -127,6 +127,32 @@ def test_the_template_is_that_of_the_whole_host(spark, group_pages, copies):
     assert found == ["\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("group_pages", [2, 256])
+def test_blocks_that_differ_in_one_word_are_repeats_across_groups(spark, group_pages):
+    pages = [
+        f"<div>{prose(200 + n // 5, 20)} {n} {prose(300 + n // 5, 20)}</div><div>{prose(n, 30)}"
+        for n in range(60)
+    ]
+    found = extracted(spark, pages, Boilerplate(group_pages=group_pages))
+    assert found == [prose(n, 30) for n in range(60)]
+
+
+def test_the_size_of_the_groups_changes_no_result(spark):
+    chance = np.random.default_rng(0)
+
+    def page():
+        parts = chance.integers([6, 25, 3], size=(chance.integers(5), 3)).tolist()
+        blocks = "".join(f"<div>{prose(seed, 1 + size)} {n}</div>" for seed, size, n in parts)
+        return "<article>" * int(chance.integers(2)) + blocks
+
+    pages = [(n, f"//host{n % 3}", text) for n, text in enumerate([page() for _ in range(90)] * 2)]
+    pages += [(200 + n, "//blank", "") for n in range(5)]
+    table = frame(spark, "page_id bigint, url string, html string", pages)
+    whole = rows(extract_main_text(table))
+    for sizes in ({"group_pages": 1}, {"group_pages": 7}, {"group_bytes": 2_000}):
+        assert rows(extract_main_text(table, Boilerplate(**sizes))) == whole
+
+
 def test_awkward_pages_all_get_a_row(spark):
     long = prose(3, LONG_WORDS)
     given_pages = [

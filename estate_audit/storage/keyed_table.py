@@ -22,8 +22,8 @@ class KeyedTable:
 
     Rows lie in partitions, by the hash of their key or by ``locality``, a whole-number expression
     over the key that keeps the rows of a typical batch together. There are as many partitions as
-    the session had shuffle partitions at the first batch, until ``resize`` changes that. Null is a
-    key value like any other.
+    the session had shuffle partitions at the first batch; for another number, merge the rows into a
+    new table. Null is a key value like any other.
 
     A batch reads and rewrites only the partitions that it touches, and then commits a manifest that
     says where each partition is. So reading is a plain scan, a stop in the middle leaves the
@@ -115,23 +115,10 @@ class KeyedTable:
         replaced = pairs.selectExpr("coalesce(new, old) AS row", change).select("row.*", "_change")
         self._commit(batch, replaced, manifest, touched)
 
-    def resize(self, batch: int, partitions: int) -> None:
-        """Deal a table that has grown into another number of partitions, as a batch of its own."""
-        if partitions < 1:
-            raise ValueError("a table needs at least one partition")
-        if self._manifest_before(batch):
-            self._commit(batch, self.read(), {"partitions": partitions, "folders": {}}, {})
-
     def retire(self, keep: int) -> None:
         """Remove what this object wrote and the last ``keep`` versions don't need."""
         self._own.remove_all_but(self._needed(keep))
 
-    def superseded(self, keep: int) -> list[str]:
-        """The unneeded folders that earlier runs left, for the storage's owner to remove."""
-        written = (folder for n in self.batches() for folder in self._committed(n)["written"])
-        unneeded = {f"{self.path}/data/{folder}" for folder in written} - self._needed(keep)
-        return sorted(path for path in unneeded if files.exists(self.spark, path))
-
     def _needed(self, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("the current version must be kept")

@@ -1,5 +1,4 @@
 import csv
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -98,30 +97,39 @@ def test_a_batch_reads_and_writes_only_its_own_partition(table, batch, tmp_path)
     assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
-def test_retiring_removes_own_old_versions_and_only_lists_others(spark, table, batch, tmp_path):
+def test_retiring_removes_own_old_versions_and_leaves_others(spark, table, batch, tmp_path):
     table.merge(0, batch(("a", "x", 0), ("b", "x", 0)))
     restarted = KeyedTable(spark, table.path, table.key, COLUMNS, table.locality, keep_versions=2)
     for number in (1, 2, 3):
         restarted.merge(number, batch(("a", "x", number)))
-    [of_earlier_run] = restarted.superseded(keep=2)
-    assert Path(of_earlier_run).match(f"0-*/part={ord('a') % 8}") and Path(of_earlier_run).exists()
+    assert list(tmp_path.glob(f"data/0-*/part={ord('a') % 8}/*.parquet"))
     assert not list(tmp_path.glob("data/1-*/part=*"))
     assert [rows(table.read(n)) for n in (2, 3)] == [[("a", "x", n), ("b", "x", 0)] for n in (2, 3)]
 
 
 @pytest.mark.parametrize("locality", [None, "ascii(site)"])
-def test_a_resized_table_keeps_its_rows_and_still_finds_them(spark, batch, tmp_path, locality):
+def test_a_resized_copy_keeps_the_rows_and_still_finds_them(spark, batch, tmp_path, locality):
+    original = KeyedTable(spark, str(tmp_path / "original"), ["site", "name"], COLUMNS, locality)
     table = KeyedTable(spark, str(tmp_path), ["site", "name"], COLUMNS, locality)
     records = [(chr(code), "x", code) for code in range(40, 127)]
-    table.merge(0, batch(*records))
-    table.resize(1, partitions=11)
+    original.merge(0, batch(*records))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 11)
+    try:
+        table.merge(1, original.read())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert len(list(tmp_path.glob("data/1-*/part=*"))) == 11
-    assert rows(table.read()) == records and table.changes(1).isEmpty()
+    assert rows(table.read()) == records and original.batches() == [0]
     table.merge(2, batch(("~", "x", 0)))
     assert rows(table.read()) == [*records[:-1], ("~", "x", 0)]
     assert len(list(tmp_path.glob("data/2-*/part=*"))) == 1
 
 
+def test_a_keyed_table_leaves_maintenance_to_its_owner():
+    assert not {"resize", "superseded"} & set(dir(KeyedTable))
+
+
 def test_only_the_latest_round_of_an_iteration_is_kept(spark):
     rounds = files.Rounds(spark, "numbers")
     first = rounds.advance(spark.range(3))

@@ -93,11 +93,12 @@ class _SizeClass:
     """The index for items of similar length, whose windows all have one width.
 
     Texts are embedded only at every ``stride``-th word. In return an item is indexed at every shift
-    that keeps the window inside it, so each occurrence contains a window that lines up.
+    that keeps the window inside it, so each occurrence contains a window that lines up. What is looked
+    for is every stretch of ``excerpt`` words, or without that the whole item.
     """
 
-    def __init__(self, items: Ragged, members: np.ndarray, width: int):
-        self.width, self.stride, self.tables = width, _stride(width), []
+    def __init__(self, items: Ragged, members: np.ndarray, width: int, excerpt: int | None):
+        self.width, self.stride, self.excerpt, self.tables = width, _stride(width), excerpt, []
         shifts = Ragged.counting(items.lengths[members] - width + 1)
         self._words, self._items, self._shifts = items.values, members[shifts.owners], shifts.values
         self._starts = items.offsets[self._items] + self._shifts
@@ -107,7 +108,7 @@ class _SizeClass:
         self.tables.append(_Table(walk, walk.keys(self._words, self._starts, self.width)))
 
     def candidates(self, texts: Ragged, tables: list[_Table]) -> Iterator[np.ndarray]:
-        """Rows of a text, an item, and the word of the text at which the item may begin."""
+        """Rows of a text, an item, and the word of each at which a similar window begins."""
         grid = Ragged.counting(np.maximum(0, (texts.lengths - self.width) // self.stride + 1))
         owners = grid.owners
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
@@ -118,7 +119,7 @@ class _SizeClass:
             window, entry = np.concatenate(pairs, axis=1)
             window, entry = np.divmod(distinct(window * len(self._items) + entry), len(self._items))
             yield np.column_stack(
-                [rows[window], self._items[entry], places[window] - self._shifts[entry]]
+                [rows[window], self._items[entry], places[window], self._shifts[entry]]
             )
 
 
@@ -126,60 +127,111 @@ class PassageIndex:
     """Items, with as many walks per size class as it takes to reach a target recall.
 
     Recall is measured on copies of the items that have the full number of allowed edits at random
-    places; closer copies are found more surely, and exact ones always.
+    places; closer copies are found more surely, and exact ones always. An item of more than
+    ``excerpt`` words also matches through any stretch of that length, with that stretch's edits.
     """
 
-    def __init__(self, items: Ragged, edit_share: float, recall: float, seed: int = 0):
-        self._items, self._allowed = items, (edit_share * items.lengths + 1e-9).astype(int)
+    def __init__(
+        self,
+        items: Ragged,
+        edit_share: float,
+        recall: float,
+        seed: int = 0,
+        excerpt: int | None = None,
+    ):
+        self._items, self._edit_share = items, edit_share
         self._vocabularies: dict[int, frozenset[int]] = {}
         chance = np.random.default_rng(seed)
         widths = np.array([_width(length) for length in items.lengths.tolist()])
         self._classes = [
-            self._calibrated(np.flatnonzero(widths == width), width, recall, chance)
+            self._calibrated(np.flatnonzero(widths == width), width, None, recall, chance)
             for width in np.unique(widths).tolist()
         ]
+        if excerpt and len(longer := np.flatnonzero(items.lengths > excerpt)):
+            self._classes.append(self._calibrated(longer, _width(excerpt), excerpt, recall, chance))
 
     def matches(self, texts: Ragged) -> dict[tuple[int, int], int]:
         """The least edit distance found per text and item, where it is within the allowed one."""
         found: dict[tuple[int, int], int] = {}
         for size_class in self._classes:
             for candidates in size_class.candidates(texts, size_class.tables):
-                for row, item, start in set(map(tuple, candidates.tolist())):
-                    to_beat = found.get((row, item), int(self._allowed[item]) + 1)
-                    if (edits := self._verified(texts[row], item, start, to_beat)) < to_beat:
+                for row, item, first, start in self._stretches(size_class, candidates):
+                    wanted = self._items[item][first:][: size_class.excerpt]
+                    too_many = self._allowed(len(wanted)) + 1
+                    if not (to_beat := min(too_many, found.get((row, item), too_many))):
+                        continue
+                    edits = self._verified(texts[row], item, wanted, start, to_beat)
+                    if edits < to_beat:
                         found[row, item] = edits
         return found
 
-    def _verified(self, text: np.ndarray, item: int, start: int, to_beat: int) -> int:
-        """The item's edit distance around ``start``; ``to_beat`` if too many words are lacking."""
-        wanted, slack = self._items[item], self._allowed[item]
+    def _allowed(self, length: int) -> int:
+        return int(self._edit_share * length + 1e-9)
+
+    def _stretches(self, size_class: _SizeClass, candidates: np.ndarray) -> set[tuple[int, ...]]:
+        """For every stretch around a found window: text, item, and its start in item and text."""
+        stretches = set()
+        for row, item, place, shift in candidates.tolist():
+            length = len(self._items[item])
+            size = size_class.excerpt or length
+            firsts = range(max(0, shift + size_class.width - size), min(shift, length - size) + 1)
+            stretches.update((row, item, first, place - shift + first) for first in firsts)
+        return stretches
+
+    def _verified(
+        self, text: np.ndarray, item: int, wanted: np.ndarray, start: int, to_beat: int
+    ) -> int:
+        """A stretch's edit distance around ``start``; ``to_beat`` if too many words are lacking."""
+        slack = self._allowed(len(wanted))
         passage = text[max(0, start - slack) : start + len(wanted) + slack].tolist()
         if item not in self._vocabularies:
-            self._vocabularies[item] = frozenset(wanted.tolist())
+            self._vocabularies[item] = frozenset(self._items[item].tolist())
         lacking = max(0, len(wanted) - sum(map(self._vocabularies[item].__contains__, passage)))
         return to_beat if lacking >= to_beat else fewest_edits(wanted.tolist(), passage)
 
     def _calibrated(
-        self, members: np.ndarray, width: int, recall: float, chance: np.random.Generator
+        self,
+        members: np.ndarray,
+        width: int,
+        excerpt: int | None,
+        recall: float,
+        chance: np.random.Generator,
     ) -> _SizeClass:
         drawn = chance.choice(members, _TRIALS)
-        originals = drawn[: 1 + np.cumsum(self._items.lengths[drawn]).searchsorted(_TRIAL_WORDS)]
-        trials = Ragged.of_rows([self._edited(item, width, chance) for item in originals])
-        size_class, is_found = _SizeClass(self._items, members, width), np.zeros(len(trials), bool)
+        lengths = self._items.lengths[drawn].clip(0, excerpt)
+        originals = drawn[: 1 + np.cumsum(lengths).searchsorted(_TRIAL_WORDS)]
+        trials = Ragged.of_rows([self._edited(item, width, excerpt, chance) for item in originals])
+        size_class = _SizeClass(self._items, members, width, excerpt)
+        is_found = np.zeros(len(trials), bool)
         for _ in range(_MAX_WALKS):
             size_class.add_walk(chance)
             for candidates in size_class.candidates(trials, size_class.tables[-1:]):
-                trial, item, _ = candidates.T
-                is_found[trial[originals[trial] == item]] = True
+                trial, item, *_ = candidates.T
+                own = candidates[(originals[trial] == item) & ~is_found[trial]]
+                is_found[self._confirmed(size_class, trials, own) if excerpt else own[:, 0]] = True
             if is_found.mean() >= recall:
                 return size_class
         raise ValueError(f"a recall of {recall} is out of reach with so many edits")
 
-    def _edited(self, item: int, width: int, chance: np.random.Generator) -> np.ndarray:
-        """An item with random insertions, deletions and replacements, amid other words."""
-        words = self._items[item].tolist()
-        others = chance.choice(self._items.values, self._allowed[item] + 2 * width).tolist()
-        for _ in range(self._allowed[item]):
+    def _confirmed(self, size_class: _SizeClass, trials: Ragged, hits: np.ndarray) -> list[int]:
+        """The trials whose hits lead to a match. A hit elsewhere in a long item doesn't."""
+        too_many, confirmed = self._allowed(size_class.excerpt) + 1, set()
+        for trial, item, first, start in self._stretches(size_class, hits):
+            if trial not in confirmed:
+                wanted = self._items[item][first:][: size_class.excerpt]
+                if self._verified(trials[trial], item, wanted, start, too_many) < too_many:
+                    confirmed.add(trial)
+        return list(confirmed)
+
+    def _edited(
+        self, item: int, width: int, excerpt: int | None, chance: np.random.Generator
+    ) -> np.ndarray:
+        """An item or excerpt with random insertions, deletions and replacements, amid others."""
+        first = chance.integers(len(self._items[item]) - excerpt + 1) if excerpt else 0
+        words = self._items[item][first:][:excerpt].tolist()
+        allowed = self._allowed(len(words))
+        others = chance.choice(self._items.values, allowed + 2 * width).tolist()
+        for _ in range(allowed):
             place, kind = chance.integers([len(words), 3]).tolist()
             words[place : place + (kind > 0)] = [others.pop()] * (kind < 2)
         return np.array(others[: chance.integers(width)] + words + others[-width:], np.uint32)

@@ -33,11 +33,10 @@ class Leakage:
     A difference is an inserted, deleted or replaced word; case and punctuation don't count.
     Passages right at that limit are found with the chance ``recall``. Items of fewer than
     ``min_words`` words are too short to prove a leak. An item of more than ``excerpt_words`` words
-    is also looked for in overlapping excerpts of that length, so a quotation that is half as long
-    again leaks it wherever it begins.
+    is also leaked by a passage that is as close to any stretch of that length, wherever it begins.
 
-    One index takes about ``index_words`` words of items and excerpts, at some 500 bytes each, and
-    every further index costs another pass over the documents.
+    One index takes about ``index_words`` words, at some 500 bytes each, with those of such long
+    items counted twice. Every further index costs another pass over the documents.
     """
 
     edit_share: float = 0.1
@@ -57,8 +56,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leakage: Leakage = Leakage
     """
     found = docs.drop("leaks").withColumn("leaks", F.array().cast(_LEAKS))
     more, rounds = free_name(found, "more_leaks"), Rounds(docs.sparkSession, "leaks")
+    excerpt = leakage.excerpt_words if leakage.excerpt_words >= leakage.min_words else None
     for number, (item_ids, items) in enumerate(_item_batches(benchmark, leakage)):
-        index = PassageIndex(items, leakage.edit_share, leakage.recall)
+        index = PassageIndex(items, leakage.edit_share, leakage.recall, excerpt=excerpt)
         found = _with_matches(rounds.advance(found) if number else found, more, index, item_ids)
         found = found.withColumn("leaks", F.array_sort(F.concat("leaks", more))).drop(more)
     is_closest = "place = 0 OR NOT leak.item_id <=> get(leaks, place - 1).item_id"
@@ -79,15 +79,16 @@ def _item_batches(benchmark: DataFrame, leakage: Leakage) -> Iterator[tuple[list
     ).distinct()
     ordered = rows.orderBy(F.length("text"), "item_id", "text").toLocalIterator()
     item_ids, items, words = [], [], 0
-    for item_id, codes in _with_excerpts(_coded_items(ordered), leakage.excerpt_words):
+    for item_id, codes in _coded_items(ordered):
         if len(codes) < max(1, leakage.min_words):
             continue
-        if items and words + len(codes) > leakage.index_words:
+        indexed = len(codes) * (2 if len(codes) > leakage.excerpt_words else 1)
+        if items and words + indexed > leakage.index_words:
             yield item_ids, Ragged.of_rows(items)
             item_ids, items, words = [], [], 0
         item_ids.append(item_id)
         items.append(codes)
-        words += len(codes)
+        words += indexed
     if items:
         yield item_ids, Ragged.of_rows(items)
 
@@ -98,15 +99,6 @@ def _coded_items(rows: Iterator[Row]) -> Items:
         yield from zip(item_ids, _word_codes(pa.array(texts)))
 
 
-def _with_excerpts(items: Items, size: int) -> Items:
-    """Every item and, of a longer one, runs of ``size`` words that overlap by half or more."""
-    for item_id, codes in items:
-        yield item_id, codes
-        if (last := len(codes) - size) > 0:
-            for start in (*range(0, last, max(1, size // 2)), last):
-                yield item_id, codes[start : start + size]
-
-
 def _with_matches(
     docs: DataFrame, name: str, index: PassageIndex, item_ids: list[int]
 ) -> DataFrame:

@@ -124,6 +124,24 @@ def test_a_quotation_from_a_long_item_leaks_it_once(spark, index_words):
     assert [leaks for _, leaks in rows(found, "doc_id", "leaks")] == [*[[(7, 0)]] * 6, [(7, 4)], []]
 
 
+def test_a_quotation_is_judged_alike_wherever_it_begins(spark):
+    item = [f"word{place}" for place in range(200)]
+    leaks_by_size = {82: [(7, 0)], 64: [(7, 0)], 58: [(7, 6)], 57: []}
+    parts = [item[at : at + size] for size in leaks_by_size for at in range(len(item) - size + 1)]
+    texts = [f"{prose(n, n % 20)} {' '.join(part)} {prose(50, 9)}" for n, part in enumerate(parts)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))]))
+    expected = [leaks_by_size[len(part)] for part in parts]
+    assert [leaks for _, leaks in rows(found, "doc_id", "leaks")] == expected
+
+
+def test_quotations_at_the_limit_reach_the_recall():
+    chance = random.Random(2)
+    item = [chance.getrandbits(32) for _ in range(400)]
+    copies = [np.array(edited(item[at : at + 64], 6, chance), np.uint32) for at in range(337)]
+    index = PassageIndex(Ragged.of_rows([np.array(item, np.uint32)]), 0.1, 0.95, excerpt=64)
+    assert len(index.matches(Ragged.of_rows([np.pad(copy, 20) for copy in copies]))) >= 0.93 * 337
+
+
 def test_dropping_keeps_clean_rows_whole_even_without_a_benchmark(spark):
     docs = with_clashes(documents(spark, [(1, prose(1, 9)), (2, None)]))
     items = benchmark(spark, [(1, prose(1, 9))])

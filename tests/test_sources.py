@@ -159,6 +159,14 @@ def test_records_are_ordered_by_file_name_then_position(exports_from):
     assert names == [(name,) for name in "z987654y"]
 
 
+def test_a_compressed_file_is_sound_whatever_its_size(exports_from):
+    texts = {"a" * n: json.dumps([{"device_name": "a" * n}]).encode() for n in range(99)}
+    zipped = {name: gzip.compress(text) for name, text in texts.items()}
+    name = next(name for name in texts if len(zipped[name]) == len(texts[name]) + 1)
+    exports = exports_from({"physical_hosts.json/a.json.gz": zipped[name]})
+    assert in_order(exports.read(HOSTS), "device_name") == [(name,)]
+
+
 def test_parquet_without_record_numbers_is_ordered_too(spark, tmp_path):
     columns = {"device_name": ["b", "a"], "number_of_vms": ["3", "n/a"]}
     pq.write_table(pa.table(columns), tmp_path / "physical_hosts.parquet")

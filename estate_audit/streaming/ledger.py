@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estate_audit.operators.relational import first_per_key
 from estate_audit.storage.keyed_table import KeyedTable
 
 # Collectors number records with wide gaps. Where they don't, some millions make a better width.
 RANGE_WIDTH = 2**32
+# As a hash table, so many record numbers take about 100 MB.
+BROADCAST_REPEATS = 2_000_000
 
 
 class Ledger:
@@ -19,15 +22,33 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, range_width: int = RANGE_WIDTH):
+        columns = {"record_no": "bigint", "has_copies": "boolean"}
         self.numbers = KeyedTable(
-            spark, path, ["record_no"], {"record_no": "bigint"}, f"record_no DIV {range_width}"
+            spark, path, ["record_no"], columns, f"record_no DIV {range_width}"
         )
 
     def admit(self, batch: int, records: DataFrame) -> DataFrame:
         """Enter a batch, and return one copy of each record that it was the first to bring.
 
-        Entering the same batch again gives the same records.
+        Entering the same batch again gives the same records. Repeats are found from the numbers
+        alone, so a record that comes once isn't shuffled, unless its batch has too many repeats
+        to broadcast.
         """
-        self.numbers.merge(batch, records.select("record_no").distinct(), update_when="false")
-        entered = self.numbers.changes(batch).select("record_no")
-        return first_per_key(records, ["record_no"]).join(entered, "record_no")
+        numbered = records.where("record_no IS NOT NULL")
+        arrivals = numbered.groupBy("record_no").agg(F.expr("count(*) > 1 AS has_copies"))
+        self.numbers.merge(batch, arrivals, update_when="false", log_unchanged=True)
+        logged, is_new = self.numbers.changes(batch), F.expr("_change = 'insert'")
+        is_repeat = ~is_new | F.col("has_copies")
+        repeats, marked = logged.agg(F.count_if(is_repeat), F.count("has_copies")).first()
+        # A batch that was entered without these marks doesn't tell its repeats.
+        if repeats > BROADCAST_REPEATS or not marked:
+            entered = logged.where(is_new).select("record_no")
+            return first_per_key(numbered, ["record_no"]).join(entered, "record_no")
+
+        repeated, copied = (
+            F.broadcast(logged.where(kind).select("record_no"))
+            for kind in (is_repeat, is_repeat & is_new)
+        )
+        singles = numbered.join(repeated, "record_no", "left_anti")
+        copies = numbered.join(copied, "record_no", "left_semi")
+        return singles.unionByName(first_per_key(copies, ["record_no"]))

@@ -89,6 +89,21 @@ def rows(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_bytes(table: DataFrame) -> int:
+    """The bytes that all shuffles of a table wrote when it was collected."""
+
+    def written(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return written(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return written(plan.plan())
+        own, below = plan.metrics().get("shuffleBytesWritten"), plan.children()
+        inputs = sum(written(below.apply(place)) for place in range(below.size()))
+        return inputs + (own.get().value() if own.isDefined() else 0)
+
+    return written(table._jdf.queryExecution().executedPlan())
+
+
 def query(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB statement over the exports in a folder."""
     with duckdb.connect() as connection:

@@ -10,12 +10,24 @@ from pyspark.errors import StreamingQueryException
 
 from estate_audit.reports.estate import Estate
 from estate_audit.storage import files
+from estate_audit.storage.keyed_table import KeyedTable
+from estate_audit.streaming import ledger
 from estate_audit.streaming.evidence import DailyUsage, EvidenceIngest, FirstUseAlerts
 from estate_audit.streaming.rollup import HostAndClusterUsage, UsageByPlacement
 from estate_audit.streaming.sessions import CollectionSessions
 from estate_audit.streaming.uploads import UploadAudits
 from tests.example_estate import EXAMPLE, EXAMPLE_CELLS, example_upload
-from tests.support import at, export_table, exports_of, observed, rows, uploaded, vm
+from tests.support import (
+    at,
+    export_table,
+    exports_of,
+    frame,
+    observed,
+    rows,
+    shuffled_bytes,
+    uploaded,
+    vm,
+)
 
 
 def deliver(job, *records):
@@ -70,6 +82,38 @@ def test_a_batch_needs_only_its_own_ranges_of_the_ledger(spark, tmp_path, delive
     assert rows(job.result(), "record_no") == [(1,), (2,), (101,), (102,)]
 
 
+def test_records_that_come_once_are_not_shuffled(spark, tmp_path):
+    records = [(number, "".join(uuid4().hex for _ in range(30))) for number in range(1_000)]
+    batch = frame(spark, "record_no bigint, note string", records + records[:3])
+    admitted = ledger.Ledger(spark, str(tmp_path)).admit(0, batch)
+    assert rows(admitted) == records
+    assert 0 < shuffled_bytes(admitted) < sum(len(note) for _, note in records) / 20
+
+
+@pytest.mark.parametrize("broadcast_repeats", [0, 100])
+def test_the_number_of_repeats_changes_no_result(spark, tmp_path, monkeypatch, broadcast_repeats):
+    def admitted(batch, *numbers):
+        records = frame(spark, "record_no bigint", zip(numbers))
+        return [number for (number,) in rows(seen.admit(batch, records))]
+
+    monkeypatch.setattr(ledger, "BROADCAST_REPEATS", broadcast_repeats)
+    seen = ledger.Ledger(spark, str(tmp_path))
+    assert admitted(0, 1, 1, 2, 3, None) == [1, 2, 3]
+    for _ in range(2):
+        assert admitted(1, 1, 2, 2, 3, 4, 4, 5, None) == [4, 5]
+
+
+def test_a_ledger_of_bare_numbers_can_be_resumed(spark, tmp_path):
+    def records(*numbers):
+        return frame(spark, "record_no bigint", zip(numbers))
+
+    seen = ledger.Ledger(spark, str(tmp_path))
+    columns, locality = {"record_no": "bigint"}, seen.numbers.locality
+    KeyedTable(spark, str(tmp_path), ["record_no"], columns, locality).merge(0, records(1, 2))
+    assert rows(seen.admit(0, records(1, 1, 2))) == [(1,), (2,)]
+    assert rows(seen.admit(1, records(2, 3, 3))) == [(3,)]
+
+
 def test_daily_counts_take_late_records_once(spark, tmp_path, deliver_with_crash):
     job = DailyUsage(spark, str(tmp_path))
     deliver(job, record(1, at()), record(2, at(days=200)), record(3, None))

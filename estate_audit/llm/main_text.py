@@ -21,16 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from estate_audit.llm.batches import Ragged, whole_text, with_columns
+from estate_audit.llm.batches import Ragged, distinct, whole_text, with_columns
 from estate_audit.llm.html_blocks import Block, blocks_of
+from estate_audit.llm.rising import pack_rising, unpack_rising
 from estate_audit.llm.selection import broadcast_if_small
-from estate_audit.llm.suffix_array import Runs, page_counts
-from estate_audit.operators.relational import lookup
+from estate_audit.llm.suffix_array import Runs, minimizers, page_counts
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Runs are summed by ranges of their hashes. A range has about as many runs as so many groups.
+# Runs are summed by ranges of their hashes. A range has at most the runs of so many full groups.
 _GROUPS_PER_RANGE = 4
-_COUNTS = "host long, group long, range long, pages long, counts binary"
+# Minimizers are compared by their slot in a table of this size. A clash only sends a run in vain.
+_SLOTS_PER_BYTE = 4
+_SLOTS = "host long, group long, range long, slots binary"
+_COUNTS = "host long, group long, range long, pages long, places binary, counts binary"
 
 Stream = tuple[str, ...]
 
@@ -68,10 +71,15 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     """
     host = F.xxhash64(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)))
     pages = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("html"))
-    load = F.greatest(
-        F.count("*") / rule.group_pages, F.sum(F.octet_length("html")) / rule.group_bytes
+    size = F.sum(F.octet_length("html"))
+    load = F.greatest(F.count("*") / rule.group_pages, size / rule.group_bytes)
+    # Each group sends a row to each range, so small groups get fewer ranges than large ones.
+    ranges = F.greatest(F.sqrt(load), size / (rule.group_bytes * _GROUPS_PER_RANGE))
+    hosts = pages.groupBy("host").agg(
+        F.ceil(load).alias("groups"),
+        F.ceil(ranges).alias("ranges"),
+        (size * _SLOTS_PER_BYTE + 1).alias("slot_count"),
     )
-    hosts = pages.groupBy("host").agg(F.ceil(load).alias("groups"))
     large_hosts = broadcast_if_small(hosts.where("groups > 1"))
 
     def parse(texts: pa.Array) -> list[list]:
@@ -79,9 +87,9 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
         return [[*map(_packed, cut)], [_digest(_stream(blocks)) for blocks in cut]]
 
     def extract(group: pa.Table, on_host: pa.Table) -> pa.Table:
-        distinct = group["blocks"].combine_chunks().dictionary_encode()
-        extracts = _extracts([*map(_unpacked, distinct.dictionary.to_pylist())], on_host, rule)
-        found = pa.Table.from_pylist(extracts).take(distinct.indices)
+        coded = group["blocks"].combine_chunks().dictionary_encode()
+        extracts = _extracts([*map(_unpacked, coded.dictionary.to_pylist())], on_host, rule)
+        found = pa.Table.from_pylist(extracts).take(coded.indices)
         return found.add_column(0, "url", group["url"]).add_column(0, "page_id", group["page_id"])
 
     parsed = with_columns(pages, F.col("html"), "blocks binary, page long", parse).drop("html")
@@ -99,8 +107,13 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
     """For each group of a split host, on how many of the host's distinct pages its runs are.
 
-    A row has the ``counts`` of the group's runs in one ``range`` of hashes, in the order of those.
-    Every group has a row for range 0, where ``pages`` is the host's number of distinct pages.
+    Most runs are in one group only, whose own count is the host's. So groups first compare the
+    slots of their runs' minimizers, at a few bits a run. Only the runs of a slot that another group
+    has too are then summed by their full hashes, and every run that two groups share is among them.
+
+    A row has the ``counts`` of such runs in one ``range`` of hashes, as running totals, and their
+    ``places`` among the group's sorted hashes. Every group has a row for range 0, where ``pages``
+    is the host's number of distinct pages.
     """
 
     def list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,55 +121,103 @@ def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
             # Filtering here and not in the plan lets this read the shuffle that the groups read.
             yield batch.select(["host", "group", "page"]).filter(batch["groups"].is_valid())
 
-    def list_runs(group: pa.Table, counted: pa.Table) -> pa.Table:
+    def list_slots(group: pa.Table) -> pa.Table:
+        return _listed_slots(group, rule) if group["groups"][0].is_valid else pa.table({})
+
+    def list_runs(group: pa.Table, told: pa.Table) -> pa.Table:
         if not group["groups"][0].is_valid:
             return pa.table({})
-        return _listed_runs(group, set(counted["page"].to_pylist()), rule)
+        counted = set(told["page"].drop_null().to_pylist())
+        return _listed_runs(group, counted, _numbers(told["slots"].drop_null()).values, rule)
 
     # Copies of a page may lie in many groups, of which only the first counts it.
     pages = grouped.mapInArrow(list_pages, "host long, group long, page long")
     counted = pages.groupBy("host", "page").agg(F.min("group").alias("group"))
-    groups = grouped.groupBy("host", "group").cogroup(counted.groupBy("host", "group"))
+    slots = grouped.groupBy("host", "group").applyInArrow(list_slots, _SLOTS)
+    shared = slots.groupBy("host", "range").applyInArrow(_shared_slots, _SLOTS)
+    told = counted.unionByName(shared.drop("range"), allowMissingColumns=True)
+    groups = grouped.groupBy("host", "group").cogroup(told.groupBy("host", "group"))
     listed = groups.applyInArrow(list_runs, f"{_COUNTS}, runs binary")
     return listed.groupBy("host", "range").applyInArrow(_summed_runs, _COUNTS)
 
 
-def _listed_runs(group: pa.Table, counted: set[int], rule: Boilerplate) -> pa.Table:
-    """The sorted hashes of a group's runs by range, with how many ``counted`` pages have each."""
-    streams = [*{_stream(_unpacked(page)) for page in group["blocks"].unique().to_pylist()}]
-    runs, hashes = _Tokens(streams).runs(rule.run_tokens)
+def _listed_slots(group: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The distinct slots of a group's runs, by range."""
+    tokens, slot_count = _Tokens(_streams(group)), group["slot_count"][0].as_py()
+    starts = Ragged.counting(np.maximum(tokens.pages.lengths - rule.run_tokens + 1, 0))
+    within_pages = tokens.pages.offsets[starts.owners] + starts.values
+    slots = distinct(tokens.slots(rule.run_tokens, slot_count)[within_pages])
+    rows, parts = _by_range(group, slots, slot_count)
+    return rows.append_column("slots", _rising(slots[part] for part in parts))
+
+
+def _shared_slots(listed: pa.Table) -> pa.Table:
+    """The rows of one range of a host, with only the slots that several groups have."""
+    slots = _numbers(listed["slots"])
+    _, slot, groups = np.unique(slots.values, return_inverse=True, return_counts=True)
+    are_shared = Ragged(groups[slot] > 1, slots.offsets)
+    shared = _rising(own[is_shared] for own, is_shared in zip(slots, are_shared))
+    return listed.select(["host", "group", "range"]).append_column("slots", shared)
+
+
+def _listed_runs(
+    group: pa.Table, counted: set[int], shared_slots: np.ndarray, rule: Boilerplate
+) -> pa.Table:
+    """By range, the hashes of the runs in shared slots, and the ``counted`` pages of each."""
+    streams = _streams(group)
+    tokens = _Tokens(streams)
+    runs, hashes = tokens.runs(rule.run_tokens)
     counts = runs.holders(np.array([_digest(stream) in counted for stream in streams]))
+    slots = tokens.slots(rule.run_tokens, group["slot_count"][0].as_py())[runs.starts]
     order = np.argsort(hashes)
-    range_count = np.uint64(-(-group["groups"][0].as_py() // _GROUPS_PER_RANGE))
-    range_of = ((hashes[order] >> np.uint64(32)) * range_count >> np.uint64(32)).astype(np.int64)
-    sizes = np.bincount(range_of, minlength=1)
-    ranges = np.union1d([0], np.flatnonzero(sizes))
-    return pa.table(
-        {
-            "host": pa.repeat(group["host"][0], len(ranges)),
-            "group": pa.repeat(group["group"][0], len(ranges)),
-            "range": ranges,
-            "pages": pa.repeat(len(counted), len(ranges)),
-            "counts": Ragged.of_lengths(counts[order], sizes[ranges]).to_bytes("<i4"),
-            "runs": Ragged.of_lengths(hashes[order], sizes[ranges]).to_bytes("<u8"),
-        }
+    places = np.flatnonzero(pc.is_in(slots[order], pa.array(shared_slots)).to_numpy(False))
+    sent = order[places]
+    rows, parts = _by_range(group, hashes[sent], 2**64)
+    return (
+        rows.append_column("pages", pa.repeat(len(counted), len(rows)))
+        .append_column("places", _rising(places[part] for part in parts))
+        .append_column("counts", _rising(counts[sent[part]].cumsum() for part in parts))
+        .append_column("runs", _rising(hashes[sent[part]] for part in parts))
     )
 
 
 def _summed_runs(listed: pa.Table) -> pa.Table:
     """The rows of one range of a host, with each group's numbers replaced by the sums of all."""
-    _, run = np.unique(_numbers(listed["runs"], "<u8"), return_inverse=True)
-    sums = np.bincount(run, _numbers(listed["counts"], "<i4"))[run]
-    counts = Ragged.of_lengths(sums, pc.binary_length(listed["runs"]).to_numpy() // 8)
+    runs = _numbers(listed["runs"])
+    _, run = np.unique(runs.values, return_inverse=True)
+    sums = Ragged(np.bincount(run, _counts(listed["counts"]))[run], runs.offsets)
     return (
         listed.select(["host", "group", "range"])
         .append_column("pages", pa.repeat(pc.sum(listed["pages"]), len(listed)))
-        .append_column("counts", counts.to_bytes("<i4"))
+        .append_column("places", listed["places"])
+        .append_column("counts", _rising(own.cumsum() for own in sums))
     )
 
 
-def _numbers(packed: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+def _by_range(group: pa.Table, rising: np.ndarray, bound: int) -> tuple[pa.Table, list[slice]]:
+    """A row and a slice for range 0 and for each other that sorted numbers below a bound reach."""
+    count = group["ranges"][0].as_py()
+    firsts = np.arange(count, dtype=np.uint64) * np.uint64((bound - 1) // count)
+    cuts = np.append(np.searchsorted(rising, firsts), len(rising))
+    ranges = np.union1d([0], np.flatnonzero(np.diff(cuts)))
+    keys = {name: pa.repeat(group[name][0], len(ranges)) for name in ("host", "group")}
+    return pa.table(keys | {"range": ranges}), [slice(cuts[n], cuts[n + 1]) for n in ranges]
+
+
+def _rising(rows: Iterator[np.ndarray]) -> pa.Array:
+    return pa.array([*map(pack_rising, rows)], pa.binary())
+
+
+def _numbers(packed: pa.ChunkedArray) -> Ragged:
+    return Ragged.of_rows([*map(unpack_rising, packed.to_pylist())])
+
+
+def _counts(totals: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.diff(row.astype(np.int64), prepend=0) for row in _numbers(totals)])
+
+
+def _streams(group: pa.Table) -> list[Stream]:
+    return [*{_stream(_unpacked(page)) for page in group["blocks"].unique().to_pylist()}]
 
 
 def _stream(blocks: list[Block]) -> Stream:
@@ -174,15 +235,20 @@ class _Tokens:
         blocks = pa.array([block for stream in streams for block in stream], pa.large_string())
         words = pc.split_pattern(blocks, " ")
         coded = words.values.dictionary_encode()
-        self._words, self._first_blocks = coded.dictionary, np.cumsum([0, *map(len, streams)])
+        spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self._hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+        self._first_blocks = np.cumsum([0, *map(len, streams)])
         self._blocks = Ragged(coded.indices.to_numpy(), words.offsets.to_numpy())
         self.pages = Ragged(self._blocks.values, self._blocks.offsets[self._first_blocks])
 
     def runs(self, length: int) -> tuple[Runs, np.ndarray]:
         """The distinct runs, and for each a hash that is the same in every group."""
-        words = self._words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         runs = Runs(self.pages, length)
-        return runs, runs.hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64))
+        return runs, runs.hashes(self._hashes)
+
+    def slots(self, length: int, slot_count: int) -> np.ndarray:
+        """For the run that begins at each token, a slot that is the same in every group."""
+        return minimizers(self._hashes[self.pages.values], length) % np.uint64(slot_count)
 
     def spreads(self, counts: Ragged, coverage: float) -> list[list[int]]:
         """For each block of each page, the highest count that ``coverage`` of its tokens reach."""
@@ -195,17 +261,17 @@ class _Tokens:
 def _extracts(pages: list[list[Block]], on_host: pa.Table, rule: Boilerplate) -> list[dict]:
     """The extracts of a group's pages. ``on_host`` is empty if the group is the whole host."""
     streams = [_stream(blocks) for blocks in pages]
-    distinct = list(dict.fromkeys(streams))
-    tokens = _Tokens(distinct)
+    different = list(dict.fromkeys(streams))
+    tokens = _Tokens(different)
     if len(on_host):
         on_host = on_host.sort_by("range")
         runs, hashes = tokens.runs(rule.run_tokens)
-        holders = np.empty(len(hashes), np.int32)
-        holders[np.argsort(hashes)] = _numbers(on_host["counts"], "<i4")
+        holders = runs.holders(np.ones(len(different), bool))
+        holders[np.argsort(hashes)[_numbers(on_host["places"]).values]] = _counts(on_host["counts"])
         counts, host_pages = runs.around(holders), on_host["pages"][0].as_py()
     else:
-        counts, host_pages = page_counts(tokens.pages, rule.run_tokens), len(distinct)
-    spreads = dict(zip(distinct, tokens.spreads(counts, rule.coverage)))
+        counts, host_pages = page_counts(tokens.pages, rule.run_tokens), len(different)
+    spreads = dict(zip(different, tokens.spreads(counts, rule.coverage)))
     template = max(rule.template_pages, rule.template_share * host_pages)
     return [
         _extract(blocks, spreads[stream], [spread >= template for spread in spreads[stream]])
@@ -254,7 +320,7 @@ def _body(content: list[tuple[Block, int]]) -> Callable[[Block], bool]:
 
 def _packed(blocks: list[Block]) -> bytes:
     """Blocks as they are shuffled. Text shrinks much more by zlib than by Spark's codec."""
-    return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1)
+    return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode())
 
 
 def _unpacked(packed: bytes) -> list[Block]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 import numpy as np
 
 from estate_audit.llm.batches import Ragged
@@ -55,12 +58,12 @@ class Runs:
     def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
         """For each run, a 64-bit hash that depends only on the hashes of its tokens."""
         starts = self._starts[self._is_first]
-        hashes = np.zeros(len(starts), np.uint64)
-        for place in range(self._length):
-            hashes ^= token_hashes[self._tokens[starts + place]]
-            hashes *= _MIXER
-            hashes ^= hashes >> np.uint64(32)
-        return hashes
+        return _mixed(token_hashes[self._tokens[starts + place]] for place in range(self._length))
+
+    @property
+    def starts(self) -> np.ndarray:
+        """For each run, one place among the pages' tokens at which it begins."""
+        return (self._starts - self._page)[self._is_first]
 
     def around(self, counts: np.ndarray) -> Ragged:
         """For each token, the highest count of a run around it, or 1 if it is in none."""
@@ -80,3 +83,24 @@ def page_counts(pages: Ragged, length: int) -> Ragged:
     """
     runs = Runs(pages, length)
     return runs.around(runs.holders(np.ones(len(pages), bool)))
+
+
+def minimizers(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` hashed tokens, the least hash of the shorter runs within it.
+
+    Those are just over half as long. Equal runs have equal minimizers, and so do most neighbours,
+    which makes them far fewer than the runs (Schleimer, Wilkerson and Aiken, 2003).
+    """
+    if len(hashes) < length:
+        return hashes[:0]
+    shorter, runs = length // 2 + 1, len(hashes) - length + 1
+    inner = _mixed(hashes[place : place + runs + length - shorter] for place in range(shorter))
+    return reduce(np.minimum, (inner[at : at + runs] for at in range(length - shorter + 1)))
+
+
+def _mixed(columns: Iterable[np.ndarray]) -> np.ndarray:
+    hashes = np.uint64(0)
+    for column in columns:
+        hashes = (hashes ^ column) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes

@@ -9,13 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from estate_audit.llm import main_text
 from estate_audit.llm.batches import Ragged
 from estate_audit.llm.html_blocks import blocks_of
 from estate_audit.llm.main_text import Boilerplate, extract_main_text
 from estate_audit.llm.queries import page_texts
+from estate_audit.llm.rising import pack_rising, unpack_rising
 from estate_audit.llm.suffix_array import page_counts, suffix_array
 from tests.llm.corpora import LONG_WORDS, prose, stored, with_clashes
-from tests.support import frame, rows
+from tests.support import frame, rows, shuffled_bytes
 
 TOKENS = st.lists(st.integers(0, 2), max_size=30)
 
@@ -153,6 +155,26 @@ def test_the_size_of_the_groups_changes_no_result(spark):
         assert rows(extract_main_text(table, Boilerplate(**sizes))) == whole
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**64 - 1)).map(sorted))
+def test_rising_numbers_survive_packing(numbers):
+    assert unpack_rising(pack_rising(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+def test_splitting_a_host_shuffles_little_for_runs_that_no_group_shares(spark):
+    pages = [(n, "//host", f"<div>{prose(999, 12)}</div><p>{prose(n, 5_000)}") for n in range(40)]
+    table = frame(spark, "page_id bigint, url string, html string", pages)
+    whole, split = (extract_main_text(table, Boilerplate(group_pages=n)) for n in (40, 10))
+    assert rows(split) == rows(whole)
+    assert shuffled_bytes(split) - shuffled_bytes(whole) < 2 * len(pages) * 5_000
+
+
+def test_runs_that_clash_in_a_slot_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_SLOTS_PER_BYTE", 0)
+    pages = [f"<div>{prose(99 + n // 2, 12)}</div><div>{prose(n, 30)}" for n in range(20)]
+    assert extracted(spark, pages, Boilerplate(group_pages=2)) == [prose(n, 30) for n in range(20)]
+
+
 def test_awkward_pages_all_get_a_row(spark):
     long = prose(3, LONG_WORDS)
     given_pages = [

@@ -203,12 +203,13 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content = _bytes_of(texts.cast(pa.large_binary()))
     kinds = np.frombuffer(content.values.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     this, following = kinds[:-1], kinds[1:]
-    is_last_blank = (this & _BLANK > 0) & (following & _SOLID > 0)
     is_cut = np.zeros(len(kinds) + 1, bool)
-    is_cut[1:-1] = (this & _LETTER > 0) & (following & _OTHER_ASCII > 0)
+    is_cut[content.offsets] = True
+    in_one_text = ~is_cut[1:-1]
+    is_last_blank = (this & _BLANK > 0) & (following & _SOLID > 0) & in_one_text
+    is_cut[1:-1] |= (this & _LETTER > 0) & (following & _OTHER_ASCII > 0)
     is_cut[1:-1] |= is_last_blank & (content.values[:-1] != ord(" "))
     is_cut[:-2] |= is_last_blank
-    is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(
         len(cuts) - 1, *map(pa.py_buffer, (cuts, content.values))

@@ -45,6 +45,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, by_ranks, text
         ]
 
 
+def test_final_white_space_is_encoded_whatever_text_comes_next(encoders, by_ranks):
+    texts = ["a\n\n", "0"]
+    for encoder in encoders:
+        assert [ids.tolist() for ids in encoder(pa.array(texts))] == [*map(by_ranks, texts)]
+
+
 def test_offsets_are_those_of_the_tokenizers_library(spark, vocabulary, tokenizer_dir):
     texts = ["Größe  😀 日本語\n\n it's", "", "a"]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -33,6 +33,8 @@ _CONTAINERS = _BLOCK_LEVEL - _PROSE
 _ENDED_BY_THE_NEXT = set("a dd dt li option td th tr".split())
 _LANDMARKS = ("article", "main")
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
+# Any other element without a class, id or role just passes on what it inherits.
+_MEANINGFUL = _FURNITURE | {"h1", *_LANDMARKS}
 
 # Parts of class names, ids and roles by which sites mark what is not their article.
 _FURNITURE_NAMES = set(
@@ -77,9 +79,10 @@ def blocks_of(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space as single spaces."""
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            page.add_text(html[position : markup.start()])
-        position = markup.end()
+        start, end = markup.span()
+        if start > position:
+            page.add_text(html[position:start])
+        position = end
         _, is_end, name, attributes = markup.groups()
         if name and is_end:
             page.close(name.lower())
@@ -96,7 +99,7 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self._open = [_Element("html")]
-        self._open_names: Counter[str] = Counter()
+        self._open_names: defaultdict[str, int] = defaultdict(int)
         self._elements = 0
         self._parts: list[str] = []
         self._linked = 0
@@ -108,7 +111,9 @@ class _Page:
             self._linked += len(self._parts[-1].strip()) if self._open_names["a"] else 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if not self._parts:
+            return
+        if text := _single_spaced("".join(self._parts)):
             at = self._open[-1]
             is_furniture = at.is_furniture or (at.is_byline and at.tag not in _HEADINGS)
             is_links = 2 * self._linked > len(text)
@@ -140,7 +145,14 @@ class _Page:
 
     def _element(self, name: str, attributes: str) -> _Element:
         outer = self._open[-1]
+        self._elements += 1
+        tag = name if name in _BLOCK_LEVEL else outer.tag
+        container = self._elements if name in _CONTAINERS else outer.container
         names = _names(attributes) if attributes else set()
+        if not names and name not in _MEANINGFUL:
+            return _Element(
+                name, tag, container, outer.article, outer.main, outer.is_furniture, outer.is_byline
+            )
         if outer.is_furniture and (name == "main" or (name == "h1" and outer.article)):
             self._unmark_wrappers()
         is_marked = name in _FURNITURE or (
@@ -149,11 +161,10 @@ class _Page:
         is_byline = bool(outer.article or outer.main) and (name == "header" or "header" in names)
         is_marked = (is_marked and not is_byline) or _UNSEEN in names
         is_marked |= name == "article" and (outer.article > 0 or "comment" in names)
-        self._elements += 1
         return _Element(
             name,
-            tag=name if name in _BLOCK_LEVEL else "" if is_marked else outer.tag,
-            container=self._elements if name in _CONTAINERS else outer.container,
+            tag="" if is_marked and name not in _BLOCK_LEVEL else tag,
+            container=container,
             article=outer.article or self._elements * (name == "article"),
             main=outer.main or self._elements * (name == "main"),
             is_furniture=outer.is_furniture or is_marked,
@@ -170,7 +181,14 @@ class _Page:
 
 def _decoded(text: str) -> str:
     """Text without byte order marks and references. Python refuses numbers of absurd length."""
-    return unescape(_BEYOND_UNICODE.sub("\ufffd", text.replace("\ufeff", "")))
+    text = text.replace("\ufeff", "")
+    return unescape(_BEYOND_UNICODE.sub("\ufffd", text)) if "&" in text else text
+
+
+def _single_spaced(text: str) -> str:
+    """Trimmed text with single spaces. No white space but the space itself is printable."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _names(attributes: str) -> set[str]:

@@ -9,7 +9,6 @@ that two articles share is still part of each, and a reader's comment is unique
 from __future__ import annotations
 
 import json
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,7 +24,8 @@ from estate_audit.llm.batches import Ragged, distinct, whole_text, with_columns
 from estate_audit.llm.html_blocks import Block, blocks_of
 from estate_audit.llm.rising import pack_rising, unpack_rising
 from estate_audit.llm.selection import broadcast_if_small
-from estate_audit.llm.suffix_array import Runs, minimizers, page_counts
+from estate_audit.llm.suffix_array import Runs, minimizers, page_counts, run_hashes
+from estate_audit.llm.words import Words
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Runs are summed by ranges of their hashes. A range has at most the runs of so many full groups.
@@ -34,8 +34,11 @@ _GROUPS_PER_RANGE = 4
 _SLOTS_PER_BYTE = 4
 _SLOTS = "host long, group long, range long, slots binary"
 _COUNTS = "host long, group long, range long, pages long, places binary, counts binary"
+_BY_LINE_OR_SPACE = bytes.maketrans(b"\n", b" ")
+_SIZE_BYTES = 4
 
-Stream = tuple[str, ...]
+# A page's tokens in UTF-8: one line per block, with its tag and its words between single spaces.
+Stream = bytes
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
 
     def parse(texts: pa.Array) -> list[list]:
         cut = [blocks_of(html) for html in texts.to_pylist()]
-        return [[*map(_packed, cut)], [_digest(_stream(blocks)) for blocks in cut]]
+        streams = [*map(_stream, cut)]
+        return [[*map(_packed, streams, cut)], [*map(_digest, streams)]]
 
     def extract(group: pa.Table, on_host: pa.Table) -> pa.Table:
         coded = group["blocks"].combine_chunks().dictionary_encode()
@@ -112,8 +116,8 @@ def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
     has too are then summed by their full hashes, and every run that two groups share is among them.
 
     A row has the ``counts`` of such runs in one ``range`` of hashes, as running totals, and their
-    ``places`` among the group's sorted hashes. Every group has a row for range 0, where ``pages``
-    is the host's number of distinct pages.
+    ``places`` among the group's sorted distinct hashes. Every group has a row for range 0, where
+    ``pages`` is the host's number of distinct pages.
     """
 
     def list_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,9 +148,9 @@ def _runs_across_groups(grouped: DataFrame, rule: Boilerplate) -> DataFrame:
 def _listed_slots(group: pa.Table, rule: Boilerplate) -> pa.Table:
     """The distinct slots of a group's runs, by range."""
     tokens, slot_count = _Tokens(_streams(group)), group["slot_count"][0].as_py()
-    starts = Ragged.counting(np.maximum(tokens.pages.lengths - rule.run_tokens + 1, 0))
-    within_pages = tokens.pages.offsets[starts.owners] + starts.values
-    slots = distinct(tokens.slots(rule.run_tokens, slot_count)[within_pages])
+    slots = tokens.slots(rule.run_tokens, slot_count)[tokens.starts(rule.run_tokens).values]
+    # Most runs have the slot of their neighbour, and needn't be sorted.
+    slots = distinct(np.concatenate([slots[:1], slots[1:][slots[1:] != slots[:-1]]]))
     rows, parts = _by_range(group, slots, slot_count)
     return rows.append_column("slots", _rising(slots[part] for part in parts))
 
@@ -166,18 +170,21 @@ def _listed_runs(
     """By range, the hashes of the runs in shared slots, and the ``counted`` pages of each."""
     streams = _streams(group)
     tokens = _Tokens(streams)
-    runs, hashes = tokens.runs(rule.run_tokens)
-    counts = runs.holders(np.array([_digest(stream) in counted for stream in streams]))
-    slots = tokens.slots(rule.run_tokens, group["slot_count"][0].as_py())[runs.starts]
-    order = np.argsort(hashes)
-    places = np.flatnonzero(pc.is_in(slots[order], pa.array(shared_slots)).to_numpy(False))
-    sent = order[places]
-    rows, parts = _by_range(group, hashes[sent], 2**64)
+    starts = tokens.starts(rule.run_tokens)
+    hashes = tokens.hashes(rule.run_tokens)[starts.values]
+    slots = tokens.slots(rule.run_tokens, group["slot_count"][0].as_py())[starts.values]
+    shared = np.flatnonzero(pc.is_in(slots, pa.array(shared_slots)).to_numpy(False))
+    sent, run = np.unique(hashes[shared], return_inverse=True)
+    by_page = Ragged.of_pairs(starts.rows_of(shared), run, len(streams))
+    is_counted = np.array([_digest(stream) in counted for stream in streams])
+    counts = np.bincount(by_page.values[is_counted[by_page.owners]], minlength=len(sent))
+    places = np.searchsorted(distinct(hashes), sent)
+    rows, parts = _by_range(group, sent, 2**64)
     return (
         rows.append_column("pages", pa.repeat(len(counted), len(rows)))
         .append_column("places", _rising(places[part] for part in parts))
-        .append_column("counts", _rising(counts[sent[part]].cumsum() for part in parts))
-        .append_column("runs", _rising(hashes[sent[part]] for part in parts))
+        .append_column("counts", _rising(counts[part].cumsum() for part in parts))
+        .append_column("runs", _rising(sent[part] for part in parts))
     )
 
 
@@ -217,65 +224,71 @@ def _counts(totals: pa.ChunkedArray) -> np.ndarray:
 
 
 def _streams(group: pa.Table) -> list[Stream]:
-    return [*{_stream(_unpacked(page)) for page in group["blocks"].unique().to_pylist()}]
+    return [*{stream for stream, _ in map(_unpacked, set(group["blocks"].to_pylist()))}]
 
 
 def _stream(blocks: list[Block]) -> Stream:
-    return tuple(f"<{block.tag}> {block.text}" for block in blocks)
+    return "\n".join([f"<{block.tag}> {block.text}" for block in blocks]).encode()
 
 
 def _digest(stream: Stream) -> int:
-    return xxh3_64_intdigest("\n".join(stream).encode()) >> 1
+    return xxh3_64_intdigest(stream) >> 1
 
 
 class _Tokens:
-    """The words and tags of some pages as numbers, by block and by page."""
+    """The words and tags of some pages as hashes, which are the same in every group."""
 
     def __init__(self, streams: list[Stream]):
-        blocks = pa.array([block for stream in streams for block in stream], pa.large_string())
-        words = pc.split_pattern(blocks, " ")
-        coded = words.values.dictionary_encode()
-        spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        self._hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-        self._first_blocks = np.cumsum([0, *map(len, streams)])
-        self._blocks = Ragged(coded.indices.to_numpy(), words.offsets.to_numpy())
-        self.pages = Ragged(self._blocks.values, self._blocks.offsets[self._first_blocks])
-
-    def runs(self, length: int) -> tuple[Runs, np.ndarray]:
-        """The distinct runs, and for each a hash that is the same in every group."""
-        runs = Runs(self.pages, length)
-        return runs, runs.hashes(self._hashes)
+        words = Words.of(pa.array(streams, pa.large_binary()), _BY_LINE_OR_SPACE).hashes()
+        self._streams, self._hashes = streams, words.values & np.uint64(2**63 - 1)
+        self.pages = Ragged(self._hashes.view(np.int64), words.offsets)
+
+    def starts(self, length: int) -> Ragged:
+        """For each page, the tokens at which a run begins that ends within the page."""
+        runs = np.maximum(self.pages.lengths - length + 1, 0)
+        within = Ragged.counting(runs)
+        return Ragged(np.repeat(self.pages.offsets[:-1], runs) + within.values, within.offsets)
+
+    def hashes(self, length: int) -> np.ndarray:
+        """For the run that begins at each token, its hash."""
+        return run_hashes(self._hashes, length)
 
     def slots(self, length: int, slot_count: int) -> np.ndarray:
-        """For the run that begins at each token, a slot that is the same in every group."""
-        return minimizers(self._hashes[self.pages.values], length) % np.uint64(slot_count)
+        """For the run that begins at each token, the slot of its minimizer."""
+        return minimizers(self._hashes, length) % np.uint64(slot_count)
 
     def spreads(self, counts: Ragged, coverage: float) -> list[list[int]]:
         """For each block of each page, the highest count that ``coverage`` of its tokens reach."""
-        blocks, bound = self._blocks, int(counts.values.max(initial=0)) + 1
-        ranked = np.sort(blocks.owners * bound + counts.values) % bound
-        spread = ranked[blocks.offsets[1:] - np.ceil(coverage * blocks.lengths).astype(int)]
-        return [page.tolist() for page in Ragged(spread, self._first_blocks)]
-
-
-def _extracts(pages: list[list[Block]], on_host: pa.Table, rule: Boilerplate) -> list[dict]:
+        lines = [stream.splitlines() for stream in self._streams]
+        lengths = [line.count(b" ") + 1 for page in lines for line in page]
+        blocks = Ragged.of_lengths(counts.values, lengths)
+        bound = int(counts.values.max(initial=0)) + 1
+        ranked = np.sort(blocks.owners * bound + blocks.values, kind="stable")
+        spread = ranked[blocks.offsets[1:] - np.ceil(coverage * blocks.lengths).astype(int)] % bound
+        return [page.tolist() for page in Ragged.of_lengths(spread, [*map(len, lines)])]
+
+
+def _extracts(
+    pages: list[tuple[Stream, bytes]], on_host: pa.Table, rule: Boilerplate
+) -> list[dict]:
     """The extracts of a group's pages. ``on_host`` is empty if the group is the whole host."""
-    streams = [_stream(blocks) for blocks in pages]
-    different = list(dict.fromkeys(streams))
+    different = list(dict.fromkeys(stream for stream, _ in pages))
     tokens = _Tokens(different)
     if len(on_host):
         on_host = on_host.sort_by("range")
-        runs, hashes = tokens.runs(rule.run_tokens)
-        holders = runs.holders(np.ones(len(different), bool))
-        holders[np.argsort(hashes)[_numbers(on_host["places"]).values]] = _counts(on_host["counts"])
+        runs = Runs(tokens.pages, rule.run_tokens)
+        hashes, place = np.unique(tokens.hashes(rule.run_tokens)[runs.starts], return_inverse=True)
+        sums = np.zeros(len(hashes), np.int64)
+        sums[_numbers(on_host["places"]).values] = _counts(on_host["counts"])
+        holders = np.maximum(runs.holders(np.ones(len(different), bool)), sums[place])
         counts, host_pages = runs.around(holders), on_host["pages"][0].as_py()
     else:
         counts, host_pages = page_counts(tokens.pages, rule.run_tokens), len(different)
     spreads = dict(zip(different, tokens.spreads(counts, rule.coverage)))
     template = max(rule.template_pages, rule.template_share * host_pages)
     return [
-        _extract(blocks, spreads[stream], [spread >= template for spread in spreads[stream]])
-        for blocks, stream in zip(pages, streams)
+        _extract(_blocks(stream, layout), spreads[stream], [n >= template for n in spreads[stream]])
+        for stream, layout in pages
     ]
 
 
@@ -318,10 +331,24 @@ def _body(content: list[tuple[Block, int]]) -> Callable[[Block], bool]:
     return lambda block: block.container in containers and not block.is_links
 
 
-def _packed(blocks: list[Block]) -> bytes:
-    """Blocks as they are shuffled. Text shrinks much more by zlib than by Spark's codec."""
-    return zlib.compress(json.dumps(blocks, ensure_ascii=False).encode())
+def _packed(stream: Stream, blocks: list[Block]) -> bytes:
+    """A page as it is shuffled: a line with the layout of its blocks, then its stream.
+
+    So the steps that only compare tokens needn't decode any block. Text shrinks much more by
+    Zstandard than by Spark's default codec.
+    """
+    layout = json.dumps([block[2:] for block in blocks], separators=(",", ":")).encode()
+    content = b"\n".join([layout, stream])
+    return len(content).to_bytes(_SIZE_BYTES, "little") + pa.compress(content, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> tuple[Stream, bytes]:
+    size = int.from_bytes(packed[:_SIZE_BYTES], "little")
+    content = pa.decompress(packed[_SIZE_BYTES:], size, "zstd", asbytes=True)
+    layout, _, stream = content.partition(b"\n")
+    return stream, layout
 
 
-def _unpacked(packed: bytes) -> list[Block]:
-    return [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
+def _blocks(stream: Stream, layout: bytes) -> list[Block]:
+    lines = zip(stream.decode().split("\n"), json.loads(layout))
+    return [Block._make(line[1:].split("> ", 1) + fields) for line, fields in lines]

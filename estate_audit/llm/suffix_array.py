@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -55,11 +54,6 @@ class Runs:
         held = self._run[is_further_page & is_counted[self._page]]
         return np.bincount(held, minlength=np.count_nonzero(self._is_first))
 
-    def hashes(self, token_hashes: np.ndarray) -> np.ndarray:
-        """For each run, a 64-bit hash that depends only on the hashes of its tokens."""
-        starts = self._starts[self._is_first]
-        return _mixed(token_hashes[self._tokens[starts + place]] for place in range(self._length))
-
     @property
     def starts(self) -> np.ndarray:
         """For each run, one place among the pages' tokens at which it begins."""
@@ -85,6 +79,18 @@ def page_counts(pages: Ragged, length: int) -> Ragged:
     return runs.around(runs.holders(np.ones(len(pages), bool)))
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each run of ``length`` hashed tokens, a 64-bit hash, made from those of two shorter."""
+    hashed = 1
+    while hashed < length:
+        step = min(hashed, length - hashed)
+        mixed = hashes[:-step] * _MIXER
+        mixed ^= mixed >> np.uint64(32)
+        mixed += hashes[step:]
+        hashes, hashed = mixed, hashed + step
+    return hashes
+
+
 def minimizers(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each run of ``length`` hashed tokens, the least hash of the shorter runs within it.
 
@@ -94,13 +100,5 @@ def minimizers(hashes: np.ndarray, length: int) -> np.ndarray:
     if len(hashes) < length:
         return hashes[:0]
     shorter, runs = length // 2 + 1, len(hashes) - length + 1
-    inner = _mixed(hashes[place : place + runs + length - shorter] for place in range(shorter))
+    inner = run_hashes(hashes, shorter)
     return reduce(np.minimum, (inner[at : at + runs] for at in range(length - shorter + 1)))
-
-
-def _mixed(columns: Iterable[np.ndarray]) -> np.ndarray:
-    hashes = np.uint64(0)
-    for column in columns:
-        hashes = (hashes ^ column) * _MIXER
-        hashes ^= hashes >> np.uint64(32)
-    return hashes

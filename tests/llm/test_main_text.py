@@ -2,6 +2,7 @@
 
 import html
 import re
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -175,6 +176,36 @@ def test_runs_that_clash_in_a_slot_are_still_told_apart(spark, monkeypatch):
     assert extracted(spark, pages, Boilerplate(group_pages=2)) == [prose(n, 30) for n in range(20)]
 
 
+def test_a_split_host_has_each_suffix_sorted_just_once(spark, monkeypatch):
+    suffixes = spark.sparkContext.accumulator(0)
+
+    def counting(tokens, depth):
+        suffixes.add(int(np.count_nonzero(tokens >= 0)))
+        return suffix_array(tokens, depth)
+
+    monkeypatch.setattr("estate_audit.llm.suffix_array.suffix_array", counting)
+    pages = [f"<div>{prose(99 + n // 2, 12)}</div><div>{prose(n, 30)}" for n in range(20)]
+    assert extracted(spark, pages, Boilerplate(group_pages=4)) == [prose(n, 30) for n in range(20)]
+    tags, words = 2, 12 + 30
+    assert suffixes.value == len(pages) * (tags + words)
+
+
+@pytest.mark.parametrize("group_pages", [1, 256])
+def test_runs_that_differ_only_in_case_or_order_are_no_repeats(spark, group_pages):
+    words = prose(1, 12).split()
+    openings = [" ".join(words), " ".join(words).upper(), " ".join(reversed(words))]
+    articles = [[text, f'{prose(10 + n, 20)} <p> "é\0" 😀'] for n, text in enumerate(openings)]
+    pages = ["".join(f"<div>{html.escape(text)}</div>" for text in parts) for parts in articles]
+    found = extracted(spark, pages, Boilerplate(group_pages=group_pages))
+    assert found == ["\n".join(article) for article in articles]
+
+
+def test_white_space_of_every_kind_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        page = f"<p>{space}a{space}b{space}<p>{space}<p>c{space * 2}d"
+        assert [block.text for block in blocks_of(page)] == ["a b", "c d"]
+
+
 def test_awkward_pages_all_get_a_row(spark):
     long = prose(3, LONG_WORDS)
     given_pages = [
